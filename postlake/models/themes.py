@@ -1,2 +1,65 @@
-def discover_themes(lake):
-    raise NotImplementedError
+"""Discovering what people discuss, within and across topics, by spherical k-means over TF-IDF vectors.
+
+The model is ``themes`` vectors of at most ``vocabulary`` weights, whatever the size of the lake. Every post takes part
+in every iteration.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlake.functions.text import wording, words
+from postlake.operators.posts import latest_sightings
+from postlake.schemas import POST_KEY
+from postlake.scratch import materialize
+
+
+def _descriptions(centres: np.ndarray, known_words: list[str], length: int) -> list[str]:
+    """Each theme's heaviest words, less what they weigh in the themes overall."""
+    distinctive = centres - centres.sum(axis=0) / (len(centres) + 1)
+    best = np.argsort(-distinctive, axis=1, kind="stable")[:, :length]
+    return [" ".join(known_words[i] for i in order if weights[i] > 0) for order, weights in zip(best, distinctive)]
+
+
+def _without_theme(posts: DataFrame) -> DataFrame:
+    nothing = F.lit(None)
+    return posts.select(*POST_KEY, nothing.cast("int").alias("theme"), nothing.cast("string").alias("theme_words"))
+
+
+def discover_themes(
+    lake: DataFrame,
+    themes: int = 32,
+    vocabulary: int = 10_000,
+    min_posts: int = 3,
+    described_by: int = 8,
+    iterations: int = 15,
+    seed: int = 0,
+) -> DataFrame:
+    """Every post with its ``theme``, a number, and that theme's most telling ``theme_words``.
+
+    Only the latest wording is used, never the topic. The vocabulary is the commonest words among those that at least
+    ``min_posts`` and at most half of the posts have. A post with none of them has no theme.
+    """
+    posts = materialize(latest_sightings(lake).select(*POST_KEY, words(wording()).alias("words")), "post-words")
+    half = max(min_posts, posts.count() // 2)
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=min_posts, maxDF=half)
+    counter = counter.fit(posts)
+    known_words = counter.vocabulary
+    if not known_words:
+        return _without_theme(posts)
+
+    counted = counter.transform(posts)
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    has_weight = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]), F.lit(0.0)) > 0
+    vectors = materialize(weighted.select(*POST_KEY, "features", has_weight.alias("has_weight")), "post-vectors")
+    usable = vectors.where("has_weight")
+
+    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
+    model = clustering.setPredictionCol("theme").fit(usable)
+    descriptions = _descriptions(np.array(model.clusterCenters()), known_words, described_by)
+    themed = model.transform(usable).select(*POST_KEY, "theme", F.get(F.lit(descriptions), "theme").alias("theme_words"))
+    return themed.unionByName(_without_theme(vectors.where("NOT has_weight")))

@@ -19,11 +19,12 @@ def subreddit_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MENTION_LINKS_SQL = r"""
-SELECT DISTINCT * FROM (
-    SELECT lower(subreddit) AS source,
-        lower(unnest(regexp_extract_all(concat_ws(' ', title, text), '\b[rR]/(\w+)', 1))) AS target
-    FROM post_lake
-) WHERE source <> target
+SELECT DISTINCT lower(subreddit) AS source, lower(regexp_extract(after_slash, '^\w+')) AS target
+FROM (
+    SELECT subreddit, unnest(pieces) AS before_slash, unnest(pieces[2:]) AS after_slash
+    FROM (SELECT subreddit, string_split(concat_ws(' ', title, text), '/') AS pieces FROM post_lake)
+)
+WHERE regexp_matches(before_slash, '\b[rR]$') AND target NOT IN ('', source)
 """
 
 NEAREST_TOPICS_SQL = f"""
