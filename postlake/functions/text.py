@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # What precedes a community's name in a search term or a mention.
 COMMUNITY_PREFIX = "r/"
 
+# Stands where a word would, and equals none. Added to every post's words, its count is the number of posts.
+NO_WORD = ""
+
 _WORD = r"\p{javaLetterOrDigit}+"
 _MENTION = r"/(?<=[rR]/)(?<!\w[rR]/)(\w+)"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.times import HOUR_SECONDS, creation_seconds, load_time
 from postlake.operators.posts import by_post
+from postlake.operators.relational import with_required
 from postlake.schemas import POST_KEY
 
 # About the logarithm of the largest float, which no score exceeds.
@@ -31,7 +32,7 @@ def first_sightings(lake: DataFrame) -> DataFrame:
         "vote_ratio",
         F.col("subreddit_subscriber_count").alias("subscribers"),
     )
-    usable = lake.withColumn("first_at", load_time()).dropna(subset=["first_at", "score"])
+    usable = with_required(lake.where(F.col("score").isNotNull()), "first_at", load_time())
     posts = by_post(usable).agg(F.min(sighting).alias("first"), F.max("score").alias("peak_score"))
     return posts.select(*POST_KEY, "first.*", "peak_score")
 

@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import wording, words
+from postlake.functions.text import NO_WORD, wording, words
 from postlake.operators.posts import POST_GROUP, by_post
-from postlake.operators.relational import join_on
-
-# A word that every post has. Its one weight, of zero, selects the commonest topic when no real word speaks for any.
-_ANY_POST = ""
+from postlake.operators.vocabulary import repeated_topic_words
+from postlake.scratch import materialize
 
 
 def _post_words(lake: DataFrame) -> DataFrame:
     """The distinct words of each post's longest wording, which is rarely one that has been removed."""
     posts = by_post(lake).agg(F.max(F.struct(F.octet_length(wording()), wording().alias("wording"))).alias("longest"))
-    distinct_words = F.array_append(F.array_distinct(words("longest.wording")), _ANY_POST)
+    distinct_words = F.array_append(F.array_distinct(words("longest.wording")), NO_WORD)
     return posts.select(*POST_GROUP, F.explode(distinct_words).alias("word"))
 
 
@@ -31,16 +29,16 @@ def train_classifier(lake: DataFrame, path: str, min_excess: float = 0.05, smoot
     for rare words. The weight is its square. An excess below ``min_excess``, or seen in one post only, is taken as
     noise; that also keeps the model sparse, since the excesses of a word sum to less than 1.
     """
-    counts = _post_words(lake.where(F.col("topic").isNotNull())).groupBy("word", "topic").count()
-    topics = by_post(lake.where(F.col("topic").isNotNull())).count().groupBy("topic").agg(F.count("*").alias("in_topic"))
-    word_totals = counts.groupBy("word").agg(F.sum("count").alias("with_word"))
-    expected = F.col("with_word") * (F.col("in_topic") / topics.agg(F.sum("in_topic")).scalar())
-
-    repeated = join_on(join_on(counts.where(F.col("count") > 1), word_totals, ["word"]), topics, ["topic"])
-    telling = repeated.withColumn("excess", (F.col("count") - expected) / (F.col("with_word") + smoothing))
-    weights = telling.where(F.col("excess") >= min_excess).select("word", "topic", F.pow("excess", 2).alias("weight"))
-    commonest = topics.orderBy(F.desc("in_topic"), "topic").limit(1)
-    weights.union(commonest.select(F.lit(_ANY_POST), "topic", F.lit(0.0))).write.parquet(path)
+    used = _post_words(lake.where(F.col("topic").isNotNull()))
+    counts = materialize(used.groupBy("topic", "word").agg(F.count("*").alias("posts")), "topic-words")
+    expected = F.col("word_posts") * (F.col("topic_posts") / F.col("all_posts"))
+    excess = (F.col("posts") - expected) / (F.col("word_posts") + smoothing)
+    telling = repeated_topic_words(counts, min_posts=2).where(excess >= min_excess)
+    weights = telling.select("word", "topic", F.pow(excess, 2).alias("weight"))
+
+    # Every post has the blank word. Its one weight, of zero, picks the commonest topic when no real word picks any.
+    commonest = counts.where(F.col("word") == NO_WORD).orderBy(F.desc("posts"), "topic").limit(1)
+    weights.union(commonest.select("word", "topic", F.lit(0.0))).write.parquet(path)
 
 
 def predict_topics(lake: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.times import creation_day, load_time, utc_day
+from postlake.operators.relational import with_required
 from postlake.schemas import DELETED_AUTHOR
 
 
@@ -14,11 +15,11 @@ def subscriber_growth(lake: DataFrame) -> DataFrame:
 
     A day's figure is that of its latest sighting. Days without one repeat the day before and aren't ``observed``.
     """
-    counted = lake.where(F.col("subreddit").isNotNull() & F.col("subreddit_subscriber_count").isNotNull())
-    readings = counted.select("subreddit", load_time().alias("at"), F.col("subreddit_subscriber_count").alias("members"))
+    counted = lake.withColumnRenamed("subreddit_subscriber_count", "members")
+    counted = counted.where(F.col("subreddit").isNotNull() & F.col("members").isNotNull())
     in_order = Window.partitionBy("subreddit").orderBy("day")
     seen_days = (
-        readings.where(F.col("at").isNotNull())
+        with_required(counted, "at", load_time())
         .groupBy("subreddit", utc_day("at").alias("day"))
         .agg(F.max(F.struct("at", "members"))["members"].alias("subscribers"))
         .withColumns(
@@ -42,9 +43,10 @@ def subscriber_growth(lake: DataFrame) -> DataFrame:
 def author_retention(lake: DataFrame) -> DataFrame:
     """For the authors who first posted in each week, how many posted in each later week. Weeks start on Monday."""
     monday = F.date_sub(F.next_day(creation_day(), "Monday"), 7)
-    active = lake.where(F.col("user_name") != DELETED_AUTHOR).select("user_name", monday.alias("week")).distinct()
     cohorts = (
-        active.where(F.col("week").isNotNull())
+        with_required(lake.where(F.col("user_name") != DELETED_AUTHOR), "week", monday)
+        .select("user_name", "week")
+        .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_name")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
         .agg(F.count("*").alias("authors"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.operators.relational import computed_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
@@ -16,11 +18,6 @@ def _enclosed(text: str) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps the optimizer from copying it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _only_value(parsed: Column) -> Column:
     return F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
@@ -40,12 +37,12 @@ def with_object(rows: DataFrame, name: str, text: str, members: str) -> DataFram
     quick = F.from_json(_enclosed(text), f"values array<{object_type}>, complete boolean, flaw string", _STANDARD_JSON)
     parsed = F.col(name)
     flawless = F.when(parsed["flaw"].isNull(), parsed.dropFields("flaw"))
-    rows = _computed_once(rows, name, quick)
-    rows = _computed_once(rows, name, flawless.otherwise(_through_variant(text, object_type)))
+    rows = computed_once(rows, name, quick)
+    rows = computed_once(rows, name, flawless.otherwise(_through_variant(text, object_type)))
     return rows.withColumn(name, _only_value(parsed))
 
 
 def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add column ``text`` parsed as a map from member name to variant. It is null unless the text is an object."""
-    rows = _computed_once(rows, name, _through_variant(text, "map<string, variant>"))
+    rows = computed_once(rows, name, _through_variant(text, "map<string, variant>"))
     return rows.withColumn(name, _only_value(F.col(name)))

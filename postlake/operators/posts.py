@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.identity import digest
 from postlake.functions.times import creation_day, creation_seconds, load_time, per_hour, utc_day
-from postlake.operators.relational import top_per_group
+from postlake.operators.relational import top_per_group, with_required
 from postlake.schemas import PAGE_SIZE, POST_KEY
 
 # The columns that :func:`by_post` groups by. Grouping its result by them again needs no further shuffle.
@@ -51,8 +51,8 @@ def latest_posts(lake: DataFrame) -> DataFrame:
 
 def dated_posts(lake: DataFrame) -> DataFrame:
     """Each post that has a topic and a creation time, once, with that time in epoch seconds as ``created``."""
-    posts = lake.select(*POST_KEY).distinct().withColumn("created", creation_seconds())
-    return posts.where(F.col("topic").isNotNull() & F.col("created").isNotNull())
+    posts = lake.where(F.col("topic").isNotNull()).select(*POST_KEY).distinct()
+    return with_required(posts, "created", creation_seconds())
 
 
 def newest_per_topic(lake: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
@@ -63,8 +63,8 @@ def newest_per_topic(lake: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 
 def top_posts_per_topic_day(lake: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` posts of each topic and creation day that reached the highest scores."""
-    scored = lake.where(F.col("topic").isNotNull() & F.col("score").isNotNull() & creation_seconds().isNotNull())
-    posts = scored.groupBy(*POST_KEY).agg(F.max("score").alias("peak_score")).withColumn("date", creation_day())
+    scored = lake.where(F.col("topic").isNotNull() & F.col("score").isNotNull())
+    posts = with_required(scored.groupBy(*POST_KEY).agg(F.max("score").alias("peak_score")), "date", creation_day())
     best = top_per_group(posts, ["topic", "date"], post_order(F.desc("peak_score")), k)
     return best.select("topic", "date", "rank", "url", "user_name", "ts", "peak_score")
 
@@ -91,9 +91,9 @@ def score_trajectories(lake: DataFrame) -> DataFrame:
 
     A reading is the highest score seen at one load time. The peak is dated by the first reading that reached it.
     """
-    scored = lake.where(F.col("score").isNotNull())
-    readings = scored.groupBy(*POST_KEY, load_time().alias("at")).agg(F.max("score").alias("score"))
-    posts = by_post(readings.where(F.col("at").isNotNull())).agg(
+    scored = with_required(lake.where(F.col("score").isNotNull()), "at", load_time())
+    readings = scored.groupBy(*POST_KEY, "at").agg(F.max("score").alias("score"))
+    posts = by_post(readings).agg(
         F.count("*").alias("readings"),
         F.min("at").alias("first_at"),
         F.min_by("score", "at").alias("first_score"),
@@ -110,11 +110,10 @@ def _daily_wording_changes(lake: DataFrame) -> DataFrame:
     """Per post and load day, the first wording and each later one that differs from the wording before it."""
     worded = lake.where(F.col("title").isNotNull() & F.col("text").isNotNull())
     wordings = (
-        by_post(worded, load_time().alias("valid_from"))
+        by_post(with_required(worded, "valid_from", load_time()), "valid_from")
         .agg(F.max(F.struct("title", "text")).alias("wording"))
-        .where(F.col("valid_from").isNotNull())
         .select("post_hash", F.struct(*POST_KEY).alias("post"), "valid_from", "wording")
-        .withColumn("day", utc_day("valid_from"))
+        .transform(with_required, "day", utc_day("valid_from"))
     )
     in_day = Window.partitionBy("post_hash", "post", "day").orderBy("valid_from")
     changes = wordings.withColumn("same", F.col("wording").eqNullSafe(F.lag("wording").over(in_day))).where("NOT same")

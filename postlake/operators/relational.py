@@ -28,6 +28,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(right_keys), condition, how).drop(*right_keys.values())
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps the optimizer from copying it into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, and keep the rows in which it isn't null."""
+    return computed_once(rows, name, value).where(F.col(name).isNotNull())
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank`` from 1. The order must leave no ties.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.times import creation_seconds, load_day
-from postlake.operators.relational import join_on
+from postlake.operators.relational import join_on, with_required
 from postlake.schemas import DELETED_AUTHOR, LAKE_COLUMNS
 
 
@@ -68,12 +68,13 @@ def largest_subreddit_per_day(lake: DataFrame) -> DataFrame:
     """The community with the most subscribers that each topic reached on each load day. Ties go to the lesser name."""
     sizes = (
         lake.where(F.col("subreddit").isNotNull() & F.col("subreddit_subscriber_count").isNotNull())
-        .groupBy(load_day().alias("date"), "topic", "subreddit")
+        .transform(with_required, "date", load_day())
+        .groupBy("date", "topic", "subreddit")
         .agg(F.max("subreddit_subscriber_count").alias("subscribers"))
     )
     largest_first = F.struct(-F.col("subscribers").cast("bigint"), "subreddit", "subscribers")
     largest = sizes.groupBy("date", "topic").agg(F.min(largest_first).alias("largest"))
-    return largest.where(F.col("date").isNotNull()).select("date", "topic", "largest.subreddit", "largest.subscribers")
+    return largest.select("date", "topic", "largest.subreddit", "largest.subscribers")
 
 
 def activity_subtotals(lake: DataFrame) -> DataFrame:

@@ -11,16 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import wording, words
+from postlake.functions.text import NO_WORD, wording, words
 from postlake.functions.times import creation_day
 from postlake.operators.posts import POST_GROUP, latest_sightings, post_order
 from postlake.operators.relational import join_on, top_per_group
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialize
 
-# Stands where a word would, and equals none.
-_NO_WORD = ""
-
 
 def search_words(searches: DataFrame) -> DataFrame:
     """One row per search and distinct word, with the number of its words that a match ``needs``."""
@@ -62,7 +59,7 @@ def phrase_search(lake: DataFrame, searches: DataFrame) -> DataFrame:
     """
     phrases = searches.select("search_id", words("terms").alias("phrase"))
     parts = phrases.select("search_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("nth", "word"))
-    in_order = F.concat(words("title"), F.array(F.lit(_NO_WORD)), words("text"))
+    in_order = F.concat(words("title"), F.array(F.lit(NO_WORD)), words("text"))
     used = latest_sightings(lake).select(*POST_GROUP, F.posexplode(in_order).alias("place", "word"))
     votes = used.join(parts, "word").groupBy(*POST_GROUP, "search_id", "length", F.col("place") - F.col("nth")).count()
     found = votes.where(F.col("count") == F.col("length")).groupBy(*POST_GROUP, "search_id").count()
@@ -75,15 +72,15 @@ def ranked_search(
     """The ``k`` most relevant posts for each search by BM25, whose k1 and b are the last two arguments."""
     terms = search_words(searches).select("search_id", "word")
     # Every post also gets a blank word. Its rows give the number and mean length of all posts from the same pass.
-    vocabulary = terms.select(F.explode(F.array("word", F.lit(_NO_WORD))).alias("word")).distinct()
+    vocabulary = terms.select(F.explode(F.array("word", F.lit(NO_WORD))).alias("word")).distinct()
     posts = latest_sightings(lake).select(*POST_GROUP, words(wording()).alias("words"))
     used = posts.withColumn("length", F.size("words")).select(
-        *POST_GROUP, "length", F.explode(F.array_append("words", _NO_WORD)).alias("word")
+        *POST_GROUP, "length", F.explode(F.array_append("words", NO_WORD)).alias("word")
     )
     frequencies = join_on(used, vocabulary, ["word"], "left_semi").groupBy(*POST_GROUP, "length", "word").count()
     frequencies = materialize(frequencies.drop("post_hash"), "term-frequencies")
 
-    is_blank = F.col("word") == _NO_WORD
+    is_blank = F.col("word") == NO_WORD
     all_posts, mean_length = frequencies.where(is_blank).agg(F.count("*"), F.avg("length")).first()
     hits = frequencies.where(~is_blank)
     with_word = F.count("*")

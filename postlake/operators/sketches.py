@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.times import load_day
+from postlake.operators.relational import with_required
 
 
 def author_sketches(lake: DataFrame, precision: int = 13) -> DataFrame:
     """One HyperLogLog ``sketch`` of the authors per topic and load day.
 
-    It has 2**precision registers: by default at most about 4 KB, for a standard error of 1.2%.
+    It has at most 2**precision registers of a byte each: by default 8 KB, for a standard error of 1.2%.
     """
-    rows = lake.select("topic", load_day().alias("date"), "user_name").dropna()
+    rows = with_required(lake.where(F.col("topic").isNotNull() & F.col("user_name").isNotNull()), "date", load_day())
     # The sketch skips empty strings, but an empty name is an author too.
     author = F.concat(F.lit("@"), "user_name")
     return rows.groupBy("topic", "date").agg(F.hll_sketch_agg(author, precision).alias("sketch"))

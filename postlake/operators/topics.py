@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.times import DAY_SECONDS, HOUR_SECONDS, creation_seconds, load_time
 from postlake.operators.posts import dated_posts
-from postlake.operators.relational import join_on
+from postlake.operators.relational import join_on, with_required
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialize
 
@@ -22,8 +22,9 @@ def load_lag(lake: DataFrame, late_after: int = DAY_SECONDS) -> DataFrame:
     No topic is sorted as a whole. Counts per band of lags locate the band that holds each percentile, and only that
     band's values are put in order.
     """
-    posts = lake.groupBy(*POST_KEY).agg((F.unix_seconds(F.min(load_time())) - creation_seconds()).alias("lag"))
-    lags = materialize(posts.where(F.col("lag").isNotNull()).groupBy("topic", "lag").count(), "lags")
+    posts = lake.withColumn("at", load_time()).groupBy(*POST_KEY).agg(F.min("at").alias("first_load"))
+    posts = with_required(posts, "lag", F.unix_seconds("first_load") - creation_seconds())
+    lags = materialize(posts.groupBy("topic", "lag").count(), "lags")
     lags = lags.withColumn("band", F.shiftright("lag", _LAG_BAND_BITS))
 
     bands = lags.groupBy("topic", "band").agg(

@@ -5,29 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.text import wording, words
+from postlake.functions.text import NO_WORD, wording, words
 from postlake.functions.times import creation_day, creation_seconds
 from postlake.operators.relational import join_on, top_per_group
 from postlake.schemas import POST_KEY
+from postlake.scratch import materialize
 
 
 def posts_using_words(lake: DataFrame, name: str, group: Column) -> DataFrame:
     """The number of ``posts`` per ``group`` and word that have the word in any of their sightings.
 
     ``group`` must depend on the post's key alone. Each distinct wording is split once. Most posts have only one, and
-    their words are counted in place; only the words of edited posts are shuffled to remove repeats.
+    their words are counted in place; only the words of edited posts are shuffled to remove repeats. ``NO_WORD`` counts
+    all the group's posts.
     """
     wordings = lake.select(*POST_KEY, wording().alias("wording")).distinct()
     edited = wordings.groupBy(*POST_KEY).count().where(F.col("count") > 1).select(*POST_KEY)
 
     def used_words(how: str) -> DataFrame:
         chosen = join_on(wordings, edited, POST_KEY, how).withColumn(name, group)
-        return chosen.withColumn("word", F.explode(F.array_distinct(words("wording")))).drop("wording")
+        distinct_words = F.array_append(F.array_distinct(words("wording")), NO_WORD)
+        return chosen.withColumn("word", F.explode(distinct_words)).drop("wording")
 
     uses = used_words("left_anti").unionByName(used_words("left_semi").distinct())
     return uses.groupBy(name, "word").agg(F.count("*").alias("posts"))
 
 
+def repeated_topic_words(counts: DataFrame, min_posts: int) -> DataFrame:
+    """From stored ``posts`` per topic and word, ``NO_WORD`` included, the words that a topic has in ``min_posts`` posts.
+
+    Each comes with the totals to compare it to: ``word_posts``, ``topic_posts`` and ``all_posts``.
+    """
+    is_total = F.col("word") == NO_WORD
+    word_totals = counts.groupBy("word").agg(F.sum("posts").alias("word_posts"))
+    topic_totals = counts.where(is_total).select("topic", F.col("posts").alias("topic_posts"))
+    repeated = join_on(counts.where(~is_total & (F.col("posts") >= min_posts)), word_totals, ["word"])
+    all_posts = topic_totals.agg(F.sum("topic_posts")).scalar()
+    return join_on(repeated, topic_totals, ["topic"]).withColumn("all_posts", all_posts)
+
+
 def trending_words(lake: DataFrame, k: int = 10, min_posts: int = 3, baseline_days: int = 7) -> DataFrame:
     """The ``k`` words of each creation day whose use rose most against the days before.
 
@@ -37,7 +53,7 @@ def trending_words(lake: DataFrame, k: int = 10, min_posts: int = 3, baseline_da
     baseline = Window.partitionBy("word").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
     candidates = (
         daily.withColumn("earlier", F.coalesce(F.sum("posts").over(baseline), F.lit(0)))
-        .where(F.col("posts") >= min_posts)
+        .where((F.col("posts") >= min_posts) & (F.col("word") != NO_WORD))
         .withColumn("lift", baseline_days * F.col("posts") / (F.col("earlier") + baseline_days))
     )
     rising = top_per_group(candidates, ["date"], [F.desc("lift"), F.asc("word")], k)
@@ -50,17 +66,9 @@ def signature_words(lake: DataFrame, k: int = 10, min_posts: int = 3) -> DataFra
     ``significance`` multiplies the absolute by the relative excess of the word's share in the topic, so a word must
     be both common there and rare elsewhere.
     """
-    lake = lake.where(F.col("topic").isNotNull())
-    counts = posts_using_words(lake, "topic", F.col("topic"))
-    word_totals = counts.groupBy("word").agg(F.sum("posts").alias("word_posts"))
-    topic_totals = lake.select(*POST_KEY).distinct().groupBy("topic").agg(F.count("*").alias("topic_posts"))
-    all_posts = topic_totals.agg(F.sum("topic_posts")).scalar()
-
-    frequent = join_on(counts.where(F.col("posts") >= min_posts), word_totals, ["word"])
-    shares = join_on(frequent, topic_totals, ["topic"]).withColumns(
-        {"inside": F.col("posts") / F.col("topic_posts"), "overall": F.col("word_posts") / all_posts}
-    )
-    inside, overall = F.col("inside"), F.col("overall")
+    counts = posts_using_words(lake.where(F.col("topic").isNotNull()), "topic", F.col("topic"))
+    shares = repeated_topic_words(materialize(counts, "topic-words"), min_posts)
+    inside, overall = F.col("posts") / F.col("topic_posts"), F.col("word_posts") / F.col("all_posts")
     candidates = shares.where(inside > overall).withColumn("significance", (inside - overall) * inside / overall)
     best = top_per_group(candidates, ["topic"], [F.round("significance", 9).desc(), F.asc("word")], k)
     return best.select("topic", "rank", "word", "posts", "significance")
@@ -69,9 +77,11 @@ def signature_words(lake: DataFrame, k: int = 10, min_posts: int = 3) -> DataFra
 def frequent_words(lake: DataFrame, one_in: int = 1000) -> DataFrame:
     """The words that make up at least one in ``one_in`` of all words in all sightings, with the total.
 
-    The counts have no error. Each task counts its own words first, so only its vocabulary is shuffled.
+    The counts have no error. Each task first counts the pieces between spaces, which is cheaper than finding words,
+    and shuffles only those counts. Words are then found once in each distinct piece.
     """
-    counts = lake.select(F.explode(words(wording())).alias("word")).groupBy("word").count()
+    pieces = lake.select(F.explode(F.split(wording(), " ")).alias("piece")).groupBy("piece").count()
+    counts = pieces.withColumn("word", F.explode(words("piece"))).groupBy("word").agg(F.sum("count").alias("count"))
     counts = counts.withColumn("total_words", counts.agg(F.sum("count")).scalar())
     frequent = counts.where(F.col("count") * one_in >= F.col("total_words"))
     return frequent.select("word", F.col("count").alias("occurrences"), "total_words")
