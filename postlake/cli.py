@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.jobs.refresh import StatisticsTables, rebuild_statistics, refresh_statistics
 from postlake.jobs.route import run_route
-from postlake.operators.polls import poll_requests
+from postlake.operators.polls import hourly_run, poll_requests
 from postlake.plans import collection, landing, live, networks, posts, predictions, search, statistics, trends, versions
 from postlake.session import build_session
 from postlake.sources.bulk import DEFAULT_INDEX, export_posts
@@ -56,9 +56,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> None:
-    """Fetch and save the newest hits for each run's keywords that have no response yet."""
+    """Fetch and save the newest hits for some keywords, once an hour, or for the unanswered keywords of poll runs."""
     service = SearchService(args.url, Path(args.token_file).read_text().strip(), connections=args.connections)
-    save_responses(poll_requests(spark.read.parquet(args.runs), args.keywords), service, args.responses)
+    runs = spark.read.parquet(args.runs) if args.runs else hourly_run(spark, args.keywords, datetime.now(timezone.utc))
+    save_responses(poll_requests(runs), service, args.responses)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -168,12 +169,15 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--url", required=True, help="address of the search endpoint")
     fetch.add_argument("--token-file", required=True, help="local file that holds the access token")
     fetch.add_argument("--connections", type=int, default=4)
+    wanted = fetch.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--keywords", help="keywords separated by commas")
+    wanted.add_argument("--runs", help="table of poll runs and their keywords")
+
     publish = command("publish", _publish, "responses")
     publish.add_argument("--topics", required=True, help="folder of the topics, or with --kafka of the checkpoint")
     publish.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    for polling in (fetch, publish):
-        polling.add_argument("--runs", required=polling is fetch, help="table of poll runs and their keywords")
-        polling.add_argument("--keywords", help="comma-separated keywords that replace the runs' own")
+    publish.add_argument("--runs", help="table of poll runs; only responses to a run's own keywords are published")
+    publish.add_argument("--keywords", help="publish only these keywords, separated by commas")
 
     consumers = command("consume", _consume).add_subparsers(dest="consumer", required=True)
     also_needs = {CurrentPosts: ["lake"], IncrementalStatistics: ["lake", "warehouse"]}

@@ -69,9 +69,9 @@ def utc_text(instant: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
 
 
-def is_calendar_time(seconds: Column) -> Column:
-    """Whether epoch seconds fall in the years 1 to 9999, the range of Spark's timestamps."""
-    return seconds.between(-62135596800, 253402300799)
+def fits_timestamp(seconds: Column) -> Column:
+    """Whether epoch seconds lie within the 285,000 years or so to either side of 1970 that a timestamp can hold."""
+    return seconds.between(-9 * 10**12, 9 * 10**12)
 
 
 def per_hour(change: Column, start: Column | str, end: Column | str) -> Column:

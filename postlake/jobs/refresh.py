@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.numbers import checked_int
 from postlake.functions.times import utc_day, utc_midnight
-from postlake.operators.relational import join_on, union_all
+from postlake.operators.relational import union_all
 from postlake.operators.totals import TOTAL_COLUMNS, lake_totals, totals_by
 from postlake.scratch import materialize
 from postlake.session import run_together
@@ -34,6 +34,11 @@ TOPIC_COUNTS = Table("topic_count", {"topic": "string", "count": "int"}, ("topic
 TOPIC_SCORES = Table("avg_score_per_topic", {"topic": "string", "avg_score": "double"}, ("topic",))
 
 
+def _by_grain(lake: DataFrame) -> DataFrame:
+    """The lake's totals, in an order that lets each table skip the others' rows once they are stored."""
+    return lake_totals(lake).sortWithinPartitions("grain")
+
+
 def table_rows(table: Table, totals: DataFrame) -> DataFrame:
     """One statistics table's rows, in its stored types."""
     rows = totals_by(totals, table.keys)
@@ -65,25 +70,21 @@ class StatisticsTables:
         A run stores its totals first and fills the tables from them. So the five tables agree even if the lake grows
         before a restart, and a run that was left unfinished is completed before the next one writes.
         """
-        this_run = f"run-{quote(run_id, safe='')}"
-        begun = files.folders_with(self._spark, self._runs, "begun")
-        finished = set(files.folders_with(self._spark, self._runs, "finished"))
-        if this_run not in begun:
-            self._run_totals(this_run).write(lake_totals(lake).sortWithinPartitions("grain"), 0)
-        for run in begun:
-            if run not in finished:
+        this_run = f"{self._runs}/run-{quote(run_id, safe='')}"
+        self._run_totals(this_run).write(_by_grain(lake), 0)
+        runs = [f"{self._runs}/{name}" for name in files.names_in(self._spark, self._runs, "run-")]
+        unfinished = [run for run in runs if not files.exists(self._spark, f"{run}/finished")]
+        # A run that has started to append must end before any other does.
+        for run in sorted(unfinished, key=lambda run: not files.exists(self._spark, f"{run}/journal")):
+            if self._run_totals(run).path_of(0):
                 self._finish(run)
-        if this_run not in begun:
-            files.write_lines(self._spark, f"{self._runs}/{this_run}/begun")
-            self._finish(this_run)
 
-    def replace(self, totals: DataFrame, days: DataFrame | None = None) -> None:
-        """Make the tables show just these totals. Given ``days(date)``, the day tables are rewritten for those only."""
+    def replace(self, totals: DataFrame, keep_other_days: bool = False) -> None:
+        """Make the tables show just these totals. The day tables can keep the days that the totals don't cover."""
 
         def write(table: Table) -> None:
-            if days is not None and "date" in table.partition_by:
-                touched = join_on(totals, days, ["date"], "left_semi")
-                self._warehouse.replace_partitions(table, table_rows(table, touched))
+            if keep_other_days and "date" in table.partition_by:
+                self._warehouse.replace_partitions(table, table_rows(table, totals))
             else:
                 self._warehouse.replace(table, table_rows(table, totals))
 
@@ -103,12 +104,12 @@ class StatisticsTables:
         return union_all(parts).select("table_name", "date", "user_name", "topic", "count", "avg_score")
 
     def _run_totals(self, run: str) -> BatchFolder:
-        return BatchFolder(self._spark, f"{self._runs}/{run}/totals", TOTAL_COLUMNS)
+        return BatchFolder(self._spark, f"{run}/totals", TOTAL_COLUMNS)
 
     def _finish(self, run: str) -> None:
-        totals, journal = self._run_totals(run).read(), f"{self._runs}/{run}"
+        totals, journal = self._run_totals(run).read(), f"{run}/journal"
         self._for_each_table(lambda table: self._warehouse.append_once(table, table_rows(table, totals), journal))
-        files.write_lines(self._spark, f"{journal}/finished")
+        files.write_lines(self._spark, f"{run}/finished")
 
     def _for_each_table(self, write: Callable[[Table], None]) -> None:
         run_together(self._spark, [partial(write, table) for table in self.tables])
@@ -128,5 +129,5 @@ def rebuild_statistics(
 ) -> StatisticsTables:
     """Replace the five tables' rows instead, so that each key has one row however often this runs or is cut short."""
     tables = StatisticsTables(warehouse, partition_authors)
-    tables.replace(materialize(lake_totals(read_lake(warehouse.spark, *lake_paths)).sortWithinPartitions("grain"), "totals"))
+    tables.replace(materialize(_by_grain(read_lake(warehouse.spark, *lake_paths)), "totals"))
     return tables

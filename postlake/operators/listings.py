@@ -14,6 +14,7 @@ from postlake.schemas import HIT_MEMBERS, ddl
 
 # What says where a hit came from.
 _ORIGIN = ("response_id", "position", "topic", "fetched_at")
+_NO_LISTING = "no_listing"
 
 
 def with_children(responses: DataFrame, members: Iterable[str] = HIT_MEMBERS) -> DataFrame:
@@ -29,6 +30,14 @@ def explode_hits(responses: DataFrame, members: Iterable[str] = HIT_MEMBERS) ->
     return hits.select(*_ORIGIN, "hit.*")
 
 
+def cleaned_wordings(responses: DataFrame) -> DataFrame:
+    """Each hit's cleaned title and text, and how many characters that deleted, which shows where links were damaged."""
+    hits = explode_hits(responses, ["title", "selftext"])
+    title, text = clean_text("title"), clean_text("selftext")
+    deleted = F.length(F.concat_ws("", "title", "selftext")) - F.length(F.concat_ws("", title, text))
+    return hits.select("response_id", "position", title.alias("title"), text.alias("text"), deleted.alias("deleted"))
+
+
 def _fault(hit: Column) -> Column:
     return (
         F.when(hit["title"].isNull(), "title")
@@ -44,23 +53,24 @@ def screen_listings(responses: DataFrame) -> DataFrame:
     Rows with a null ``reason`` are posts fit to publish, in the 13 post fields. In the others ``reason`` is
     ``no_listing`` or the first unusable member, and ``payload`` is the faulty body or hit as JSON.
     """
-    checked = with_children(responses).withColumn("faults", F.transform("children", _fault))
-    as_sent = F.from_json("body", "data struct<children: array<string>>")["data"]["children"]
-    checked = checked.withColumn("as_sent", F.when(F.array_max("faults").isNotNull(), as_sent).otherwise(F.array()))
-    rows = checked.select(
+    faults = F.coalesce(F.transform("children", _fault), F.array(F.lit(_NO_LISTING)))
+    # Only a body with a faulty hit is read a second time, for the hits' original JSON.
+    as_sent = (
+        F.when(F.col("children").isNull(), F.array("body"))
+        .when(F.array_max("faults").isNull(), F.array())
+        .otherwise(F.from_json("body", "data struct<children: array<string>>")["data"]["children"])
+    )
+    checked = with_children(responses).withColumn("faults", faults).withColumn("as_sent", as_sent)
+    entries = F.arrays_zip(F.coalesce("children", F.array()).alias("hit"), F.col("faults").alias("fault"), "as_sent")
+
+    hit, fault = F.col("entry.hit"), F.col("entry.fault")
+    return checked.select("response_id", "topic", "fetched_at", F.posexplode(entries).alias("index", "entry")).select(
         "response_id",
+        F.when(~fault.eqNullSafe(_NO_LISTING), F.col("index")).alias("position"),
         "topic",
         "fetched_at",
-        F.col("children").isNull().alias("no_listing"),
-        F.when(F.col("children").isNull(), F.col("body")).alias("faulty_body"),
-        F.posexplode_outer(F.arrays_zip("children", "faults", "as_sent")).alias("position", "child"),
-    ).where(F.col("no_listing") | F.col("position").isNotNull())
-
-    hit, fault = F.col("child.children"), F.col("child.faults")
-    return rows.select(
-        *_ORIGIN,
-        F.when(F.col("no_listing"), "no_listing").otherwise(fault).alias("reason"),
-        F.when(fault.isNotNull(), F.col("child.as_sent")).otherwise(F.col("faulty_body")).alias("payload"),
+        fault.alias("reason"),
+        F.when(fault.isNotNull(), F.col("entry.as_sent")).alias("payload"),
         hit["created"].alias("ts"),
         hit["created_utc"].alias("ts_utc"),
         clean_text(hit["title"]).alias("title"),

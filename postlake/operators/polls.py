@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.numbers import whole_seconds
 from postlake.functions.text import COMMUNITY_PREFIX
-from postlake.functions.times import is_calendar_time, utc_day
+from postlake.functions.times import HOUR_SECONDS, fits_timestamp, utc_day
 from postlake.operators.listings import explode_hits, with_children
-from postlake.operators.relational import join_on
+from postlake.operators.relational import join_on, local_rows
 from postlake.schemas import PAGE_SIZE
 from postlake.scratch import materialize
 
@@ -19,6 +21,13 @@ def _run_keywords(override: str | None = None) -> Column:
     return F.split(F.coalesce(F.lit(override), "keyword_override", "keywords"), ",")
 
 
+def hourly_run(spark: SparkSession, keywords: str, now: datetime) -> DataFrame:
+    """One run for a collector that keeps no table of runs. Its id is the hour, so a restart continues the same run."""
+    columns = {"run_id": "bigint", "started_at": "timestamp", "keywords": "string", "keyword_override": "string"}
+    run = {"run_id": int(now.timestamp()) // HOUR_SECONDS, "started_at": now, "keywords": keywords}
+    return local_rows(spark, columns, [run])
+
+
 def topic_list(runs: DataFrame, keywords: str | None = None) -> DataFrame:
     """The searches of each run, in list order. ``keywords``, separated by commas, replaces every run's own list."""
     listed = runs.select("run_id", F.posexplode(_run_keywords(keywords)).alias("position", "topic"))
@@ -101,8 +110,8 @@ def coverage_gaps(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return full_pages.where(end > start).select(
         "response_id",
         *series,
-        F.timestamp_seconds(F.when(is_calendar_time(start), start)).alias("gap_start"),
-        F.timestamp_seconds(F.when(is_calendar_time(end), end)).alias("gap_end"),
+        F.timestamp_seconds(F.when(fits_timestamp(start), start)).alias("gap_start"),
+        F.timestamp_seconds(F.when(fits_timestamp(end), end)).alias("gap_end"),
         F.try_subtract(end, start).alias("gap_seconds"),
     )
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from postlake.operators import listings, polls
 from postlake.operators.messages import decode_messages
 from postlake.plans.common import HITS_CTE, REQUESTS_CTE
-from postlake.schemas import POST_FIELDS
+from postlake.schemas import HIT_MEMBERS, POST_FIELDS
 from postlake.scratch import new_folder
 from postlake.sources.datasets import read_table, table_path
-from postlake.sources.topics import TopicFolder
-from postlake.streaming.ingest import publish_responses
+from postlake.sources.topics import REJECTED, TopicFolder
+from postlake.streaming.ingest import publish_responses, response_records
 
 
 def _runs_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,6 +33,75 @@ FROM (
 """
 
 
+def listing_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hit of every saved listing, as the service sent it. Score and ratio stay out: they may be any text."""
+    members = [name for name in HIT_MEMBERS if name not in ("score", "upvote_ratio")]
+    return listings.explode_hits(read_table(spark, data_dir, "search_responses"), members)
+
+
+RAW_HITS_SQL = f"""
+WITH {HITS_CTE}
+SELECT response_id, position, topic, fetched_at, (hit ->> 'created')::DOUBLE AS created,
+    (hit ->> 'created_utc')::DOUBLE AS created_utc, hit ->> 'title' AS title, hit ->> 'selftext' AS selftext,
+    (hit ->> 'over_18')::BOOLEAN AS over_18, hit ->> 'url' AS url, hit ->> 'author' AS author,
+    (hit ->> 'wls')::INT AS wls, hit ->> 'subreddit' AS subreddit, hit ->> 'subreddit_type' AS subreddit_type,
+    (hit ->> 'subreddit_subscribers')::BIGINT AS subreddit_subscribers
+FROM hits
+"""
+
+
+def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit's title and text after cleaning, and the number of characters that the cleaning deleted."""
+    return listings.cleaned_wordings(read_table(spark, data_dir, "search_responses"))
+
+
+_CLEANED_SQL = """replace(replace(hit ->> 'title', chr(10), ' '), '/r', '') AS title,
+    replace(replace(hit ->> 'selftext', chr(10), ' '), '/r', '') AS text"""
+
+CLEANED_WORDINGS_SQL = f"""
+WITH {HITS_CTE}
+SELECT response_id, position, {_CLEANED_SQL},
+    2 * len(regexp_extract_all(concat_ws(' ', hit ->> 'title', hit ->> 'selftext'), '/r'))::INT AS deleted
+FROM hits
+"""
+
+
+def post_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit that is fit to publish, flattened to the 13 post fields and cleaned."""
+    return listings.publishable_posts(read_table(spark, data_dir, "search_responses"))
+
+
+_POST_FIELDS_SQL = f"""(hit ->> 'created')::DOUBLE AS ts, (hit ->> 'created_utc')::DOUBLE AS ts_utc, {_CLEANED_SQL},
+    (hit ->> 'over_18')::BOOLEAN AS nsfw, (hit ->> 'upvote_ratio')::DOUBLE AS vote_ratio,
+    (hit ->> 'score')::DOUBLE AS score, hit ->> 'url' AS url, hit ->> 'author' AS user_name,
+    (hit ->> 'wls')::INT AS wls, hit ->> 'subreddit' AS subreddit, hit ->> 'subreddit_type' AS subreddit_type,
+    (hit ->> 'subreddit_subscribers')::BIGINT AS subreddit_subscriber_count"""
+
+FLAT_POSTS_SQL = f"""
+WITH {HITS_CTE} SELECT response_id, position, topic, fetched_at, {_POST_FIELDS_SQL} FROM hits WHERE reason IS NULL
+"""
+
+
+def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing: the channel, key and JSON value that every publishable hit would be sent with."""
+    return response_records(read_table(spark, data_dir, "search_responses")).where(F.col("channel") != REJECTED)
+
+
+def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every saved response, whatever its run, and count per topic what was delivered and what was rejected."""
+    topics = TopicFolder(spark, new_folder(spark, "topics"))
+    publish_responses(table_path(data_dir, "search_responses"), topics)
+    return topics.delivery_report()
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH {HITS_CTE}
+SELECT topic, count(*) - count(reason) AS delivered, count(reason) AS rejected
+FROM (SELECT topic, reason FROM hits UNION ALL SELECT topic, 'no_listing' FROM listings WHERE children IS NULL)
+GROUP BY topic
+"""
+
+
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hits of every response that its run asked for to new topics, and read the messages back."""
     topics = TopicFolder(spark, new_folder(spark, "topics"))
@@ -41,16 +110,6 @@ def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("response_id", "position", "topic", "msg_key", *POST_FIELDS)
 
 
-_POST_FIELDS_SQL = """
-    (hit ->> 'created')::DOUBLE AS ts, (hit ->> 'created_utc')::DOUBLE AS ts_utc,
-    replace(replace(hit ->> 'title', chr(10), ' '), '/r', '') AS title,
-    replace(replace(hit ->> 'selftext', chr(10), ' '), '/r', '') AS text,
-    (hit ->> 'over_18')::BOOLEAN AS nsfw, (hit ->> 'upvote_ratio')::DOUBLE AS vote_ratio,
-    (hit ->> 'score')::DOUBLE AS score, hit ->> 'url' AS url, hit ->> 'author' AS user_name, (hit ->> 'wls')::INT AS wls,
-    hit ->> 'subreddit' AS subreddit, hit ->> 'subreddit_type' AS subreddit_type,
-    (hit ->> 'subreddit_subscribers')::BIGINT AS subreddit_subscriber_count
-"""
-
 PUBLISHED_MESSAGES_SQL = f"""
 WITH {HITS_CTE}, {REQUESTS_CTE}
 SELECT response_id, position, topic, 'data' AS msg_key, {_POST_FIELDS_SQL}

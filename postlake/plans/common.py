@@ -54,8 +54,9 @@ MESSAGES_CTE = """objects AS MATERIALIZED (
     WHERE CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END
 ), messages AS (
     SELECT topic, msg_offset, published_at,
-        floor((v ->> 'TS')::DOUBLE)::BIGINT AS ts, v ->> 'TITLE' AS title, v ->> 'TEXT' AS text,
-        (v ->> 'NSFW')::BOOLEAN AS nsfw, (v ->> 'VOTE_RATIO')::DOUBLE AS vote_ratio, (v ->> 'SCORE')::DOUBLE AS score,
+        floor((v ->> 'TS')::DOUBLE)::BIGINT AS ts, (v ->> 'TS_UTC')::DOUBLE AS ts_utc,
+        v ->> 'TITLE' AS title, v ->> 'TEXT' AS text, (v ->> 'NSFW')::BOOLEAN AS nsfw,
+        (v ->> 'VOTE_RATIO')::DOUBLE AS vote_ratio, (v ->> 'SCORE')::DOUBLE AS score,
         v ->> 'URL' AS url, v ->> 'USER_NAME' AS user_name, (v ->> 'WLS')::BIGINT AS wls,
         v ->> 'SUBREDDIT' AS subreddit, v ->> 'SUBREDDIT_TYPE' AS subreddit_type,
         TRY_CAST(v ->> 'SUBREDDIT_SUBSCRIBER_COUNT' AS BIGINT) AS subreddit_subscriber_count

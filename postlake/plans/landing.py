@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlake.operators.messages import schema_audit
+from postlake.operators.messages import decode_messages, lake_rows, schema_audit
 from postlake.operators.rollups import quality_report
 from postlake.plans.common import DECIMAL, LAKE_CTE, MESSAGES_CTE
 from postlake.schemas import LAKE_COLUMNS, POST_FIELDS
 from postlake.scratch import new_folder
 from postlake.sources.datasets import post_lake, read_table, table_path, topic_messages
-from postlake.sources.lake import compact_lake, read_by_day, read_lake
+from postlake.sources.lake import compact_lake, read_by_day, read_lake, write_days
 from postlake.streaming.loaders import LakeLoader
 
 
+def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable message with all 13 post fields as columns, also the two that the lake leaves out."""
+    decoded = decode_messages(read_table(spark, data_dir, "topic_messages"))
+    return decoded.select("topic", "msg_offset", "published_at", *POST_FIELDS)
+
+
+DECODED_MESSAGES_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT messages.* REPLACE ((v ->> 'TS')::DOUBLE AS ts) FROM messages JOIN objects USING (topic, msg_offset)
+"""
+
+
 def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the messages into a new compressed lake, and read the lake back."""
     return LakeLoader(spark, new_folder(spark, "lake")).run(topic_messages(spark, data_dir))
@@ -29,6 +42,14 @@ FROM messages
 """
 
 
+def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a new lake from archived messages in one batch, by whole load days, and read the lake back."""
+    messages = read_table(spark, data_dir, "topic_messages").withColumn("source", F.col("_metadata.file_name"))
+    path = new_folder(spark, "backfill")
+    write_days(lake_rows(messages), path)
+    return read_by_day(spark, path).drop("load_day")
+
+
 def message_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift in the messages: which members occur with which JSON types, and which expected ones are missing."""
     return schema_audit(read_table(spark, data_dir, "topic_messages"))

@@ -111,6 +111,13 @@ SELECT word, {POST}, (count(*) FILTER (is_title))::INT AS in_title, (count(*) FI
 FROM used GROUP BY word, {POST}
 """
 
+
+def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the word index, and answer the saved searches from it without going back to any text."""
+    lake, searches = _lake_and_searches(spark, data_dir)
+    return WordIndex.build(lake, new_folder(spark, "word-index")).search(searches)
+
+
 _USES_CTE = f"{LAKE_CTE}, uses AS (SELECT DISTINCT {POST}, created_day, unnest({POST_WORDS}) AS word FROM lake)"
 
 

@@ -6,6 +6,7 @@ restarted sees exactly what its interrupted batch saw.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -21,23 +22,26 @@ _MOST_DAYS_LISTED = 1000
 
 
 class BatchFolder:
-    """One subfolder per attempt to write a batch. The first that Spark marks as successful is the batch."""
+    """One subfolder per attempt to write a batch. The one that Spark marks as successful is the batch."""
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, file_format: str = "parquet"):
         self._spark, self._path, self._columns, self._format = spark, path, columns, file_format
 
-    def paths(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each complete batch, in batch order."""
-        found: dict[int, str] = {}
-        for name in files.folders_with(self._spark, self._path, "_SUCCESS"):
-            found.setdefault(int(name.split("-")[1]), f"{self._path}/{name}")
-        return {batch: found[batch] for batch in sorted(found) if before is None or batch < before}
+    def paths(self, after: int = -1, before: float = math.inf) -> dict[int, str]:
+        """The folder of each complete batch between two numbers, in batch order."""
+        attempts = sorted((int(name.split("-")[1]), name) for name in files.names_in(self._spark, self._path, "batch-"))
+        wanted = ((batch, f"{self._path}/{name}") for batch, name in attempts if after < batch < before)
+        return {batch: path for batch, path in wanted if files.exists(self._spark, f"{path}/_SUCCESS")}
+
+    def path_of(self, batch: int) -> str | None:
+        """The folder of a batch, or None if it isn't complete."""
+        return self.paths(batch - 1, batch + 1).get(batch)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already."""
-        if batch not in self.paths():
+        if not self.path_of(batch):
             writer = rows.select(*self._columns).write.format(self._format)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.save(f"{self._path}/batch-{batch:010d}-{uuid.uuid4().hex}")
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
@@ -71,38 +75,30 @@ class KeyedTable:
         self._day = None if day is None else F.coalesce(F.unix_date(day), F.lit(0))
 
     def has(self, batch: int) -> bool:
-        return batch in self._changes.paths()
+        return self._changes.path_of(batch) is not None
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that were current before a batch."""
-        return self._current(self._live_paths(before))
+        return self._visible(self._surviving_writes(self._live_paths(before)))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
-        return self._current([self._changes.paths()[batch]])
-
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows current before a batch that agree with some ``wanted`` row in the key columns it has."""
-        keys = [key for key in self._keys if key in wanted.columns]
-
-        def only_wanted(stored: DataFrame) -> DataFrame:
-            if self._day is not None:
-                days = wanted.select(self._day).distinct().take(_MOST_DAYS_LISTED + 1)
-                if len(days) <= _MOST_DAYS_LISTED:
-                    stored = stored.where(F.col("_day").isin([day for (day,) in days]))
-            return join_on(stored, wanted.select(*keys).distinct(), keys, "left_semi")
+        return self._visible(self._changes.read([self._changes.path_of(batch)]))
 
-        return self._current(self._live_paths(before), only_wanted)
+    def lookup(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows of :meth:`read` that agree with some ``wanted`` row in the key columns that it has."""
+        paths = self._live_paths(before)
+        stored = self._changes.read(paths)
+        if paths:
+            keys = [key for key in self._keys if key in wanted.columns]
+            stored = join_on(self._on_days_of(wanted, stored), wanted.select(*keys), keys, "left_semi")
+        return self._visible(self._latest_writes(stored) if len(paths) > 1 else stored)
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or update ``rows``. A batch given again changes nothing."""
-        marked = rows.select(*self._columns).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            marked = marked.unionByName(removed.select(*self._keys, F.lit(True).alias("_removed")), True)
-        self._changes.write(self._stored_form(marked, batch), batch)
+        self._changes.write(self._stored_form(rows, batch, removed), batch)
         if len(self._live_paths(batch + 1)) > self._fold_every:
-            everything = self.read(batch + 1).withColumn("_removed", F.lit(False))
-            self._folds.write(self._stored_form(everything, batch), batch)
+            self._folds.write(self._stored_form(self.read(batch + 1), batch), batch)
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Upsert ``combine(rows, stored rows with their keys)``. A batch given again changes nothing."""
@@ -123,36 +119,47 @@ class KeyedTable:
     def expired_paths(self) -> list[str]:
         """The folders that neither a reader nor a restart of the latest batch needs, for a retention job to delete."""
         changes = self._changes.paths()
-        if not changes:
-            return []
-        needed = {changes[max(changes)], *self._live_paths(max(changes)), *self._live_paths(None)}
+        latest = max(changes, default=0)
+        needed = {changes.get(latest), *self._live_paths(latest), *self._live_paths(math.inf)}
         return [path for path in (*self._folds.paths().values(), *changes.values()) if path not in needed]
 
-    def _stored_form(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> DataFrame:
+        rows = rows.select(*self._columns, F.lit(False).alias("_removed"))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self._keys, F.lit(True).alias("_removed")), True)
         rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         if self._day is None:
             return rows.withColumn("_day", F.lit(0))
         return rows.withColumn("_day", self._day).sortWithinPartitions("_day")
 
-    def _live_paths(self, before: int | None) -> list[str]:
+    def _visible(self, writes: DataFrame) -> DataFrame:
+        return writes.where("NOT _removed").select(*self._columns)
+
+    def _live_paths(self, before: float) -> list[str]:
         """The latest fold and the changes since."""
-        folds = self._folds.paths(before)
+        folds = self._folds.paths(before=before)
         latest = max(folds, default=-1)
-        later = [path for batch, path in self._changes.paths(before).items() if batch > latest]
+        later = list(self._changes.paths(latest, before).values())
         return [folds[latest], *later] if folds else later
 
-    def _current(self, paths: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        stored = self._changes.read(paths)
-        if paths and narrow:
-            stored = narrow(stored)
-        if len(paths) > 1:
-            stored = self._latest_writes(stored)
-        return stored.where(~F.col("_removed")).select(*self._columns)
+    def _on_days_of(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+        if self._day is None:
+            return stored
+        days = [day for (day,) in wanted.select(self._day).distinct().take(_MOST_DAYS_LISTED + 1)]
+        return stored if len(days) > _MOST_DAYS_LISTED else stored.where(F.col("_day").isin(days))
+
+    def _surviving_writes(self, paths: list[str]) -> DataFrame:
+        """The oldest folder is by far the largest. While the later ones are small enough, it isn't shuffled."""
+        if len(paths) <= 1:
+            return self._changes.read(paths)
+        oldest, later = self._changes.read(paths[:1]), self._changes.read(paths[1:])
+        untouched = join_on(oldest, later.select(*self._keys), self._keys, "left_anti")
+        return untouched.unionByName(self._latest_writes(later))
 
     def _latest_writes(self, stored: DataFrame) -> DataFrame:
         # A key has at most two rows in each live folder, so these windows stay small.
         latest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"), "_removed")
-        return stored.withColumn("_age", F.row_number().over(latest_first)).where(F.col("_age") == 1)
+        return stored.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
 
 class UniqueLog(KeyedTable):
@@ -162,5 +169,8 @@ class UniqueLog(KeyedTable):
         """Append those of the rows, one per key, whose key no earlier batch had."""
         self.merge(rows, batch, lambda new, stored: join_on(new, stored.select(*self._keys), self._keys, "left_anti"))
 
+    def _surviving_writes(self, paths: list[str]) -> DataFrame:
+        return self._changes.read(paths)
+
     def _latest_writes(self, stored: DataFrame) -> DataFrame:
         return stored

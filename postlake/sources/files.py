@@ -34,10 +34,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that hold a file of this name."""
-    file_system, pattern = _open(spark, f"{escape_glob(parent)}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with a prefix, in order. A missing folder has none."""
+    file_system, pattern = _open(spark, escape_glob(f"{folder}/{prefix}") + "*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:

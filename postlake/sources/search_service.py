@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import random
 import sys
 import time
 import urllib.error
@@ -107,4 +108,6 @@ def save_responses(requests: DataFrame, service: SearchService, path: str) -> No
         requests = requests.join(saved, ["run_id", "topic"], "left_anti")
     responses = join_on(requests, fetch_listings(requests, service), ["topic"])
     responses = responses.withColumn("response_id", F.shiftrightunsigned(F.xxhash64("run_id", "topic"), 1))
-    responses.select(*RESPONSE_COLUMNS).write.mode("append").parquet(path)
+    # Under the default attempt number, this write would also commit the finished tasks of one that was killed.
+    writer = responses.select(*RESPONSE_COLUMNS).write.mode("append")
+    writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31)).parquet(path)

@@ -89,6 +89,12 @@ class TopicFolder:
         reason, payload = F.col("msg_key").alias("reason"), F.col("msg_value").alias("payload")
         return rejected.select("response_id", "position", "topic", reason, payload)
 
+    def delivery_report(self) -> DataFrame:
+        """Per topic, the number of messages ``delivered`` and of bodies and hits ``rejected`` so far."""
+        rejected = F.col("channel") == REJECTED
+        per_topic = self._stored().groupBy("topic")
+        return per_topic.agg(F.count_if(~rejected).alias("delivered"), F.count_if(rejected).alias("rejected"))
+
 
 def to_kafka(records: DataFrame, prefix: str = "", keyed: bool = True) -> DataFrame:
     """Records in the layout of Spark's Kafka sink. What has no place in that layout travels in headers."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -109,15 +109,15 @@ class VersionedTable:
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._spark, self._warehouse, self._columns = warehouse.spark, warehouse, list(table.columns)
-        self._table = replace(
-            table, columns={**table.columns, "segment": "string"}, partition_by=("segment", *table.partition_by)
-        )
+        columns, partition_by = {**table.columns, "segment": "string"}, ("segment", *table.partition_by)
+        self._table = Table(f"{table.name}_segments", columns, partition_by=partition_by)
         self._log = BatchFolder(self._spark, f"{warehouse.location}/{table.name}_log", _LOG_COLUMNS)
         self._refs = {MAIN: _Ref("branch", None)}
         self._snapshots: dict[int, Outcome] = {}
         self._last_id: int | None = None
         self._commits = 0
         warehouse.create(self._table)
+        self._read_log()
 
     def append(self, rows: DataFrame, branch: str = MAIN) -> int:
         """Add rows to a branch, and return the id of the new snapshot."""
@@ -235,11 +235,18 @@ class VersionedTable:
         return dict(self._rows_in(segments.values()).groupBy("segment").count().collect())
 
     def _catch_up(self) -> None:
-        """Read the part of the log that this object hasn't seen."""
-        unseen = [path for commit, path in self._log.paths().items() if commit >= self._commits]
-        if unseen:
-            logged = self._log.read(unseen).toArrow().sort_by("statement_id").to_pylist()
-            self._remember((Outcome(**row) for row in logged), self._commits + len(unseen))
+        """Take in what others have committed since this object last looked."""
+        if any(outcome.added_records for outcome in self._read_log()):
+            self._warehouse.find_files(self._table)
+
+    def _read_log(self) -> list[Outcome]:
+        unseen = self._log.paths(after=self._commits - 1)
+        if not unseen:
+            return []
+        logged = self._log.read(unseen.values()).toArrow().sort_by("statement_id")
+        outcomes = [Outcome(**row) for row in logged.to_pylist()]
+        self._remember(outcomes, max(unseen) + 1)
+        return outcomes
 
     def _remember(self, outcomes: Iterable[Outcome], commits: int) -> None:
         for outcome in outcomes:

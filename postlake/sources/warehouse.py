@@ -47,6 +47,9 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create the namespace and the table if they are missing. Rows already at the table's location are kept."""
         if self.spark.catalog.tableExists(self.name_of(table)):
+            found = [column.lower() for column in self.spark.table(self.name_of(table)).columns]
+            if sorted(found) != sorted(column.lower() for column in table.columns):
+                raise ValueError(f"{self.name_of(table)} exists with other columns: {', '.join(found)}")
             return
         path = f"{self.location}/{table.name}"
         had_files = files.exists(self.spark, path)
@@ -58,7 +61,13 @@ class Warehouse:
             f"OPTIONS (timeZone 'UTC') {partitions} LOCATION {_literal(path)}"
         )
         if had_files:
-            self._find_files(table)
+            self.find_files(table)
+
+    def find_files(self, table: Table) -> None:
+        """Make the catalog see what another application wrote to the table's location."""
+        if table.partition_by and not self.atomic_writes:
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+        self.spark.catalog.refreshTable(self.name_of(table))
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.name_of(table)).select(*table.columns)
@@ -109,16 +118,11 @@ class Warehouse:
             return rows if self._contents(table) == {earlier_contents.first().value} else rows.limit(0)
         # The finished tasks of a killed write are committed by the table's next write, so let an empty one do that.
         self.append(table, rows.limit(0))
-        self._find_files(table)
+        self.find_files(table)
         stored = self.spark.table(self.name_of(table)).select(*table.keys, F.col("_metadata.file_name").alias("value"))
         arrived = stored.join(earlier_contents, "value", "left_anti").select(*table.keys)
         return join_on(rows, arrived, table.keys, "left_anti")
 
-    def _find_files(self, table: Table) -> None:
-        if table.partition_by and not self.atomic_writes:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
-        self.spark.catalog.refreshTable(self.name_of(table))
-
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows in the catalog's column order, since inserts go by position, and gathered into few files per partition."""
         return rows.select(*self.spark.table(self.name_of(table)).columns).hint("rebalance", *table.partition_by)

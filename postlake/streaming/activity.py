@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postlake.functions.times import HOUR_SECONDS, is_calendar_time, utc_day
+from postlake.functions.times import HOUR_SECONDS, fits_timestamp, utc_day
 from postlake.jobs.refresh import StatisticsTables
 from postlake.operators.messages import decode_messages, message_sightings
 from postlake.operators.relational import join_on
@@ -66,7 +66,7 @@ class SlidingActivity(MergingConsumer):
         self._windows = KeyedTable(spark, f"{root}/windows", columns, list(_WINDOW_KEYS), utc_day("window_start"))
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        dated = message_sightings(messages, "nsfw").where(is_calendar_time(F.col("ts")))
+        dated = message_sightings(messages, "nsfw").where(fits_timestamp(F.col("ts")))
         posts = dated.groupBy(*POST_KEY).agg((F.count_if("nsfw") > 0).alias("nsfw"))
         self._posts.merge(posts, batch, _newly_counted)
 
@@ -103,7 +103,9 @@ class IncrementalStatistics(MergingConsumer):
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         self._totals.add(message_totals(messages), batch + 1)
-        self._tables.replace(self._totals.read(), self._totals.changes(batch + 1).select("date").distinct())
+        # The totals by author and by topic have no date, so the null date always counts as touched.
+        touched = self._totals.changes(batch + 1).select(F.explode(F.array("date", F.lit(None))).alias("date"))
+        self._tables.replace(self._totals.lookup(touched.distinct()), keep_other_days=True)
 
     def read(self) -> DataFrame:
         return self._tables.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.times import is_calendar_time
+from postlake.functions.times import fits_timestamp
 from postlake.operators.messages import message_sightings
 from postlake.operators.relational import join_on
 from postlake.schemas import DELETED_AUTHOR, POST_KEY
@@ -58,7 +58,7 @@ class AuthorSessions(MergingConsumer):
         self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_COLUMNS, ["user_name", "first_at"])
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        usable = is_calendar_time(F.col("ts")) & (F.col("user_name") != DELETED_AUTHOR)
+        usable = fits_timestamp(F.col("ts")) & (F.col("user_name") != DELETED_AUTHOR)
         self._posts.append_new(message_sightings(messages).where(usable).select(*POST_KEY).distinct(), batch)
 
         new_posts = self._posts.changes(batch)

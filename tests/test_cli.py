@@ -1,11 +1,14 @@
 """The command line, from saved responses to statistics."""
 
 import uuid
+from functools import partial
 
 import pytest
 
+from postlake import cli
 from postlake.cli import PLANS, build_parser
 from postlake.session import catalog_settings, object_store_settings
+from postlake.sources.search_service import SearchService
 from tests.compare import assert_same_rows
 from tests.tables import hit, land, listing, response
 
@@ -26,6 +29,17 @@ def test_the_jobs_chain_from_responses_to_statistics(spark, tmp_path):
     assert_same_rows(spark.table(f"{namespace}.topic_count"), [("boats", 2)])
 
 
+def test_keywords_are_fetched_with_the_token_from_a_file(spark, tmp_path, monkeypatch):
+    # The address and the token are made up, and the transport sends nothing.
+    monkeypatch.setattr(cli, "SearchService", partial(SearchService, pause=0, transport=lambda *sent: (200, str(sent))))
+    (tmp_path / "token").write_text("made-up\n")
+    service = ["--url", "https://forum.example/search", "--token-file", tmp_path / "token"]
+    run(spark, "fetch", *service, "--keywords", "boats,knots", "--responses", tmp_path / "saved")
+
+    saved = spark.read.parquet(str(tmp_path / "saved")).collect()
+    assert sorted(row.topic for row in saved if "'Bearer made-up'" in row.body) == ["boats", "knots"]
+
+
 def test_a_query_runs_by_name(spark, data_dir, tmp_path):
     run(spark, "query", "top_users", data_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20

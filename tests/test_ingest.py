@@ -11,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postlake.operators.messages import decode_messages
 from postlake.operators.polls import poll_requests
+from postlake.plans import collection
 from postlake.schemas import POST_FIELDS
 from postlake.sources.search_service import SearchService, http_get, save_responses
 from postlake.sources.topics import REJECTED, TopicFolder, from_kafka, to_kafka
@@ -43,6 +45,12 @@ def test_a_message_has_exactly_the_13_members_with_nulls_kept(tmp_path, topics):
     assert {name: member for name, member in value.items() if member is not None} == filled
 
 
+def test_encoding_and_decoding_loses_nothing(spark, any_dir):
+    columns = ["response_id", "position", "topic", *POST_FIELDS]
+    decoded = decode_messages(collection.message_encode(spark, any_dir))
+    assert_same_rows(decoded.select(*columns), collection.post_format(spark, any_dir).select(*columns))
+
+
 def test_rejects_are_kept_with_their_payload_and_stop_nothing_else(tmp_path, topics):
     faulty = hit(score="hidden", extra={"kept": True})
     saved = [response(1, "<html>"), response(2, listing(hit(), faulty, hit())), response(3, listing()), response(4, None)]
@@ -131,6 +139,14 @@ def test_each_keyword_is_fetched_once_and_saved_for_every_run(spark, tmp_path):
     assert responses.select("response_id").distinct().count() == 4
 
 
+def test_finished_tasks_of_a_killed_fetch_are_not_saved_as_well(spark, tmp_path):
+    saved = tmp_path / "saved"
+    land(saved / "_temporary/0/task_202410220100_0001_m_000000", "search_responses", [response(1, "", "boats")])
+    service = SearchService("https://forum.example/search", "made-up", pause=0, transport=lambda *_: (200, "new"))
+    save_responses(poll_requests(runs_with(spark, "boats")), service, str(saved))
+    assert_same_rows(spark.read.parquet(str(saved)).select("body"), [("new",)])
+
+
 @pytest.mark.parametrize(("statuses", "final"), [([429, None, 200], 200), ([401], 401), ([503, 503, 503], 503)])
 def test_only_passing_failures_are_tried_again(statuses, final):
     waiting = list(statuses)

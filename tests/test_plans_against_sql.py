@@ -7,12 +7,18 @@ from tests.compare import assert_matches_sql
 
 SQL_OF_PLAN = {
     collection.topic_list: collection.TOPIC_LIST_SQL,
+    collection.listing_explode: collection.RAW_HITS_SQL,
+    collection.text_clean: collection.CLEANED_WORDINGS_SQL,
+    collection.post_format: collection.FLAT_POSTS_SQL,
+    collection.topic_publish: collection.DELIVERY_REPORT_SQL,
     collection.hourly_ingest: collection.PUBLISHED_MESSAGES_SQL,
     collection.listing_rejects: collection.LISTING_REJECTS_SQL,
     collection.topic_match: collection.TOPIC_MATCH_SQL,
     collection.poll_health: collection.POLL_HEALTH_SQL,
     collection.poll_coverage_gaps: collection.COVERAGE_GAPS_SQL,
     landing.stream_to_lake: landing.LANDED_ROWS_SQL,
+    landing.lake_write: landing.LANDED_ROWS_SQL,
+    landing.message_decode: landing.DECODED_MESSAGES_SQL,
     landing.message_schema_audit: landing.MEMBER_KINDS_SQL,
     landing.lake_conform: landing.CONFORMED_LAKE_SQL,
     landing.lake_compaction: landing.LAKE_BY_DAY_SQL,
@@ -41,6 +47,7 @@ SQL_OF_PLAN = {
     search.phrase_search: search.PHRASE_OCCURRENCES_SQL,
     search.ranked_search: search.MOST_RELEVANT_POSTS_SQL,
     search.word_index: search.POSTINGS_SQL,
+    search.indexed_search: search.KEYWORD_MATCHES_SQL,
     search.search_hit_timeline: search.HIT_TIMELINE_SQL,
     search.trending_words: search.TRENDING_WORDS_SQL,
     search.topic_signature_words: search.SIGNATURE_WORDS_SQL,

@@ -21,7 +21,7 @@ from postlake.jobs.refresh import (
 from postlake.operators import rollups
 from postlake.sources.batches import BatchFolder
 from postlake.sources.lake import read_lake
-from postlake.sources.warehouse import Warehouse
+from postlake.sources.warehouse import Table, Warehouse
 from postlake.streaming.loaders import SearchLoader
 from tests.compare import assert_same_rows, ordered_rows
 from tests.stops import forget_last_commit, stopping
@@ -75,6 +75,14 @@ def test_the_tables_have_their_stored_types_and_partitions(spark, open_warehouse
     assert_same_rows(warehouse.read(AUTHOR_DAY_COUNTS).select("date").distinct(), midnights)
 
 
+def test_existing_tables_are_filled_by_column_name_or_refused(spark, open_warehouse, lake):
+    warehouse = open_warehouse()
+    warehouse.create(Table(TOPIC_COUNTS.name, {"count": "int", "TOPIC": "string"}))
+    assert_same_rows(refresh_statistics(warehouse, lake, "monday").read(), STORED)
+    with pytest.raises(ValueError, match="exists with other columns"):
+        warehouse.create(Table(TOPIC_COUNTS.name, {"topic": "string"}))
+
+
 def test_each_run_appends_once_and_leaves_earlier_files_alone(tmp_path, open_warehouse, lake):
     refresh_statistics(open_warehouse(), lake, "2024/10/22 01:00")
     first_files = {file: file.read_bytes() for file in (tmp_path / "warehouse").rglob("*.parquet")}

@@ -47,8 +47,16 @@ def test_every_version_can_be_read_after_a_restart(table, open_warehouse):
     assert_same_rows(listed, [("main", 1, 1), ("development", 1, 2), ("main", 1, 2)])
 
 
+def test_a_reader_sees_what_is_committed_after_it_opened_the_table(spark, table, open_warehouse):
+    reader = VersionedTable(open_warehouse(), DAY_COUNTS)
+    assert counts(reader, "main") == [1, 3]
+    table.append(load(spark, 4))
+    assert counts(reader, "main") == [1, 3, 4]
+
+
 def test_names_come_and_go_without_touching_data(tmp_path, table):
-    data_files = set((tmp_path / "warehouse" / DAY_COUNTS.name).rglob("*.parquet"))
+    data_files = set(tmp_path.rglob("date=*/*.parquet"))
+    assert len(data_files) == 3
     table.drop_branch("development")
     with pytest.raises(VersionError):
         table.read("development")
@@ -56,7 +64,7 @@ def test_names_come_and_go_without_touching_data(tmp_path, table):
 
     table.create_branch("development")
     assert counts(table, "development") == [1, 3]
-    assert set((tmp_path / "warehouse" / DAY_COUNTS.name).rglob("*.parquet")) == data_files
+    assert set(tmp_path.rglob("date=*/*.parquet")) == data_files
 
 
 def test_invalid_requests_say_why_and_change_nothing(spark, table):
