@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
@@ -16,11 +16,11 @@ from postlake.operators.polls import hourly_run, poll_requests
 from postlake.plans import collection, landing, live, networks, posts, predictions, search, statistics, trends, versions
 from postlake.session import build_session
 from postlake.sources.bulk import DEFAULT_INDEX, export_posts
-from postlake.sources.lake import compact_lake, read_lake
+from postlake.sources.lake import ROWS_PER_FILE, compact_lake, read_lake
 from postlake.sources.search_service import SearchService, save_responses
 from postlake.sources.topics import KafkaTopics, TopicFolder, message_stream
 from postlake.sources.warehouse import Warehouse
-from postlake.sources.word_index import WordIndex
+from postlake.sources.word_index import DEFAULT_BUCKETS, WordIndex
 from postlake.streaming.activity import DailyStatistics, IncrementalStatistics, SlidingActivity
 from postlake.streaming.ingest import publish_responses
 from postlake.streaming.loaders import LakeLoader, SearchLoader
@@ -28,8 +28,6 @@ from postlake.streaming.posts import CurrentPosts, RepeatRemoval, RisingPosts, S
 from postlake.streaming.runtime import Consumer
 from postlake.streaming.sessions import AuthorSessions
 
-Arguments = argparse.Namespace
-
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (collection, landing, statistics, versions, search, posts, trends, networks, live, predictions)
@@ -37,7 +35,7 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_CONSUMERS: dict[str, type[Consumer]] = {
+CONSUMERS: dict[str, type[Consumer]] = {
     "lake": LakeLoader,
     "search": SearchLoader,
     "first-arrivals": RepeatRemoval,
@@ -51,46 +49,120 @@ _CONSUMERS: dict[str, type[Consumer]] = {
 }
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def _add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, type=_setting, action="append", default=[], metavar="KEY=VALUE", help=meaning)
+
+
+def _add_lake(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", nargs="+", required=True, help="one path per set of files with the same types")
+
+
+def _add_responses(parser: ArgumentParser) -> None:
+    parser.add_argument("--responses", required=True, help="folder of saved search responses")
+
+
+def _add_run_id(parser: ArgumentParser) -> None:
+    today = datetime.now(timezone.utc).date().isoformat()
+    parser.add_argument("--run-id", default=today, help="a run appends once per id (default: today's UTC date)")
+
+
+def _add_warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("--namespace", required=True, help="database, or catalog.database")
+    parser.add_argument("--location", required=True, help="folder of the namespace's tables")
+    parser.add_argument("--provider", default="parquet", help="format of new tables (default: parquet)")
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location, args.provider)
 
 
-def _fetch(spark: SparkSession, args: Arguments) -> None:
+def _fetch_options(parser: ArgumentParser) -> None:
+    _add_responses(parser)
+    parser.add_argument("--url", required=True, help="address of the search endpoint")
+    parser.add_argument("--token-file", required=True, help="local file that holds the access token")
+    parser.add_argument("--connections", type=int, default=4, help="requests under way at once")
+    wanted = parser.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--keywords", help="keywords separated by commas")
+    wanted.add_argument("--runs", help="table of poll runs and their keywords")
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch and save the newest hits for some keywords, once an hour, or for the unanswered keywords of poll runs."""
     service = SearchService(args.url, Path(args.token_file).read_text().strip(), connections=args.connections)
     runs = spark.read.parquet(args.runs) if args.runs else hourly_run(spark, args.keywords, datetime.now(timezone.utc))
     save_responses(poll_requests(runs), service, args.responses)
 
 
-def _publish(spark: SparkSession, args: Arguments) -> None:
+def _publish_options(parser: ArgumentParser) -> None:
+    _add_responses(parser)
+    parser.add_argument("--topics", required=True, help="folder of the topics, or with --kafka of the checkpoint")
+    parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    parser.add_argument("--runs", help="table of poll runs; only responses to a run's own keywords are published")
+    parser.add_argument("--keywords", help="publish only these keywords, separated by commas")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the hits of newly saved responses to their topics."""
     topics = KafkaTopics(spark, args.kafka, args.topics) if args.kafka else TopicFolder(spark, args.topics)
     publish_responses(args.responses, topics, spark.read.parquet(args.runs) if args.runs else None, args.keywords)
 
 
-def _consume(spark: SparkSession, args: Arguments) -> None:
+def _consume_options(parser: ArgumentParser) -> None:
+    consumers = parser.add_subparsers(dest="consumer", required=True)
+    for name, kind in CONSUMERS.items():
+        consumer = consumers.add_parser(name, help=kind.__doc__.splitlines()[0])
+        consumer.add_argument("--root", required=True, help="folder of the job's results and checkpoints")
+        source = consumer.add_mutually_exclusive_group(required=True)
+        source.add_argument("--topics", help="folder that 'publish' writes to")
+        source.add_argument("--archive", help="Parquet file or folder of archived messages")
+        source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+        consumer.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+        _add_settings(consumer, "--option", "option of the source, such as maxBytesPerTrigger")
+        if kind is SearchAlerts:
+            consumer.add_argument("--searches", required=True, help="table of saved searches")
+        if kind in (CurrentPosts, IncrementalStatistics):
+            _add_lake(consumer)
+        if kind is IncrementalStatistics:
+            _add_warehouse(consumer)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archive:
+        return message_stream(spark, args.archive, **dict(args.option))
+    topics = KafkaTopics(spark, args.kafka, args.root) if args.kafka else TopicFolder(spark, args.topics)
+    return topics.stream(**dict(args.option))
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the topics with one of the streaming jobs, from where it last stopped."""
-    kind = _CONSUMERS[args.consumer]
+    kind = CONSUMERS[args.consumer]
     if kind is SearchAlerts:
         consumer = SearchAlerts(spark, args.root, spark.read.parquet(args.searches))
     elif kind is IncrementalStatistics:
         consumer = IncrementalStatistics(spark, args.root, StatisticsTables(_warehouse(spark, args)))
     else:
         consumer = kind(spark, args.root)
-    if "lake" in args:
+    if isinstance(consumer, (CurrentPosts, IncrementalStatistics)):
         consumer.load_lake(read_lake(spark, *args.lake))
+    consumer.run(_messages(spark, args), args.every)
 
-    options = dict(args.option)
-    if args.kafka:
-        messages = KafkaTopics(spark, args.kafka, args.root).stream(**options)
-    elif args.archive:
-        messages = message_stream(spark, args.archive, **options)
-    else:
-        messages = TopicFolder(spark, args.topics).stream(**options)
-    consumer.run(messages, args.every)
 
+def _refresh_options(parser: ArgumentParser) -> None:
+    _add_lake(parser)
+    _add_warehouse(parser)
+    _add_run_id(parser)
+    parser.add_argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
+    parser.add_argument("--partition-authors", action="store_true", help="partition a new author table by author")
 
-def _refresh(spark: SparkSession, args: Arguments) -> None:
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Compute the five statistics over the whole lake, and append them to their tables or replace those."""
     if args.replace:
         rebuild_statistics(_warehouse(spark, args), args.lake, args.partition_authors)
@@ -98,27 +170,59 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         refresh_statistics(_warehouse(spark, args), args.lake, args.run_id, args.partition_authors)
 
 
-def _route(spark: SparkSession, args: Arguments) -> None:
+def _route_options(parser: ArgumentParser) -> None:
+    _add_responses(parser)
+    _add_warehouse(parser)
+    _add_run_id(parser)
+    parser.add_argument("--root", required=True, help="folder of the topics, the lake and the search documents")
+
+
+def _route(spark: SparkSession, args: Namespace) -> None:
     """Carry new responses all the way to the lake, the search documents and the statistics."""
     run_route(args.responses, args.root, _warehouse(spark, args), args.run_id)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
+def _compact_options(parser: ArgumentParser) -> None:
+    _add_lake(parser)
+    parser.add_argument("--output", required=True, help="folder of the compacted lake")
+    parser.add_argument("--max-rows-per-file", type=int, default=ROWS_PER_FILE)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake as a few compressed files per load day."""
     compact_lake(spark, args.lake, args.output, args.max_rows_per_file)
 
 
-def _export(spark: SparkSession, args: Arguments) -> None:
+def _export_options(parser: ArgumentParser) -> None:
+    _add_lake(parser)
+    parser.add_argument("--output", required=True, help="new folder for the bulk files")
+    parser.add_argument("--index", default=DEFAULT_INDEX, help="name of the search index")
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Write one search document per post as bulk files."""
     export_posts(read_lake(spark, *args.lake), args.output, args.index)
 
 
-def _index(spark: SparkSession, args: Arguments) -> None:
+def _index_options(parser: ArgumentParser) -> None:
+    _add_lake(parser)
+    parser.add_argument("--output", required=True, help="new folder for the index")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="folders that words are spread over")
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the index from words to posts."""
     WordIndex.build(read_lake(spark, *args.lake), args.output, args.buckets)
 
 
-def _query(spark: SparkSession, args: Arguments) -> None:
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help=f"one of: {', '.join(sorted(PLANS))}")
+    parser.add_argument("data_dir", help="folder of <table>.parquet files")
+    parser.add_argument("--output", help="new folder for the result as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all of them."""
     result = PLANS[args.name](spark, args.data_dir)
     if args.output:
@@ -127,84 +231,27 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
-
-
-def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    shared = {name: argparse.ArgumentParser(add_help=False) for name in ("lake", "warehouse", "run", "responses", "stream")}
-    shared["lake"].add_argument("--lake", nargs="+", required=True, help="one path per set of files with the same types")
-    shared["warehouse"].add_argument("--namespace", required=True, help="database, or catalog.database")
-    shared["warehouse"].add_argument("--location", required=True, help="folder of the namespace's tables")
-    shared["warehouse"].add_argument("--provider", default="parquet", help="format of new tables (default: parquet)")
-    today = datetime.now(timezone.utc).date().isoformat()
-    shared["run"].add_argument("--run-id", default=today, help="a run appends once per id (default: today's UTC date)")
-    shared["responses"].add_argument("--responses", required=True, help="folder of saved search responses")
-
-    stream = shared["stream"]
-    stream.add_argument("--root", required=True, help="folder of the job's results and checkpoints")
-    source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topics", help="folder that 'publish' writes to")
-    source.add_argument("--archive", help="Parquet file or folder of archived messages")
-    source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: stop when done)")
-    stream.add_argument("--option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="source option")
-    return shared
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postlake", description="Collect, store, search and analyse forum posts.")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
-    commands, shared = parser.add_subparsers(dest="command", required=True), _shared_options()
-
-    def command(name: str, job: Callable[[SparkSession, Arguments], None], *options: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[shared[o] for o in options])
-        added.set_defaults(job=job)
-        return added
-
-    fetch = command("fetch", _fetch, "responses")
-    fetch.add_argument("--url", required=True, help="address of the search endpoint")
-    fetch.add_argument("--token-file", required=True, help="local file that holds the access token")
-    fetch.add_argument("--connections", type=int, default=4)
-    wanted = fetch.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--keywords", help="keywords separated by commas")
-    wanted.add_argument("--runs", help="table of poll runs and their keywords")
+_COMMANDS = {
+    "fetch": (_fetch_options, _fetch),
+    "publish": (_publish_options, _publish),
+    "consume": (_consume_options, _consume),
+    "refresh": (_refresh_options, _refresh),
+    "route": (_route_options, _route),
+    "compact": (_compact_options, _compact),
+    "export": (_export_options, _export),
+    "index": (_index_options, _index),
+    "query": (_query_options, _query),
+}
 
-    publish = command("publish", _publish, "responses")
-    publish.add_argument("--topics", required=True, help="folder of the topics, or with --kafka of the checkpoint")
-    publish.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    publish.add_argument("--runs", help="table of poll runs; only responses to a run's own keywords are published")
-    publish.add_argument("--keywords", help="publish only these keywords, separated by commas")
-
-    consumers = command("consume", _consume).add_subparsers(dest="consumer", required=True)
-    also_needs = {CurrentPosts: ["lake"], IncrementalStatistics: ["lake", "warehouse"]}
-    for name, kind in _CONSUMERS.items():
-        parents = [shared[option] for option in ("stream", *also_needs.get(kind, []))]
-        consumer = consumers.add_parser(name, help=kind.__doc__.splitlines()[0], parents=parents)
-        if kind is SearchAlerts:
-            consumer.add_argument("--searches", required=True, help="table of saved searches")
 
-    refresh = command("refresh", _refresh, "lake", "warehouse", "run")
-    refresh.add_argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
-    refresh.add_argument("--partition-authors", action="store_true", help="partition a new author table by author")
-    route = command("route", _route, "responses", "warehouse", "run")
-    route.add_argument("--root", required=True, help="folder of the topics, the lake and the search documents")
-
-    compact, export, index = command("compact", _compact, "lake"), command("export", _export, "lake"), command("index", _index, "lake")
-    for writing in (compact, export, index):
-        writing.add_argument("--output", required=True)
-    compact.add_argument("--max-rows-per-file", type=int, default=2_000_000)
-    export.add_argument("--index", default=DEFAULT_INDEX, help="name of the search index")
-    index.add_argument("--buckets", type=int, default=32, help="number of folders that words are spread over")
-
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(PLANS), metavar="NAME", help=f"one of: {', '.join(sorted(PLANS))}")
-    query.add_argument("data_dir", help="folder of <table>.parquet files")
-    query.add_argument("--output", help="new folder for the result as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="postlake", description="Collect, store, search and analyse forum posts.")
+    _add_settings(parser, "--conf", "Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (add_options, job) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        add_options(command)
     return parser
 
 

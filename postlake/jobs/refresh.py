@@ -118,7 +118,7 @@ class StatisticsTables:
 def refresh_statistics(
     warehouse: Warehouse, lake_paths: Sequence[str], run_id: str, partition_authors: bool = False
 ) -> StatisticsTables:
-    """Append totals over all history to the five tables. Restarting a run under its ``run_id`` appends nothing twice."""
+    """Append totals over all history to the five tables. A run restarted under its id appends nothing twice."""
     tables = StatisticsTables(warehouse, partition_authors)
     tables.append(read_lake(warehouse.spark, *lake_paths), run_id)
     return tables

@@ -56,7 +56,7 @@ def _features() -> dict[str, Column]:
 
 
 def train_peak_model(posts: DataFrame, path: str) -> PipelineModel:
-    """Fit the model to :func:`first_sightings` and save it in a new folder, from which ``PipelineModel.load`` reads it."""
+    """Fit the model to :func:`first_sightings` and save it in a new folder, for ``PipelineModel.load`` to read."""
     features = _features()
     examples = posts.withColumns({**features, "climb": _log_scale(F.col("peak_score")) - features["log_score"]})
     # One example of no climb is the prior: with no posts to learn from, the model predicts the first score.

@@ -61,5 +61,6 @@ def discover_themes(
     clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
     model = clustering.setPredictionCol("theme").fit(usable)
     descriptions = _descriptions(np.array(model.clusterCenters()), known_words, described_by)
-    themed = model.transform(usable).select(*POST_KEY, "theme", F.get(F.lit(descriptions), "theme").alias("theme_words"))
+    theme_words = F.get(F.lit(descriptions), "theme").alias("theme_words")
+    themed = model.transform(usable).select(*POST_KEY, "theme", theme_words)
     return themed.unionByName(_without_theme(vectors.where("NOT has_weight")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.times import epoch_day
@@ -14,37 +14,48 @@ from postlake.scratch import materialize
 
 def daily_volume(lake: DataFrame) -> DataFrame:
     """The number of ``posts`` created per topic and day."""
-    return dated_posts(lake).groupBy("topic", epoch_day(F.col("created")).alias("date")).agg(F.count("*").alias("posts"))
+    days = dated_posts(lake).groupBy("topic", epoch_day(F.col("created")).alias("date"))
+    return days.agg(F.count("*").alias("posts"))
+
+
+def _weekday_shares(history: DataFrame) -> list[float]:
+    """The share of posts on each day of the week. One extra post on each keeps it defined when history is thin."""
+    totals = dict(history.groupBy("weekday").sum("posts").collect())
+    smoothed = [totals.get(weekday, 0) + 1 for weekday in range(7)]
+    return [posts / sum(smoothed) for posts in smoothed]
+
+
+def _median(in_order: Column) -> Column:
+    middle = (F.size(in_order) - 1) / 2
+    return (F.get(in_order, F.floor(middle).cast("int")) + F.get(in_order, F.ceil(middle).cast("int"))) / 2
+
+
+def _weekly_levels(history: DataFrame, weeks: int) -> DataFrame:
+    """Each topic's median posts per week. Weeks without posts count as zero, except those before the topic began."""
+    totals = (F.sum(F.when(F.col("weeks_back") == back, F.col("posts")).otherwise(0)) for back in range(1, weeks + 1))
+    since_start = F.slice(F.array(*totals), 1, F.least(F.max("weeks_back"), F.lit(weeks)))
+    topics = history.groupBy("topic").agg(F.sort_array(since_start).alias("weekly"))
+    return topics.select("topic", _median(F.col("weekly")).alias("level"))
 
 
 def forecast_week(volume: DataFrame, first_day: date, weeks: int = 5) -> DataFrame:
     """A ``forecast`` for seven days from ``first_day``, for each topic with posts before it and from those alone.
 
-    A topic's level is the median of its weekly totals over the last ``weeks`` weeks, or since it began, which a
-    one-off burst doesn't move. It is divided over the days by the weekly rhythm of all topics together, as most have
-    too few posts to show their own.
+    A topic's level is its median week of the last ``weeks``, which a one-off burst doesn't move. It is divided over the
+    days by the weekly rhythm of all topics together, as most have too few posts to show their own.
     """
     days_back = F.datediff(F.lit(first_day), "date")
     history = volume.where(days_back > 0).withColumns(
-        {"week": F.ceil(days_back / 7).cast("int"), "weekday": F.pmod(-days_back, F.lit(7))}
+        {"weeks_back": F.ceil(days_back / 7).cast("int"), "weekday": F.pmod(-days_back, F.lit(7))}
     )
-
-    def totals(column: str, values: range):
-        return F.array(*(F.sum(F.when(F.col(column) == value, F.col("posts")).otherwise(0)) for value in values))
-
-    # One extra post on every weekday keeps the rhythm defined when history is thin.
-    rhythm = [(total or 0) + 1 for total in history.where(F.col("week") <= weeks).agg(totals("weekday", range(7))).first()[0]]
-    recent = F.sort_array(F.slice(totals("week", range(1, weeks + 1)), 1, F.least(F.max("week"), F.lit(weeks))))
-    middle = (F.size("weekly") - 1) / 2
-    level = (F.get("weekly", F.floor(middle).cast("int")) + F.get("weekly", F.ceil(middle).cast("int"))) / 2
-    topics = history.groupBy("topic").agg(recent.alias("weekly"))
-    days = topics.select("topic", level.alias("level"), F.posexplode(F.lit(rhythm)).alias("weekday", "weight"))
-    forecast = F.col("level") * F.col("weight") / sum(rhythm)
+    shares = _weekday_shares(history.where(F.col("weeks_back") <= weeks))
+    days = _weekly_levels(history, weeks).select("*", F.posexplode(F.lit(shares)).alias("weekday", "share"))
+    forecast = F.col("level") * F.col("share")
     return days.select("topic", F.date_add(F.lit(first_day), "weekday").alias("date"), forecast.alias("forecast"))
 
 
 def backtest_last_week(lake: DataFrame) -> DataFrame:
-    """The forecast for the seven days up to the latest creation day, beside the true ``posts`` and the ``week_before``."""
+    """The forecast for the week up to the latest creation day, beside the true ``posts`` and the ``week_before``."""
     volume = materialize(daily_volume(lake), "daily-volume")
     last_day = volume.agg(F.max("date")).first()[0] or date.today()
     week_before = volume.select("topic", F.date_add("date", 7).alias("date"), F.col("posts").alias("week_before"))

@@ -17,7 +17,7 @@ _STEPS_PER_PASS = 4
 
 
 def _rank_transfers(links: DataFrame, damping: float) -> DataFrame:
-    """Links with the ``share`` of their source's rank that they carry, plus a link of no share from each node to itself.
+    """Links with the ``share`` of their source's rank that they carry, and an empty link from each node to itself.
 
     That link keeps the node in every step's result and carries its degrees and its previous rank along.
     """

@@ -51,7 +51,8 @@ def message_sightings(messages: DataFrame, *fields: str) -> DataFrame:
 
 def lake_rows(messages: DataFrame) -> DataFrame:
     """Readable messages as rows of the lake: a message's ``source`` is the file name and its time the load time."""
-    enriched = decode_messages(messages).withColumns({"filename": F.col("source"), "etl_date": utc_text("published_at")})
+    load_details = {"filename": F.col("source"), "etl_date": utc_text("published_at")}
+    enriched = decode_messages(messages).withColumns(load_details)
     return conform(enriched)
 
 

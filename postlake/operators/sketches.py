@@ -36,4 +36,5 @@ def score_quantiles(lake: DataFrame, accuracy: int = 2000) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("score", list(quantiles.values()), accuracy)
     topics = lake.where(F.col("score").isNotNull()).groupBy("topic")
-    return topics.agg(F.count("*").alias("scored_rows"), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
+    named = (estimates[i].alias(name) for i, name in enumerate(quantiles))
+    return topics.agg(F.count("*").alias("scored_rows"), *named)

@@ -32,7 +32,7 @@ def posts_using_words(lake: DataFrame, name: str, group: Column) -> DataFrame:
 
 
 def repeated_topic_words(counts: DataFrame, min_posts: int) -> DataFrame:
-    """From stored ``posts`` per topic and word, ``NO_WORD`` included, the words that a topic has in ``min_posts`` posts.
+    """From stored ``posts`` per topic and word, ``NO_WORD`` included, the words in ``min_posts`` of a topic's posts.
 
     Each comes with the totals to compare it to: ``word_posts``, ``topic_posts`` and ``all_posts``.
     """

@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A query that runs a job writes to a new folder under ``spark.checkpoint.dir`` and returns what it reads back from there.
-Where plain SQL can state a query's result, that SQL stands beside it, in DuckDB's dialect, and the tests compare the two.
+Where plain SQL can state a query's result, it stands beside the query in DuckDB's dialect, and tests compare the two.
 """

@@ -34,7 +34,7 @@ FROM (
 
 
 def listing_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per hit of every saved listing, as the service sent it. Score and ratio stay out: they may be any text."""
+    """One row per hit of every saved listing, as it was sent. Score and ratio stay out, as they may be any text."""
     members = [name for name in HIT_MEMBERS if name not in ("score", "upvote_ratio")]
     return listings.explode_hits(read_table(spark, data_dir, "search_responses"), members)
 
@@ -121,7 +121,8 @@ WHERE reason IS NULL
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every body and hit that can't be published to a new quarantine, and list them with their reasons."""
     quarantine = new_folder(spark, "quarantine")
-    listings.listing_rejects(read_table(spark, data_dir, "search_responses")).hint("rebalance").write.parquet(quarantine)
+    rejects = listings.listing_rejects(read_table(spark, data_dir, "search_responses"))
+    rejects.hint("rebalance").write.parquet(quarantine)
     return spark.read.parquet(quarantine).select("response_id", "position", "topic", "reason")
 
 
@@ -174,11 +175,13 @@ def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 COVERAGE_GAPS_SQL = f"""
 WITH {HITS_CTE}, pages AS (
     SELECT response_id, collector_id, topic, fetched_at, count(*) AS size,
-        floor(min((hit ->> 'created')::DOUBLE))::BIGINT AS oldest, floor(max((hit ->> 'created')::DOUBLE))::BIGINT AS newest
+        floor(min((hit ->> 'created')::DOUBLE))::BIGINT AS oldest,
+        floor(max((hit ->> 'created')::DOUBLE))::BIGINT AS newest
     FROM hits JOIN poll_runs USING (run_id) GROUP BY ALL
 ), compared AS (
     SELECT *, max(newest) OVER (
-        PARTITION BY collector_id, topic ORDER BY fetched_at, response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY collector_id, topic ORDER BY fetched_at, response_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS seen
     FROM pages
 )

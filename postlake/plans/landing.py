@@ -82,8 +82,9 @@ def lake_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 CONFORMED_LAKE_SQL = f"""
 SELECT * FROM post_lake
 UNION ALL
-SELECT filename, score::FLOAT, subreddit, etl_date, title, text, subreddit_type, TRY_CAST(subreddit_subscriber_count AS INT),
-    url, floor(ts)::BIGINT::VARCHAR, CASE WHEN regexp_full_match(vote_ratio, {DECIMAL}) THEN TRY_CAST(vote_ratio AS FLOAT) END,
+SELECT filename, score::FLOAT, subreddit, etl_date, title, text, subreddit_type,
+    TRY_CAST(subreddit_subscriber_count AS INT), url, floor(ts)::BIGINT::VARCHAR,
+    CASE WHEN regexp_full_match(vote_ratio, {DECIMAL}) THEN TRY_CAST(vote_ratio AS FLOAT) END,
     topic, user_name, NULL
 FROM early_lake
 """

@@ -33,7 +33,8 @@ def stream_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_MESSAGES_SQL = f"""
 WITH {MESSAGES_CTE}
-SELECT {POST}, msg_offset, title, score FROM messages QUALIFY row_number() OVER (PARTITION BY {POST} ORDER BY msg_offset) = 1
+SELECT {POST}, msg_offset, title, score
+FROM messages QUALIFY row_number() OVER (PARTITION BY {POST} ORDER BY msg_offset) = 1
 """
 
 
@@ -55,7 +56,8 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_WINDOWS_SQL = f"""
 WITH {MESSAGES_CTE}, posts AS (
-    SELECT {POST}, bool_or(nsfw) AS nsfw, unnest(range(6)) AS hours_back FROM messages WHERE ts IS NOT NULL GROUP BY {POST}
+    SELECT {POST}, bool_or(nsfw) AS nsfw, unnest(range(6)) AS hours_back
+    FROM messages WHERE ts IS NOT NULL GROUP BY {POST}
 )
 SELECT topic, date_trunc('hour', make_timestamp(ts * 1000000)) - to_hours(hours_back) AS window_start,
     window_start + INTERVAL 6 HOUR AS window_end, count(*) AS posts, count(*) FILTER (nsfw) AS nsfw_posts

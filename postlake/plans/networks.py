@@ -46,7 +46,8 @@ def link_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 AUTHOR_GROUPS_SQL = """
 WITH RECURSIVE shared AS (SELECT DISTINCT url, user_name FROM post_lake WHERE url <> '' AND user_name <> '[deleted]'),
 linked AS (
-    SELECT DISTINCT a.user_name, b.user_name AS other FROM shared a JOIN shared b ON a.url = b.url AND a.user_name <> b.user_name
+    SELECT DISTINCT a.user_name, b.user_name AS other
+    FROM shared a JOIN shared b ON a.url = b.url AND a.user_name <> b.user_name
 ), connected(user_name, other) AS (
     SELECT * FROM linked
     UNION

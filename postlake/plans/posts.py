@@ -61,7 +61,8 @@ def distinct_post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_POST_STATISTICS_SQL = f"""
 SELECT topic, count(*) AS sightings, count(*) FILTER (is_peak) AS posts, sightings / posts AS repeat_factor,
     avg(score) AS avg_score, avg(score) FILTER (is_peak) AS avg_peak_score
-FROM (SELECT *, row_number() OVER (PARTITION BY {POST} ORDER BY score DESC) = 1 AS is_peak FROM post_lake) GROUP BY topic
+FROM (SELECT *, row_number() OVER (PARTITION BY {POST} ORDER BY score DESC) = 1 AS is_peak FROM post_lake)
+GROUP BY topic
 """
 
 
@@ -72,7 +73,8 @@ def score_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_TRAJECTORIES_SQL = f"""
 WITH {LAKE_CTE}, readings AS (
-    SELECT {POST}, loaded_at, max(score) AS score FROM lake WHERE loaded_at IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+    SELECT {POST}, loaded_at, max(score) AS score
+    FROM lake WHERE loaded_at IS NOT NULL AND score IS NOT NULL GROUP BY ALL
 )
 SELECT {POST}, count(*) AS readings, min(loaded_at) AS first_at, first(score ORDER BY loaded_at) AS first_score,
     max(loaded_at) AS last_at, last(score ORDER BY loaded_at) AS last_score,

@@ -27,7 +27,8 @@ def peak_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model of how far scores climb, and predict each held-out post's peak from its first sighting."""
     posts = materialize(first_sightings(post_lake(spark, data_dir)), "first-sightings")
     model = train_peak_model(posts.where(~is_held_out()), new_folder(spark, "peak-model"))
-    return predict_peaks(posts.where(is_held_out()), model).select(*POST_KEY, "first_score", "peak_score", "predicted_peak")
+    predicted = predict_peaks(posts.where(is_held_out()), model)
+    return predicted.select(*POST_KEY, "first_score", "peak_score", "predicted_peak")
 
 
 def topic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.jobs.refresh import refresh_statistics
 from postlake.jobs.route import run_route
 from postlake.operators import rollups, sketches
-from postlake.plans.common import HITS_CTE, LAKE_CTE, new_warehouse
+from postlake.plans.common import HITS_CTE, LAKE_CTE, five_statistics_sql, new_warehouse
 from postlake.scratch import new_folder
 from postlake.sources.datasets import post_lake, table_path
 
@@ -18,7 +18,8 @@ def posts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POSTS_PER_USER_SQL = """
-SELECT user_name, count(*) AS count FROM post_lake WHERE user_name IS NOT NULL GROUP BY ALL ORDER BY count DESC, user_name
+SELECT user_name, count(*) AS count FROM post_lake WHERE user_name IS NOT NULL
+GROUP BY ALL ORDER BY count DESC, user_name
 """
 
 
@@ -62,7 +63,8 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_USERS_SQL = f"""
-SELECT row_number() OVER (ORDER BY count DESC, user_name)::INT AS rank, * FROM ({POSTS_PER_USER_SQL}) ORDER BY rank LIMIT 20
+SELECT row_number() OVER (ORDER BY count DESC, user_name)::INT AS rank, *
+FROM ({POSTS_PER_USER_SQL}) ORDER BY rank LIMIT 20
 """
 
 
@@ -73,7 +75,8 @@ def top_user_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_USER_PER_DAY_SQL = f"""
 WITH {LAKE_CTE}, counts AS (
-    SELECT load_day AS date, user_name, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY load_day) AS share
+    SELECT load_day AS date, user_name, count(*) AS count,
+        count(*) / sum(count(*)) OVER (PARTITION BY load_day) AS share
     FROM lake WHERE load_day IS NOT NULL GROUP BY load_day, user_name
 )
 SELECT * FROM counts WHERE user_name IS NOT NULL QUALIFY rank() OVER (PARTITION BY date ORDER BY count DESC) = 1
@@ -101,7 +104,8 @@ def activity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVITY_SUBTOTALS_SQL = f"""
 WITH {LAKE_CTE}
 SELECT grouping(load_day) = 0 AS by_date, grouping(topic) = 0 AS by_topic, grouping(subreddit_type) = 0 AS by_type,
-    load_day AS date, topic, subreddit_type, count(*) AS count, count(DISTINCT user_name) AS authors, avg(score) AS avg_score
+    load_day AS date, topic, subreddit_type,
+    count(*) AS count, count(DISTINCT user_name) AS authors, avg(score) AS avg_score
 FROM lake GROUP BY CUBE (load_day, topic, subreddit_type) HAVING count(*) > 0
 """
 
@@ -118,24 +122,6 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.score_quantiles(post_lake(spark, data_dir))
 
 
-def five_statistics_sql(rows: str) -> str:
-    """SQL for the rows of the five statistics tables, over a relation with load_day, user_name, topic and score."""
-    return f"""
-SELECT 'most_write_user_withpartitions' AS table_name, NULL::DATE AS date, user_name, NULL::VARCHAR AS topic,
-    count(*)::INT AS count, NULL::DOUBLE AS avg_score
-FROM {rows} WHERE user_name IS NOT NULL GROUP BY user_name
-UNION ALL
-SELECT 'daily_message_withpartitions', load_day, NULL, NULL, count(*)::INT, NULL FROM {rows} GROUP BY load_day
-UNION ALL
-SELECT 'most_subscriber_per_day_withpartitions', load_day, user_name, NULL, count(*)::INT, NULL
-FROM {rows} GROUP BY load_day, user_name
-UNION ALL
-SELECT 'topic_count', NULL, NULL, topic, count(*)::INT, NULL FROM {rows} GROUP BY topic
-UNION ALL
-SELECT 'avg_score_per_topic', NULL, NULL, topic, NULL, avg(score) FROM {rows} GROUP BY topic
-"""
-
-
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job once into a new namespace, and read its five tables back."""
     return refresh_statistics(new_warehouse(spark), [table_path(data_dir, "post_lake")], run_id="first").read()

@@ -78,8 +78,10 @@ def subscriber_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBSCRIBER_SERIES_SQL = f"""
 WITH {LAKE_CTE}, seen AS (
-    SELECT subreddit, load_day, last(subreddit_subscriber_count ORDER BY loaded_at, subreddit_subscriber_count) AS subscribers
-    FROM lake WHERE loaded_at IS NOT NULL AND subreddit IS NOT NULL AND subreddit_subscriber_count IS NOT NULL GROUP BY ALL
+    SELECT subreddit, load_day,
+        last(subreddit_subscriber_count ORDER BY loaded_at, subreddit_subscriber_count) AS subscribers
+    FROM lake WHERE loaded_at IS NOT NULL AND subreddit IS NOT NULL AND subreddit_subscriber_count IS NOT NULL
+    GROUP BY ALL
 ), calendar AS (
     SELECT subreddit, unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::DATE AS date
     FROM seen GROUP BY subreddit
@@ -100,8 +102,10 @@ WITH {LAKE_CTE}, active AS (
     SELECT DISTINCT user_name, date_trunc('week', created_day)::DATE AS week
     FROM lake WHERE created IS NOT NULL AND user_name <> '[deleted]'
 ), cohorts AS (
-    SELECT user_name, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS size FROM active GROUP BY user_name
+    SELECT user_name, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS size
+    FROM active GROUP BY user_name
 )
-SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(*) AS authors, count(*) / min(size) AS retention
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, count(*) AS authors,
+    count(*) / min(size) AS retention
 FROM active JOIN cohorts USING (user_name) GROUP BY ALL
 """

@@ -18,7 +18,7 @@ REPORT_TAG = "22_OCT_REPORT"
 
 
 def report_versioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release the daily counts as a report in a new table, and read main, the branch, the tag and the first snapshot."""
+    """Release the daily counts as a report in a new table; read main, the branch, the tag and the first snapshot."""
     warehouse = new_warehouse(spark)
     release_report(VersionedTable(warehouse, DAY_COUNTS), post_lake(spark, data_dir), REPORT_BRANCH, REPORT_TAG)
     stored = VersionedTable(warehouse, DAY_COUNTS)
@@ -28,7 +28,8 @@ def report_versioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPORT_VERSIONS_SQL = f"""
 WITH {LAKE_CTE}, counts AS (SELECT load_day AS date, count(*)::INT AS count FROM lake GROUP BY ALL)
-SELECT unnest(['main', 'main', '{REPORT_BRANCH}', '{REPORT_BRANCH}', '{REPORT_TAG}', 'first_snapshot']) AS version_name, *
+SELECT unnest(['main', 'main', '{REPORT_BRANCH}', '{REPORT_BRANCH}', '{REPORT_TAG}', 'first_snapshot']) AS version_name,
+    date, count
 FROM counts
 """
 
@@ -53,7 +54,8 @@ _VERSIONS_CTE = f"""RECURSIVE {LAKE_CTE}, statements AS (
     FROM statements
     UNION ALL
     SELECT ref_name, turn, statement_id, accepted,
-        CASE WHEN NOT accepted THEN kind WHEN verb = 'create_tag' THEN 'tag' WHEN verb <> 'drop_branch' THEN 'branch' END,
+        CASE WHEN NOT accepted THEN kind WHEN verb = 'create_tag' THEN 'tag'
+            WHEN verb <> 'drop_branch' THEN 'branch' END,
         CASE WHEN NOT accepted THEN head_id WHEN verb = 'append' THEN statement_id
             WHEN verb <> 'drop_branch' THEN main_head END,
         head_id
@@ -73,7 +75,8 @@ _VERSIONS_CTE = f"""RECURSIVE {LAKE_CTE}, statements AS (
 ), ancestry(snapshot_id, ancestor_id) AS (
     SELECT snapshot_id, snapshot_id FROM snapshots
     UNION ALL
-    SELECT a.snapshot_id, parent_id FROM ancestry a JOIN snapshots s ON s.snapshot_id = ancestor_id WHERE parent_id IS NOT NULL
+    SELECT a.snapshot_id, parent_id
+    FROM ancestry a JOIN snapshots s ON s.snapshot_id = ancestor_id WHERE parent_id IS NOT NULL
 ), added AS (
     SELECT snapshot_id AS ancestor_id, load_day AS date, user_name, count(*)::INT AS count
     FROM snapshots JOIN lake ON load_day BETWEEN from_day AND to_day GROUP BY ALL
@@ -167,6 +170,7 @@ WITH {_VERSIONS_CTE}, sides AS (
     UNION ALL
     SELECT ref_name, (SELECT head_id FROM refs WHERE ref_name = 'main'), false FROM refs
 )
-SELECT ref_name, date, user_name, count, count(*) FILTER (own) AS copies_on_ref, count(*) FILTER (NOT own) AS copies_on_main
+SELECT ref_name, date, user_name, count,
+    count(*) FILTER (own) AS copies_on_ref, count(*) FILTER (NOT own) AS copies_on_main
 FROM sides JOIN visible ON snapshot_id = head_id GROUP BY ALL HAVING copies_on_ref <> copies_on_main
 """

@@ -16,6 +16,7 @@ from postlake.schemas import LAKE_COLUMNS, ddl
 from postlake.sources import files
 
 COMPRESSION = "zstd"
+ROWS_PER_FILE = 2_000_000
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
@@ -56,14 +57,14 @@ def lake_sink(lake: DataFrame, path: str) -> DataStreamWriter:
     return writer.options(path=path, compression=COMPRESSION)
 
 
-def write_days(lake: DataFrame, path: str, max_rows_per_file: int = 2_000_000) -> None:
+def write_days(lake: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store whole load days. Each replaces the same day from an earlier call; other days and files stay as they are."""
     writer = _gathered_by_day(lake).write.mode("overwrite").partitionBy("load_day")
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file, compression=COMPRESSION)
-    writer.parquet(path)
+    writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
+    writer.parquet(path, compression=COMPRESSION)
 
 
-def compact_lake(spark: SparkSession, sources: list[str], target: str, max_rows_per_file: int = 2_000_000) -> None:
+def compact_lake(spark: SparkSession, sources: list[str], target: str, max_rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite many small files as few per load day in another folder. A rerun leaves no second copy.
 
     A file holds at most ``max_rows_per_file`` rows, and about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.

@@ -145,7 +145,8 @@ class VersionedTable:
         """
         self._catch_up()
         refs = dict(self._refs)
-        outcomes = [_decide(new, refs) for new in statements if self._last_id is None or new.statement_id > self._last_id]
+        unlogged = (new for new in statements if self._last_id is None or new.statement_id > self._last_id)
+        outcomes = [_decide(statement, refs) for statement in unlogged]
         if not outcomes:
             return []
         segments = {outcome.statement_id: outcome.segment for outcome in outcomes if outcome.segment}

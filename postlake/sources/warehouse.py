@@ -124,7 +124,7 @@ class Warehouse:
         return join_on(rows, arrived, table.keys, "left_anti")
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows in the catalog's column order, since inserts go by position, and gathered into few files per partition."""
+        """Rows in the catalog's column order, as inserts go by position, and gathered into few files per partition."""
         return rows.select(*self.spark.table(self.name_of(table)).columns).hint("rebalance", *table.partition_by)
 
     def _overwrite_files(self, table: Table, rows: DataFrame, mode: str) -> None:

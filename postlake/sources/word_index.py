@@ -13,6 +13,8 @@ from postlake.operators.search import satisfied_searches, search_words
 from postlake.schemas import POST_KEY, ddl
 from postlake.sources import files
 
+DEFAULT_BUCKETS = 32
+
 _POSTING_COLUMNS = {**dict.fromkeys(("word", *POST_KEY), "string"), "in_title": "int", "in_text": "int"}
 _WORD_COLUMNS = {"word": "string", "posts_with_word": "bigint"}
 
@@ -26,7 +28,8 @@ def postings(lake: DataFrame) -> DataFrame:
     posts = latest_sightings(lake).select(*POST_GROUP, F.posexplode(F.array("title", "text")).alias("field", "content"))
     used = posts.select(*POST_GROUP, (F.col("field") == 0).alias("is_title"), F.explode(words("content")).alias("word"))
     counts = used.groupBy(*POST_GROUP, "word").agg(
-        F.count_if("is_title").cast("int").alias("in_title"), F.count_if(~F.col("is_title")).cast("int").alias("in_text")
+        F.count_if("is_title").cast("int").alias("in_title"),
+        F.count_if(~F.col("is_title")).cast("int").alias("in_text"),
     )
     return counts.select(*_POSTING_COLUMNS)
 
@@ -41,7 +44,7 @@ class WordIndex:
         self._spark, self._path = spark, path
 
     @classmethod
-    def build(cls, lake: DataFrame, path: str, buckets: int = 32) -> WordIndex:
+    def build(cls, lake: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> WordIndex:
         """Index the latest wording of every post, in a new folder."""
         index = cls(lake.sparkSession, path)
         placed = postings(lake).withColumn("bucket", _bucket(F.col("word"), buckets)).hint("rebalance", "bucket")

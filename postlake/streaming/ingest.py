@@ -36,7 +36,7 @@ def publish_responses(
     """Publish the responses that were saved since the last call. A failed write fails the call.
 
     Given ``runs``, only responses to a keyword of their own run are taken, so a run must be recorded before its
-    responses are saved. ``keywords``, separated by commas, replaces the runs' lists. Each file of responses is judged
+    responses are saved. ``keywords``, separated by commas, replaces the runs' lists. Each file of responses is read
     once: a restart publishes none of it again, and a later call doesn't go back to responses that were left out.
     """
     responses = parquet_stream(topics.spark, responses_path, RESPONSE_COLUMNS)

@@ -65,7 +65,8 @@ class SearchLoader(MergingConsumer):
     def apply(self, messages: DataFrame, batch: int) -> None:
         winner = F.max(F.struct("msg_offset", *_DOCUMENT_FIELDS)).alias("winner")
         winners = by_post(message_sightings(messages, *_DOCUMENT_FIELDS)).agg(winner)
-        self._documents.merge(winners.select(*POST_KEY, post_id().alias("doc_id"), "winner.*"), batch, _newer_than_stored)
+        documents = winners.select(*POST_KEY, post_id().alias("doc_id"), "winner.*")
+        self._documents.merge(documents, batch, _newer_than_stored)
         changed = self._documents.changes(batch)
         self.bulk_files.write(bulk_lines(changed, [*POST_KEY, *_DOCUMENT_FIELDS], self._index, "msg_offset"), batch)
 

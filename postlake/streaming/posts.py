@@ -29,7 +29,8 @@ class RepeatRemoval(MergingConsumer):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._passed = self.post_table("passed", {"msg_offset": "bigint", "title": "string", "score": "double"}, UniqueLog)
+        columns = {"msg_offset": "bigint", "title": "string", "score": "double"}
+        self._passed = self.post_table("passed", columns, UniqueLog)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         first = F.min(F.struct("msg_offset", "title", "score")).alias("first")
@@ -61,7 +62,9 @@ def _current_state(sightings: DataFrame) -> DataFrame:
     """Sightings, or states of the same posts, reduced to one state per post. Their order makes no difference."""
     origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both")
     posts = by_post(sightings).agg(
-        F.max(F.struct("seen_at", "score")).alias("latest"), F.sum("sightings").alias("sightings"), origin.alias("origin")
+        F.max(F.struct("seen_at", "score")).alias("latest"),
+        F.sum("sightings").alias("sightings"),
+        origin.alias("origin"),
     )
     return posts.select(*POST_KEY, "latest.*", "sightings", "origin")
 

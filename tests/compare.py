@@ -42,7 +42,8 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(actual, expected) -> None:
     """Assert that two results, DataFrames or lists of tuples, hold the same rows equally often."""
-    actual, expected = (in_any_order(ordered_rows(side) if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual = in_any_order(ordered_rows(actual) if isinstance(actual, DataFrame) else actual)
+    expected = in_any_order(ordered_rows(expected) if isinstance(expected, DataFrame) else expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

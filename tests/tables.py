@@ -31,7 +31,11 @@ _TYPES = {
 _EARLY_TYPES = {"ts": "double", "score": "double", "vote_ratio": "string", "subreddit_subscriber_count": "bigint"}
 _COLUMNS = {
     "post_lake": LAKE_COLUMNS,
-    "early_lake": {**{name: kind for name, kind in LAKE_COLUMNS.items() if name != "wls"}, **_EARLY_TYPES, "nsfw": "boolean"},
+    "early_lake": {
+        **{name: kind for name, kind in LAKE_COLUMNS.items() if name != "wls"},
+        **_EARLY_TYPES,
+        "nsfw": "boolean",
+    },
     "topic_messages": MESSAGE_COLUMNS,
     "search_responses": RESPONSE_COLUMNS,
     "poll_runs": {
@@ -104,13 +108,14 @@ _WORDS = (
     'car/bus r/r/x r/çay r/007 //rr "quoted" back\\slash {"index":{"_index":'
 ).split()
 _BAD_LOAD_TIMES = ["n/a", "", "2024", "2024-02-30", "2024-11-03 25:00:00", "2024-11-03 10:00", "2024-11-03\n", None]
-_BAD_JSON = [None, "", "ping", "null", "[]", '[{"TS": 1}]', '"text"', "7", '{"TS": 1.0, "TITLE": "cu', "{} {}", "{'TS': 1}"]
+_BAD_JSON = [None, "", "ping", "null", "[]", '[{"TS": 1}]', '"text"', "7", '{"TITLE": "cu', "{} {}", "{'TS': 1}"]
 
 
 def _text(pick: random.Random) -> str | None:
     if pick.random() < 0.3:
         return pick.choice([None, "", "[removed]", "oar", "oar sail"])
-    return "".join(word + pick.choice([" ", " ", "\n", "\r\n", "\t", ", "]) for word in pick.choices(_WORDS, k=pick.randint(1, 6)))
+    chosen = pick.choices(_WORDS, k=pick.randint(1, 6))
+    return "".join(word + pick.choice([" ", " ", "\n", "\r\n", "\t", ", "]) for word in chosen)
 
 
 def _load_time(pick: random.Random) -> str | None:
@@ -129,7 +134,8 @@ def _sightings(pick: random.Random) -> list[dict]:
     rows = []
     for _ in range(150):
         ts = pick.choice([str(_created(pick))] * 8 + ["0", "007", "unknown", "", "1730584800000", " 5", None])
-        post = {"topic": pick.choice([*_TOPICS, None]), "url": pick.choice(_URLS), "user_name": pick.choice(_AUTHORS), "ts": ts}
+        topic, url, author = pick.choice([*_TOPICS, None]), pick.choice(_URLS), pick.choice(_AUTHORS)
+        post = {"topic": topic, "url": url, "user_name": author, "ts": ts}
         wordings = [{"title": _text(pick), "text": _text(pick)} for _ in range(2)]
         for _ in range(pick.choice([1, 1, 2, 3, 12])):
             row = {
@@ -165,7 +171,8 @@ def _messages(pick: random.Random) -> list[dict]:
     rows = []
     for _ in range(90):
         topic = pick.choice(_TOPICS)
-        post = {"url": pick.choice(_URLS), "user_name": pick.choice(_AUTHORS), "ts": pick.choice([_created(pick) + 0.5] * 9 + [None])}
+        url, author = pick.choice(_URLS), pick.choice(_AUTHORS)
+        post = {"url": url, "user_name": author, "ts": pick.choice([_created(pick) + 0.5] * 9 + [None])}
         for _ in range(pick.choice([1, 2, 6])):
             members = {
                 "title": _text(pick),
@@ -215,7 +222,8 @@ def _polls(pick: random.Random) -> tuple[list[dict], list[dict]]:
         }
         for run_id in range(16)
     ]
-    no_listings = [*_BAD_JSON, '{"data": {"children": null}}', '{"data": {"children": {}}}', '{"data": []}', listing() + "x"]
+    wrong_shapes = ['{"data": {"children": null}}', '{"data": {"children": {}}}', '{"data": []}']
+    no_listings = [*_BAD_JSON, *wrong_shapes, listing() + "x"]
     responses = []
     for number in range(90):
         run_id, created = pick.randint(0, 16), START_SECONDS + 30 * pick.randint(0, 9)
@@ -249,7 +257,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all tables, drawn from few values so that ties, repeats and nulls meet in every combination."""
     pick = random.Random(seed)
     runs, responses = _polls(pick)
-    terms = ["oar", "oar oar", "OAR, sail!", "sail oar", "sail oar", "café", "врумель 雲舟灯", "oar zzz", "r/boats", "?!", "", None]
+    terms = ["oar", "oar oar", "OAR, sail!", "sail oar", "sail oar", "café", "врумель 雲舟灯", "oar zzz", "r/boats"]
+    terms += ["?!", "", None]
     searches = [(text, mode) for text in terms for mode in ("all", "any")] + [("oar sail", None), ("oar sail", "ALL")]
     tables = {
         "post_lake": _sightings(pick),
@@ -257,7 +266,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "topic_messages": _messages(pick),
         "poll_runs": runs,
         "search_responses": responses,
-        "saved_searches": [{"search_id": i, "terms": text, "match_mode": mode} for i, (text, mode) in enumerate(searches)],
+        "saved_searches": [
+            {"search_id": number, "terms": text, "match_mode": mode} for number, (text, mode) in enumerate(searches)
+        ],
         "version_statements": _statements(pick),
     }
     for rows in tables.values():

@@ -23,7 +23,8 @@ def test_the_jobs_chain_from_responses_to_statistics(spark, tmp_path):
     responses, namespace = land(tmp_path / "saved", "search_responses", saved), f"cli_{uuid.uuid4().hex}"
 
     run(spark, "publish", "--responses", responses, "--topics", tmp_path / "topics", "--keywords", "boats")
-    run(spark, "consume", "lake", "--topics", tmp_path / "topics", "--root", tmp_path / "lake", "--option", "maxFilesPerTrigger=1")
+    one_file_at_a_time = ["--option", "maxFilesPerTrigger=1"]
+    run(spark, "consume", "lake", "--topics", tmp_path / "topics", "--root", tmp_path / "lake", *one_file_at_a_time)
     run(spark, "compact", "--lake", tmp_path / "lake/posts", "--output", tmp_path / "compacted")
     run(spark, "refresh", "--lake", tmp_path / "compacted", "--namespace", namespace, "--location", tmp_path / "tables")
     assert_same_rows(spark.table(f"{namespace}.topic_count"), [("boats", 2)])
@@ -49,7 +50,9 @@ def test_every_query_says_what_it_does():
     assert all(plan.__doc__ for plan in PLANS.values())
 
 
-@pytest.mark.parametrize("arguments", ["query nothing here", "consume alerts --root a --topics b", "--conf no-value query top_users a"])
+@pytest.mark.parametrize(
+    "arguments", ["query nothing here", "consume alerts --root a --topics b", "--conf no-value query top_users a"]
+)
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         build_parser().parse_args(arguments.split())

@@ -33,7 +33,8 @@ LOAD_TIMES = {
     "2024-10-22T23:59:59.9999999Z": datetime(2024, 10, 22, 23, 59, 59, 999999),
     "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
     "1969-12-31 23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500000),
-    **dict.fromkeys([None, "", "n/a", "2024", "2024-1-2", "2023-02-29", "2024-10-22Z", "2024-10-22 10:30", "2024-10-22\n"]),
+    **dict.fromkeys([None, "", "n/a", "2024", "2024-1-2", "2023-02-29"]),
+    **dict.fromkeys(["2024-10-22Z", "2024-10-22 10:30", "2024-10-22\n"]),
     **dict.fromkeys(["2024-10-22 24:00:00", "2024-10-22 10:30:00 UTC", "2024-10-22 10:30:00+99:00", "२०२४-10-22"]),
 }
 
@@ -103,18 +104,20 @@ def test_checked_int_fails_instead_of_wrapping(spark):
 
 
 def test_post_ids_tell_null_empty_and_shifted_values_apart(spark):
-    keys = [{}, {"topic": ""}, {"url": ""}, {"topic": "null"}, {"topic": "a", "url": "b"}, {"topic": 'a","b'}, {"topic": "ab"}]
+    keys = [{}, {"topic": ""}, {"url": ""}, {"topic": "null"}]
+    keys += [{"topic": "a", "url": "b"}, {"topic": 'a","b'}, {"topic": "ab"}]
     assert frame(spark, "post_lake", keys).select(post_id()).distinct().count() == len(keys)
 
 
 def test_only_well_formed_json_objects_are_read(spark):
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1,}', '{"a": 1, "b": "cu']
-    not_standard = ["{'a': 1}", '{"a": NaN}', '{"a": 1, "c": {"x": tru}}', '[{"a": 1}]', "[]", "null", '"{}"', "7", "", None]
+    not_standard = ["{'a': 1}", '{"a": NaN}', '{"a": 1, "c": {"x": tru}}']
+    not_objects = ['[{"a": 1}]', "[]", "null", '"{}"', "7", "", None]
     cases = {
         ' {"b": "\\u00e9", "a": 1, "c": {"a": 2}}\n': {"a": 1.0, "b": "é"},
         '{"A": 1}': {"a": None, "b": None},
         '{"a": "high", "b": "kept"}': {"a": None, "b": "kept"},
-        **dict.fromkeys(broken + not_standard),
+        **dict.fromkeys(broken + not_standard + not_objects),
     }
     texts = spark.createDataFrame(pa.table({"text": list(cases)}))
     assert dict(ordered_rows(with_object(texts, "parsed", "text", "a double, b string"))) == cases

@@ -31,7 +31,8 @@ def assert_ranks_are_right(ranks, pairs) -> None:
 
 
 def test_mention_rank_is_within_a_thousandth_of_its_limit(spark, any_dir):
-    assert_ranks_are_right(networks.subreddit_mention_rank(spark, any_dir), sql_rows(networks.MENTION_LINKS_SQL, any_dir))
+    links = sql_rows(networks.MENTION_LINKS_SQL, any_dir)
+    assert_ranks_are_right(networks.subreddit_mention_rank(spark, any_dir), links)
 
 
 def test_page_rank_settles_on_a_closed_loop_fed_by_a_hub(spark):
@@ -53,7 +54,8 @@ def test_components_of_long_chains_and_a_large_star(spark):
     in_order, shuffled = [f"a{i:03}" for i in range(300)], [f"b{i:03}" for i in range(300)]
     random.Random(5).shuffle(shuffled)
     star = [f"c{i:03}" for i in range(300)]
-    pairs = [*zip(in_order, in_order[1:]), *zip(shuffled, shuffled[1:]), *((star[-1], leaf) for leaf in star), ("d", "d")]
+    chains = [*zip(in_order, in_order[1:]), *zip(shuffled, shuffled[1:])]
+    pairs = [*chains, *((star[-1], leaf) for leaf in star), ("d", "d")]
 
     expected = [(node, f"{node[0]}000") for node in in_order + shuffled + star]
     assert_same_rows(connected_components(as_links(spark, pairs * 2)), expected)

@@ -29,19 +29,21 @@ def topics(spark, tmp_path) -> TopicFolder:
 
 
 def runs_with(spark, *keyword_lists: str):
-    rows = [{"run_id": i, "collector_id": 1, "started_at": START, "keywords": text} for i, text in enumerate(keyword_lists, 1)]
+    rows = [{"run_id": i, "started_at": START, "keywords": text} for i, text in enumerate(keyword_lists, 1)]
     return frame(spark, "poll_runs", rows)
 
 
 def test_a_message_has_exactly_the_13_members_with_nulls_kept(tmp_path, topics):
-    body = listing(hit(created=1729555200.0, title="First\ncar", selftext="see /r/cars", score="10", url="x/r/y", id="q"))
+    wording = {"title": "First\ncar", "selftext": "see /r/cars"}
+    body = listing(hit(**wording, created=1729555200.0, score="10", url="x/r/y", id="q"))
     publish_responses(land(tmp_path / "saved", "search_responses", [response(1, body)]), topics)
 
     (published,) = topics.read().collect()
     value = json.loads(published.msg_value)
     assert published.msg_key == "data"
     assert list(value) == [name.upper() for name in POST_FIELDS]
-    filled = {"TS": 1729555200.0, "TITLE": "First car", "TEXT": "see /cars", "VOTE_RATIO": 0.5, "SCORE": 10.0, "URL": "x/r/y"}
+    cleaned = {"TITLE": "First car", "TEXT": "see /cars"}
+    filled = {**cleaned, "TS": 1729555200.0, "VOTE_RATIO": 0.5, "SCORE": 10.0, "URL": "x/r/y"}
     assert {name: member for name, member in value.items() if member is not None} == filled
 
 
@@ -53,7 +55,8 @@ def test_encoding_and_decoding_loses_nothing(spark, any_dir):
 
 def test_rejects_are_kept_with_their_payload_and_stop_nothing_else(tmp_path, topics):
     faulty = hit(score="hidden", extra={"kept": True})
-    saved = [response(1, "<html>"), response(2, listing(hit(), faulty, hit())), response(3, listing()), response(4, None)]
+    bodies = ["<html>", listing(hit(), faulty, hit()), listing(), None]
+    saved = [response(number, body) for number, body in enumerate(bodies, 1)]
     publish_responses(land(tmp_path / "saved", "search_responses", saved), topics)
 
     assert_same_rows(topics.read().select("response_id", "position"), [(2, 0), (2, 2)])
@@ -72,7 +75,8 @@ def test_every_keyword_gets_a_channel_of_its_own(tmp_path, topics):
 
 
 @pytest.mark.parametrize(
-    ("with_runs", "keywords", "published"), [(True, None, "a"), (True, "b,c", "bc"), (False, "c", "c"), (False, None, "abc")]
+    ("with_runs", "keywords", "published"),
+    [(True, None, "a"), (True, "b,c", "bc"), (False, "c", "c"), (False, None, "abc")],
 )
 def test_a_keyword_list_replaces_that_of_the_runs(spark, tmp_path, topics, with_runs, keywords, published):
     saved = land(tmp_path / "saved", "search_responses", [response(i, listing(hit()), t) for i, t in enumerate("abc")])
@@ -150,7 +154,11 @@ def test_finished_tasks_of_a_killed_fetch_are_not_saved_as_well(spark, tmp_path)
 @pytest.mark.parametrize(("statuses", "final"), [([429, None, 200], 200), ([401], 401), ([503, 503, 503], 503)])
 def test_only_passing_failures_are_tried_again(statuses, final):
     waiting = list(statuses)
-    service = SearchService("https://forum.example/search", "made-up", pause=0, transport=lambda *_: (waiting.pop(0), ""))
+
+    def transport(url, headers, timeout):
+        return waiting.pop(0), ""
+
+    service = SearchService("https://forum.example/search", "made-up", pause=0, transport=transport)
     assert service.newest("boats") == (final, "")
     assert not waiting
     assert "made-up" not in repr(service)

@@ -14,8 +14,10 @@ from tests.tables import START, START_SECONDS, land
 
 
 def test_columns_match_by_name_in_any_case_and_type(spark, tmp_path):
-    pq.write_table(pa.table({"TOPIC": ["a"], "TS": [1729555200.75], "SCORE": ["7"], "NSFW": [True]}), tmp_path / "old.parquet")
-    pq.write_table(pa.table({"ts": [START], "etl_date": [START], "topic": [12], "score": [3]}), tmp_path / "typed.parquet")
+    old = pa.table({"TOPIC": ["a"], "TS": [1729555200.75], "SCORE": ["7"], "NSFW": [True]})
+    typed = pa.table({"ts": [START], "etl_date": [START], "topic": [12], "score": [3]})
+    pq.write_table(old, tmp_path / "old.parquet")
+    pq.write_table(typed, tmp_path / "typed.parquet")
     lake = read_lake(spark, str(tmp_path / "old*"), str(tmp_path / "typed.parquet"))
 
     assert lake.dtypes == list(LAKE_COLUMNS.items())
@@ -38,7 +40,10 @@ def hourly_batches(tmp_path) -> str:
 
 
 def rows_per_file(folder: Path) -> dict[str, list[int]]:
-    return {day.name: sorted(pq.read_metadata(file).num_rows for file in day.glob("*.parquet")) for day in folder.glob("load_day=*")}
+    return {
+        day.name: sorted(pq.read_metadata(file).num_rows for file in day.glob("*.parquet"))
+        for day in folder.glob("load_day=*")
+    }
 
 
 def test_compaction_leaves_one_compressed_file_per_day_however_often_it_runs(spark, tmp_path, hourly_batches):

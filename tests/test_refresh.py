@@ -70,7 +70,7 @@ def test_the_tables_have_their_stored_types_and_partitions(spark, open_warehouse
     for table in tables.tables:
         columns = spark.catalog.listColumns(warehouse.name_of(table))
         assert {column.name: column.dataType for column in columns} == table.columns
-        assert [column.name for column in columns if column.isPartition] == (["date"] if "date" in table.columns else [])
+        assert {column.name for column in columns if column.isPartition} == {"date"} & set(table.columns)
     midnights = [(datetime(2024, 10, 21),), (datetime(2024, 10, 22),), (None,)]
     assert_same_rows(warehouse.read(AUTHOR_DAY_COUNTS).select("date").distinct(), midnights)
 
@@ -162,7 +162,8 @@ def test_a_rebuild_leaves_no_stale_partition_even_after_a_stop(tmp_path, open_wa
 
 def test_the_whole_route_survives_a_stop_in_every_stage(spark, tmp_path, open_warehouse):
     body = listing(hit(author="ada", score=4), hit(author="ada", score="2"), hit(title=None))
-    saved, root = land(tmp_path / "saved", "search_responses", [response(1, body), response(2, "")]), str(tmp_path / "route")
+    saved = land(tmp_path / "saved", "search_responses", [response(1, body), response(2, "")])
+    root = str(tmp_path / "route")
     with stopping(route, "publish_responses", after=True):
         route.run_route(saved, root, open_warehouse(), "monday")
     forget_last_commit(root)

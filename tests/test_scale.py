@@ -31,7 +31,10 @@ def final_plan(result, capsys) -> str:
         (statistics.avg_score_per_topic, "score:float,topic:string"),
         (statistics.top_user_per_day, "etl_date:string,user_name:string"),
         (trends.topic_subreddit_mix, "subreddit:string,url:string,ts:string,topic:string,user_name:string"),
-        (posts.post_revisions, "etl_date:string,title:string,text:string,url:string,ts:string,topic:string,user_name:string"),
+        (
+            posts.post_revisions,
+            "etl_date:string,title:string,text:string,url:string,ts:string,topic:string,user_name:string",
+        ),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -80,7 +83,8 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, set_conf, capsys
 
 
 def test_rankings_are_cut_before_the_shuffle(skewed, capsys):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(top_per_group(skewed, ["key"], [F.desc("id")], 5), capsys))
+    plan = final_plan(top_per_group(skewed, ["key"], [F.desc("id")], 5), capsys)
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_a_long_ranking_is_salted_and_still_exact(skewed):

@@ -50,4 +50,5 @@ def test_looking_up_a_word_opens_one_bucket(spark, tmp_path, index):
 
 
 def test_the_index_answers_searches_as_the_lake_does(spark, awkward_dir, index):
-    assert_matches_sql(index.search(read_table(spark, awkward_dir, "saved_searches")), search.KEYWORD_MATCHES_SQL, awkward_dir)
+    matches = index.search(read_table(spark, awkward_dir, "saved_searches"))
+    assert_matches_sql(matches, search.KEYWORD_MATCHES_SQL, awkward_dir)

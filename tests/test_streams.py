@@ -65,7 +65,8 @@ def test_batching_and_stops_make_no_difference(spark, tmp_path, awkward_dir, con
 
 def test_no_alert_is_raised_twice(spark, tmp_path, awkward_dir):
     searches = read_table(spark, awkward_dir, "saved_searches")
-    alerts = consume_with_stops(spark, tmp_path, lambda *place: SearchAlerts(*place, searches), shuffled_thirds(awkward_dir))
+    batches = shuffled_thirds(awkward_dir)
+    alerts = consume_with_stops(spark, tmp_path, lambda session, root: SearchAlerts(session, root, searches), batches)
     assert_matches_sql(alerts, live.SEARCH_ALERTS_SQL, awkward_dir)
 
 
@@ -91,7 +92,8 @@ def test_the_lake_gets_each_message_once_and_rejects_are_kept(spark, tmp_path):
         lake = loader.run(message_stream(spark, str(messages)))
 
     assert_same_rows(lake.select("score"), [(1.0,), (1.0,), (2.0,)])
-    assert {day.name for day in Path(loader.lake_path).glob("load_day=*")} == {"load_day=2024-10-31", "load_day=2024-11-02"}
+    days = {folder.name for folder in Path(loader.lake_path).glob("load_day=*")}
+    assert days == {"load_day=2024-10-31", "load_day=2024-11-02"}
     assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 3, '{"TS')])
 
 
@@ -105,7 +107,8 @@ def test_bulk_files_hold_only_the_documents_that_a_batch_changed(spark, tmp_path
     first = [message(5, url="a", title="kept"), message(6, url="b", title="replaced")]
     apply_all(spark, loader, first, [message(1, url="a", title="late"), message(7, url="b")])
 
-    lines = [line for file in Path(loader.bulk_files.paths()[1]).glob("part-*") for line in file.read_text().splitlines()]
+    second_batch = Path(loader.bulk_files.path_of(1))
+    lines = [line for file in second_batch.glob("part-*") for line in file.read_text().splitlines()]
     action, document = map(json.loads, lines)
     assert (action["index"]["version"], document["url"], document["title"]) == (7, "b", None)
     assert_same_rows(loader.read().select("url", "title"), [("a", "kept"), ("b", None)])

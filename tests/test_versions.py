@@ -117,7 +117,8 @@ def test_a_stopped_replay_applies_no_statement_twice(spark, awkward_dir, open_wa
     replay_statements(table, statements, lake, per_commit=20)
 
     assert table.log().count() == statements.count()
-    assert_matches_sql(table.read_each(table.snapshot_ids(), "snapshot_id", "bigint"), versions.SNAPSHOT_ROWS_SQL, awkward_dir)
+    every_snapshot = table.read_each(table.snapshot_ids(), "snapshot_id", "bigint")
+    assert_matches_sql(every_snapshot, versions.SNAPSHOT_ROWS_SQL, awkward_dir)
 
 
 def test_branches_are_read_newest_day_first(spark, data_dir):
