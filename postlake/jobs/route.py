@@ -21,6 +21,6 @@ def run_route(responses_path: str, root: str, warehouse: Warehouse, run_id: str)
     spark = warehouse.spark
     topics = TopicFolder(spark, f"{root}/topics")
     publish_responses(responses_path, topics)
-    lake, search = LakeLoader(spark, f"{root}/lake"), SearchLoader(spark, f"{root}/search")
+    lake, search = LakeLoader(spark, f"{root}/lake"), SearchLoader(spark, f"{root}/search", keep_rejects=False)
     run_together(spark, [partial(loader.run, topics.stream()) for loader in (lake, search)])
     return refresh_statistics(warehouse, [lake.lake_path], run_id)

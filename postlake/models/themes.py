@@ -45,9 +45,11 @@ def discover_themes(
     ``min_posts`` and at most half of the posts have. A post with none of them has no theme.
     """
     posts = materialize(latest_sightings(lake).select(*POST_KEY, words(wording()).alias("words")), "post-words")
-    half = max(min_posts, posts.count() // 2)
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=min_posts, maxDF=half)
-    counter = counter.fit(posts)
+    half = posts.count() // 2
+    if half < min_posts:
+        return _without_theme(posts)
+    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=min_posts, maxDF=half)
+    counter = counting.fit(posts)
     known_words = counter.vocabulary
     if not known_words:
         return _without_theme(posts)

@@ -34,11 +34,12 @@ def train_classifier(lake: DataFrame, path: str, min_excess: float = 0.05, smoot
     expected = F.col("word_posts") * (F.col("topic_posts") / F.col("all_posts"))
     excess = (F.col("posts") - expected) / (F.col("word_posts") + smoothing)
     telling = repeated_topic_words(counts, min_posts=2).where(excess >= min_excess)
-    weights = telling.select("word", "topic", F.pow(excess, 2).alias("weight"))
+    # Weights are whole millionths, so that their sums, and with them ties, don't depend on the order of adding.
+    weights = telling.select("word", "topic", F.ceil(F.pow(excess, 2) * 1e6).alias("weight"))
 
     # Every post has the blank word. Its one weight, of zero, picks the commonest topic when no real word picks any.
     commonest = counts.where(F.col("word") == NO_WORD).orderBy(F.desc("posts"), "topic").limit(1)
-    weights.union(commonest.select("word", "topic", F.lit(0.0))).write.parquet(path)
+    weights.union(commonest.select("word", "topic", F.lit(0))).write.parquet(path)
 
 
 def predict_topics(lake: DataFrame, path: str) -> DataFrame:
@@ -46,5 +47,5 @@ def predict_topics(lake: DataFrame, path: str) -> DataFrame:
     weights = lake.sparkSession.read.parquet(path).withColumnRenamed("topic", "predicted_topic")
     votes = _post_words(lake).join(weights, "word").groupBy(*POST_GROUP, "predicted_topic")
     evidence = votes.agg(F.sum("weight").alias("evidence"))
-    best = F.min(F.struct(-F.round("evidence", 9), "predicted_topic"))["predicted_topic"]
+    best = F.min(F.struct(-F.col("evidence"), "predicted_topic"))["predicted_topic"]
     return evidence.groupBy(*POST_GROUP).agg(best.alias("predicted_topic")).drop("post_hash")

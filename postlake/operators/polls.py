@@ -12,7 +12,7 @@ from postlake.functions.text import COMMUNITY_PREFIX
 from postlake.functions.times import HOUR_SECONDS, fits_timestamp, utc_day
 from postlake.operators.listings import explode_hits, with_children
 from postlake.operators.relational import join_on, local_rows
-from postlake.schemas import PAGE_SIZE
+from postlake.schemas import PAGE_SIZE, RUN_COLUMNS
 from postlake.scratch import materialize
 
 
@@ -23,9 +23,8 @@ def _run_keywords(override: str | None = None) -> Column:
 
 def hourly_run(spark: SparkSession, keywords: str, now: datetime) -> DataFrame:
     """One run for a collector that keeps no table of runs. Its id is the hour, so a restart continues the same run."""
-    columns = {"run_id": "bigint", "started_at": "timestamp", "keywords": "string", "keyword_override": "string"}
     run = {"run_id": int(now.timestamp()) // HOUR_SECONDS, "started_at": now, "keywords": keywords}
-    return local_rows(spark, columns, [run])
+    return local_rows(spark, RUN_COLUMNS, [run])
 
 
 def topic_list(runs: DataFrame, keywords: str | None = None) -> DataFrame:

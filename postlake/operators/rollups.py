@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.identity import digest
 from postlake.functions.times import creation_seconds, load_day
 from postlake.operators.relational import join_on, with_required
 from postlake.schemas import DELETED_AUTHOR, LAKE_COLUMNS
@@ -105,10 +106,13 @@ def quality_report(lake: DataFrame) -> DataFrame:
         "no_score": F.col("score").isNull(),
         "bad_ratio": ~F.col("vote_ratio").between(0, 1),
     }
+    # Copies are found by a digest of the text columns, so that no text is shuffled.
+    texts = [name for name, sql_type in LAKE_COLUMNS.items() if sql_type == "string" and name != "topic"]
+    others = [name for name in LAKE_COLUMNS if name not in texts]
+    distinct_rows = lake.withColumns(faults).groupBy(F.unhex(digest(*texts)), *others, *faults).count()
     copies = F.col("count")
-    distinct_rows = lake.groupBy(*LAKE_COLUMNS).count()
     return distinct_rows.groupBy("topic").agg(
         F.sum(copies).alias("total_rows"),
-        *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+        *(F.sum(F.when(F.col(fault), copies).otherwise(0)).alias(fault) for fault in faults),
         F.sum(copies - 1).alias("extra_copies"),
     )

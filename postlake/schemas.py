@@ -12,6 +12,15 @@ POST_KEY = ("topic", "url", "user_name", "ts")
 # The name that the forum shows in place of every closed account.
 DELETED_AUTHOR = "[deleted]"
 
+# One hourly run of a collector. Keywords are separated by commas; the override, unless null, replaces them.
+RUN_COLUMNS = {
+    "run_id": "bigint",
+    "collector_id": "bigint",
+    "started_at": "timestamp",
+    "keywords": "string",
+    "keyword_override": "string",
+}
+
 # One saved answer of the search service.
 RESPONSE_COLUMNS = {
     "response_id": "bigint",
@@ -86,6 +95,19 @@ LAKE_COLUMNS = {
     "wls": "float",
 }
 
+# What an analyst looks for: words as typed, and whether a post needs ``all`` of them or ``any``.
+SEARCH_COLUMNS = {"search_id": "bigint", "terms": "string", "match_mode": "string"}
+
+# One request to a versioned table. An append names the first and last load day to count.
+STATEMENT_COLUMNS = {
+    "statement_id": "bigint",
+    "issued_at": "timestamp",
+    "verb": "string",
+    "ref_name": "string",
+    "from_day": "date",
+    "to_day": "date",
+}
+
 
 def ddl(columns: Columns) -> str:
     """Spell columns the way Spark's readers and ``CREATE TABLE`` expect them."""

@@ -30,11 +30,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/postlake-{label}-{uuid.uuid4().hex}"
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    rows.write.parquet(path)
-    files.remove(spark, path, at_exit=True)
-    return spark.read.schema(rows.schema).parquet(path)
+class _Intermediate:
+    """Rows written to a folder made for them alone, which is deleted when the application ends at the latest."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        path = new_folder(spark, label)
+        rows.write.mode("errorifexists").parquet(path)
+        self._file_system, self._own_folder = files.resolve(spark, path)
+        self._file_system.deleteOnExit(self._own_folder)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -42,7 +50,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this lets Spark plan later joins from the rows' measured size.
     """
-    return _store(rows, new_folder(rows.sparkSession, label))
+    return _Intermediate(rows, label).rows
 
 
 class LoopState:
@@ -50,12 +58,11 @@ class LoopState:
 
     def __init__(self, label: str):
         self._label = label
-        self._path: str | None = None
+        self._latest: _Intermediate | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The DataFrame returned by the call before can no longer be read."""
-        outdated, self._path = self._path, new_folder(rows.sparkSession, self._label)
-        stored = _store(rows, self._path)
+        outdated, self._latest = self._latest, _Intermediate(rows, self._label)
         if outdated:
-            files.remove(rows.sparkSession, outdated)
-        return stored
+            outdated.discard()
+        return self._latest.rows

@@ -75,7 +75,8 @@ class KeyedTable:
         self._day = None if day is None else F.coalesce(F.unix_date(day), F.lit(0))
 
     def has(self, batch: int) -> bool:
-        return self._changes.path_of(batch) is not None
+        """Whether a batch has been written. Batches come in order, so a later one shows that too."""
+        return bool(self._changes.paths(after=batch - 1))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that were current before a batch."""
@@ -96,6 +97,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or update ``rows``. A batch given again changes nothing."""
+        if self.has(batch):
+            return
         self._changes.write(self._stored_form(rows, batch, removed), batch)
         if len(self._live_paths(batch + 1)) > self._fold_every:
             self._folds.write(self._stored_form(self.read(batch + 1), batch), batch)

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake import schemas
 from postlake.sources.lake import read_lake
 from postlake.sources.topics import message_stream
 
+# The tables with a fixed schema. Lake files bring their own types, and are conformed instead.
+TABLE_COLUMNS = {
+    "poll_runs": schemas.RUN_COLUMNS,
+    "search_responses": schemas.RESPONSE_COLUMNS,
+    "topic_messages": schemas.MESSAGE_COLUMNS,
+    "saved_searches": schemas.SEARCH_COLUMNS,
+    "version_statements": schemas.STATEMENT_COLUMNS,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(schemas.ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
 
 
 def post_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,27 +5,29 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isFile(hadoop_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, so that two spellings of it compare equal."""
-    file_system, hadoop_path = _open(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -36,14 +38,14 @@ def escape_glob(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that start with a prefix, in order. A missing folder has none."""
-    file_system, pattern = _open(spark, escape_glob(f"{folder}/{prefix}") + "*")
+    file_system, pattern = resolve(spark, escape_glob(f"{folder}/{prefix}") + "*")
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> None:
     """Create a small text file that appears whole or not at all. It must not exist yet."""
-    file_system, target = _open(spark, path)
-    _, draft = _open(spark, f"{path}.draft")
+    file_system, target = resolve(spark, path)
+    _, draft = resolve(spark, f"{path}.draft")
     stream = file_system.create(draft, True)
     try:
         stream.write("".join(f"{line}\n" for line in lines).encode())
@@ -51,12 +53,3 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> No
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
-
-
-def remove(spark: SparkSession, path: str, at_exit: bool = False) -> None:
-    """Delete a folder that this application made, now or when the application ends."""
-    file_system, hadoop_path = _open(spark, path)
-    if at_exit:
-        file_system.deleteOnExit(hadoop_path)
-    else:
-        file_system.delete(hadoop_path, True)

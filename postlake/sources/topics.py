@@ -21,6 +21,9 @@ from postlake.sources import files
 # The channel of rejected input. Its keys are the reasons and its values the faulty bodies or hits.
 REJECTED = "listings.rejected"
 
+# A long backlog is worked off in batches of this size, so that a failure costs one batch rather than all of it.
+_BATCH_BYTES = 256 * 2**30
+
 _STORED_COLUMNS = {**MESSAGE_COLUMNS, "response_id": "bigint", "position": "int", "channel": "string"}
 
 
@@ -36,11 +39,14 @@ def channel_name(topic: Column) -> Column:
 
 def parquet_stream(spark: SparkSession, path: str, columns: Columns, **options: object) -> DataFrame:
     """A stream of the Parquet files that appear at a path, however old they are by then."""
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", _BATCH_BYTES)
+    options.setdefault("maxFileAge", "36500d")
     if files.is_file(spark, path):
         # A stream takes a folder or a glob, so a lone file is named by a glob that matches only it.
         folder, name = files.escape_glob(files.qualified(spark, path)).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(ddl(columns)).options(maxFileAge="36500d", **options).parquet(path)
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(path)
 
 
 def message_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:

@@ -56,6 +56,7 @@ class Warehouse:
         partitions = f"PARTITIONED BY ({', '.join(map(_identifier, table.partition_by))})" if table.partition_by else ""
         namespace = _identifier(*self.namespace.split("."))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(self.location)}")
+        # The zone decides how a timestamp is spelt in a partition's name, which must not vary with the session.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({ddl(table.columns)}) USING {self.provider} "
             f"OPTIONS (timeZone 'UTC') {partitions} LOCATION {_literal(path)}"

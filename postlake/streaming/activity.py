@@ -97,11 +97,14 @@ class IncrementalStatistics(MergingConsumer):
         self._totals = KeyedTable(spark, f"{root}/totals", TOTAL_COLUMNS, TOTAL_KEYS, F.col("date"))
 
     def load_lake(self, lake: DataFrame) -> None:
-        """Count the lake, unless that has been done, and write the five tables."""
-        self._totals.upsert(lake_totals(lake), 0)
-        self._tables.replace(self._totals.read())
+        """Count the lake and write the five tables, unless that has been done."""
+        if not self._totals.has(1):
+            self._totals.upsert(lake_totals(lake), 0)
+            self._tables.replace(self._totals.read())
 
     def apply(self, messages: DataFrame, batch: int) -> None:
+        if not self._totals.has(batch):
+            raise ValueError(f"batch {batch} needs the lake and all earlier batches to be loaded first")
         self._totals.add(message_totals(messages), batch + 1)
         # The totals by author and by topic have no date, so the null date always counts as touched.
         touched = self._totals.changes(batch + 1).select(F.explode(F.array("date", F.lit(None))).alias("date"))

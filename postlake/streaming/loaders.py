@@ -50,17 +50,21 @@ def _newer_than_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
 class SearchLoader(MergingConsumer):
     """Keeps one search document per post, taken whole from the post's message with the greatest offset.
 
-    Each batch also writes the documents that it changed as bulk files, for a search engine to load.
+    Each batch also writes the documents that it changed as bulk files, for a search engine to load. Rejected messages
+    are kept, unless ``keep_rejects`` is off because a lake loader on the same topics keeps them already.
     """
 
-    def __init__(self, spark: SparkSession, root: str, index: str = DEFAULT_INDEX):
+    def __init__(self, spark: SparkSession, root: str, index: str = DEFAULT_INDEX, keep_rejects: bool = True):
         super().__init__(spark, root)
-        self._index = index
+        self._index, self._keep_rejects = index, keep_rejects
         self._documents = self.post_table("documents", {"doc_id": "string", "msg_offset": "bigint", **_DOCUMENT_FIELDS})
         self.bulk_files = BatchFolder(spark, f"{root}/bulk", {"value": "string"}, "text")
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {**super().sinks(messages), "rejects": _rejects_sink(messages, self.root)}
+        sinks = super().sinks(messages)
+        if self._keep_rejects:
+            sinks["rejects"] = _rejects_sink(messages, self.root)
+        return sinks
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         winner = F.max(F.struct("msg_offset", *_DOCUMENT_FIELDS)).alias("winner")

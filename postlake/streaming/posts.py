@@ -85,6 +85,8 @@ class CurrentPosts(MergingConsumer):
         self._posts.upsert(_current_state(sightings), 0)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
+        if not self._posts.has(batch):
+            raise ValueError(f"batch {batch} needs the lake and all earlier batches to be loaded first")
         sightings = message_sightings(messages, "score").withColumns(
             {
                 "ts": F.col("ts").cast("string"),

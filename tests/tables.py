@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.schemas import LAKE_COLUMNS, MESSAGE_COLUMNS, RESPONSE_COLUMNS
+from postlake.schemas import LAKE_COLUMNS
+from postlake.sources.datasets import TABLE_COLUMNS
 
 # The evening before clocks go back in the test session's zone.
 START = datetime(2024, 11, 2, 22, tzinfo=timezone.utc)
@@ -36,24 +37,7 @@ _COLUMNS = {
         **_EARLY_TYPES,
         "nsfw": "boolean",
     },
-    "topic_messages": MESSAGE_COLUMNS,
-    "search_responses": RESPONSE_COLUMNS,
-    "poll_runs": {
-        "run_id": "bigint",
-        "collector_id": "bigint",
-        "started_at": "timestamp",
-        "keywords": "string",
-        "keyword_override": "string",
-    },
-    "saved_searches": {"search_id": "bigint", "terms": "string", "match_mode": "string"},
-    "version_statements": {
-        "statement_id": "bigint",
-        "issued_at": "timestamp",
-        "verb": "string",
-        "ref_name": "string",
-        "from_day": "date",
-        "to_day": "date",
-    },
+    **TABLE_COLUMNS,
 }
 
 

@@ -11,8 +11,10 @@ from postlake.operators.relational import join_on, top_per_group
 from postlake.plans import collection, posts, search, statistics, trends
 from postlake.scratch import LoopState, new_folder
 from postlake.sources import files
+from postlake.sources.topics import TopicFolder
+from postlake.streaming.ingest import publish_responses
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, hit, land, listing, response
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,6 +84,19 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, set_conf, capsys
     assert "skew=true" in final_plan(join_on(skewed, skewed.groupBy("key").count(), ["key"]), capsys)
 
 
+def test_a_hot_topic_is_published_by_several_tasks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    for number in range(6):
+        busy = response(number, listing(*(hit(url=f"{number}/{i}") for i in range(300))), "busy")
+        saved = land(tmp_path / "saved", "search_responses", [busy])
+    publish_responses(saved, TopicFolder(spark, str(tmp_path / "topics")))
+    assert len(list(tmp_path.glob("topics/messages/channel=busy/*.parquet"))) > 1
+
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    publish_responses(saved, TopicFolder(spark, str(tmp_path / "gathered")))
+    assert len(list(tmp_path.glob("gathered/messages/channel=busy/*.parquet"))) == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(skewed, capsys):
     plan = final_plan(top_per_group(skewed, ["key"], [F.desc("id")], 5), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -97,6 +97,13 @@ def test_the_lake_gets_each_message_once_and_rejects_are_kept(spark, tmp_path):
     assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 3, '{"TS')])
 
 
+def test_the_search_load_keeps_its_rejects(spark, tmp_path):
+    loader = SearchLoader(spark, str(tmp_path / "job"))
+    messages = land(tmp_path / "messages", "topic_messages", [message(1), {**message(2), "msg_value": "[]"}])
+    assert loader.run(message_stream(spark, messages)).count() == 1
+    assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 2, "[]")])
+
+
 def apply_all(spark, consumer, *batches: list[dict]) -> None:
     for number, batch in enumerate(batches):
         consumer.apply(frame(spark, "topic_messages", batch), number)
@@ -139,6 +146,8 @@ def test_a_late_message_is_counted_but_does_not_overwrite(spark, tmp_path):
     seen = [{"topic": "boats", "url": url, "ts": "5", "score": 7, "etl_date": "2024-11-02 23:00:00"} for url in "abc"]
     first = [message(1, url="a", ts=5.5, score=1), message(2, minutes=90, url="b", ts=5, score=2)]
     second = [message(3, minutes=70, url="b", ts=5, score=3), message(4, url="d")]
+    with pytest.raises(ValueError, match="needs the lake"):
+        apply_all(spark, posts, first)
     for _ in range(2):
         posts.load_lake(frame(spark, "post_lake", seen))
         apply_all(spark, posts, first, second)
