@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import NO_WORD, wording, words
 from postlake.operators.posts import POST_GROUP, by_post
+from postlake.operators.relational import broadcast_if_small
 from postlake.operators.vocabulary import repeated_topic_words
 from postlake.scratch import materialize
 
@@ -45,7 +46,7 @@ def train_classifier(lake: DataFrame, path: str, min_excess: float = 0.05, smoot
 def predict_topics(lake: DataFrame, path: str) -> DataFrame:
     """Each post with its ``predicted_topic``, the one for which its words weigh most in the model saved at ``path``."""
     weights = lake.sparkSession.read.parquet(path).withColumnRenamed("topic", "predicted_topic")
-    votes = _post_words(lake).join(weights, "word").groupBy(*POST_GROUP, "predicted_topic")
+    votes = _post_words(lake).join(broadcast_if_small(weights), "word").groupBy(*POST_GROUP, "predicted_topic")
     evidence = votes.agg(F.sum("weight").alias("evidence"))
     best = F.min(F.struct(-F.col("evidence"), "predicted_topic"))["predicted_topic"]
     return evidence.groupBy(*POST_GROUP).agg(best.alias("predicted_topic")).drop("post_hash")

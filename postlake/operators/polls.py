@@ -11,7 +11,7 @@ from postlake.functions.numbers import whole_seconds
 from postlake.functions.text import COMMUNITY_PREFIX
 from postlake.functions.times import HOUR_SECONDS, fits_timestamp, utc_day
 from postlake.operators.listings import explode_hits, with_children
-from postlake.operators.relational import join_on, local_rows
+from postlake.operators.relational import broadcast_if_small, join_on, local_rows
 from postlake.schemas import PAGE_SIZE, RUN_COLUMNS
 from postlake.scratch import materialize
 
@@ -140,7 +140,7 @@ def match_topics(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .select(*hit, "place", F.left("found", "length").alias("name"))
     )
     return (
-        join_on(names, topics, ["name"])
+        join_on(names, broadcast_if_small(topics), ["name"])
         .groupBy("response_id", "position", "topic", "url")
         .agg(F.bool_or(is_community).alias("by_subreddit"), F.bool_or(~is_community).alias("by_mention"))
     )

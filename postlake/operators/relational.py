@@ -13,11 +13,25 @@ from pyspark.sql.types import StructType
 
 from postlake.schemas import Columns, ddl
 
+# The session setting for the most bytes that :func:`broadcast_if_small` broadcasts, and its default.
+BROADCAST_LIMIT = "spark.postlake.broadcastLimit"
+_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+
 _RANKING_SALTS = 1024
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to compute, and mark them for broadcast if they are small. Otherwise they shuffle.
+
+    Left to itself, Spark often learns that a side is small only after it has begun to shuffle the large one.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on like-named columns, in which null equals null.
+    """An inner, left, semi or anti join on like-named columns, in which null equals null.
 
     Use it also to join a group's totals back to its rows. Adaptive execution splits a hot key only if both sides come
     straight from a shuffle. A plain equi-join would reuse the totals' partitioning and so rule that out; a null-safe

@@ -1,7 +1,7 @@
 """Running saved searches against posts: by keywords, by phrase and by relevance.
 
 Every search is one equi-join from the posts' words to the searches' words, so its cost doesn't multiply with the
-number of searches. Spark broadcasts the searches while they are small, and then the words are never shuffled.
+number of searches. While the searches are few they are broadcast, and the posts' words are never shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlake.functions.text import NO_WORD, wording, words
 from postlake.functions.times import creation_day
 from postlake.operators.posts import POST_GROUP, latest_sightings, post_order
-from postlake.operators.relational import join_on, top_per_group
+from postlake.operators.relational import broadcast_if_small, join_on, top_per_group
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialize
 
@@ -36,7 +36,7 @@ def satisfied_searches(found: DataFrame, identity: Sequence[str]) -> DataFrame:
 def match_documents(documents: DataFrame, searches: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The searches that each document's title and text satisfy. The ``identity`` columns tell documents apart."""
     used = documents.select(*identity, F.explode(words(wording())).alias("word"))
-    return satisfied_searches(used.join(search_words(searches), "word"), identity)
+    return satisfied_searches(used.join(broadcast_if_small(search_words(searches)), "word"), identity)
 
 
 def keyword_search(lake: DataFrame, searches: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def phrase_search(lake: DataFrame, searches: DataFrame) -> DataFrame:
     parts = phrases.select("search_id", F.size("phrase").alias("length"), F.posexplode("phrase").alias("nth", "word"))
     in_order = F.concat(words("title"), F.array(F.lit(NO_WORD)), words("text"))
     used = latest_sightings(lake).select(*POST_GROUP, F.posexplode(in_order).alias("place", "word"))
-    votes = used.join(parts, "word").groupBy(*POST_GROUP, "search_id", "length", F.col("place") - F.col("nth")).count()
+    start = F.col("place") - F.col("nth")
+    votes = used.join(broadcast_if_small(parts), "word").groupBy(*POST_GROUP, "search_id", "length", start).count()
     found = votes.where(F.col("count") == F.col("length")).groupBy(*POST_GROUP, "search_id").count()
     return found.select("search_id", *POST_KEY, F.col("count").cast("int").alias("occurrences"))
 
@@ -77,8 +78,8 @@ def ranked_search(
     used = posts.withColumn("length", F.size("words")).select(
         *POST_GROUP, "length", F.explode(F.array_append("words", NO_WORD)).alias("word")
     )
-    frequencies = join_on(used, vocabulary, ["word"], "left_semi").groupBy(*POST_GROUP, "length", "word").count()
-    frequencies = materialize(frequencies.drop("post_hash"), "term-frequencies")
+    sought = join_on(used, broadcast_if_small(vocabulary), ["word"], "left_semi")
+    frequencies = materialize(sought.groupBy(*POST_GROUP, "length", "word").count().drop("post_hash"), "frequencies")
 
     is_blank = F.col("word") == NO_WORD
     all_posts, mean_length = frequencies.where(is_blank).agg(F.count("*"), F.avg("length")).first()
@@ -87,7 +88,7 @@ def ranked_search(
     rarities = hits.groupBy("word").agg(F.log(1 + (all_posts - with_word + 0.5) / (with_word + 0.5)).alias("rarity"))
     damping = saturation * (1 - length_weight + length_weight * F.col("length") / (mean_length or 1.0))
     scored = (
-        join_on(hits, terms.join(rarities, "word"), ["word"])
+        join_on(hits, broadcast_if_small(terms.join(rarities, "word")), ["word"])
         .groupBy("search_id", *POST_KEY)
         .agg(F.sum(F.col("rarity") * F.col("count") / (F.col("count") + damping)).alias("relevance"))
     )

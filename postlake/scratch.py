@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _Intermediate(rows, label).rows
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files last only for the block."""
+    intermediate = _Intermediate(rows, label)
+    try:
+        yield intermediate.rows
+    finally:
+        intermediate.discard()
+
+
 class LoopState:
     """Materializes the state of an iterative job, keeping only its latest version on disk."""
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.relational import join_on, local_rows
 from postlake.schemas import Columns, ddl
+from postlake.scratch import materialized
 from postlake.sources import files
 
 # A lookup that touches more days than this reads them all.
@@ -107,12 +109,9 @@ class KeyedTable:
         """Upsert ``combine(rows, stored rows with their keys)``. A batch given again changes nothing."""
         if self.has(batch):
             return
-        if self._live_paths(batch):
-            rows = rows.persist()
-        try:
-            self.upsert(combine(rows, self.lookup(rows, batch)), batch)
-        finally:
-            rows.unpersist()
+        # A lookup reads the rows again, so they are stored first unless there is nothing to look up.
+        with materialized(rows, "batch") if self._live_paths(batch) else nullcontext(rows) as new:
+            self.upsert(combine(new, self.lookup(new, batch)), batch)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add the rows' other columns to the stored sums of their keys. A batch given again changes nothing."""

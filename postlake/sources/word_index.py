@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.operators.posts import POST_GROUP, latest_sightings
+from postlake.operators.relational import broadcast_if_small
 from postlake.operators.search import satisfied_searches, search_words
 from postlake.schemas import POST_KEY, ddl
 from postlake.sources import files
@@ -68,8 +69,8 @@ class WordIndex:
         """The matches of a keyword search over the indexed lake, found from the postings alone."""
         wanted = search_words(searches).withColumn("bucket", _bucket(F.col("word"), self._buckets))
         buckets = wanted.agg(F.collect_set("bucket")).first()[0]
-        found = self._postings().where(F.col("bucket").isin(buckets)).join(wanted.drop("bucket"), "word")
-        return satisfied_searches(found, POST_KEY)
+        in_buckets = self._postings().where(F.col("bucket").isin(buckets))
+        return satisfied_searches(in_buckets.join(broadcast_if_small(wanted.drop("bucket")), "word"), POST_KEY)
 
     @cached_property
     def _buckets(self) -> int:

@@ -40,7 +40,7 @@ class DailyStatistics(Consumer):
             # The state only advances when the batch is computed, even if its rows were stored before a stop.
             changed.write.format("noop").mode("append").save()
         else:
-            self._days.upsert(changed, batch)
+            self._days.upsert(changed.hint("rebalance", "topic", "date"), batch)
 
     def read(self) -> DataFrame:
         return self._days.read()

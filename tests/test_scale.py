@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.operators import topics
-from postlake.operators.relational import join_on, top_per_group
+from postlake.operators.relational import BROADCAST_LIMIT, join_on, top_per_group
 from postlake.plans import collection, posts, search, statistics, trends
 from postlake.scratch import LoopState, new_folder
 from postlake.sources import files
@@ -16,7 +16,7 @@ from postlake.streaming.ingest import publish_responses
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import frame, hit, land, listing, response
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT: "0"}
 
 
 def final_plan(result, capsys) -> str:
@@ -44,7 +44,8 @@ def test_the_lake_is_scanned_once_for_the_needed_columns(spark, data_dir, capsys
     assert re.findall(r"ReadSchema: struct<(.*)>", final_plan(plan(spark, data_dir), capsys)) == [columns]
 
 
-def test_a_search_shuffles_posts_once_and_words_never(spark, data_dir, capsys):
+def test_a_search_shuffles_posts_once_and_words_never(spark, data_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(search.keyword_search(spark, data_dir), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
@@ -56,8 +57,13 @@ def test_a_body_is_parsed_once(spark, data_dir, capsys):
 
 @pytest.mark.parametrize(
     ("plan", "sql"),
-    [(collection.topic_match, collection.TOPIC_MATCH_SQL), (search.phrase_search, search.PHRASE_OCCURRENCES_SQL)],
-    ids=["topic_match", "phrase_search"],
+    [
+        (collection.topic_match, collection.TOPIC_MATCH_SQL),
+        (search.keyword_search, search.KEYWORD_MATCHES_SQL),
+        (search.phrase_search, search.PHRASE_OCCURRENCES_SQL),
+        (search.ranked_search, search.MOST_RELEVANT_POSTS_SQL),
+    ],
+    ids=["topics", "keywords", "phrases", "ranked"],
 )
 def test_joins_stay_equi_joins_when_no_side_is_small(spark, awkward_dir, set_conf, capsys, plan, sql):
     set_conf(NO_BROADCASTS)
