@@ -10,7 +10,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.jobs.refresh import StatisticsTables, rebuild_statistics, refresh_statistics
+from postlake.jobs.refresh import (
+    STATISTICS_TABLES,
+    StatisticsTables,
+    rebuild_statistics,
+    refresh_statistics,
+    refresh_versioned,
+)
 from postlake.jobs.route import run_route
 from postlake.operators.polls import hourly_run, poll_requests
 from postlake.plans import collection, landing, live, networks, posts, predictions, search, statistics, trends, versions
@@ -19,6 +25,7 @@ from postlake.sources.bulk import DEFAULT_INDEX, export_posts
 from postlake.sources.lake import ROWS_PER_FILE, compact_lake, read_lake
 from postlake.sources.search_service import SearchService, save_responses
 from postlake.sources.topics import KafkaTopics, TopicFolder, message_stream
+from postlake.sources.versioned import MAIN, VersionedTable
 from postlake.sources.warehouse import Warehouse
 from postlake.sources.word_index import DEFAULT_BUCKETS, WordIndex
 from postlake.streaming.activity import DailyStatistics, IncrementalStatistics, SlidingActivity
@@ -83,6 +90,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location, args.provider)
 
 
+def _add_result(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=60)
+
+
 def _fetch_options(parser: ArgumentParser) -> None:
     _add_responses(parser)
     parser.add_argument("--url", required=True, help="address of the search endpoint")
@@ -158,7 +177,9 @@ def _refresh_options(parser: ArgumentParser) -> None:
     _add_lake(parser)
     _add_warehouse(parser)
     _add_run_id(parser)
-    parser.add_argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
+    mode.add_argument("--versioned", action="store_true", help="append to versioned tables and tag the run")
     parser.add_argument("--partition-authors", action="store_true", help="partition a new author table by author")
 
 
@@ -166,10 +187,40 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Compute the five statistics over the whole lake, and append them to their tables or replace those."""
     if args.replace:
         rebuild_statistics(_warehouse(spark, args), args.lake, args.partition_authors)
+    elif args.versioned:
+        refresh_versioned(_warehouse(spark, args), args.lake, args.run_id)
     else:
         refresh_statistics(_warehouse(spark, args), args.lake, args.run_id, args.partition_authors)
 
 
+_VERSION_ACTIONS: dict[str, Callable[[VersionedTable, str], DataFrame | None]] = {
+    "read": VersionedTable.read,
+    "read-snapshot": lambda table, snapshot_id: table.read(int(snapshot_id)),
+    "diff": lambda table, name: table.diff([name]),
+    "history": lambda table, _: table.history().orderBy("snapshot_id"),
+    "snapshots": lambda table, _: table.snapshots().orderBy("snapshot_id"),
+    "create-branch": VersionedTable.create_branch,
+    "create-tag": VersionedTable.create_tag,
+    "drop-branch": VersionedTable.drop_branch,
+}
+
+
+def _versions_options(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=[table.name for table in STATISTICS_TABLES])
+    parser.add_argument("action", choices=list(_VERSION_ACTIONS))
+    parser.add_argument("name", nargs="?", default=MAIN, help="branch, tag or snapshot id (default: main)")
+    _add_warehouse(parser)
+    _add_result(parser)
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Read, compare, branch or tag one of the tables that 'refresh --versioned' fills."""
+    table = next(table for table in STATISTICS_TABLES if table.name == args.table)
+    result = _VERSION_ACTIONS[args.action](VersionedTable(_warehouse(spark, args), table), args.name)
+    if result is not None:
+        _deliver(result, args)
+
+
 def _route_options(parser: ArgumentParser) -> None:
     _add_responses(parser)
     _add_warehouse(parser)
@@ -218,17 +269,12 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help=f"one of: {', '.join(sorted(PLANS))}")
     parser.add_argument("data_dir", help="folder of <table>.parquet files")
-    parser.add_argument("--output", help="new folder for the result as Parquet")
-    parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    _add_result(parser)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all of them."""
-    result = PLANS[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+    _deliver(PLANS[args.name](spark, args.data_dir), args)
 
 
 _COMMANDS = {
@@ -236,6 +282,7 @@ _COMMANDS = {
     "publish": (_publish_options, _publish),
     "consume": (_consume_options, _consume),
     "refresh": (_refresh_options, _refresh),
+    "versions": (_versions_options, _versions),
     "route": (_route_options, _route),
     "compact": (_compact_options, _compact),
     "export": (_export_options, _export),

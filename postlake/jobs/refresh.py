@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.numbers import checked_int
 from postlake.functions.times import utc_day, utc_midnight
 from postlake.operators.relational import union_all
 from postlake.operators.totals import TOTAL_COLUMNS, lake_totals, totals_by
-from postlake.scratch import materialize
+from postlake.scratch import materialized
 from postlake.session import run_together
 from postlake.sources import files
 from postlake.sources.batches import BatchFolder
 from postlake.sources.lake import read_lake
+from postlake.sources.versioned import MAIN, VersionedTable
 from postlake.sources.warehouse import Table, Warehouse
 
 # The five statistics tables, under the names and stored types that existing dashboards query.
@@ -32,6 +33,7 @@ AUTHOR_DAY_COUNTS = Table(
 )
 TOPIC_COUNTS = Table("topic_count", {"topic": "string", "count": "int"}, ("topic",))
 TOPIC_SCORES = Table("avg_score_per_topic", {"topic": "string", "avg_score": "double"}, ("topic",))
+STATISTICS_TABLES = (AUTHOR_COUNTS, DAY_COUNTS, AUTHOR_DAY_COUNTS, TOPIC_COUNTS, TOPIC_SCORES)
 
 
 def _by_grain(lake: DataFrame) -> DataFrame:
@@ -50,6 +52,26 @@ def table_rows(table: Table, totals: DataFrame) -> DataFrame:
     return rows.withColumns(measures).select(*table.columns)
 
 
+def _as_one_table(tables: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
+    parts = []
+    for table, rows in tables:
+        if table.name == AUTHOR_COUNTS.name:
+            # A partition reads the empty name back as null, and this table holds no rows without an author.
+            rows = rows.fillna({"user_name": ""})
+        if table.name == AUTHOR_DAY_COUNTS.name:
+            rows = rows.withColumn("date", utc_day("date"))
+        parts.append(rows.withColumn("table_name", F.lit(table.name)))
+    return union_all(parts).select("table_name", "date", "user_name", "topic", "count", "avg_score")
+
+
+def _run_folder(runs: str, run_id: str) -> str:
+    return f"{runs}/run-{quote(run_id, safe='')}"
+
+
+def _run_totals(spark: SparkSession, run: str) -> BatchFolder:
+    return BatchFolder(spark, f"{run}/totals", TOTAL_COLUMNS)
+
+
 class StatisticsTables:
     """The five tables in a warehouse. Those that are missing are created; existing ones are kept.
 
@@ -60,7 +82,7 @@ class StatisticsTables:
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._runs = f"{warehouse.location}/refresh_runs"
         authors = replace(AUTHOR_COUNTS, partition_by=("user_name",)) if partition_authors else AUTHOR_COUNTS
-        self.tables = (authors, DAY_COUNTS, AUTHOR_DAY_COUNTS, TOPIC_COUNTS, TOPIC_SCORES)
+        self.tables = tuple(authors if table is AUTHOR_COUNTS else table for table in STATISTICS_TABLES)
         for table in self.tables:
             warehouse.create(table)
 
@@ -70,13 +92,13 @@ class StatisticsTables:
         A run stores its totals first and fills the tables from them. So the five tables agree even if the lake grows
         before a restart, and a run that was left unfinished is completed before the next one writes.
         """
-        this_run = f"{self._runs}/run-{quote(run_id, safe='')}"
-        self._run_totals(this_run).write(_by_grain(lake), 0)
+        this_run = _run_folder(self._runs, run_id)
+        _run_totals(self._spark, this_run).write(_by_grain(lake), 0)
         runs = [f"{self._runs}/{name}" for name in files.names_in(self._spark, self._runs, "run-")]
         unfinished = [run for run in runs if not files.exists(self._spark, f"{run}/finished")]
         # A run that has started to append must end before any other does.
         for run in sorted(unfinished, key=lambda run: not files.exists(self._spark, f"{run}/journal")):
-            if self._run_totals(run).path_of(0):
+            if _run_totals(self._spark, run).path_of(0):
                 self._finish(run)
 
     def replace(self, totals: DataFrame, keep_other_days: bool = False) -> None:
@@ -92,22 +114,10 @@ class StatisticsTables:
 
     def read(self) -> DataFrame:
         """The rows of all five tables under their ``table_name``. Columns that a table lacks are null."""
-        parts = []
-        for table in self.tables:
-            rows = self._warehouse.read(table).withColumn("table_name", F.lit(table.name))
-            if table.name == AUTHOR_COUNTS.name:
-                # A partition reads the empty name back as null, and this table holds no rows without an author.
-                rows = rows.fillna({"user_name": ""})
-            if table.name == AUTHOR_DAY_COUNTS.name:
-                rows = rows.withColumn("date", utc_day("date"))
-            parts.append(rows)
-        return union_all(parts).select("table_name", "date", "user_name", "topic", "count", "avg_score")
-
-    def _run_totals(self, run: str) -> BatchFolder:
-        return BatchFolder(self._spark, f"{run}/totals", TOTAL_COLUMNS)
+        return _as_one_table((table, self._warehouse.read(table)) for table in self.tables)
 
     def _finish(self, run: str) -> None:
-        totals, journal = self._run_totals(run).read(), f"{run}/journal"
+        totals, journal = _run_totals(self._spark, run).read(), f"{run}/journal"
         self._for_each_table(lambda table: self._warehouse.append_once(table, table_rows(table, totals), journal))
         files.write_lines(self._spark, f"{run}/finished")
 
@@ -129,5 +139,29 @@ def rebuild_statistics(
 ) -> StatisticsTables:
     """Replace the five tables' rows instead, so that each key has one row however often this runs or is cut short."""
     tables = StatisticsTables(warehouse, partition_authors)
-    tables.replace(materialize(_by_grain(read_lake(warehouse.spark, *lake_paths)), "totals"))
+    with materialized(_by_grain(read_lake(warehouse.spark, *lake_paths)), "totals") as totals:
+        tables.replace(totals)
     return tables
+
+
+def refresh_versioned(warehouse: Warehouse, lake_paths: Sequence[str], run_id: str) -> None:
+    """Append to five versioned tables instead. Each run is a snapshot, and a tag named ``run_id`` keeps its report.
+
+    Snapshot and tag commit together, so a restarted run fills only the tables that lack the tag, from the same totals.
+    """
+    spark = warehouse.spark
+    stored = _run_totals(spark, _run_folder(f"{warehouse.location}/versioned_runs", run_id))
+    stored.write(_by_grain(read_lake(spark, *lake_paths)), 0)
+    totals = stored.read()
+
+    def append(table: Table) -> None:
+        versioned = VersionedTable(warehouse, table)
+        if run_id not in versioned.names("tag"):
+            versioned.append(table_rows(table, totals), tag=run_id)
+
+    run_together(spark, [partial(append, table) for table in STATISTICS_TABLES])
+
+
+def read_versioned(warehouse: Warehouse, name: str = MAIN) -> DataFrame:
+    """The five versioned tables at a branch or tag, in the layout of :meth:`StatisticsTables.read`."""
+    return _as_one_table((table, VersionedTable(warehouse, table).read(name)) for table in STATISTICS_TABLES)

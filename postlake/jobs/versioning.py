@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.numbers import checked_int
 from postlake.operators.rollups import daily_counts
-from postlake.sources.versioned import MAIN, Statement, VersionedTable
+from postlake.sources.versioned import MAIN, Statement, VersionedTable, numbered
 from postlake.sources.warehouse import Table
 
 # The table that queued statements address: rows per load day and author.
@@ -32,9 +32,7 @@ def release_report(table: VersionedTable, lake: DataFrame, branch: str, tag: str
     neither the branch nor the tag sees. The steps commit together, and a second call changes nothing.
     """
     steps = [("append", MAIN), ("create_branch", branch), ("append", branch), ("create_tag", tag), ("append", MAIN)]
-    now = datetime.now(timezone.utc)
-    statements = [Statement(number, now, verb, name) for number, (verb, name) in enumerate(steps, 1)]
-    table.apply(statements, lambda ids: _stored_counts(lake).withColumn("snapshot_id", F.explode(F.lit(ids))))
+    table.apply(numbered(steps, 1), lambda ids: _stored_counts(lake).withColumn("snapshot_id", F.explode(F.lit(ids))))
 
 
 def _groups(statements: DataFrame, size: int) -> Iterator[list[Row]]:

@@ -20,14 +20,15 @@ def posts_using_words(lake: DataFrame, name: str, group: Column) -> DataFrame:
     all the group's posts.
     """
     wordings = lake.select(*POST_KEY, wording().alias("wording")).distinct()
-    edited = wordings.groupBy(*POST_KEY).count().where(F.col("count") > 1).select(*POST_KEY)
-
-    def used_words(how: str) -> DataFrame:
-        chosen = join_on(wordings, edited, POST_KEY, how).withColumn(name, group)
-        distinct_words = F.array_append(F.array_distinct(words("wording")), NO_WORD)
-        return chosen.withColumn("word", F.explode(distinct_words)).drop("wording")
-
-    uses = used_words("left_anti").unionByName(used_words("left_semi").distinct())
+    edited = wordings.groupBy(*POST_KEY).count().where(F.col("count") > 1)
+    distinct_words = F.array_append(F.array_distinct(words("wording")), NO_WORD)
+    used = (
+        join_on(wordings, edited, POST_KEY, "left")
+        .withColumns({name: group, "is_edited": F.col("count").isNotNull()})
+        .withColumn("word", F.explode(distinct_words))
+        .drop("wording", "count")
+    )
+    uses = used.where("NOT is_edited").unionByName(used.where("is_edited").distinct())
     return uses.groupBy(name, "word").agg(F.count("*").alias("posts"))
 
 

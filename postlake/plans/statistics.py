@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.jobs.refresh import refresh_statistics
+from postlake.jobs.refresh import read_versioned, refresh_statistics, refresh_versioned
 from postlake.jobs.route import run_route
 from postlake.operators import rollups, sketches
 from postlake.plans.common import HITS_CTE, LAKE_CTE, five_statistics_sql, new_warehouse
@@ -130,6 +130,13 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 LAKE_STATISTICS_SQL = f"WITH {LAKE_CTE} {five_statistics_sql('lake')}"
 
 
+def daily_refresh_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job into five new versioned tables, and read that night's report back by its tag."""
+    warehouse = new_warehouse(spark)
+    refresh_versioned(warehouse, [table_path(data_dir, "post_lake")], run_id="first")
+    return read_versioned(warehouse, "first")
+
+
 def listings_to_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry every saved response through new topics and a new lake into new statistics tables, and read those back."""
     responses = table_path(data_dir, "search_responses")

@@ -22,6 +22,9 @@ from postlake.sources.warehouse import Table, Warehouse
 
 MAIN = "main"
 
+# Gives the rows to add for some snapshot ids, each row with its ``snapshot_id``.
+RowsFor = Callable[[list[int]], DataFrame]
+
 _CREATES = {"create_branch": "branch", "create_tag": "tag"}
 _LOG_COLUMNS = {
     "statement_id": "bigint",
@@ -70,6 +73,12 @@ class _Ref(NamedTuple):
     head_id: int | None
 
 
+def numbered(steps: Iterable[tuple[str, str]], first_id: int) -> list[Statement]:
+    """Verbs and their names as consecutive statements, issued now."""
+    now = datetime.now(timezone.utc)
+    return [Statement(number, now, verb, name) for number, (verb, name) in enumerate(steps, first_id)]
+
+
 def _refusal(statement: Statement, ref: _Ref | None) -> str | None:
     if statement.verb not in ("append", "drop_branch", *_CREATES):
         return f"unknown verb {statement.verb!r}"
@@ -119,29 +128,27 @@ class VersionedTable:
         warehouse.create(self._table)
         self._read_log()
 
-    def append(self, rows: DataFrame, branch: str = MAIN) -> int:
-        """Add rows to a branch, and return the id of the new snapshot."""
-        return self._issue("append", branch, lambda ids: rows.withColumn("snapshot_id", F.lit(ids[0]))).head_id
+    def append(self, rows: DataFrame, branch: str = MAIN, tag: str | None = None) -> int:
+        """Add rows to a branch, and return the id of the new snapshot. Main can get a ``tag`` in the same commit."""
+        steps = [("append", branch)] if tag is None else [("append", branch), ("create_tag", tag)]
+        return self._issue(steps, lambda ids: rows.withColumn("snapshot_id", F.lit(ids[0])))[0].head_id
 
     def create_branch(self, name: str) -> None:
         """Start a branch at main's head."""
-        self._issue("create_branch", name)
+        self._issue([("create_branch", name)])
 
     def create_tag(self, name: str) -> None:
         """Give main's head a name for good."""
-        self._issue("create_tag", name)
+        self._issue([("create_tag", name)])
 
     def drop_branch(self, name: str) -> None:
         """Free a branch's name. Its snapshots can still be read by id."""
-        self._issue("drop_branch", name)
+        self._issue([("drop_branch", name)])
 
-    def apply(
-        self, statements: Iterable[Statement], rows_for: Callable[[list[int]], DataFrame] | None = None
-    ) -> list[Outcome]:
+    def apply(self, statements: Iterable[Statement], rows_for: RowsFor | None = None) -> list[Outcome]:
         """Commit statements with rising ids together. Refused ones are logged; those logged before are skipped.
 
-        ``rows_for`` gets the ids of the accepted appends and returns all their rows, each with its ``snapshot_id``,
-        so that one job writes them all.
+        ``rows_for`` is asked once, for all accepted appends, so that one job writes them all.
         """
         self._catch_up()
         refs = dict(self._refs)
@@ -222,12 +229,14 @@ class VersionedTable:
         made_current_at = F.col("committed_at").alias("made_current_at")
         return on_main.select("snapshot_id", made_current_at, "parent_id", F.lit(True).alias("is_current_ancestor"))
 
-    def _issue(self, verb: str, name: str, rows_for: Callable[[list[int]], DataFrame] | None = None) -> Outcome:
+    def _issue(self, steps: list[tuple[str, str]], rows_for: RowsFor | None = None) -> list[Outcome]:
+        """Commit verbs and their names as the next statements, or raise without a trace if one would be refused."""
         self._catch_up()
-        statement = Statement((self._last_id or 0) + 1, datetime.now(timezone.utc), verb, name)
-        if refusal := _refusal(statement, self._refs.get(name)):
-            raise VersionError(refusal)
-        return self.apply([statement], rows_for)[0]
+        statements, refs = numbered(steps, (self._last_id or 0) + 1), dict(self._refs)
+        for statement in statements:
+            if refusal := _decide(statement, refs).refusal:
+                raise VersionError(refusal)
+        return self.apply(statements, rows_for)
 
     def _write_segments(self, rows: DataFrame, segments: dict[int, str]) -> dict[str, int]:
         """Write each snapshot's rows to its segment, and count what arrived there."""

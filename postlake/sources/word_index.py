@@ -14,7 +14,7 @@ from postlake.operators.search import satisfied_searches, search_words
 from postlake.schemas import POST_KEY, ddl
 from postlake.sources import files
 
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 16
 
 _POSTING_COLUMNS = {**dict.fromkeys(("word", *POST_KEY), "string"), "in_title": "int", "in_text": "int"}
 _WORD_COLUMNS = {"word": "string", "posts_with_word": "bigint"}
@@ -46,9 +46,13 @@ class WordIndex:
 
     @classmethod
     def build(cls, lake: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> WordIndex:
-        """Index the latest wording of every post, in a new folder."""
+        """Index the latest wording of every post, in a new folder.
+
+        Postings are many times the size of the posts, so they are not shuffled: each task sorts its own and writes one
+        file per bucket.
+        """
         index = cls(lake.sparkSession, path)
-        placed = postings(lake).withColumn("bucket", _bucket(F.col("word"), buckets)).hint("rebalance", "bucket")
+        placed = postings(lake).withColumn("bucket", _bucket(F.col("word"), buckets))
         placed.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
         counts = index._postings().groupBy("word").agg(F.count("*").alias("posts_with_word"))
         counts.sortWithinPartitions("word").write.parquet(f"{path}/words")

@@ -10,7 +10,7 @@ from postlake.cli import PLANS, build_parser
 from postlake.session import catalog_settings, object_store_settings
 from postlake.sources.search_service import SearchService
 from tests.compare import assert_same_rows
-from tests.tables import hit, land, listing, response
+from tests.tables import hit, land, listing, message, response
 
 
 def run(spark, *arguments) -> None:
@@ -41,6 +41,30 @@ def test_keywords_are_fetched_with_the_token_from_a_file(spark, tmp_path, monkey
     assert sorted(row.topic for row in saved if "'Bearer made-up'" in row.body) == ["boats", "knots"]
 
 
+def test_versioned_tables_are_branched_and_read(spark, tmp_path, capsys):
+    warehouse = ["--namespace", f"cli_{uuid.uuid4().hex}", "--location", tmp_path / "tables"]
+    lake = land(tmp_path / "lake", "post_lake", [{"topic": "boats"}])
+    run(spark, "refresh", "--lake", lake, "--versioned", *warehouse)
+    run(spark, "versions", "topic_count", "create-branch", "trial", *warehouse)
+
+    for action in (["read", "trial"], ["read-snapshot", 1]):
+        run(spark, "versions", "topic_count", *action, *warehouse)
+        assert "|boats|    1|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("consumer", ["alerts", "current-posts", "statistics"])
+def test_consumers_get_their_further_inputs(spark, tmp_path, consumer):
+    lake = ["--lake", land(tmp_path / "lake", "post_lake", [{"topic": "boats"}])]
+    further = {
+        "alerts": ["--searches", land(tmp_path / "searches", "saved_searches", [{"search_id": 1, "terms": "oar"}])],
+        "current-posts": lake,
+        "statistics": [*lake, "--namespace", f"cli_{uuid.uuid4().hex}", "--location", tmp_path / "tables"],
+    }
+    archive = land(tmp_path / "messages", "topic_messages", [message(1, title="oar")])
+    run(spark, "consume", consumer, "--archive", archive, "--root", tmp_path / "job", *further[consumer])
+    assert spark.read.parquet(str(max(tmp_path.glob("job/*/changes/batch-*")))).count() > 0
+
+
 def test_a_query_runs_by_name(spark, data_dir, tmp_path):
     run(spark, "query", "top_users", data_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20

@@ -33,6 +33,7 @@ SQL_OF_PLAN = {
     statistics.largest_subreddit_per_day: statistics.LARGEST_SUBREDDIT_SQL,
     statistics.activity_subtotals: statistics.ACTIVITY_SUBTOTALS_SQL,
     statistics.daily_refresh: statistics.LAKE_STATISTICS_SQL,
+    statistics.daily_refresh_versioned: statistics.LAKE_STATISTICS_SQL,
     statistics.listings_to_statistics: statistics.LISTING_STATISTICS_SQL,
     versions.report_versioning: versions.REPORT_VERSIONS_SQL,
     versions.version_replay: versions.STATEMENT_OUTCOMES_SQL,

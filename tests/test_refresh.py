@@ -15,8 +15,10 @@ from postlake.jobs.refresh import (
     TOPIC_COUNTS,
     TOPIC_SCORES,
     StatisticsTables,
+    read_versioned,
     rebuild_statistics,
     refresh_statistics,
+    refresh_versioned,
 )
 from postlake.operators import rollups
 from postlake.sources.batches import BatchFolder
@@ -160,6 +162,18 @@ def test_a_rebuild_leaves_no_stale_partition_even_after_a_stop(tmp_path, open_wa
     assert_same_rows(StatisticsTables(open_warehouse()).read(), STORED)
 
 
+def test_each_versioned_run_is_one_tagged_snapshot_even_after_a_stop(tmp_path, open_warehouse, lake):
+    refresh_versioned(open_warehouse(), lake, "sunday")
+    with stopping(Warehouse, "append", call=2, after=True):
+        refresh_versioned(open_warehouse(), lake, "monday")
+    land(tmp_path / "lake", "post_lake", SIGHTINGS)
+    warehouse = open_warehouse()
+    refresh_versioned(warehouse, lake, "monday")
+
+    assert_same_rows(read_versioned(warehouse, "sunday"), STORED)
+    assert_same_rows(read_versioned(warehouse), STORED * 2)
+
+
 def test_the_whole_route_survives_a_stop_in_every_stage(spark, tmp_path, open_warehouse):
     body = listing(hit(author="ada", score=4), hit(author="ada", score="2"), hit(title=None))
     saved = land(tmp_path / "saved", "search_responses", [response(1, body), response(2, "")])

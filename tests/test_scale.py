@@ -33,6 +33,7 @@ def final_plan(result, capsys) -> str:
         (statistics.avg_score_per_topic, "score:float,topic:string"),
         (statistics.top_user_per_day, "etl_date:string,user_name:string"),
         (trends.topic_subreddit_mix, "subreddit:string,url:string,ts:string,topic:string,user_name:string"),
+        (search.trending_words, "title:string,text:string,url:string,ts:string,topic:string,user_name:string"),
         (
             posts.post_revisions,
             "etl_date:string,title:string,text:string,url:string,ts:string,topic:string,user_name:string",
