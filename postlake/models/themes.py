@@ -8,16 +8,22 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import wording, words
-from postlake.operators.posts import latest_sightings
+from postlake.functions.text import words
+from postlake.operators.posts import longest_wordings
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialize
 
 
+def _vocabulary(posts: DataFrame, size: int, min_posts: int, max_share: float) -> list[str]:
+    counts = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = counts.where(F.col("count").between(min_posts, int(posts.count() * max_share)))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
+
+
 def _descriptions(centres: np.ndarray, known_words: list[str], length: int) -> list[str]:
     """Each theme's heaviest words, less what they weigh in the themes overall."""
     distinctive = centres - centres.sum(axis=0) / (len(centres) + 1)
@@ -41,24 +47,19 @@ def discover_themes(
 ) -> DataFrame:
     """Every post with its ``theme``, a number, and that theme's most telling ``theme_words``.
 
-    Only the latest wording is used, never the topic. The vocabulary is the commonest words among those that at least
-    ``min_posts`` and at most half of the posts have. A post with none of them has no theme.
+    Only the wording is used, never the topic. The vocabulary is the commonest words that at least ``min_posts`` posts
+    have, without those too common to tell themes apart: in more posts than four average themes hold, or in over half.
+    A post with no word of the vocabulary has no theme.
     """
-    posts = materialize(latest_sightings(lake).select(*POST_KEY, words(wording()).alias("words")), "post-words")
-    half = posts.count() // 2
-    if half < min_posts:
-        return _without_theme(posts)
-    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=min_posts, maxDF=half)
-    counter = counting.fit(posts)
-    known_words = counter.vocabulary
+    posts = materialize(longest_wordings(lake).select(*POST_KEY, words("wording").alias("words")), "post-words")
+    known_words = _vocabulary(posts, vocabulary, min_posts, max_share=min(4 / themes, 0.5))
     if not known_words:
         return _without_theme(posts)
 
-    counted = counter.transform(posts)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    has_weight = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]), F.lit(0.0)) > 0
-    vectors = materialize(weighted.select(*POST_KEY, "features", has_weight.alias("has_weight")), "post-vectors")
-    usable = vectors.where("has_weight")
+    counted = CountVectorizerModel.from_vocabulary(known_words, inputCol="words", outputCol="counts").transform(posts)
+    has_weight = F.size(F.unwrap_udt("counts")["values"]) > 0
+    vectors = materialize(counted.select(*POST_KEY, "counts", has_weight.alias("has_weight")), "post-vectors")
+    usable = IDF(inputCol="counts", outputCol="features").fit(vectors).transform(vectors.where("has_weight"))
 
     clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
     model = clustering.setPredictionCol("theme").fit(usable)

@@ -9,18 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import NO_WORD, wording, words
-from postlake.operators.posts import POST_GROUP, by_post
+from postlake.functions.text import NO_WORD, words
+from postlake.operators.posts import POST_GROUP, longest_wordings
 from postlake.operators.relational import broadcast_if_small
 from postlake.operators.vocabulary import repeated_topic_words
 from postlake.scratch import materialize
 
 
 def _post_words(lake: DataFrame) -> DataFrame:
-    """The distinct words of each post's longest wording, which is rarely one that has been removed."""
-    posts = by_post(lake).agg(F.max(F.struct(F.octet_length(wording()), wording().alias("wording"))).alias("longest"))
-    distinct_words = F.array_append(F.array_distinct(words("longest.wording")), NO_WORD)
-    return posts.select(*POST_GROUP, F.explode(distinct_words).alias("word"))
+    distinct_words = F.array_append(F.array_distinct(words("wording")), NO_WORD)
+    return longest_wordings(lake).select(*POST_GROUP, F.explode(distinct_words).alias("word"))
 
 
 def train_classifier(lake: DataFrame, path: str, min_excess: float = 0.05, smoothing: float = 2.0) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.identity import digest
+from postlake.functions.text import wording
 from postlake.functions.times import creation_day, creation_seconds, load_time, per_hour, utc_day
 from postlake.operators.relational import top_per_group, with_required
 from postlake.schemas import PAGE_SIZE, POST_KEY
@@ -49,6 +50,12 @@ def latest_posts(lake: DataFrame) -> DataFrame:
     return latest_sightings(lake, "vote_ratio", "subreddit").drop("post_hash")
 
 
+def longest_wordings(lake: DataFrame) -> DataFrame:
+    """Each post's longest ``wording``. It says more than the latest, which may only say that the post was removed."""
+    candidate = F.struct(F.octet_length(wording()), wording().alias("wording"))
+    return by_post(lake.withColumn("candidate", candidate)).agg(F.max("candidate")["wording"].alias("wording"))
+
+
 def dated_posts(lake: DataFrame) -> DataFrame:
     """Each post that has a topic and a creation time, once, with that time in epoch seconds as ``created``."""
     posts = lake.where(F.col("topic").isNotNull()).select(*POST_KEY).distinct()

@@ -35,6 +35,8 @@ def score_quantiles(lake: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Each topic's median, 90th and 99th percentile score. Their ranks are off by at most one row in ``accuracy``."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("score", list(quantiles.values()), accuracy)
-    topics = lake.where(F.col("score").isNotNull()).groupBy("topic")
+    # One task merges all of a topic's summaries, so their number must not grow with the lake's files.
+    tasks = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    topics = lake.where(F.col("score").isNotNull()).coalesce(tasks).groupBy("topic")
     named = (estimates[i].alias(name) for i, name in enumerate(quantiles))
     return topics.agg(F.count("*").alias("scored_rows"), *named)

@@ -33,7 +33,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def escape_glob(path: str) -> str:
     """A glob that matches only this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
