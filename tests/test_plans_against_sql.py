@@ -1,5 +1,8 @@
 """Every plan whose result SQL can state gives that result, on the sample tables and on awkward ones."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from postlake.plans import collection, landing, live, networks, posts, search, statistics, trends, versions
@@ -77,6 +80,20 @@ SQL_OF_PLAN = {
 }
 
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def comparisons(spark, request) -> Iterator[dict[Callable, Future]]:
+    """The selected plans' comparisons on one folder. They run side by side, as each alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(plan: Callable) -> None:
+        assert_matches_sql(plan(spark, folder), SQL_OF_PLAN[plan], folder)
+
+    selected = [test.callspec.params["plan"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(compare, plan) for plan in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", SQL_OF_PLAN, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, any_dir, plan):
-    assert_matches_sql(plan(spark, any_dir), SQL_OF_PLAN[plan], any_dir)
+def test_plan_matches_its_sql(comparisons, plan):
+    comparisons[plan].result()
