@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -22,6 +23,8 @@ from postlake.sources.lake import read_lake
 from postlake.sources.versioned import MAIN, VersionedTable
 from postlake.sources.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The five statistics tables, under the names and stored types that existing dashboards query.
 AUTHOR_COUNTS = Table("most_write_user_withpartitions", {"user_name": "string", "count": "int"}, ("user_name",))
 DAY_COUNTS = Table("daily_message_withpartitions", {"date": "date", "count": "int"}, ("date",), ("date",))
@@ -96,6 +99,8 @@ class StatisticsTables:
         _run_totals(self._spark, this_run).write(_by_grain(lake), 0)
         runs = [f"{self._runs}/{name}" for name in files.names_in(self._spark, self._runs, "run-")]
         unfinished = [run for run in runs if not files.exists(self._spark, f"{run}/finished")]
+        if this_run not in unfinished:
+            logger.warning("run %s has already appended its statistics, and appends nothing again", run_id)
         # A run that has started to append must end before any other does.
         for run in sorted(unfinished, key=lambda run: not files.exists(self._spark, f"{run}/journal")):
             if _run_totals(self._spark, run).path_of(0):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -15,6 +16,8 @@ from postlake.operators.rollups import daily_counts
 from postlake.sources.versioned import MAIN, Statement, VersionedTable, numbered
 from postlake.sources.warehouse import Table
 
+logger = logging.getLogger(__name__)
+
 # The table that queued statements address: rows per load day and author.
 AUTHOR_DAYS = Table("author_days", {"date": "date", "user_name": "string", "count": "int"})
 
@@ -60,4 +63,6 @@ def replay_statements(table: VersionedTable, statements: DataFrame, lake: DataFr
             Statement(row.statement_id, _EPOCH + timedelta(microseconds=row.issued_at), row.verb, row.ref_name)
             for row in group
         )
-        table.apply(issued, partial(_appended_rows, counts, group))
+        for outcome in table.apply(issued, partial(_appended_rows, counts, group)):
+            if outcome.refusal:
+                logger.info("statement %d was refused: %s", outcome.statement_id, outcome.refusal)

@@ -6,6 +6,7 @@ loses no finished step.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,17 +30,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/postlake-{label}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses, for output that stays. It is logged so it can be found."""
+    path = _unused_path(spark, label)
+    logger.info("writing %s to %s", label, path)
+    return path
+
+
 class _Intermediate:
     """Rows written to a folder made for them alone, which is deleted when the application ends at the latest."""
 
     def __init__(self, rows: DataFrame, label: str):
         spark = rows.sparkSession
-        path = new_folder(spark, label)
+        path = _unused_path(spark, label)
         rows.write.mode("errorifexists").parquet(path)
         self._file_system, self._own_folder = files.resolve(spark, path)
         self._file_system.deleteOnExit(self._own_folder)

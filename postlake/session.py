@@ -8,14 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULT_SETTINGS = {
+    # The jobs rely on adaptive execution to split skewed joins and to size output files.
+    "spark.sql.adaptive.enabled": "true",
+    # One batch or pass of a job can generate more classes than Spark keeps by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No result depends on the zone, but printed timestamps do.
+    "spark.sql.session.timeZone": "UTC",
+}
 
-def build_session(app_name: str = "postlake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the caller's settings on top of the cluster's.
 
-    Adaptive execution is switched on because the jobs rely on it to split skewed joins and to size output files.
-    """
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+def build_session(app_name: str = "postlake", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's settings on top of the cluster's, and the caller's on top of those."""
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:

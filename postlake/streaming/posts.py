@@ -11,7 +11,7 @@ from postlake.operators.posts import POST_GROUP, by_post
 from postlake.operators.relational import top_per_group
 from postlake.operators.search import match_documents
 from postlake.schemas import POST_KEY
-from postlake.sources.batches import KeyedTable, UniqueLog
+from postlake.sources.batches import KeyedTable
 from postlake.streaming.runtime import MergingConsumer
 
 _READING_COLUMNS = {"seen_at": "timestamp", "score": "double", "previous_at": "timestamp", "previous_score": "double"}
@@ -30,7 +30,7 @@ class RepeatRemoval(MergingConsumer):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         columns = {"msg_offset": "bigint", "title": "string", "score": "double"}
-        self._passed = self.post_table("passed", columns, UniqueLog)
+        self._passed = self.post_log("passed", columns)
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         first = F.min(F.struct("msg_offset", "title", "score")).alias("first")
@@ -47,7 +47,7 @@ class SearchAlerts(MergingConsumer):
     def __init__(self, spark: SparkSession, root: str, searches: DataFrame):
         super().__init__(spark, root)
         self._searches = searches
-        self._alerts = self.post_table("alerts", {"search_id": "bigint"}, UniqueLog, "search_id")
+        self._alerts = self.post_log("alerts", {"search_id": "bigint"}, more_keys=["search_id"])
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         sightings = message_sightings(messages, "title", "text")

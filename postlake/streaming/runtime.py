@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.functions.times import epoch_day
 from postlake.schemas import POST_KEY, Columns
-from postlake.sources.batches import KeyedTable
+from postlake.sources.batches import KeyedTable, UniqueLog
+
+logger = logging.getLogger(__name__)
 
 # A post's key as messages give it.
 MESSAGE_POST_COLUMNS = {"topic": "string", "url": "string", "user_name": "string", "ts": "bigint"}
@@ -23,15 +26,18 @@ def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = Non
     They end when they have handled the input that exists now, or go on at an interval such as ``"5 minutes"``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = []
+    started = {}
     try:
         for checkpoint, writer in writers.items():
-            running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+            started[checkpoint] = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        running = list(started.values())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in running:
+        for checkpoint, query in started.items():
             query.stop()
+            rows = sum(progress.numInputRows for progress in query.recentProgress)
+            logger.info("stream at %s stopped; its latest batches read %d rows", checkpoint, rows)
 
 
 class Consumer(ABC):
@@ -68,7 +74,12 @@ class MergingConsumer(Consumer):
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of messages. Applying a batch again changes nothing."""
 
-    def post_table(self, name: str, columns: Columns, kind: type[KeyedTable] = KeyedTable, *more_keys: str):
-        """A table under the root that is keyed by post and kept in order of creation day."""
+    def post_table(self, name: str, columns: Columns) -> KeyedTable:
+        """A table under the root with these columns for each post, kept in order of creation day."""
+        columns = {**MESSAGE_POST_COLUMNS, **columns}
+        return KeyedTable(self.spark, f"{self.root}/{name}", columns, POST_KEY, epoch_day(F.col("ts")))
+
+    def post_log(self, name: str, columns: Columns, more_keys: Sequence[str] = ()) -> UniqueLog:
+        """Like :meth:`post_table`, but rows are only ever added, once per post and any further keys."""
         columns, keys = {**MESSAGE_POST_COLUMNS, **columns}, (*POST_KEY, *more_keys)
-        return kind(self.spark, f"{self.root}/{name}", columns, keys, epoch_day(F.col("ts")))
+        return UniqueLog(self.spark, f"{self.root}/{name}", columns, keys, epoch_day(F.col("ts")))

@@ -9,7 +9,7 @@ from postlake.functions.times import fits_timestamp
 from postlake.operators.messages import message_sightings
 from postlake.operators.relational import join_on
 from postlake.schemas import DELETED_AUTHOR, POST_KEY
-from postlake.sources.batches import KeyedTable, UniqueLog
+from postlake.sources.batches import KeyedTable
 from postlake.streaming.runtime import MergingConsumer
 
 _SESSION_COLUMNS = {
@@ -54,7 +54,7 @@ class AuthorSessions(MergingConsumer):
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 1800):
         super().__init__(spark, root)
         self._gap = gap_seconds
-        self._posts = self.post_table("posts", {}, UniqueLog)
+        self._posts = self.post_log("posts", {})
         self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_COLUMNS, ["user_name", "first_at"])
 
     def apply(self, messages: DataFrame, batch: int) -> None:
