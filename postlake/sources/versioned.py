@@ -119,7 +119,7 @@ class VersionedTable:
     def __init__(self, warehouse: Warehouse, table: Table):
         self._spark, self._warehouse, self._columns = warehouse.spark, warehouse, list(table.columns)
         columns, partition_by = {**table.columns, "segment": "string"}, ("segment", *table.partition_by)
-        self._table = Table(f"{table.name}_segments", columns, partition_by=partition_by)
+        self._table = Table(f"{table.name}_segments", columns, table.keys, partition_by)
         self._log = BatchFolder(self._spark, f"{warehouse.location}/{table.name}_log", _LOG_COLUMNS)
         self._refs = {MAIN: _Ref("branch", None)}
         self._snapshots: dict[int, Outcome] = {}

@@ -126,7 +126,11 @@ class Warehouse:
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows in the catalog's column order, as inserts go by position, and gathered into few files per partition."""
-        return rows.select(*self.spark.table(self.name_of(table)).columns).hint("rebalance", *table.partition_by)
+        rows = rows.select(*self.spark.table(self.name_of(table)).columns)
+        if table.keys and set(table.keys) <= set(table.partition_by):
+            # With one row per partition the work lies in creating files, which a rebalance would leave to one task.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        return rows.hint("rebalance", *table.partition_by)
 
     def _overwrite_files(self, table: Table, rows: DataFrame, mode: str) -> None:
         statement = f"INSERT OVERWRITE {self.name_of(table)} WITH (partitionOverwriteMode = '{mode}') TABLE {{rows}}"

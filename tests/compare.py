@@ -65,5 +65,6 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result has the column names, types and rows that the SQL gives."""
     actual, expected = _naive_utc(frame.toArrow()), run_sql(sql, data_dir)
+    assert expected.num_rows > 0, "these tables give the query nothing to get right"
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))
