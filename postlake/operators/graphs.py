@@ -6,7 +6,7 @@ stay short and a lost executor costs one pass at most. Each loop runs until it i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.relational import join_on
@@ -14,6 +14,12 @@ from postlake.scratch import LoopState, materialize
 
 # Steps run between two stored states. They share one shuffle of the links.
 _STEPS_PER_PASS = 4
+# PageRank spreads a hub's outgoing links over shards of about this many, each of which gets a copy of the hub's rank.
+_LINKS_PER_SHARD = 10_000
+
+
+def _shards() -> Column:
+    return F.floor(F.col("outgoing") / _LINKS_PER_SHARD) + 1
 
 
 def _rank_transfers(links: DataFrame, damping: float) -> DataFrame:
@@ -27,7 +33,8 @@ def _rank_transfers(links: DataFrame, damping: float) -> DataFrame:
     )
     with_loops = links.unionByName(degrees.select("source", F.col("source").alias("target")))
     share = F.when(F.col("source") != F.col("target"), damping / F.col("outgoing")).otherwise(0.0)
-    return join_on(with_loops, degrees, ["source"]).withColumn("share", share)
+    shard = F.pmod(F.xxhash64("target"), _shards())
+    return join_on(with_loops, degrees, ["source"]).withColumns({"share": share, "shard": shard})
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -41,11 +48,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     transfers = materialize(_rank_transfers(materialize(links, "links"), damping), "rank-transfers")
     is_loop = F.col("source") == F.col("target")
-    ranks = transfers.where(is_loop).select("source", F.lit(1.0).alias("rank"))
+    ranks = transfers.where(is_loop).select("source", F.lit(1.0).alias("rank"), "outgoing")
     state, jump = LoopState("ranks"), 1 - damping
     while True:
         for _ in range(_STEPS_PER_PASS):
-            flows = join_on(transfers, ranks.select("source", "rank"), ["source"])
+            copies = ranks.select("source", "rank", F.explode(F.sequence(F.lit(0), _shards() - 1)).alias("shard"))
+            flows = transfers.join(copies, ["source", "shard"])
             ranks = flows.groupBy("target").agg(
                 (jump + F.sum(F.col("share") * F.col("rank"))).alias("next_rank"),
                 *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("rank", "outgoing", "incoming")),
@@ -68,18 +76,20 @@ def nearest_starts(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     Of several starts at that distance the least wins. Each pass searches onward from the last one's outermost nodes.
     """
-    links = materialize(links, "links")
     state, depth = LoopState("reached"), 0
     reached = state.advance(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
+    # A link of no length from each node to itself carries it through the steps. They can then be inner joins, in which
+    # Spark may split the links of a hub over many tasks.
+    with_loops = links.select(F.explode(F.array("source", "target")).alias("node"), "target")
+    moves = materialize(with_loops.union(reached.select("node", "node")).distinct(), "moves")
+    route = F.struct((F.col("hops") + (F.col("node") != F.col("target")).cast("int")).alias("hops"), "start")
     while not (found := reached.where(F.col("hops") == depth)).isEmpty():
-        onward = join_on(links, reached.select(F.col("node").alias("target")), ["target"], "left_anti")
-        onward = onward.withColumnRenamed("source", "node")
-        stay = F.struct("node", "hops", "start")
-        move = F.struct(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "start")
+        settled = reached.where(F.col("hops") < depth)
+        onward = join_on(moves, settled.select(F.col("node").alias("target")), ["target"], "left_anti")
         for _ in range(_STEPS_PER_PASS):
-            routes = join_on(found, onward, ["node"], "left").select(F.inline(F.array(stay, move))).dropna()
-            found = routes.groupBy("node").agg(F.min(F.struct("hops", "start")).alias("best")).select("node", "best.*")
-        reached = state.advance(reached.where(F.col("hops") < depth).unionByName(found))
+            best = join_on(onward, found, ["node"]).groupBy("target").agg(F.min(route).alias("route"))
+            found = best.select(F.col("target").alias("node"), "route.*")
+        reached = state.advance(settled.unionByName(found))
         depth += _STEPS_PER_PASS
     return reached
 

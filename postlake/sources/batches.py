@@ -94,7 +94,7 @@ class KeyedTable:
         stored = self._changes.read(paths)
         if paths:
             keys = [key for key in self._keys if key in wanted.columns]
-            stored = join_on(self._on_days_of(wanted, stored), wanted.select(*keys), keys, "left_semi")
+            stored = join_on(self._on_days_of(wanted, stored), wanted.select(*keys).distinct(), keys, "left_semi")
         return self._visible(self._latest_writes(stored) if len(paths) > 1 else stored)
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:

@@ -105,7 +105,7 @@ def save_responses(requests: DataFrame, service: SearchService, path: str) -> No
     requests = requests.select("run_id", "topic")
     if files.exists(spark, path):
         saved = spark.read.schema(ddl(RESPONSE_COLUMNS)).parquet(path)
-        requests = requests.join(saved, ["run_id", "topic"], "left_anti")
+        requests = requests.join(saved.select("run_id", "topic").distinct(), ["run_id", "topic"], "left_anti")
     responses = join_on(requests, fetch_listings(requests, service), ["topic"])
     responses = responses.withColumn("response_id", F.shiftrightunsigned(F.xxhash64("run_id", "topic"), 1))
     # Under the default attempt number, this write would also commit the finished tasks of one that was killed.

@@ -143,7 +143,8 @@ class KafkaTopics:
     """Topics on a Kafka cluster that creates missing ones. Needs Spark's Kafka connector on the class path.
 
     Spark delivers to Kafka at least once: a retried batch may repeat messages, with equal headers. A constant key
-    keeps each topic in one partition and so in order; with ``keyed`` off a busy topic spreads over all of them.
+    keeps each topic in one partition and so in order; with ``keyed`` off a busy topic spreads over all of them, and
+    offsets no longer tell which of a post's messages is the latest.
     """
 
     spark: SparkSession
@@ -153,6 +154,11 @@ class KafkaTopics:
     keyed: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def pattern(self) -> str:
+        """A regular expression for the Kafka topics that hold posts."""
+        return f"{re.escape(self.prefix)}(?!{re.escape(REJECTED)}$).+"
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
@@ -162,6 +168,5 @@ class KafkaTopics:
 
     def stream(self, **options: object) -> DataFrame:
         """All topics under the prefix as a stream, from their earliest offsets."""
-        pattern = f"{re.escape(self.prefix)}(?!__|{re.escape(REJECTED)}$).+"
-        settings = {"subscribePattern": pattern, "startingOffsets": "earliest", **self._connection(), **options}
+        settings = {"subscribePattern": self.pattern, "startingOffsets": "earliest", **self._connection(), **options}
         return from_kafka(self.spark.readStream.format("kafka").options(**settings).load())

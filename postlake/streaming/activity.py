@@ -12,6 +12,7 @@ from postlake.operators.messages import decode_messages, message_sightings
 from postlake.operators.relational import join_on
 from postlake.operators.totals import TOTAL_COLUMNS, TOTAL_KEYS, lake_totals, message_totals
 from postlake.schemas import POST_KEY
+from postlake.scratch import materialized
 from postlake.sources.batches import KeyedTable
 from postlake.streaming.runtime import Consumer, MergingConsumer
 
@@ -108,7 +109,8 @@ class IncrementalStatistics(MergingConsumer):
         self._totals.add(message_totals(messages), batch + 1)
         # The totals by author and by topic have no date, so the null date always counts as touched.
         touched = self._totals.changes(batch + 1).select(F.explode(F.array("date", F.lit(None))).alias("date"))
-        self._tables.replace(self._totals.lookup(touched.distinct()), keep_other_days=True)
+        with materialized(self._totals.lookup(touched.distinct()), "totals") as totals:
+            self._tables.replace(totals, keep_other_days=True)
 
     def read(self) -> DataFrame:
         return self._tables.read()

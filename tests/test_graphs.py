@@ -40,6 +40,12 @@ def test_page_rank_settles_on_a_closed_loop_fed_by_a_hub(spark):
     assert_ranks_are_right(page_rank(as_links(spark, pairs)), pairs)
 
 
+def test_page_rank_is_the_same_with_hubs_in_shards(spark, monkeypatch):
+    monkeypatch.setattr("postlake.operators.graphs._LINKS_PER_SHARD", 4)
+    pairs = [("hub", f"leaf{i}") for i in range(30)] + [(f"leaf{i}", "hub") for i in range(5)]
+    assert_ranks_are_right(page_rank(as_links(spark, pairs)), pairs)
+
+
 def test_the_search_follows_a_long_chain_and_prefers_the_least_start(spark):
     chain = [f"n{i}" for i in range(13)]
     pairs = [("b", "n0"), ("a", "n0"), *zip(chain, chain[1:]), ("n12", "n3"), ("n5", "b"), ("z", "n9"), ("apart", "n1")]

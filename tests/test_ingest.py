@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -16,7 +17,7 @@ from postlake.operators.polls import poll_requests
 from postlake.plans import collection
 from postlake.schemas import POST_FIELDS
 from postlake.sources.search_service import SearchService, http_get, save_responses
-from postlake.sources.topics import REJECTED, TopicFolder, from_kafka, to_kafka
+from postlake.sources.topics import REJECTED, KafkaTopics, TopicFolder, from_kafka, to_kafka
 from postlake.streaming.ingest import publish_responses, response_records
 from tests.compare import assert_same_rows
 from tests.stops import forget_last_commit
@@ -122,6 +123,13 @@ def test_records_survive_the_layout_of_kafka(spark):
     assert {row.key for row in to_kafka(records, keyed=False).collect()} == {None}
 
 
+def test_kafka_consumers_subscribe_to_every_keyword_but_not_to_the_rejects(spark):
+    saved = [response(i, listing(hit(), None), topic) for i, topic in enumerate(["boats", "лодки", "", REJECTED])]
+    sent = to_kafka(response_records(frame(spark, "search_responses", saved))).collect()
+    pattern = KafkaTopics(spark, "broker.example:9092", "unused").pattern
+    assert sorted(row.key for row in sent if re.fullmatch(pattern, row.topic)) == ["data"] * 4
+
+
 def test_each_keyword_is_fetched_once_and_saved_for_every_run(spark, tmp_path):
     calls, saved = tmp_path / "calls", str(tmp_path / "saved")
 
