@@ -59,9 +59,11 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> str:
-    """Add one more file of a table's rows to a folder."""
+    """Add one more file of a table's rows to a folder. It is hidden from running streams until it is whole."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file_name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), folder / f".{file_name}")
+    (folder / f".{file_name}").rename(folder / file_name)
     return str(folder)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postlake.jobs.refresh import DAY_COUNTS, StatisticsTables, rebuild_statistics
@@ -104,6 +105,23 @@ def test_the_search_load_keeps_its_rejects(spark, tmp_path):
     assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 2, "[]")])
 
 
+def test_a_running_consumer_takes_new_files_and_ends_whole_on_a_failure(spark, tmp_path):
+    messages = land(tmp_path / "messages", "topic_messages", [message(1, url="first")])
+
+    class FailingAfterTwoBatches(SearchLoader):
+        def apply(self, rows, batch):
+            super().apply(rows, batch)
+            if batch == 1:
+                raise OSError("disk gone")
+            land(tmp_path / "messages", "topic_messages", [message(2, url="second")])
+
+    loader = FailingAfterTwoBatches(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="disk gone"):
+        loader.run(message_stream(spark, messages), every="1 second")
+    assert_same_rows(loader.read().select("url"), [("first",), ("second",)])
+    assert not spark.streams.active
+
+
 def apply_all(spark, consumer, *batches: list[dict]) -> None:
     for number, batch in enumerate(batches):
         consumer.apply(frame(spark, "topic_messages", batch), number)
