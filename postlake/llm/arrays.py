@@ -79,3 +79,23 @@ def nested(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
 def records(**fields: pa.Array | np.ndarray) -> pa.Array:
     """Equally long columns as one column of structs."""
     return pa.record_batch(fields).to_struct_array()
+
+
+class KeyIndex:
+    """Finds 64-bit keys among some distinct ``keys``, which it holds in ascending order. Absent ones cost least."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        bits = min(len(self.keys).bit_length() + 6, 24)
+        self._shift, self._may_hold = 64 - bits, np.zeros(2**bits, bool)
+        self._may_hold[self._slots(self.keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * 0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``wanted`` of the keys that are present, and their positions in ``keys``."""
+        possible = np.flatnonzero(self._may_hold[self._slots(wanted)])
+        numbers = np.minimum(np.searchsorted(self.keys, wanted[possible]), len(self.keys) - 1)
+        present = self.keys[numbers] == wanted[possible]
+        return possible[present], numbers[present]

@@ -5,29 +5,181 @@ Where an operator's output is bulky, the query reports counts and digests of it,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from postlake.llm import chat
+from postlake.llm.decontamination import with_benchmark_overlap
 from postlake.llm.jaccard_join import jaccard_join
+from postlake.llm.licenses import fit_license_model, scan_licenses
+from postlake.llm.mixing import Margin, Mixture, fit_mixture, tokens_and_topic
+from postlake.llm.quality import RuleEnsemble, fit_quality_rules
 from postlake.llm.substring_dedup import remove_repeated_passages
 from postlake.llm.token_store import read_token_store, write_token_store
+from postlake.llm.top_k import is_usable, top_k_search
+from postlake.llm.toxicity import fit_toxicity_model
 from postlake.scratch import new_folder
 from postlake.sources.datasets import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# A classifier predicts the label 1 from this score on.
+DECISION_SCORE = 0.3
+
+_CONVERSATION_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the highest inner product in 256ths."""
+    usable = read(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = usable.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, exclude_self=True)
+
+
+def _is_held_out(label: str) -> Column:
+    """A quarter of the documents for toxicity and a fifth for quality, whose labels no model may learn from."""
+    folds, held_out = {"toxic": (4, 2), "quality": (5, 0)}[label]
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(~_is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(docs: DataFrame, label: str, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out(label).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the label that this predicts, and whether its own was held out."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, "toxic", model.score(F.col("text")))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rules that a data folder's quality labels teach, without the held-out ones."""
+    return fit_quality_rules(read(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, the label that this predicts, and whether its own was held out."""
+    score = quality_rules(spark, data_dir).score(F.col("text"))
+    return _predictions(read(spark, data_dir, "documents"), "quality", score)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word windows of benchmark items, and which items those are."""
+    docs = with_benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return docs.select(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        "overlap.contaminated",
+        "overlap.longest_match",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, separated by commas, and all its notices as JSON."""
+    docs = read(spark, data_dir, "documents")
+    return scan_licenses(docs, fit_license_model(docs)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").alias("n_notices"),
+        "needs_review",
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def balanced_mixture(docs: DataFrame, profile: Column) -> Mixture:
+    """The largest sample without repeats in which topics, languages and sources have flattened shares of the tokens."""
+    margins = [Margin(profile["topic"]), Margin(F.col("lang")), Margin(F.col("source"))]
+    return fit_mixture(docs, margins, profile["n_tokens"])
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cell, its tokens, its probability in the balanced mixture, and whether it was ``selected``."""
+    docs, profile = read(spark, data_dir, "documents"), tokens_and_topic(F.col("text"))
+    mixture = balanced_mixture(docs, profile)
+    return docs.select(
+        *("doc_id", "source", "lang"),
+        *(profile[name].alias(name) for name in ("topic", "n_tokens")),
+        mixture.rate.alias("probability"),
+        (mixture.copies() > 0).alias("selected"),
+    )
+
+
+def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for part in parts:
+        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        loss.update(part["loss"].encode())
+        n_turns += len(part["turns"])
+        loss_chars += len(part["loss"])
+        formatted_chars += part["chars"]
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
+def _digest_sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+    digests = (_digest_conversation(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
+    while rows := list(islice(digests, 4096)):
+        yield pa.record_batch(list(map(list, zip(*rows))), _CONVERSATION_DIGESTS)
+
+
+def conversation_digests(rendered: DataFrame) -> DataFrame:
+    """Read rendered conversations back, and report each one's turns and loss mask as counts and SHA-256 digests.
+
+    Such a digest can only be taken in order, so a conversation's parts stream through one task, one at a time.
+    """
+    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = ordered.select(
+        "conv_id",
+        chat.read_turns(F.col("text")).alias("turns"),
+        chat.text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    return parts.mapInArrow(_digest_sorted_parts, from_arrow_schema(_CONVERSATION_DIGESTS))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, its group at a similarity of 0.75, and its number of links."""
     return jaccard_join(read(spark, data_dir, "documents"))
