@@ -145,10 +145,12 @@ def _examples(background: list[str], rng: random.Random) -> list[tuple[str, int]
     wordings["none"] = list(license_texts.NEAR_MISSES)
 
     def varied(name: str) -> str:
-        is_notice = name in license_texts.NOTICES and rng.random() < 0.2
+        is_notice = name in license_texts.NOTICES and rng.random() < 0.3
         text = rng.choice(license_texts.NOTICES[name] if is_notice else wordings[name])
         if len(words := text.split()) > 6 and rng.random() < 0.4:
-            text = " ".join(words[rng.randint(1, len(words) // 3) :])
+            # A grant ends in the licence's name, so only a notice can also lose its end.
+            end = len(words) - (rng.randint(0, len(words) // 2) if is_notice and "GNU" not in words else 0)
+            text = " ".join(words[rng.randint(0, end // 3) : end])
         if rng.random() < 0.25:
             text += f" version {rng.randint(1, 4)}" + rng.choice(("", ".0", ".1"))
         return " ".join(rng.sample([text, rng.choice(background)], 2)) if rng.random() < 0.35 else text

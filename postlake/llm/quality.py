@@ -53,6 +53,9 @@ _BYTE_KINDS = {
 }
 _KIND_OF_BYTE = bytes([chr(byte) in listed for listed in _BYTE_KINDS.values()].index(True) for byte in range(256))
 
+# Any long text repeats its words, so those repeats are counted within passages of this many words.
+_PASSAGE_WORDS = 200
+
 _LEARNING_RATE = 0.3
 _LEAST_LEAF_ROWS = 2
 
@@ -74,7 +77,8 @@ def _measure(texts: pa.Array) -> pa.Array:
     count = dict(zip(_BYTE_KINDS, by_kind.T))
 
     previous = words.neighbours(hashes, -1, 0)
-    repeated_words, commonest = _repeats(hashes, words)
+    _, commonest = _repeats(hashes, words)
+    repeated_words, _ = _repeats(hashes + mix((words.positions() // _PASSAGE_WORDS).view(np.uint64)), words)
     repeated_trigrams, _ = _repeats(hashes + mix(previous + mix(words.neighbours(previous, -1, 0))), words)
     per_word, per_byte = 1 / np.maximum(words.counts, 1), 1 / np.maximum(sizes, 1)
     return records(

@@ -84,7 +84,8 @@ class LogRatios:
             places, numbers = self.index.find(keys)
             per_word[places] = self.ratios[numbers]
         total = found.words.sum_per_text(per_word)
-        return records(per_word=total / np.maximum(found.words.counts, 1), total=total)
+        strongest = np.maximum(reduce_lists(np.maximum, per_word, found.words.bounds), 0)
+        return records(per_word=total / np.maximum(found.words.counts, 1), corroboration=total - strongest)
 
 
 class _Counts:
@@ -170,12 +171,12 @@ def _telling_expressions(examples: DataFrame, counts: _Counts, resolution: float
 
 
 def _log_likelihood_ratio(ratios: Broadcast, text: Column) -> Column:
-    return text_function(lambda texts: ratios.value.compare(texts), "per_word double, total double")(text)
+    return text_function(lambda texts: ratios.value.compare(texts), "per_word double, corroboration double")(text)
 
 
 def _evidence(ratio: Column) -> list[Column]:
-    """What the calibration sees: the ratio per hundred words, and the total, which says how much stands behind it."""
-    return [F.asinh(100 * ratio["per_word"]), F.asinh(ratio["total"])]
+    """What the calibration sees: the ratio per hundred words, and its total without the one strongest word."""
+    return [F.asinh(100 * ratio["per_word"]), F.asinh(ratio["corroboration"])]
 
 
 @dataclass(frozen=True)
