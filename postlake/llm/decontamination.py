@@ -28,6 +28,7 @@ from postlake.operators.relational import broadcast_if_small, computed_once, uni
 from postlake.scratch import materialize
 
 _MATCHES = f"n_words long, longest_match long, items array<string>, spans {SPANS_TYPE}"
+_CUT = f"n_hit long, spans {SPANS_TYPE}, text string"
 
 
 class _Matcher:
@@ -60,7 +61,7 @@ class _Matcher:
         return found
 
     def match(self, texts: pa.Array) -> pa.Array:
-        """``_MATCHES`` for each text. A word that no item has resets the automaton, so only runs between those count."""
+        """``_MATCHES`` for each text. A word that no item has resets the automaton, so only the runs between count."""
         words = Words(texts, ALPHANUMERIC)
         symbols = np.full(len(words), -1)
         np.put(symbols, *self._vocabulary.find(words.hashes()))
@@ -69,7 +70,8 @@ class _Matcher:
 
         is_hit, longest, windows = np.zeros(len(words), bool), [0] * len(texts), defaultdict(set)
         for text, first, stop in runs.tolist():
-            for end, (state, matched) in enumerate(self._automaton.longest_matches(symbols[first:stop].tolist()), first + 1):
+            matches = self._automaton.longest_matches(symbols[first:stop].tolist())
+            for end, (state, matched) in enumerate(matches, first + 1):
                 if matched >= self._narrowest and (ending := self._windows_ending(state, matched)):
                     is_hit[end - max(ending)[0] : end] = True
                     longest[text] = max(longest[text], matched)
@@ -157,9 +159,10 @@ def with_benchmark_overlap(
         raise ValueError("a window needs at least one word")
     found, limit = F.col(name), Fraction(max_coverage).limit_denominator(10**6)
     has_hits, cut_name = found["longest_match"] > 0, unused_name(docs, f"{name}_cut")
-    merge_and_cut = text_function(lambda *columns: _merge_and_cut(*columns, window), f"n_hit long, spans {SPANS_TYPE}, text string")
+    merge_and_cut = text_function(lambda texts, spans: _merge_and_cut(texts, spans, window), _CUT)
     matched = _with_matches(docs, name, benchmark, window, automaton_bytes)
-    matched, cut = computed_once(matched, cut_name, merge_and_cut(F.when(has_hits, F.col("text")), found["spans"])), F.col(cut_name)
+    matched = computed_once(matched, cut_name, merge_and_cut(F.when(has_hits, F.col("text")), found["spans"]))
+    cut = F.col(cut_name)
     overlap = F.struct(
         found["n_words"].alias("n_words"),
         cut["n_hit"].alias("n_hit"),

@@ -35,7 +35,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int | None = No
     return texts.join(F.broadcast(bounded_sample(known.join(texts, "doc_id", "left_semi"), max_rows)), "doc_id")
 
 
-def sampled_features(docs: DataFrame, labels: DataFrame, features: Column, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def sampled_features(
+    docs: DataFrame, labels: DataFrame, features: Column, max_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A struct of numbers computed from ``text``, as a matrix over at most ``max_rows`` documents, and their labels."""
     examples = labelled_texts(docs, labels, max_rows).select("doc_id", "label", features.alias("features"))
     table = examples.select("doc_id", "label", "features.*").distinct().orderBy("doc_id").limit(max_rows).toArrow()
@@ -65,13 +67,16 @@ def _minimise_quadratic(curvature: np.ndarray, slope: np.ndarray, start: np.ndar
     return weights
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float = 0.0, ridge: float = 1e-3) -> tuple[float, np.ndarray]:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, lasso: float = 0.0, ridge: float = 1e-3
+) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise the summed log loss plus both penalties, by proximal Newton steps.
 
     Each step works on the features that have a weight and on those that most want one.
     """
     design = np.column_stack((np.ones(len(labels), np.float32), features))
-    lassos, ridges = (np.r_[first, np.full(features.shape[1], rest)] for first, rest in ((0, lasso), (_INTERCEPT_RIDGE, ridge)))
+    lassos = np.array([0.0] + [lasso] * features.shape[1])
+    ridges = np.array([_INTERCEPT_RIDGE] + [ridge] * features.shape[1])
 
     def loss(weights: np.ndarray) -> float:
         logits = design[:, weights != 0] @ weights[weights != 0]

@@ -52,7 +52,8 @@ class _Shingles:
         text_starts = words.bounds[:-1] + np.arange(len(docs)) * (width - 1)
         padded[ranges(text_starts, words.counts)] = words.hashes()
         per_text = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-        self.keys, key_numbers = np.unique(hash_windows(padded, ranges(text_starts, per_text), width), return_inverse=True)
+        hashed = hash_windows(padded, ranges(text_starts, per_text), width)
+        self.keys, key_numbers = np.unique(hashed, return_inverse=True)
 
         self.doc_ids, doc_numbers = np.unique(docs["doc_id"].to_numpy(), return_inverse=True)
         held = np.sort(np.repeat(doc_numbers << 32, per_text) | key_numbers)
@@ -106,7 +107,8 @@ class _Tasks:
 
         kept = np.flatnonzero((holders > 1) & (prefixes > 0)[shingles.owners])
         kept = kept[np.argsort((shingles.owners[kept] << 16) | holders[kept], kind="stable")]
-        tokens, holders, bounds = keys[kept].view(np.int64), holders[kept].astype(np.int64), bounds_of(shared * (prefixes > 0))
+        tokens, holders = keys[kept].view(np.int64), holders[kept].astype(np.int64)
+        bounds = bounds_of(shared * (prefixes > 0))
         high, low = (reduce_lists(np.add, part, shingles.bounds).view(np.int64) for part in (keys, mix(keys)))
         return pa.table(
             {
@@ -184,8 +186,12 @@ def _roots(leaves: DataFrame, tree_tokens: int) -> DataFrame:
 
 def _meeting_roots(leaves: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``family`` with each ``partner``, itself included, under whose roots a link may be yet to find."""
-    root_tokens = leaves.select("family", "size", F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token"))
-    root_tokens = root_tokens.groupBy("token", "family").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    rarest = F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token")
+    root_tokens = (
+        leaves.select("family", "size", rarest)
+        .groupBy("token", "family")
+        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    )
     others = root_tokens.toDF("token", "partner", "partner_smallest", "partner_largest")
     sizes_fit = (
         F.least("largest", "partner_largest") * threshold.denominator
@@ -249,7 +255,7 @@ def jaccard_join(
         traversed = tiles.groupBy("tile").applyInArrow(lambda tile: tasks.traverse(tile), _TILE_LINKS)
         links = steps.store(traversed.union(_core_links(leaves, roots)), "links")
 
-        components = connected_components(links.select(F.col("leaf").alias("source"), F.col("joined_to").alias("target")))
+        components = connected_components(links.select("leaf", "joined_to").toDF("source", "target"))
         per_leaf = (
             leaves.select("fingerprint", "leaf", "copies")
             .join(links.groupBy("leaf").agg(F.sum("linked_copies").alias("linked_copies")), "leaf", "left")
@@ -273,7 +279,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     groups = jaccard_join(docs, shingle_words, threshold)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows_per_id = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = materialize(rows_per_id.where(F.col("count") > 1).join(later, "doc_id", "left_anti").select("doc_id"), "repeated-ids")
+    repeated = rows_per_id.where(F.col("count") > 1).join(later, "doc_id", "left_anti")
+    repeated = materialize(repeated.select("doc_id"), "repeated-ids")
 
     def restrict(ids: DataFrame, how: str) -> DataFrame:
         listed = unused_name(docs, "listed")

@@ -20,8 +20,19 @@ NAMES = {
     "BSD": ("BSD-3-Clause", "the BSD 2-Clause License", "the BSD License", "a BSD-style license"),
     "ISC": ("ISC", "the ISC License"),
     "MPL": ("MPL-2.0", "the Mozilla Public License, v. 2.0", "the Mozilla Public License"),
-    "GPL": ("GPL-3.0", "the GNU General Public License, version 2", "the GNU General Public License", "the GNU GPL", "GPLv3"),
-    "LGPL": ("LGPL-2.1", "the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL"),
+    "GPL": (
+        "GPL-3.0",
+        "the GNU General Public License, version 2",
+        "the GNU General Public License",
+        "the GNU GPL",
+        "GPLv3",
+    ),
+    "LGPL": (
+        "LGPL-2.1",
+        "the GNU Lesser General Public License",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+    ),
     "AGPL": ("AGPL-3.0", "the GNU Affero General Public License", "the GNU AGPL"),
     "CC-BY": ("CC-BY-4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC-BY-SA-4.0", "CC BY-SA 3.0", "the Creative Commons Attribution-ShareAlike License"),

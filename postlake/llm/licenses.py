@@ -27,7 +27,9 @@ from postlake.operators.relational import computed_once
 CLASSES = ("none", "unknown", *dict.fromkeys([*license_texts.NAMES, *license_texts.NOTICES]))
 _NONE, _UNKNOWN = 0, 1
 
-_NOTICES = "array<struct<start: long, end: long, family: string, probability: double, similarity: double, confirmed: boolean>>"
+_NOTICES = """array<struct<
+    start: long, end: long, family: string, probability: double, similarity: double, confirmed: boolean
+>>"""
 _LONGEST_BACKGROUND_LINE = 2000
 _EXAMPLES_PER_CLASS = 240
 
@@ -109,7 +111,8 @@ class LicenseModel:
 
         counts = np.diff(bounds)[found]
         similarities = self.wordings.similarities(features[ranges(bounds[found], counts)], bounds_of(counts))
-        similarity = (similarities * (self.wordings.template_classes == classes[:, None])).max(axis=1).astype(float).round(4)
+        of_own_family = self.wordings.template_classes == classes[:, None]
+        similarity = (similarities * of_own_family).max(axis=1).astype(float).round(4)
         text_bounds = np.searchsorted(paragraphs[found], words.bounds)
         text_starts = words.bounds[owners_of(text_bounds)]
         notices = records(
@@ -134,7 +137,7 @@ def _background(docs: DataFrame, max_lines: int, wordings: _Wordings) -> list[st
 
 
 def _examples(background: list[str], rng: random.Random) -> list[tuple[str, int]]:
-    """Paragraphs with their classes, in random order. Wordings are cut short, given a version or set amid other text."""
+    """Paragraphs with their classes, in random order. Wordings are cut short, given a version or set in other text."""
     templates = license_texts.templates()
     legal_words = sorted({word for _, text in templates for word in text.split()})
     background = [*background, *license_texts.NEAR_MISSES]
@@ -157,7 +160,8 @@ def _examples(background: list[str], rng: random.Random) -> list[tuple[str, int]
 
     examples = [(varied(name), number) for number, name in enumerate(CLASSES) for _ in range(_EXAMPLES_PER_CLASS)]
     # The words of licences mean nothing out of order.
-    jumbles = [" ".join(rng.choices(legal_words, k=rng.choice((0, 1, 2, 4, 8, 30)))) for _ in range(4 * _EXAMPLES_PER_CLASS)]
+    lengths = rng.choices((0, 1, 2, 4, 8, 30), k=4 * _EXAMPLES_PER_CLASS)
+    jumbles = [" ".join(rng.choices(legal_words, k=length)) for length in lengths]
     examples += [(text, _NONE) for text in background + jumbles]
     return rng.sample(examples, len(examples))
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,7 @@ class Margin:
     least_share: float = 0.005
 
     def __post_init__(self):
-        if self.shares is not None and (min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + 1e-9):
+        if self.shares and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError("shares can't be negative or add up to more than 1")
 
     def targets(self, available: np.ndarray) -> np.ndarray:
@@ -104,13 +106,16 @@ class Mixture:
         return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), self.copies(seed)))).drop(copy)
 
 
-def rake(
-    groups: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], max_rate: float
-) -> tuple[list[np.ndarray], np.ndarray, float]:
-    """Fit cells, given by their group on each margin and their tokens, to each group's target number of tokens.
+class Raking(NamedTuple):
+    """Each margin's factors, the tokens taken from each cell, and the greatest miss as a share of the total."""
 
-    Returns each margin's factors, the tokens taken from each cell, and the greatest miss as a share of the total.
-    """
+    factors: list[np.ndarray]
+    taken: np.ndarray
+    gap: float
+
+
+def rake(groups: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], max_rate: float) -> Raking:
+    """Fit cells, given by their group on each margin and their tokens, to each group's target number of tokens."""
     factors = [np.ones(len(target)) for target in targets]
 
     def taken() -> np.ndarray:
@@ -119,12 +124,13 @@ def rake(
     for _ in range(_SWEEPS):
         for factor, group, target in zip(factors, groups, targets):
             reached = np.bincount(group, taken(), len(target))
+            correction = np.divide(target, reached, out=np.ones_like(factor), where=reached > 0)
             # The bound keeps the factor of a target that is out of reach finite.
-            factor[:] = np.minimum(factor * np.divide(target, reached, out=np.ones_like(factor), where=reached > 0), 1e9)
-        misses = [np.abs(np.bincount(group, taken(), len(target)) - target).max() for group, target in zip(groups, targets)]
-        if (gap := max(misses) / targets[0].sum()) <= _TOLERANCE:
+            factor[:] = np.minimum(factor * correction, 1e9)
+        misses = [np.bincount(group, taken(), len(target)) - target for group, target in zip(groups, targets)]
+        if (gap := np.abs(np.concatenate(misses)).max() / targets[0].sum()) <= _TOLERANCE:
             break
-    return factors, taken(), float(gap)
+    return Raking(factors, taken(), float(gap))
 
 
 def _named_values(cells: DataFrame, column: str, margin: Margin, total: float) -> list[str]:
@@ -147,17 +153,19 @@ def fit_mixture(
     document is drawn at the rate of its cell. Repeated rows all count. A corpus without any tokens is kept whole, and
     one without any for some margin's targets gives an empty sample.
     """
-    if prod(1 + (1 / margin.least_share if margin.shares is None else len(margin.shares)) for margin in margins) > _MAX_CELLS:
+    if prod(margin.most_targets() for margin in margins) > _MAX_CELLS:
         raise ValueError("these margins have too many combinations of targets; raise least_share")
     columns = [f"margin_{number}" for number in range(len(margins))]
-    values = docs.select(*(margin.value.cast("string") for margin in margins), tokens.cast("double")).toDF(*columns, "tokens")
+    values = docs.select(*(margin.value.cast("string") for margin in margins), tokens.cast("double"))
+    values = values.toDF(*columns, "tokens")
     summed = F.sum(F.greatest("tokens", F.lit(0.0))).alias("tokens")
     with materialized(values.groupBy(*columns).agg(summed), "token-cells") as cells:
         if not (total := cells.agg(summed).first()[0]):
             return Mixture(F.lit(1.0), 0.0, 0.0)
         named = [_named_values(cells, column, margin, total) for column, margin in zip(columns, margins)]
         pooled = cells.groupBy(*(_group(F.col(column), names).alias(column) for column, names in zip(columns, named)))
-        *groups, sums = (column.to_numpy() for column in pooled.agg(summed).toArrow().sort_by([(name, "ascending") for name in columns]).columns)
+        table = pooled.agg(summed).toArrow().sort_by([(name, "ascending") for name in columns])
+        *groups, sums = (column.to_numpy() for column in table.columns)
 
     available = [np.bincount(group, sums, len(names) + 1) for group, names in zip(groups, named)]
     shares = [margin.targets(some) for margin, some in zip(margins, available)]
@@ -167,8 +175,9 @@ def fit_mixture(
     budgets = [token_budget] if token_budget else [most * part for part in _BUDGET_SHARES]
     fits = (rake(groups, sums, [budget * share for share in shares], max_rate) for budget in budgets)
     largest = next(fits)
-    factors, taken, gap = largest if largest[2] <= _TOLERANCE else next((fit for fit in fits if fit[2] <= _TOLERANCE), largest)
+    factors, taken, gap = next((fit for fit in chain([largest], fits) if fit.gap <= _TOLERANCE), largest)
     if gap > _TOLERANCE:
         logger.warning("the target shares can't all be met; the greatest gap is %.4f", gap)
-    rate = prod(F.lit(factor.tolist())[_group(margin.value, names)] for margin, names, factor in zip(margins, named, factors))
+    places = (_group(margin.value, names) for margin, names in zip(margins, named))
+    rate = prod(F.lit(factor.tolist())[place] for factor, place in zip(factors, places))
     return Mixture(F.least(rate, F.lit(float(max_rate))), float(taken.sum()), gap)

@@ -118,7 +118,7 @@ Rule = tuple[Condition, ...]
 
 def holds(rule: Rule, statistics: Column | Mapping[str, np.ndarray]) -> Column | np.ndarray:
     """Whether all conditions hold: an expression over a struct column, or an array over arrays of statistics."""
-    tests = (statistics[name] > threshold if above else statistics[name] <= threshold for name, above, threshold in rule)
+    tests = (statistics[name] > limit if above else statistics[name] <= limit for name, above, limit in rule)
     return reduce(operator.and_, tests)
 
 
@@ -150,7 +150,8 @@ def _best_split(values: np.ndarray, residuals: np.ndarray) -> tuple[float, float
     below = below[(below >= _LEAST_LEAF_ROWS) & (below <= len(values) - _LEAST_LEAF_ROWS)]
     if not len(below):
         return 0.0, 0.0
-    gains = np.cumsum(residuals[order] - residuals.mean())[below - 1] ** 2 * len(values) / (below * (len(values) - below))
+    excess = np.cumsum(residuals[order] - residuals.mean())[below - 1]
+    gains = excess**2 * len(values) / (below * (len(values) - below))
     cut = below[gains.argmax()]
     return float(gains.max()), float(values[cut - 1] + values[cut]) / 2
 
@@ -163,7 +164,8 @@ def _grow(
     gain, threshold, name = max(splits, default=(0.0, 0.0, ""))
     if gain > 1e-6:
         for condition in (Condition(name, False, threshold), Condition(name, True, threshold)):
-            yield from _grow(statistics, residuals, rows[holds((condition,), statistics)[rows]], depth - 1, (*path, condition))
+            inside = rows[holds((condition,), statistics)[rows]]
+            yield from _grow(statistics, residuals, inside, depth - 1, (*path, condition))
     elif path:
         yield path
 

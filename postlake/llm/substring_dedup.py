@@ -82,7 +82,7 @@ class _Windows:
 
 @dataclass(frozen=True)
 class _Passes:
-    """The three passes over a shard. Each works out again what the one before asked, which is cheaper than storing it."""
+    """The three passes over a shard. Each works out again what the one before asked, as that costs less than disk."""
 
     window: int
     anchor_counts: Tally

@@ -1,4 +1,4 @@
-"""The generalised suffix automaton (Blumer et al., 1985): the smallest recogniser of all substrings of some sequences."""
+"""The generalised suffix automaton (Blumer et al., 1985), which recognises all substrings of some sequences."""
 
 from __future__ import annotations
 
@@ -59,11 +59,12 @@ class SuffixAutomaton:
         return added
 
     def _exact_move(self, state: int, symbol: int) -> int:
-        """The state whose longest substring is that of ``state`` plus a symbol, split off from a longer one if need be."""
+        """The state whose longest substring is that of ``state`` plus a symbol, split off another if need be."""
         target = self._moves[state][symbol]
         if self.length[target] == self.length[state] + 1:
             return target
-        self.link[target] = split = self._add_state(self.length[state] + 1, self.link[target], dict(self._moves[target]))
+        split = self._add_state(self.length[state] + 1, self.link[target], dict(self._moves[target]))
+        self.link[target] = split
         while state != _NOWHERE and self._moves[state].get(symbol) == target:
             self._moves[state][symbol] = split
             state = self.link[state]

@@ -101,7 +101,8 @@ class Tally:
         values = np.frombuffer(value_bytes, self.value_type)[order].astype(np.int64)
         totals = np.empty(len(keys), self.value_type)
         totals[order] = np.repeat(self._in_range(reduce_lists(self.combine, values, same_key)), np.diff(same_key))
-        return blocks.select(["bucket", "shard"]).append_column("values", packed(totals, block_bounds // totals.itemsize))
+        answers = packed(totals, block_bounds // totals.itemsize)
+        return blocks.select(["bucket", "shard"]).append_column("values", answers)
 
 
 def occurrence_tally(buckets: int) -> Tally:

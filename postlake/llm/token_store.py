@@ -51,7 +51,8 @@ class TextEncoder:
         self._remembered: dict[str, bytes] = {}
         whole, by_word = self._encode_whole([_SPACING_PROBE])[0], self._encode_whole(_SPACING_PROBE.split())[0]
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = np.array_equal(whole, by_word) and all(token.content.split() == [token.content] for token in added)
+        spans_words = any(token.content.split() != [token.content] for token in added)
+        self._by_word = np.array_equal(whole, by_word) and not spans_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, none of them null, end to end, and their bounds."""
@@ -70,7 +71,8 @@ class TextEncoder:
         new_words = distinct[is_new.to_numpy(zero_copy_only=False)].tolist()
         new_ids = list(self._encode_words(new_words))
         self._remembered.update(islice(zip(new_words, new_ids), _REMEMBERED_WORDS - len(self._remembered)))
-        id_bytes, word_bounds = flat_bytes(pc.replace_with_mask(known, is_new, pa.array(new_ids, pa.binary())).take(coded.indices))
+        per_word = pc.replace_with_mask(known, is_new, pa.array(new_ids, pa.binary())).take(coded.indices)
+        id_bytes, word_bounds = flat_bytes(per_word)
         return np.frombuffer(id_bytes, np.int32), word_bounds[words.offsets.to_numpy()] // 4
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:

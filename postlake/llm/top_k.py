@@ -116,9 +116,9 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both sides have ``vec_id`` and ``embedding``; other columns are ignored. Ranks start at 1, and ties go to the smaller
-    id. With ``exclude_self`` a query skips the candidate of its own id. Scores are exact longs, held to that type's
-    range, if both sides are integer vectors, and doubles otherwise.
+    Both sides have ``vec_id`` and ``embedding``; other columns are ignored. Ranks start at 1, and ties go to the
+    smaller id. With ``exclude_self`` a query skips the candidate of its own id. Scores are exact longs, held to that
+    type's range, if both sides are integer vectors, and doubles otherwise.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Of rows with the same id, that with
     the greatest vector does. Shorter vectors are filled up with zeros. A query with fewer than ``k`` candidates gets

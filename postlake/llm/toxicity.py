@@ -35,6 +35,8 @@ _CLASSES = ("toxic", "ordinary")
 # word before it, 1 at the start of a text, or 0 for the word on its own.
 _START = 1
 _COUNTING_CHUNK_BYTES = 8 * 2**20
+_PAIR_COUNTS = "expression long, toxic long, ordinary long"
+_SIGHTINGS = "expression long, label int, setting long"
 
 
 class Expressions:
@@ -92,7 +94,7 @@ class _Counts:
     """The stored counts of all labelled texts: per pair, per word and in all."""
 
     def __init__(self, examples: DataFrame, steps: Steps):
-        partial = map_chunks(examples, _count_pairs, "expression long, toxic long, ordinary long", _COUNTING_CHUNK_BYTES)
+        partial = map_chunks(examples, _count_pairs, _PAIR_COUNTS, _COUNTING_CHUNK_BYTES)
         sums = [F.sum(name).alias(name) for name in _CLASSES]
         self.pairs = steps.store(partial.groupBy("expression").agg(*sums), "word-pairs")
         kinds = [F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES]
@@ -111,7 +113,8 @@ class _Counts:
 
         def alone(name: str) -> Column:
             own = F.greatest(F.col(f"{name}_kinds") - discount, F.lit(0.0))
-            return ((own + discount * totals[f"{name}_words"] * shared) / totals[f"{name}_kinds"]).alias(f"{name}_alone")
+            mass = own + discount * totals[f"{name}_words"] * shared
+            return (mass / totals[f"{name}_kinds"]).alias(f"{name}_alone")
 
         return self.words.select(F.col("expression").alias("word"), *map(alone, _CLASSES))
 
@@ -133,7 +136,8 @@ class _Counts:
             mass = F.greatest(F.col(name) - discount, F.lit(0.0)) + discount * F.col(f"{name}_kinds_after") * alone
             return F.when(after > 0, mass / after).otherwise(alone)
 
-        known = self.word_probabilities(discount).join(broadcast_if_small(wanted), "word").join(histories, "history", "left")
+        known = self.word_probabilities(discount).join(broadcast_if_small(wanted), "word")
+        known = known.join(histories, "history", "left")
         return known.select("expression", F.log(interpolated("toxic") / interpolated("ordinary")).alias("ratio"))
 
 
@@ -149,7 +153,10 @@ def _differ(toxic: Column, ordinary: Column, totals: Row, least_odds: float) ->
     """Whether two counts are ``least_odds`` times out of proportion, and by enough to earn a parameter under BIC."""
     toxic_share = totals.toxic_kinds / (totals.toxic_kinds + totals.ordinary_kinds)
     scaled = [toxic / toxic_share, ordinary / (1 - toxic_share)]
-    gains = [F.when(count > 0, count * F.log(rate / (toxic + ordinary))).otherwise(0.0) for count, rate in zip((toxic, ordinary), scaled)]
+    gains = [
+        F.when(count > 0, count * F.log(rate / (toxic + ordinary))).otherwise(0.0)
+        for count, rate in zip((toxic, ordinary), scaled)
+    ]
     return (2 * sum(gains) >= math.log(totals.kinds)) & (F.greatest(*scaled) >= least_odds * F.least(*scaled))
 
 
@@ -163,7 +170,7 @@ def _telling_expressions(examples: DataFrame, counts: _Counts, resolution: float
     candidates = counts.pairs.union(counts.words.select(*counts.pairs.columns))
     candidates = candidates.where(frequent & _differ(toxic, ordinary, totals, least_odds))
     wanted = share(examples.sparkSession, KeyIndex(candidates.select("expression").toArrow()[0].to_numpy()))
-    sightings = map_chunks(examples, lambda rows: _first_sightings(rows, wanted.value), "expression long, label int, setting long")
+    sightings = map_chunks(examples, lambda rows: _first_sightings(rows, wanted.value), _SIGHTINGS)
     independent = sightings.distinct().groupBy("expression").agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
     )

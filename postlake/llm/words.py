@@ -95,7 +95,8 @@ class Words:
         firsts, lasts = self.runs(marked)
         span_bounds = np.searchsorted(firsts, self.bounds)
         next_word = np.append(self.starts, len(self.data))[lasts + 1]
-        cuts = np.column_stack((self.starts[firsts], np.minimum(next_word, self.text_bounds[owners_of(span_bounds) + 1])))
+        text_end = self.text_bounds[owners_of(span_bounds) + 1]
+        cuts = np.column_stack((self.starts[firsts], np.minimum(next_word, text_end)))
         stretches = np.diff(cuts.ravel(), prepend=0, append=len(self.data))
         kept = np.frombuffer(self.data, np.uint8)[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         return packed(kept, self.text_bounds - bounds_of(stretches[1::2])[span_bounds]).view(pa.string())

@@ -52,7 +52,8 @@ def test_neither_held_out_labels_nor_other_columns_reach_a_score(spark, data_dir
     ids, labels = zip(*table_rows(data_dir, "labels", "doc_id", label))
     flipped = [value ^ (zlib.crc32(str(doc_id).encode()) % folds == fold) for doc_id, value in zip(ids, labels)]
     pq.write_table(pa.table({"doc_id": ids, label: flipped}), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_only = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_only, tmp_path / "documents.parquet")
     assert_same_rows(query(spark, str(tmp_path)), query(spark, data_dir))
 
 
@@ -62,7 +63,9 @@ def test_log_ratios_are_those_of_two_kneser_ney_models_with_a_shared_last_level(
     examples += [(" ".join([*prose(rng, 9, 60), "utter", "nitwit", *prose(rng, 9, 60)]), 1) for _ in range(30)]
     model = trained(spark, fit_toxicity_model, examples)
 
-    pairs = [Counter(pair for text, label in examples if label == own for pair in pairwise(["", *text.split()])) for own in (0, 1)]
+    pairs = [Counter(), Counter()]
+    for text, label in examples:
+        pairs[label].update(pairwise(["", *text.split()]))
 
     def chance(own, before, word):
         everywhere, here = (Counter(last for _, last in counted) for counted in (pairs[0] + pairs[1], pairs[own]))
@@ -100,7 +103,8 @@ def test_statistics_are_taken_over_the_whole_text(spark):
 
 def test_a_few_rules_tell_junk_from_prose_and_spark_applies_them_as_fitted(spark):
     rng = random.Random(6)
-    spoilers = [" ".join, " ".join, " $$$ ".join, lambda words: " ".join(words).upper(), lambda words: " ".join(words[:1] * 50)]
+    spoilers = [" ".join, " ".join, " $$$ ".join]
+    spoilers += [lambda words: " ".join(words).upper(), lambda words: " ".join(words[:1] * 50)]
     examples = [(spoilers[i % 5](prose(rng, rng.randint(20, 200))), int(i % 5 < 2)) for i in range(700)]
     model = trained(spark, fit_quality_rules, examples[:500], max_rows=400)
     texts, labels = zip(*examples[500:])
@@ -115,7 +119,12 @@ def test_a_few_rules_tell_junk_from_prose_and_spark_applies_them_as_fitted(spark
 
 @pytest.mark.parametrize(
     ("fit", "label", "expected"),
-    [(fit_quality_rules, None, 0.5), (fit_quality_rules, 0, 0), (fit_toxicity_model, None, 0), (fit_toxicity_model, 1, 1)],
+    [
+        (fit_quality_rules, None, 0.5),
+        (fit_quality_rules, 0, 0),
+        (fit_toxicity_model, None, 0),
+        (fit_toxicity_model, 1, 1),
+    ],
 )
 def test_without_two_classes_every_text_scores_the_same(spark, fit, label, expected):
     model = trained(spark, fit, [(f"text {number}", label) for number in range(30)])

@@ -58,10 +58,12 @@ def test_hits_and_items_match_brute_force(spark, window, automaton_bytes):
     items = [(number, " ".join(prose(rng, rng.choice([4, 5, 12, 13, 14, 40]), 4))) for number in range(30)]
     items += [(40, None), (41, "?!"), (42, "ONE"), (43, "ÉtÉ"), (100, items[5][1]), (5, "w9 w9"), (None, "again again")]
     texts = [" ".join(prose(rng, rng.randrange(300), rng.choice([4, 50]))) for _ in range(60)] + ODD_TEXTS
-    texts += [f"{rng.choice(texts[:60])}\n{text.upper().replace(' ', ', ')[rng.choice([0, 4]) :]}." for _, text in items[:30]]
+    disguised = [text.upper().replace(" ", ", ")[rng.choice([0, 4]) :] for _, text in items[:30]]
+    texts += [f"{rng.choice(texts[:60])}\n{passage}." for passage in disguised]
     rows = [*enumerate(texts), (99, texts[99]), (None, texts[98]), (None, texts[97])]
 
-    found = with_benchmark_overlap(documents(spark, rows), benchmark(spark, items * 2), "overlap", window, 0.05, automaton_bytes)
+    docs, repeated_items = documents(spark, rows), benchmark(spark, items * 2)
+    found = with_benchmark_overlap(docs, repeated_items, window=window, automaton_bytes=automaton_bytes)
     fields = [f"overlap.{name}" for name in ("n_words", "n_hit", "items", "contaminated")]
     assert_same_rows(found.select("doc_id", *fields), list(brute_force(rows, items, window)))
 
@@ -86,7 +88,8 @@ def test_an_empty_side_hits_nothing(spark):
 
 
 def test_the_query_matches_brute_force_without_a_shuffle(spark, data_dir, capsys):
-    docs, items = table_rows(data_dir, "documents", "doc_id", "text"), table_rows(data_dir, "benchmark", "item_id", "text")
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
+    items = table_rows(data_dir, "benchmark", "item_id", "text")
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
         for *counts, found, contaminated in brute_force(docs, items)

@@ -36,21 +36,25 @@ def scanned(spark, model, texts):
 
 def test_families_are_recognised_in_new_wordings(spark, model):
     assert model.held_out_accuracy > 0.95
-    assert [row.licenses for row in scanned(spark, model, UNSEEN_NOTICES)] == [[name] for name in UNSEEN_NOTICES.values()]
+    found = [row.licenses for row in scanned(spark, model, UNSEEN_NOTICES)]
+    assert found == [[name] for name in UNSEEN_NOTICES.values()]
 
 
 def test_an_unlisted_licence_is_unknown_and_up_for_review(spark, model):
-    for row in scanned(spark, model, ["Released under the Sleepycat License.", "Licensed under the Zope Public License."]):
+    texts = ["Released under the Sleepycat License.", "Licensed under the Zope Public License."]
+    for row in scanned(spark, model, texts):
         assert ([notice.family for notice in row.notices], row.licenses, row.needs_review) == (["unknown"], [], True)
 
 
 def test_ordinary_and_odd_texts_have_no_notices(spark, model):
-    texts = ["Er kam MIT der Bahn.", "An Apache helicopter flew under the bridge.", "We reserved all the rooms.", *ODD_TEXTS]
+    texts = ["Er kam MIT der Bahn.", "An Apache helicopter flew under the bridge.", "We reserved all the rooms."]
+    texts += ODD_TEXTS
     assert [row[1:] for row in scanned(spark, model, texts * 2)] == [([], [], False)] * 2 * len(texts)
 
 
 def test_each_paragraph_is_judged_however_far_into_the_text(spark, model):
-    (row,) = scanned(spark, model, ["Released under the MIT License.\r\n" + "Filler here.\n" * 60_000 + "All rights reserved."])
+    filler = "Filler here.\n" * 60_000
+    (row,) = scanned(spark, model, [f"Released under the MIT License.\r\n{filler}All rights reserved."])
     assert [notice[:3] for notice in row.notices] == [(0, 5, "MIT"), (120_005, 120_008, "proprietary")]
 
 

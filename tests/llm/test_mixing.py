@@ -76,4 +76,5 @@ def test_the_querys_probabilities_flatten_all_three_margins(spark, data_dir):
     assert rows.selected.mean() == pytest.approx(rows.probability.mean(), abs=0.05)
     for name in ("source", "lang", "topic"):
         flattened = shares(rows, name, "n_tokens") ** 0.7
-        assert shares(rows, name, "expected").to_dict() == pytest.approx((flattened / flattened.sum()).to_dict(), abs=1e-3)
+        targets = (flattened / flattened.sum()).to_dict()
+        assert shares(rows, name, "expected").to_dict() == pytest.approx(targets, abs=1e-3)

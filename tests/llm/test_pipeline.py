@@ -28,7 +28,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     groups = test_jaccard_join.brute_force(good.select("doc_id", "text").collect())
     assert ids(single) == sorted({group for _, _, group, _ in groups}, key=str)
     items = table_rows(data_dir, "benchmark", "item_id", "text")
-    before, after = (list(test_decontamination.brute_force(docs["doc_id", "text"].collect(), items)) for docs in (single, clean))
+    before = list(test_decontamination.brute_force(single.select("doc_id", "text").collect(), items))
+    after = list(test_decontamination.brute_force(clean.select("doc_id", "text").collect(), items))
     assert ids(clean) == sorted((doc_id for doc_id, *_, contaminated in before if not contaminated), key=str)
     assert not any(n_hit for _, _, n_hit, *_ in after)
     assert clean.exceptAll(single).count() == sum(n_hit > 0 and not gone for _, _, n_hit, _, gone in before)

@@ -17,7 +17,8 @@ def brute_force(rows, window):
         for start in range(len(words) - window + 1):
             first.setdefault(tuple(words[start : start + window]), order)
     for doc_id, order, words in texts:
-        repeats = [start for start in range(len(words) - window + 1) if first[tuple(words[start : start + window])] < order]
+        starts = range(len(words) - window + 1)
+        repeats = [start for start in starts if first[tuple(words[start : start + window])] < order]
         removed = {start + step for start in repeats for step in range(window)}
         yield doc_id, len(words), len(removed), " ".join(word for i, word in enumerate(words) if i not in removed)
 
@@ -53,7 +54,7 @@ def test_matches_of_exactly_one_window_are_found_at_every_alignment(spark, windo
     texts += [" ".join(prose(rng, rng.randrange(20)) + everywhere) for _ in range(100)]
     texts += [" ".join(prose(rng, 200, 3)) for _ in range(20)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    rows += [rows[-1], (rows[-2][0], texts[-3]), (None, texts[-4]), (None, "only here " * 30), (None, "only here " * 30)]
+    rows += [rows[-1], (rows[-2][0], texts[-3]), (None, texts[-4]), *[(None, "only here " * 30)] * 2]
 
     result = remove_repeated_passages(documents(spark, rows), window, shard_bytes=20_000).collect()
     actual = [(row.doc_id, row.n_words, row.n_removed, " ".join(spaced_words(row.text))) for row in result]

@@ -66,7 +66,8 @@ def test_files_have_stripes_and_indexes_that_a_lookup_uses(spark, tmp_path, set_
 
     (file,) = tmp_path.glob("ids/*.orc")
     orc_file = spark._jvm.org.apache.orc.OrcFile
-    reader = orc_file.createReader(resolve(spark, str(file))[1], orc_file.readerOptions(spark._jsc.hadoopConfiguration()))
+    options = orc_file.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = orc_file.createReader(resolve(spark, str(file))[1], options)
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     streams = {(stream.getColumn(), stream.getKind().toString()) for stream in footer.getStreamsList()}
     assert len(reader.getStripes()) > 1 and reader.getRowIndexStride() == 1000
