@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read by the next."""
+    """Apply all stages to ``documents``. Each result goes as Parquet to the shared folder, where the next reads it."""
     docs, latest = queries.read(spark, sf_dir, "documents"), LoopState("corpus")
     for _, stage in STAGES:
         docs = latest.advance(stage(spark, docs, sf_dir))
