@@ -1,11 +1,14 @@
 """Strict reading of JSON objects.
 
 Spark's JSON readers stop after the first value, so they accept ``{"a": 1} and more``. Here the text is placed inside
-an outer object, whose last member can only be reached if the text is exactly one well-formed value.
+an outer object, whose last member can only be reached if the text is exactly one well-formed value. That member holds
+a hash of the text, so the text can't supply one of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,36 +16,65 @@ from postlake.operators.relational import computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+# The JSON types other than numbers and null, by the first character that :func:`with_marked_strings` leaves them.
+_KINDS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
-def _enclosed(text: str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
 
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often an expression refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def _only_value(parsed: Column) -> Column:
-    return F.when(parsed["complete"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
+def _enclosed(text: Column) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
-def _through_variant(text: str, object_type: str) -> Column:
-    outer_type = f"struct<values: array<{object_type}>, complete: boolean>"
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$", outer_type)
 
+def _only_value(parsed: Column, text: Column) -> Column:
+    is_whole = (parsed["seal"] == F.xxhash64(text)) & (F.array_size(parsed["values"]) == 1)
+    return F.when(is_whole, F.get(parsed["values"], 0))
+
+
+def exact_value(text: Column, value_type: str, otherwise: Column | None = None) -> Column:
+    """A JSON text as a value of a type. If its syntax or the type of any part is at fault, it gives ``otherwise``."""
+    parsed = F.from_json(_enclosed(text), f"values array<{value_type}>, seal bigint, flaw string", _STANDARD_JSON)
+    return _using(parsed, lambda read: F.when(read["flaw"].isNull(), _only_value(read, text)).otherwise(otherwise))
 
-def with_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
-    """Add column ``text`` parsed as a struct of ``members``, given as DDL. It is null unless the text is an object.
+
+def parse_object(text: Column, members: str) -> Column:
+    """A text as a struct of ``members``, given as DDL, or null unless it is an object.
 
     Members that are missing, or can't be converted to their type, are null. The quick reader can't tell those from
-    broken syntax, so the few rows that it finds fault with are read again as variants.
+    broken syntax, so the few texts that it finds fault with are read again as variants. Variants refuse a key that
+    occurs twice at any depth; such a text has its syntax checked apart, and keeps the members that have their type.
     """
     object_type = f"struct<{members}>"
-    quick = F.from_json(_enclosed(text), f"values array<{object_type}>, complete boolean, flaw string", _STANDARD_JSON)
-    parsed = F.col(name)
-    flawless = F.when(parsed["flaw"].isNull(), parsed.dropFields("flaw"))
-    rows = computed_once(rows, name, quick)
-    rows = computed_once(rows, name, flawless.otherwise(_through_variant(text, object_type)))
-    return rows.withColumn(name, _only_value(parsed))
-
-
-def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add column ``text`` parsed as a map from member name to variant. It is null unless the text is an object."""
-    rows = computed_once(rows, name, _through_variant(text, "map<string, variant>"))
-    return rows.withColumn(name, _only_value(F.col(name)))
+    outer_type = f"struct<values: array<{object_type}>, seal: bigint>"
+    variant = F.try_variant_get(F.try_parse_json(_enclosed(text)), "$", outer_type)
+    is_object = exact_value(text, "struct<any: string>").isNotNull()
+    converted = F.coalesce(
+        _using(variant, lambda read: _only_value(read, text)), F.when(is_object, F.from_json(text, object_type))
+    )
+    return exact_value(text, object_type, otherwise=converted)
+
+
+def with_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
+    """Add column ``text`` as :func:`parse_object` reads it."""
+    return computed_once(rows, name, parse_object(F.col(text), members))
+
+
+def with_marked_strings(text: Column) -> Column:
+    """A JSON text with an ``s`` at the start of every string. Read as text, ``"1"`` and ``1`` then still differ."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+")', '"s$1')
+
+
+def member_kinds(text: Column) -> Column:
+    """Each top-level ``member`` with its JSON type as ``kind``, or null unless the text is an object."""
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+
+    def describe(entry: Column) -> Column:
+        named = F.coalesce(F.try_element_at(kinds, F.left(entry["value"], F.lit(1))), F.lit("number"))
+        kind = F.when(entry["value"].isNull(), "null").otherwise(named)
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("member"), kind.alias("kind"))
+
+    members = _using(with_marked_strings(text), lambda marked: exact_value(marked, "map<string, string>"))
+    return F.transform(F.map_entries(members), describe)

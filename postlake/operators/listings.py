@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions.numbers import is_decimal
 from postlake.functions.text import clean_text
-from postlake.operators.json_objects import with_object
+from postlake.operators.json_objects import exact_value, parse_object, with_marked_strings, with_object
+from postlake.operators.relational import computed_once
 from postlake.schemas import HIT_MEMBERS, ddl
 
 # What says where a hit came from.
@@ -17,11 +18,36 @@ _ORIGIN = ("response_id", "position", "topic", "fetched_at")
 _NO_LISTING = "no_listing"
 
 
+def _children(body: Column, child_type: str, otherwise: Column | None = None) -> Column:
+    wrapped = None if otherwise is None else F.struct(F.struct(otherwise.alias("children")).alias("data"))
+    return exact_value(body, f"struct<data: struct<children: array<{child_type}>>>", wrapped)["data"]["children"]
+
+
+def _children_as_sent() -> Column:
+    """The JSON of each child of the body, or null if the body is no listing."""
+    body = F.col("body")
+    texts = _children(body, "string")
+    # A child that is a string loses its quotes here, which matters only if it spells an object with data.
+    requoted = F.zip_with(
+        texts,
+        F.from_json(with_marked_strings(body), "sdata struct<schildren: array<string>>")["sdata"]["schildren"],
+        lambda text, marked: F.when(marked.startswith("s"), F.to_json(text.cast("variant"))).otherwise(text),
+    )
+    return F.when(body.contains(r'\"data\"'), requoted).otherwise(texts)
+
+
+def _child_members(members: Iterable[str]) -> str:
+    return f"data struct<{ddl({name: HIT_MEMBERS[name] for name in members})}>"
+
+
 def with_children(responses: DataFrame, members: Iterable[str] = HIT_MEMBERS) -> DataFrame:
-    """Add ``children``, the body's hits with only these members parsed. It is null if the body is no listing."""
-    hit = ddl({name: HIT_MEMBERS[name] for name in members})
-    parsed = with_object(responses, "children", "body", f"data struct<children: array<struct<data: struct<{hit}>>>>")
-    return parsed.withColumn("children", F.col("children.data.children.data"))
+    """Add ``children``, the body's hits with only these members parsed. It is null if the body is no listing.
+
+    A body that can't be read in one go is read child by child, so that a bad child spoils no other.
+    """
+    child = _child_members(members)
+    one_by_one = F.transform(_children_as_sent(), lambda text: parse_object(text, child))
+    return computed_once(responses, "children", _children(F.col("body"), f"struct<{child}>", one_by_one)["data"])
 
 
 def explode_hits(responses: DataFrame, members: Iterable[str] = HIT_MEMBERS) -> DataFrame:
@@ -53,24 +79,20 @@ def screen_listings(responses: DataFrame) -> DataFrame:
     Rows with a null ``reason`` are posts fit to publish, in the 13 post fields. In the others ``reason`` is
     ``no_listing`` or the first unusable member, and ``payload`` is the faulty body or hit as JSON.
     """
-    faults = F.coalesce(F.transform("children", _fault), F.array(F.lit(_NO_LISTING)))
-    # Only a body with a faulty hit is read a second time, for the hits' original JSON.
-    as_sent = (
-        F.when(F.col("children").isNull(), F.array("body"))
-        .when(F.array_max("faults").isNull(), F.array())
-        .otherwise(F.from_json("body", "data struct<children: array<string>>")["data"]["children"])
-    )
-    checked = with_children(responses).withColumn("faults", faults).withColumn("as_sent", as_sent)
-    entries = F.arrays_zip(F.coalesce("children", F.array()).alias("hit"), F.col("faults").alias("fault"), "as_sent")
-
-    hit, fault = F.col("entry.hit"), F.col("entry.fault")
-    return checked.select("response_id", "topic", "fetched_at", F.posexplode(entries).alias("index", "entry")).select(
+    split = computed_once(responses, "children", _children_as_sent())
+    is_listing = F.col("children").isNotNull().alias("is_listing")
+    entries = F.posexplode(F.coalesce("children", F.array("body"))).alias("index", "as_sent")
+    children = split.select("response_id", "topic", "fetched_at", is_listing, entries)
+
+    hit = F.col("child.data")
+    fault = F.when(F.col("is_listing"), _fault(hit)).otherwise(_NO_LISTING)
+    return with_object(children, "child", "as_sent", _child_members(HIT_MEMBERS)).withColumn("reason", fault).select(
         "response_id",
-        F.when(~fault.eqNullSafe(_NO_LISTING), F.col("index")).alias("position"),
+        F.when(F.col("is_listing"), F.col("index")).alias("position"),
         "topic",
         "fetched_at",
-        fault.alias("reason"),
-        F.when(fault.isNotNull(), F.col("entry.as_sent")).alias("payload"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("as_sent")).alias("payload"),
         hit["created"].alias("ts"),
         hit["created_utc"].alias("ts_utc"),
         clean_text(hit["title"]).alias("title"),

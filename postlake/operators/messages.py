@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postlake.functions.numbers import whole_seconds
 from postlake.functions.times import utc_text
 from postlake.operators.conform import conform
-from postlake.operators.json_objects import with_members, with_object
+from postlake.operators.json_objects import member_kinds, with_object
+from postlake.operators.relational import computed_once
 from postlake.schemas import POST_FIELDS, ddl
 
 # The key of every published message.
@@ -27,20 +28,23 @@ def encoded_post() -> Column:
     return json_with_nulls(*(F.col(name).alias(name.upper()) for name in POST_FIELDS))
 
 
-def _with_post(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
+def with_post(messages: DataFrame, fields: Iterable[str] = POST_FIELDS) -> DataFrame:
+    """Add ``post``, the parsed value or null. Messages that have it already are not parsed again by anything here."""
+    if "post" in messages.columns:
+        return messages
     return with_object(messages, "post", "msg_value", ddl({name.upper(): POST_FIELDS[name] for name in fields}))
 
 
 def decode_messages(messages: DataFrame, fields: Iterable[str] = POST_FIELDS) -> DataFrame:
     """The messages whose value is a JSON object, with these post fields in its place. Missing members are null."""
     fields = list(fields)
-    readable = _with_post(messages, fields).where(F.col("post").isNotNull())
+    readable = with_post(messages, fields).where(F.col("post").isNotNull())
     return readable.withColumns({name: F.col("post")[name.upper()] for name in fields}).drop("post", "msg_value")
 
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """The messages that :func:`decode_messages` leaves out, unchanged."""
-    return _with_post(messages, ["nsfw"]).where(F.col("post").isNull()).drop("post")
+    return with_post(messages, ["nsfw"]).where(F.col("post").isNull()).drop("post")
 
 
 def message_sightings(messages: DataFrame, *fields: str) -> DataFrame:
@@ -56,30 +60,17 @@ def lake_rows(messages: DataFrame) -> DataFrame:
     return conform(enriched)
 
 
-def _json_kind(value: Column) -> Column:
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    named = F.try_element_at(F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values()))), sql_type)
-    return F.coalesce(named, F.lit("number"))
-
-
 def schema_audit(messages: DataFrame) -> DataFrame:
     """How often, in how many topics and between which times each top-level member occurs with each JSON type.
 
     An expected member that is absent has the kind ``missing``. Values that aren't objects count as ``unreadable``,
     under a null member.
     """
-    absent = F.array_except(F.lit([name.upper() for name in POST_FIELDS]), F.map_keys("members"))
-    entries = F.arrays_zip(
-        F.concat(F.map_keys("members"), absent).alias("member"), F.map_values("members").alias("value")
-    )
-    members = with_members(messages, "members", "msg_value").select("topic", "published_at", F.inline_outer(entries))
-    kind = (
-        F.when(F.col("member").isNull(), "unreadable")
-        .when(F.col("value").isNull(), "missing")
-        .otherwise(_json_kind(F.col("value")))
-    )
-    return members.groupBy("member", kind.alias("kind")).agg(
+    absent = F.array_except(F.lit([name.upper() for name in POST_FIELDS]), "members.member")
+    missing = F.transform(absent, lambda name: F.struct(name.alias("member"), F.lit("missing").alias("kind")))
+    members = computed_once(messages, "members", member_kinds(F.col("msg_value")))
+    members = members.select("topic", "published_at", F.inline_outer(F.concat("members", missing)))
+    return members.groupBy("member", F.coalesce("kind", F.lit("unreadable")).alias("kind")).agg(
         F.count("*").alias("messages"),
         F.count_distinct("topic").alias("topics"),
         F.min("published_at").alias("first_at"),

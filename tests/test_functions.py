@@ -111,12 +111,14 @@ def test_post_ids_tell_null_empty_and_shifted_values_apart(spark):
 
 def test_only_well_formed_json_objects_are_read(spark):
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1,}', '{"a": 1, "b": "cu']
+    broken.append('{"a": 1}],"seal":0} x')
     not_standard = ["{'a': 1}", '{"a": NaN}', '{"a": 1, "c": {"x": tru}}']
     not_objects = ['[{"a": 1}]', "[]", "null", '"{}"', "7", "", None]
     cases = {
         ' {"b": "\\u00e9", "a": 1, "c": {"a": 2}}\n': {"a": 1.0, "b": "é"},
         '{"A": 1}': {"a": None, "b": None},
         '{"a": "high", "b": "kept"}': {"a": None, "b": "kept"},
+        '{"a": "high", "b": "kept", "c": {"k": 1, "k": 2}}': {"a": None, "b": "kept"},
         **dict.fromkeys(broken + not_standard + not_objects),
     }
     texts = spark.createDataFrame(pa.table({"text": list(cases)}))
