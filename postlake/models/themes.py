@@ -1,69 +1,77 @@
-"""Discovering what people discuss, within and across topics, by spherical k-means over TF-IDF vectors.
+"""Discovering what people discuss, within and across topics, by spherical k-means over hashed TF-IDF vectors.
 
-The model is ``themes`` vectors of at most ``vocabulary`` weights, whatever the size of the lake. Every post takes part
-in every iteration.
+Every word of every post is hashed into the vectors, so the model has a fixed size however many words the lake holds.
+Themes are described afterwards from exact counts of the words themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IDFModel
+from pyspark.ml.linalg import Vector, Vectors
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.operators.posts import longest_wordings
+from postlake.operators.relational import top_per_group, union_all
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialize
 
+_LEAST_POSTS_PER_THEME = 5
+# The weight of a word that can't tell themes apart. It decides only for a post that has no better one.
+_FAINT = 1e-3
 
-def _vocabulary(posts: DataFrame, size: int, min_posts: int, max_share: float) -> list[str]:
-    counts = posts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(min_posts, int(posts.count() * max_share)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
 
+def _word_weights(frequencies: IDFModel, themes: int) -> Vector:
+    """The inverse frequencies, but faint for a word of one post, or of more posts than four themes or half the lake."""
+    inverse, posts = frequencies.idf.toArray(), frequencies.numDocs
+    posts_with_word = np.rint((posts + 1) / np.exp(inverse) - 1)
+    is_telling = (posts_with_word > 1) & (posts_with_word <= posts * min(4 / themes, 0.5))
+    return Vectors.dense(np.where(is_telling, inverse, _FAINT))
 
-def _descriptions(centres: np.ndarray, known_words: list[str], length: int) -> list[str]:
-    """Each theme's heaviest words, less what they weigh in the themes overall."""
-    distinctive = centres - centres.sum(axis=0) / (len(centres) + 1)
-    best = np.argsort(-distinctive, axis=1, kind="stable")[:, :length]
-    return [" ".join(known_words[i] for i in order if weights[i] > 0) for order, weights in zip(best, distinctive)]
 
+def _with_themes(posts: DataFrame, themes: int, dimensions: int, tolerance: float, seed: int) -> DataFrame:
+    themes = min(themes, posts.count() // _LEAST_POSTS_PER_THEME)
+    if themes < 2:
+        return posts.withColumn("theme", F.lit(0))
+    counted = HashingTF(numFeatures=dimensions, inputCol="words", outputCol="counts").transform(posts)
+    weights = _word_weights(IDF(inputCol="counts", outputCol="weighted").fit(counted), themes)
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counted)
+    clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=2**31 - 1, tol=tolerance, seed=seed)
+    return clustering.setPredictionCol("theme").fit(vectors).transform(vectors).select(*posts.columns, "theme")
 
-def _without_theme(posts: DataFrame) -> DataFrame:
-    nothing = F.lit(None)
-    return posts.select(*POST_KEY, nothing.cast("int").alias("theme"), nothing.cast("string").alias("theme_words"))
+
+def _descriptions(themed: DataFrame, length: int) -> DataFrame:
+    """Each theme's ``theme_words``: those whose share of its posts most exceeds their share of the others."""
+    sizes = dict(themed.groupBy("theme").count().collect())
+    size = F.lit([sizes.get(theme, 0) for theme in range(max(sizes, default=0) + 1)])[F.col("theme")]
+    counts = themed.select("theme", F.explode(F.array_distinct("words")).alias("word")).groupBy("theme", "word").count()
+    counts = counts.withColumn("elsewhere", F.sum("count").over(Window.partitionBy("word")) - F.col("count"))
+    share = F.col("count") / size
+    other_share = (F.col("elsewhere") + 1) / F.greatest(sum(sizes.values()) - size + 1, F.lit(2))
+    order = [((share - other_share) * F.log(share / other_share)).desc(), F.col("word")]
+    best = top_per_group(counts.where(share > other_share), ["theme"], order, length)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_words"))
 
 
 def discover_themes(
     lake: DataFrame,
     themes: int = 32,
-    vocabulary: int = 10_000,
-    min_posts: int = 3,
+    dimensions: int = 2**16,
     described_by: int = 8,
-    iterations: int = 15,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """Every post with its ``theme``, a number, and that theme's most telling ``theme_words``.
 
-    Only the wording is used, never the topic. The vocabulary is the commonest words that at least ``min_posts`` posts
-    have, without those too common to tell themes apart: in more posts than four average themes hold, or in over half.
-    A post with no word of the vocabulary has no theme.
+    Only the wording is used, never the topic, and only a post without any word has no theme. A small lake gets fewer
+    themes. The clustering goes on until no centre moves by a cosine distance of more than ``tolerance``.
     """
     posts = materialize(longest_wordings(lake).select(*POST_KEY, words("wording").alias("words")), "post-words")
-    known_words = _vocabulary(posts, vocabulary, min_posts, max_share=min(4 / themes, 0.5))
-    if not known_words:
-        return _without_theme(posts)
-
-    counted = CountVectorizerModel.from_vocabulary(known_words, inputCol="words", outputCol="counts").transform(posts)
-    has_weight = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = materialize(counted.select(*POST_KEY, "counts", has_weight.alias("has_weight")), "post-vectors")
-    usable = IDF(inputCol="counts", outputCol="features").fit(vectors).transform(vectors.where("has_weight"))
-
-    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed)
-    model = clustering.setPredictionCol("theme").fit(usable)
-    descriptions = _descriptions(np.array(model.clusterCenters()), known_words, described_by)
-    theme_words = F.get(F.lit(descriptions), "theme").alias("theme_words")
-    themed = model.transform(usable).select(*POST_KEY, "theme", theme_words)
-    return themed.unionByName(_without_theme(vectors.where("NOT has_weight")))
+    has_words = F.size("words") > 0
+    themed = materialize(_with_themes(posts.where(has_words), themes, dimensions, tolerance, seed), "post-themes")
+    described = themed.join(F.broadcast(_descriptions(themed, described_by)), "theme", "left")
+    return union_all([described, posts.where(~has_words)]).select(*POST_KEY, "theme", "theme_words")
