@@ -1,8 +1,8 @@
-"""Estimates from summaries of bounded size, which every task builds for itself and which merge without the rows."""
+"""Estimates from small summaries, which every task builds for itself and which merge without the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.times import load_day
@@ -31,12 +31,16 @@ def author_reach(sketches: DataFrame) -> DataFrame:
     return reach.withColumn("authors_week", F.greatest("authors_day", "authors_week"))
 
 
-def score_quantiles(lake: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Each topic's median, 90th and 99th percentile score. Their ranks are off by at most one row in ``accuracy``."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("score", list(quantiles.values()), accuracy)
-    # One task merges all of a topic's summaries, so their number must not grow with the lake's files.
-    tasks = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    topics = lake.where(F.col("score").isNotNull()).coalesce(tasks).groupBy("topic")
-    named = (estimates[i].alias(name) for i, name in enumerate(quantiles))
-    return topics.agg(F.count("*").alias("scored_rows"), *named)
+def score_quantiles(lake: DataFrame) -> DataFrame:
+    """Each topic's median, 90th and 99th percentile score: the least scores with that share of the rows at or below.
+
+    The summary is a count per score. Scores are numbers of votes, so even the busiest topic has few distinct ones.
+    """
+    counts = lake.where(F.col("score").isNotNull()).groupBy("topic", "score").count()
+    topic = Window.partitionBy("topic")
+    sums = {"reached": F.sum("count").over(topic.orderBy("score")), "scored_rows": F.sum("count").over(topic)}
+    quantiles = (
+        F.min(F.when(100 * F.col("reached") >= percent * F.col("scored_rows"), F.col("score"))).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
+    return counts.withColumns(sums).groupBy("topic", "scored_rows").agg(*quantiles)

@@ -16,6 +16,9 @@ from postlake.sources import files
 
 DEFAULT_BUCKETS = 16
 
+# Searches for more words than this need most pages anyway. They scan the index, and the join alone picks the postings.
+_MOST_WORDS_PUSHED = 10_000
+
 _POSTING_COLUMNS = {**dict.fromkeys(("word", *POST_KEY), "string"), "in_title": "int", "in_text": "int"}
 _WORD_COLUMNS = {"word": "string", "posts_with_word": "bigint"}
 
@@ -36,9 +39,10 @@ def postings(lake: DataFrame) -> DataFrame:
 
 
 class WordIndex:
-    """Postings in folders by a hash of the word and sorted by word, beside a table of each word's number of posts.
+    """Postings in folders by a hash of the word, beside a table of each word's number of posts.
 
-    A lookup opens one folder and skips most of it by Parquet's statistics. A very common word spans many files.
+    Within a folder each file holds one range of words in order, so Parquet's statistics lead a scan for some words to
+    just their pages. A very common word spans many files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,14 +50,11 @@ class WordIndex:
 
     @classmethod
     def build(cls, lake: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> WordIndex:
-        """Index the latest wording of every post, in a new folder.
-
-        Postings are many times the size of the posts, so they are not shuffled: each task sorts its own and writes one
-        file per bucket.
-        """
+        """Index the latest wording of every post, in a new folder."""
         index = cls(lake.sparkSession, path)
         placed = postings(lake).withColumn("bucket", _bucket(F.col("word"), buckets))
-        placed.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
+        ranged = placed.repartitionByRange("bucket", "word", F.xxhash64(*POST_KEY))
+        ranged.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
         counts = index._postings().groupBy("word").agg(F.count("*").alias("posts_with_word"))
         counts.sortWithinPartitions("word").write.parquet(f"{path}/words")
         files.write_lines(lake.sparkSession, f"{path}/buckets", [str(buckets)])
@@ -70,11 +71,13 @@ class WordIndex:
         return self._with_counts(in_bucket.where(F.col("word") == wanted))
 
     def search(self, searches: DataFrame) -> DataFrame:
-        """The matches of a keyword search over the indexed lake, found from the postings alone."""
-        wanted = search_words(searches).withColumn("bucket", _bucket(F.col("word"), self._buckets))
-        buckets = wanted.agg(F.collect_set("bucket")).first()[0]
-        in_buckets = self._postings().where(F.col("bucket").isin(buckets))
-        return satisfied_searches(in_buckets.join(broadcast_if_small(wanted.drop("bucket")), "word"), POST_KEY)
+        """The matches of a keyword search over the indexed lake, found from the postings of its words alone."""
+        wanted, found = search_words(searches), self._postings()
+        listed = wanted.select("word", _bucket(F.col("word"), self._buckets)).distinct().take(_MOST_WORDS_PUSHED + 1)
+        if len(listed) <= _MOST_WORDS_PUSHED:
+            found = found.where(F.col("bucket").isin({row[1] for row in listed}))
+            found = found.where(F.col("word").isin([row.word for row in listed]))
+        return satisfied_searches(found.join(broadcast_if_small(wanted), "word"), POST_KEY)
 
     @cached_property
     def _buckets(self) -> int:

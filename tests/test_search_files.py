@@ -1,7 +1,9 @@
 """The bulk files and the word index."""
 
 import json
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from postlake.sources.bulk import export_posts, read_bulk
 from postlake.sources.datasets import post_lake, read_table
 from postlake.sources.word_index import WordIndex
 from tests.compare import assert_matches_sql, assert_same_rows, ordered_rows
+from tests.tables import frame
 
 
 def test_every_action_is_followed_by_its_document_and_ids_are_stable(spark, tmp_path, awkward_dir):
@@ -52,3 +55,17 @@ def test_looking_up_a_word_opens_one_bucket(spark, tmp_path, index):
 def test_the_index_answers_searches_as_the_lake_does(spark, awkward_dir, index):
     matches = index.search(read_table(spark, awkward_dir, "saved_searches"))
     assert_matches_sql(matches, search.KEYWORD_MATCHES_SQL, awkward_dir)
+
+
+def test_a_search_hands_its_words_to_the_scan(spark, index, capsys, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    index.search(frame(spark, "saved_searches", [{"search_id": 1, "terms": "Oar sail"}])).explain()
+    assert re.search(r"PushedFilters: \[In\(word, \[(oar,sail|sail,oar)\]", capsys.readouterr().out)
+
+
+def test_the_files_of_a_bucket_hold_separate_ranges_of_words(spark, tmp_path, awkward_dir, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    WordIndex.build(post_lake(spark, awkward_dir), str(tmp_path), buckets=1)
+    parts = sorted(tmp_path.glob("postings/*/*.parquet"))
+    words = [word for part in parts for word in pq.ParquetFile(part).read()["word"].to_pylist()]
+    assert len(parts) > 1 and words == sorted(words)
