@@ -11,9 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.jobs.hourly import fetch_and_publish
 from postlake.jobs.refresh import (
     STATISTICS_TABLES,
-    StatisticsTables,
+    create_statistics_branch,
     rebuild_statistics,
     refresh_statistics,
     refresh_versioned,
@@ -23,7 +24,7 @@ from postlake.operators.polls import hourly_run, poll_requests
 from postlake.plans import collection, landing, live, networks, posts, predictions, search, statistics, trends, versions
 from postlake.session import build_session
 from postlake.sources.bulk import DEFAULT_INDEX, export_posts
-from postlake.sources.lake import ROWS_PER_FILE, compact_lake, read_lake
+from postlake.sources.lake import ROWS_PER_FILE, Lake, compact_lake, read_lake
 from postlake.sources.search_service import SearchService, save_responses
 from postlake.sources.topics import KafkaTopics, TopicFolder, message_stream
 from postlake.sources.versioned import MAIN, VersionedTable
@@ -69,7 +70,7 @@ def _add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
 
 
 def _add_lake(parser: ArgumentParser) -> None:
-    parser.add_argument("--lake", nargs="+", required=True, help="one path per set of files with the same types")
+    parser.add_argument("--lake", nargs="+", required=True, help="files, folders or globs of Parquet")
 
 
 def _add_responses(parser: ArgumentParser) -> None:
@@ -77,8 +78,8 @@ def _add_responses(parser: ArgumentParser) -> None:
 
 
 def _add_run_id(parser: ArgumentParser) -> None:
-    today = datetime.now(timezone.utc).date().isoformat()
-    parser.add_argument("--run-id", default=today, help="a run appends once per id (default: today's UTC date)")
+    meaning = "a run appends once per id (default: that of an unfinished run, or else today's UTC date)"
+    parser.add_argument("--run-id", help=meaning)
 
 
 def _add_warehouse(parser: ArgumentParser) -> None:
@@ -113,25 +114,53 @@ def _fetch_options(parser: ArgumentParser) -> None:
     wanted.add_argument("--runs", help="table of poll runs and their keywords")
 
 
+def _service(args: Namespace) -> SearchService:
+    return SearchService(args.url, Path(args.token_file).read_text().strip(), connections=args.connections)
+
+
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.parquet(args.runs) if args.runs else hourly_run(spark, args.keywords, datetime.now(timezone.utc))
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch and save the newest hits for some keywords, once an hour, or for the unanswered keywords of poll runs."""
-    service = SearchService(args.url, Path(args.token_file).read_text().strip(), connections=args.connections)
-    runs = spark.read.parquet(args.runs) if args.runs else hourly_run(spark, args.keywords, datetime.now(timezone.utc))
-    save_responses(poll_requests(runs), service, args.responses)
+    save_responses(poll_requests(_runs(spark, args)), _service(args), args.responses)
+
+
+def _add_topics(parser: ArgumentParser) -> None:
+    parser.add_argument("--topics", required=True, help="folder of the topics, or with --kafka of the job's progress")
+    parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    parser.add_argument("--kafka-partitions", type=int, help="partitions of each Kafka topic; needed with --kafka")
+
+
+def _topics(spark: SparkSession, args: Namespace) -> TopicFolder | KafkaTopics:
+    if args.kafka:
+        return KafkaTopics(spark, args.kafka, args.topics, args.kafka_partitions)
+    return TopicFolder(spark, args.topics)
 
 
 def _publish_options(parser: ArgumentParser) -> None:
     _add_responses(parser)
-    parser.add_argument("--topics", required=True, help="folder of the topics, or with --kafka of the checkpoint")
-    parser.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    parser.add_argument("--runs", help="table of poll runs; only responses to a run's own keywords are published")
-    parser.add_argument("--keywords", help="publish only these keywords, separated by commas")
+    _add_topics(parser)
+    parser.add_argument("--runs", help="table of poll runs; responses to other keywords than their run's are held")
+    parser.add_argument("--keywords", help="publish only these keywords, separated by commas, and hold the rest")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the hits of newly saved responses to their topics."""
-    topics = KafkaTopics(spark, args.kafka, args.topics) if args.kafka else TopicFolder(spark, args.topics)
-    publish_responses(args.responses, topics, spark.read.parquet(args.runs) if args.runs else None, args.keywords)
+    runs = spark.read.parquet(args.runs) if args.runs else None
+    publish_responses(args.responses, _topics(spark, args), runs, args.keywords)
+
+
+def _hourly_options(parser: ArgumentParser) -> None:
+    _fetch_options(parser)
+    _add_topics(parser)
+    parser.add_argument("--override", help="keywords, separated by commas, to take this time instead")
+
+
+def _hourly(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the newest hits for the configured keywords, or for others this once, and publish them."""
+    fetch_and_publish(_runs(spark, args), _service(args), args.responses, _topics(spark, args), args.override)
 
 
 def _consume_options(parser: ArgumentParser) -> None:
@@ -166,7 +195,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     if kind is SearchAlerts:
         consumer = SearchAlerts(spark, args.root, spark.read.parquet(args.searches))
     elif kind is IncrementalStatistics:
-        consumer = IncrementalStatistics(spark, args.root, StatisticsTables(_warehouse(spark, args)))
+        consumer = IncrementalStatistics(spark, args.root, _warehouse(spark, args))
     else:
         consumer = kind(spark, args.root)
     if isinstance(consumer, (CurrentPosts, IncrementalStatistics)):
@@ -181,15 +210,18 @@ def _refresh_options(parser: ArgumentParser) -> None:
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--replace", action="store_true", help="replace the tables' rows instead of appending")
     mode.add_argument("--versioned", action="store_true", help="append to versioned tables and tag the run")
+    parser.add_argument("--branch", help="with --versioned, the branch to append to (default: main)")
     parser.add_argument("--partition-authors", action="store_true", help="partition a new author table by author")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Compute the five statistics over the whole lake, and append them to their tables or replace those."""
+    if args.branch is not None and not args.versioned:
+        raise SystemExit("--branch needs --versioned")
     if args.replace:
         rebuild_statistics(_warehouse(spark, args), args.lake, args.partition_authors)
     elif args.versioned:
-        refresh_versioned(_warehouse(spark, args), args.lake, args.run_id)
+        refresh_versioned(_warehouse(spark, args), args.lake, args.run_id, MAIN if args.branch is None else args.branch)
     else:
         refresh_statistics(_warehouse(spark, args), args.lake, args.run_id, args.partition_authors)
 
@@ -222,6 +254,16 @@ def _versions(spark: SparkSession, args: Namespace) -> None:
         _deliver(result, args)
 
 
+def _branch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", help="name of the branch")
+    _add_warehouse(parser)
+
+
+def _branch(spark: SparkSession, args: Namespace) -> None:
+    """Start a branch in all five versioned tables, for 'refresh --versioned --branch' to append to."""
+    create_statistics_branch(_warehouse(spark, args), args.name)
+
+
 def _route_options(parser: ArgumentParser) -> None:
     _add_responses(parser)
     _add_warehouse(parser)
@@ -236,13 +278,36 @@ def _route(spark: SparkSession, args: Namespace) -> None:
 
 def _compact_options(parser: ArgumentParser) -> None:
     _add_lake(parser)
-    parser.add_argument("--output", required=True, help="folder of the compacted lake")
+    parser.add_argument("--output", help="lake to gather the files in (default: compact each lake where it is)")
     parser.add_argument("--max-rows-per-file", type=int, default=ROWS_PER_FILE)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake as a few compressed files per load day."""
-    compact_lake(spark, args.lake, args.output, args.max_rows_per_file)
+    if args.output:
+        compact_lake(spark, args.lake, args.output, args.max_rows_per_file)
+    else:
+        for path in args.lake:
+            Lake(spark, path).compact(args.max_rows_per_file)
+
+
+def _add_own_lake(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="folder of a lake that this library wrote")
+
+
+def _backfill_options(parser: ArgumentParser) -> None:
+    _add_own_lake(parser)
+    parser.add_argument("--files", nargs="+", required=True, help="Parquet with all rows of the days to replace")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replace whole load days of a lake with the rows of other files."""
+    Lake(spark, args.lake).replace_days(read_lake(spark, *args.files))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the author and wording of every post that was seen deleted from a lake."""
+    Lake(spark, args.lake).erase_deleted_posts()
 
 
 def _export_options(parser: ArgumentParser) -> None:
@@ -281,11 +346,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "fetch": (_fetch_options, _fetch),
     "publish": (_publish_options, _publish),
+    "hourly": (_hourly_options, _hourly),
     "consume": (_consume_options, _consume),
     "refresh": (_refresh_options, _refresh),
     "versions": (_versions_options, _versions),
+    "branch": (_branch_options, _branch),
     "route": (_route_options, _route),
     "compact": (_compact_options, _compact),
+    "backfill": (_backfill_options, _backfill),
+    "erase": (_add_own_lake, _erase),
     "export": (_export_options, _export),
     "index": (_index_options, _index),
     "query": (_query_options, _query),

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.numbers import checked_int
@@ -17,10 +18,10 @@ from postlake.operators.relational import union_all
 from postlake.operators.totals import TOTAL_COLUMNS, lake_totals, totals_by
 from postlake.scratch import materialized
 from postlake.session import run_together
-from postlake.sources import files
 from postlake.sources.batches import BatchFolder
+from postlake.sources.journal import Journal
 from postlake.sources.lake import read_lake
-from postlake.sources.versioned import MAIN, VersionedTable
+from postlake.sources.versioned import MAIN, VersionedTable, VersionError
 from postlake.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,11 @@ TOPIC_COUNTS = Table("topic_count", {"topic": "string", "count": "int"}, ("topic
 TOPIC_SCORES = Table("avg_score_per_topic", {"topic": "string", "avg_score": "double"}, ("topic",))
 STATISTICS_TABLES = (AUTHOR_COUNTS, DAY_COUNTS, AUTHOR_DAY_COUNTS, TOPIC_COUNTS, TOPIC_SCORES)
 
+_AUTHORS_FROM_DAYS = """
+SELECT user_name, coalesce(try_cast(sum(count) AS INT), raise_error('count overflows int')) AS count
+FROM {days} WHERE user_name IS NOT NULL GROUP BY user_name
+"""
+
 
 def _by_grain(lake: DataFrame) -> DataFrame:
     """The lake's totals, in an order that lets each table skip the others' rows once they are stored."""
@@ -67,44 +73,67 @@ def _as_one_table(tables: Iterable[tuple[Table, DataFrame]]) -> DataFrame:
     return union_all(parts).select("table_name", "date", "user_name", "topic", "count", "avg_score")
 
 
-def _run_folder(runs: str, run_id: str) -> str:
-    return f"{runs}/run-{quote(run_id, safe='')}"
+class _Runs:
+    """The runs of a nightly job. Each stores its totals first and fills the tables from them.
+
+    So the five tables agree even if the lake grows before a restart. ``fill`` gets the totals, the run's id, its branch
+    and a folder of its own, and must be safe to call again.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, fill: Callable[[DataFrame, str, str, str], None]):
+        self._spark, self._path, self._fill = warehouse.spark, f"{warehouse.location}/{name}", fill
+        self._journal = Journal(self._spark, f"{self._path}/journal")
+
+    def run(self, lake: DataFrame, run_id: str | None, branch: str = MAIN) -> None:
+        """Complete the run that was left unfinished, if any, and then this one, unless it has been done.
 
+        Without an id, this is that unfinished run if it has the same branch, and otherwise the run of today's UTC date.
+        """
+        if unfinished := self._journal.unfinished():
+            self._finish(**unfinished)
+            if unfinished["branch"] == branch and run_id in (None, unfinished["run_id"]):
+                return
+        run_id = run_id or datetime.now(timezone.utc).date().isoformat()
+        name = f"run-{quote(run_id, safe='')}+{quote(branch, safe='')}"
+        if self._journal.is_finished(name):
+            logger.warning("run %s has already appended its statistics, and appends nothing again", run_id)
+            return
+        self._totals(name).write(_by_grain(lake), 0)
+        self._journal.add(name=name, run_id=run_id, branch=branch)
+        self._finish(name, run_id, branch)
+
+    def _totals(self, name: str) -> BatchFolder:
+        return BatchFolder(self._spark, f"{self._path}/{name}/totals", TOTAL_COLUMNS)
 
-def _run_totals(spark: SparkSession, run: str) -> BatchFolder:
-    return BatchFolder(spark, f"{run}/totals", TOTAL_COLUMNS)
+    def _finish(self, name: str, run_id: str, branch: str) -> None:
+        self._fill(self._totals(name).read(), run_id, branch, f"{self._path}/{name}/appends")
+        self._journal.mark_finished(name)
 
 
 class StatisticsTables:
     """The five tables in a warehouse. Those that are missing are created; existing ones are kept.
 
     ``partition_authors`` gives the author table one partition per author, which suits only a lake with few of them.
+    ``authors_as_view`` makes it a view over the table of days and authors instead, which never has to be written.
     """
 
-    def __init__(self, warehouse: Warehouse, partition_authors: bool = False):
+    def __init__(self, warehouse: Warehouse, partition_authors: bool = False, authors_as_view: bool = False):
         self._warehouse, self._spark = warehouse, warehouse.spark
-        self._runs = f"{warehouse.location}/refresh_runs"
         authors = replace(AUTHOR_COUNTS, partition_by=("user_name",)) if partition_authors else AUTHOR_COUNTS
         self.tables = tuple(authors if table is AUTHOR_COUNTS else table for table in STATISTICS_TABLES)
-        for table in self.tables:
+        self._written = [table for table in self.tables if not (authors_as_view and table is authors)]
+        for table in self._written:
             warehouse.create(table)
+        if authors_as_view:
+            warehouse.create_view(authors, _AUTHORS_FROM_DAYS.format(days=warehouse.name_of(AUTHOR_DAY_COUNTS)))
 
-    def append(self, lake: DataFrame, run_id: str) -> None:
-        """Append the statistics of the whole lake, once per ``run_id``.
+    def append(self, lake: DataFrame, run_id: str | None = None) -> None:
+        """Append the statistics of the whole lake, once per ``run_id``."""
 
-        A run stores its totals first and fills the tables from them. So the five tables agree even if the lake grows
-        before a restart, and a run that was left unfinished is completed before the next one writes.
-        """
-        this_run = _run_folder(self._runs, run_id)
-        _run_totals(self._spark, this_run).write(_by_grain(lake), 0)
-        runs = [f"{self._runs}/{name}" for name in files.names_in(self._spark, self._runs, "run-")]
-        unfinished = [run for run in runs if not files.exists(self._spark, f"{run}/finished")]
-        if this_run not in unfinished:
-            logger.warning("run %s has already appended its statistics, and appends nothing again", run_id)
-        # A run that has started to append must end before any other does.
-        for run in sorted(unfinished, key=lambda run: not files.exists(self._spark, f"{run}/journal")):
-            if _run_totals(self._spark, run).path_of(0):
-                self._finish(run)
+        def fill(totals: DataFrame, _run_id: str, _branch: str, journal: str) -> None:
+            self._for_each_table(lambda table: self._warehouse.append_once(table, table_rows(table, totals), journal))
+
+        _Runs(self._warehouse, "refresh_runs", fill).run(lake, run_id)
 
     def replace(self, totals: DataFrame, keep_other_days: bool = False) -> None:
         """Make the tables show just these totals. The day tables can keep the days that the totals don't cover."""
@@ -121,19 +150,17 @@ class StatisticsTables:
         """The rows of all five tables under their ``table_name``. Columns that a table lacks are null."""
         return _as_one_table((table, self._warehouse.read(table)) for table in self.tables)
 
-    def _finish(self, run: str) -> None:
-        totals, journal = _run_totals(self._spark, run).read(), f"{run}/journal"
-        self._for_each_table(lambda table: self._warehouse.append_once(table, table_rows(table, totals), journal))
-        files.write_lines(self._spark, f"{run}/finished")
-
     def _for_each_table(self, write: Callable[[Table], None]) -> None:
-        run_together(self._spark, [partial(write, table) for table in self.tables])
+        run_together(self._spark, [partial(write, table) for table in self._written])
 
 
 def refresh_statistics(
-    warehouse: Warehouse, lake_paths: Sequence[str], run_id: str, partition_authors: bool = False
+    warehouse: Warehouse, lake_paths: Sequence[str], run_id: str | None = None, partition_authors: bool = False
 ) -> StatisticsTables:
-    """Append totals over all history to the five tables. A run restarted under its id appends nothing twice."""
+    """Append totals over all history to the five tables. A restarted run appends nothing twice.
+
+    Without an id, this continues the run that was left unfinished, also on a later day, or else is today's run.
+    """
     tables = StatisticsTables(warehouse, partition_authors)
     tables.append(read_lake(warehouse.spark, *lake_paths), run_id)
     return tables
@@ -149,22 +176,44 @@ def rebuild_statistics(
     return tables
 
 
-def refresh_versioned(warehouse: Warehouse, lake_paths: Sequence[str], run_id: str) -> None:
-    """Append to five versioned tables instead. Each run is a snapshot, and a tag named ``run_id`` keeps its report.
+def refresh_versioned(
+    warehouse: Warehouse, lake_paths: Sequence[str], run_id: str | None = None, branch: str = MAIN
+) -> None:
+    """Append to a branch of five versioned tables instead, as one snapshot in each.
 
-    Snapshot and tag commit together, so a restarted run fills only the tables that lack the tag, from the same totals.
+    On main, a tag named after the run keeps its report. The log notes the run with each snapshot, so a restart fills
+    only the tables that lack it. Unless all five tables have the branch, nothing is written.
     """
-    spark = warehouse.spark
-    stored = _run_totals(spark, _run_folder(f"{warehouse.location}/versioned_runs", run_id))
-    stored.write(_by_grain(read_lake(spark, *lake_paths)), 0)
-    totals = stored.read()
+    tables = [(table, VersionedTable(warehouse, table)) for table in STATISTICS_TABLES]
+    for table, versioned in tables:
+        if branch != MAIN and versioned.kind_of(branch) != "branch":
+            raise VersionError(f"{table.name} has no branch {branch!r}")
+    runs = _Runs(warehouse, "versioned_runs", partial(_fill_versioned, tables))
+    runs.run(read_lake(warehouse.spark, *lake_paths), run_id, branch)
+
+
+def _fill_versioned(
+    tables: list[tuple[Table, VersionedTable]], totals: DataFrame, run_id: str, branch: str, _folder: str
+) -> None:
+    def append(table: Table, versioned: VersionedTable) -> None:
+        logged = versioned.log().where((F.col("run_id") == run_id) & (F.col("ref_name") == branch))
+        # The branch of an interrupted run may have been dropped since, and its id may have been taken as a name.
+        if logged.isEmpty() and (branch == MAIN or versioned.kind_of(branch) == "branch"):
+            tag = run_id if branch == MAIN and versioned.kind_of(run_id) is None else None
+            versioned.append(table_rows(table, totals), branch, tag, run_id)
+
+    run_together(totals.sparkSession, [partial(append, *pair) for pair in tables])
+
+
+def create_statistics_branch(warehouse: Warehouse, branch: str) -> None:
+    """Start a branch at main's head in each of the five versioned tables that doesn't have it yet."""
 
-    def append(table: Table) -> None:
+    def create(table: Table) -> None:
         versioned = VersionedTable(warehouse, table)
-        if run_id not in versioned.names("tag"):
-            versioned.append(table_rows(table, totals), tag=run_id)
+        if versioned.kind_of(branch) != "branch":
+            versioned.create_branch(branch)
 
-    run_together(spark, [partial(append, table) for table in STATISTICS_TABLES])
+    run_together(warehouse.spark, [partial(create, table) for table in STATISTICS_TABLES])
 
 
 def read_versioned(warehouse: Warehouse, name: str = MAIN) -> DataFrame:

@@ -12,7 +12,7 @@ from postlake.streaming.ingest import publish_responses
 from postlake.streaming.loaders import LakeLoader, SearchLoader
 
 
-def run_route(responses_path: str, root: str, warehouse: Warehouse, run_id: str) -> StatisticsTables:
+def run_route(responses_path: str, root: str, warehouse: Warehouse, run_id: str | None = None) -> StatisticsTables:
     """Carry every new response through the topics, lake and search documents under ``root``, then refresh the tables.
 
     Each stage records its own progress. After a stop anywhere, calling this again with the same ``run_id`` loses and
@@ -21,6 +21,6 @@ def run_route(responses_path: str, root: str, warehouse: Warehouse, run_id: str)
     spark = warehouse.spark
     topics = TopicFolder(spark, f"{root}/topics")
     publish_responses(responses_path, topics)
-    lake, search = LakeLoader(spark, f"{root}/lake"), SearchLoader(spark, f"{root}/search", keep_rejects=False)
-    run_together(spark, [partial(loader.run, topics.stream()) for loader in (lake, search)])
-    return refresh_statistics(warehouse, [lake.lake_path], run_id)
+    loader, search = LakeLoader(spark, f"{root}/lake"), SearchLoader(spark, f"{root}/search", keep_rejects=False)
+    run_together(spark, [partial(consumer.run, topics.stream()) for consumer in (loader, search)])
+    return refresh_statistics(warehouse, [loader.lake.path], run_id)

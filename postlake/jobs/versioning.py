@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlake.functions.numbers import checked_int
+from postlake.functions.times import load_day
+from postlake.operators.relational import computed_once
 from postlake.operators.rollups import daily_counts
+from postlake.scratch import materialized
 from postlake.sources.versioned import MAIN, Statement, VersionedTable, numbered
 from postlake.sources.warehouse import Table
 
@@ -24,8 +27,8 @@ AUTHOR_DAYS = Table("author_days", {"date": "date", "user_name": "string", "coun
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 
-def _stored_counts(lake: DataFrame, *keys: str) -> DataFrame:
-    return daily_counts(lake, *keys).withColumn("count", checked_int(F.col("count")))
+def _stored_counts(lake: DataFrame) -> DataFrame:
+    return daily_counts(lake).withColumn("count", checked_int(F.col("count")))
 
 
 def release_report(table: VersionedTable, lake: DataFrame, branch: str, tag: str) -> None:
@@ -54,15 +57,18 @@ def _appended_rows(counts: DataFrame, group: list[Row], accepted: list[int]) ->
 def replay_statements(table: VersionedTable, statements: DataFrame, lake: DataFrame, per_commit: int = 200) -> None:
     """Carry out statements in id order. An append adds the lake's counts per day and author, from one day to another.
 
-    Whether a statement is valid depends on all before it, so they are decided in turn, ``per_commit`` at a time. All
-    appends of a commit share one pass over the lake. After a stop, statements that were committed are skipped.
+    Whether a statement is valid depends on all before it, so they are read and decided in turn, ``per_commit`` at a
+    time. The lake is counted once, for the days asked for. After a stop, statements that were committed are skipped.
     """
-    counts = _stored_counts(lake, "user_name")
-    for group in _groups(statements, per_commit):
-        issued = (
-            Statement(row.statement_id, _EPOCH + timedelta(microseconds=row.issued_at), row.verb, row.ref_name)
-            for row in group
-        )
-        for outcome in table.apply(issued, partial(_appended_rows, counts, group)):
-            if outcome.refusal:
-                logger.info("statement %d was refused: %s", outcome.statement_id, outcome.refusal)
+    first, last = statements.agg(F.min(F.unix_date("from_day")), F.max(F.unix_date("to_day"))).first()
+    asked_for = computed_once(lake, "date", load_day()).where(F.unix_date("date").between(first, last))
+    counted = asked_for.groupBy("date", "user_name").agg(checked_int(F.count("*")).alias("count"))
+    with materialized(counted, "author-days") as counts:
+        for group in _groups(statements, per_commit):
+            issued = (
+                Statement(row.statement_id, _EPOCH + timedelta(microseconds=row.issued_at), row.verb, row.ref_name)
+                for row in group
+            )
+            for outcome in table.apply(issued, partial(_appended_rows, counts, group)):
+                if outcome.refusal:
+                    logger.info("statement %d was refused: %s", outcome.statement_id, outcome.refusal)

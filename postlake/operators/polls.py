@@ -38,14 +38,15 @@ def poll_requests(runs: DataFrame, keywords: str | None = None) -> DataFrame:
     return runs.select("run_id", "started_at", F.explode(F.array_distinct(_run_keywords(keywords))).alias("topic"))
 
 
-def requested_responses(responses: DataFrame, runs: DataFrame | None, keywords: str | None = None) -> DataFrame:
-    """The responses to a keyword of their own run. Without runs, those to ``keywords``; without either, all."""
-    if runs is not None:
-        asked = poll_requests(runs, keywords).select("run_id", "topic")
-        return responses.join(asked, ["run_id", "topic"], "left_semi")
-    if keywords is not None:
-        return responses.where(F.col("topic").isin(keywords.split(",")))
-    return responses
+def with_requested(responses: DataFrame, runs: DataFrame | None, keywords: str | None = None) -> DataFrame:
+    """Mark as ``requested`` the responses to a keyword of their run; without runs, those to ``keywords``, or all."""
+    if runs is None:
+        return responses.withColumn("requested", F.lit(keywords is None or F.col("topic").isin(keywords.split(","))))
+    # Run ids rise with time, so this range lets the scan skip nearly all of a long table of runs.
+    first, last = responses.agg(F.min("run_id"), F.max("run_id")).first()
+    asked = poll_requests(runs.where(F.col("run_id").between(first, last)), keywords)
+    asked = broadcast_if_small(asked.select("run_id", "topic", F.lit(True).alias("requested")))
+    return responses.join(asked, ["run_id", "topic"], "left").fillna({"requested": False})
 
 
 def poll_health(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def poll_health(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def coverage_gaps(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Full pages whose oldest hit is newer than all that the collector had seen of the topic before.
 
-    Posts created in between fell off the page, and the collector never saw them.
+    Posts created in between fell off the page, and the collector never saw them. A gap with an end that no timestamp
+    can hold is still reported, with its response and length.
     """
     created = F.col("children.created")
     pages = with_children(responses, ["created"]).select(
@@ -122,6 +124,7 @@ def match_topics(runs: DataFrame, responses: DataFrame) -> DataFrame:
     is cut to each length that some keyword has, and the pieces are joined to the keywords on equality.
     """
     topics = poll_requests(runs).where(F.col("topic") != "").select("topic", F.lower("topic").alias("name")).distinct()
+    topics = materialize(topics, "keywords")
     # A short list however many keywords there are: n different lengths take a keyword of at least n characters.
     lengths = sorted(topics.agg(F.collect_set(F.length("name"))).first()[0]) or [1]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlake.operators import listings, polls
 from postlake.operators.messages import decode_messages
 from postlake.plans.common import HITS_CTE, REQUESTS_CTE
-from postlake.schemas import HIT_MEMBERS, POST_FIELDS
+from postlake.schemas import POST_FIELDS
 from postlake.scratch import new_folder
 from postlake.sources.datasets import read_table, table_path
 from postlake.sources.topics import REJECTED, TopicFolder
@@ -34,16 +34,22 @@ FROM (
 
 
 def listing_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per hit of every saved listing, as it was sent. Score and ratio stay out, as they may be any text."""
-    members = [name for name in HIT_MEMBERS if name not in ("score", "upvote_ratio")]
-    return listings.explode_hits(read_table(spark, data_dir, "search_responses"), members)
+    """One row per hit of every saved listing, as it was sent. Score and ratio are text, as they may be any."""
+    return listings.explode_hits(read_table(spark, data_dir, "search_responses"))
+
+
+def _number_or_text_sql(member: str) -> str:
+    """Spark respells a JSON number that has an exponent: 1e-7 becomes 1.0E-7."""
+    number = rf"regexp_replace(upper(hit ->> '{member}'), '^(-?\d)E', '\1.0E')"
+    return f"if(json_type(hit, '$.{member}') = 'DOUBLE', {number}, hit ->> '{member}') AS {member}"
 
 
 RAW_HITS_SQL = f"""
 WITH {HITS_CTE}
 SELECT response_id, position, topic, fetched_at, (hit ->> 'created')::DOUBLE AS created,
     (hit ->> 'created_utc')::DOUBLE AS created_utc, hit ->> 'title' AS title, hit ->> 'selftext' AS selftext,
-    (hit ->> 'over_18')::BOOLEAN AS over_18, hit ->> 'url' AS url, hit ->> 'author' AS author,
+    (hit ->> 'over_18')::BOOLEAN AS over_18, {_number_or_text_sql("upvote_ratio")}, {_number_or_text_sql("score")},
+    hit ->> 'url' AS url, hit ->> 'author' AS author,
     (hit ->> 'wls')::INT AS wls, hit ->> 'subreddit' AS subreddit, hit ->> 'subreddit_type' AS subreddit_type,
     (hit ->> 'subreddit_subscribers')::BIGINT AS subreddit_subscribers
 FROM hits
@@ -84,7 +90,8 @@ WITH {HITS_CTE} SELECT response_id, position, topic, fetched_at, {_POST_FIELDS_S
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing: the channel, key and JSON value that every publishable hit would be sent with."""
-    return response_records(read_table(spark, data_dir, "search_responses")).where(F.col("channel") != REJECTED)
+    records = response_records(read_table(spark, data_dir, "search_responses"))
+    return records.where(F.col("channel") != REJECTED).drop("post_hash")
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.operators import deliveries
+from postlake.operators.erasure import shows_deletion
 from postlake.operators.messages import decode_messages, lake_rows, schema_audit
 from postlake.operators.rollups import quality_report
-from postlake.plans.common import DECIMAL, LAKE_CTE, MESSAGES_CTE
+from postlake.plans.common import DECIMAL, LAKE_CTE, MESSAGES_CTE, POST
 from postlake.schemas import LAKE_COLUMNS, POST_FIELDS
 from postlake.scratch import new_folder
 from postlake.sources.datasets import post_lake, read_table, table_path, topic_messages
-from postlake.sources.lake import compact_lake, read_by_day, read_lake, write_days
+from postlake.sources.lake import Lake, compact_lake, read_lake
 from postlake.streaming.loaders import LakeLoader
 
 
@@ -42,12 +44,26 @@ FROM messages
 """
 
 
+def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark, new_folder(spark, "lake"))
+    lake.add_files([table_path(data_dir, "post_lake")])
+    return lake
+
+
 def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a new lake from archived messages in one batch, by whole load days, and read the lake back."""
+    """Backfill a copy of the lake from archived messages, which replace their whole load days, and read it back."""
     messages = read_table(spark, data_dir, "topic_messages").withColumn("source", F.col("_metadata.file_name"))
-    path = new_folder(spark, "backfill")
-    write_days(lake_rows(messages), path)
-    return read_by_day(spark, path).drop("load_day")
+    lake = _stored_lake(spark, data_dir)
+    lake.replace_days(lake_rows(messages))
+    return lake.read().drop("load_day")
+
+
+BACKFILLED_LAKE_SQL = f"""
+WITH {LAKE_CTE}, landed AS ({LANDED_ROWS_SQL})
+SELECT * FROM landed
+UNION ALL
+SELECT {", ".join(LAKE_COLUMNS)} FROM lake WHERE NOT EXISTS (FROM landed WHERE landed.etl_date::DATE = load_day)
+"""
 
 
 def message_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +110,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake into a new folder as a few compressed files per load day, and read it back."""
     target = new_folder(spark, "compacted")
     compact_lake(spark, [table_path(data_dir, "post_lake")], target)
-    return read_by_day(spark, target)
+    return Lake(spark, target).read()
 
 
 LAKE_BY_DAY_SQL = f"WITH {LAKE_CTE} SELECT {', '.join(LAKE_COLUMNS)}, load_day FROM lake"
@@ -113,3 +129,65 @@ SELECT topic, count(*) AS total_rows, count(*) - count(loaded_at) AS bad_etl_dat
     count(*) - count(DISTINCT ({", ".join(LAKE_COLUMNS)})) AS extra_copies
 FROM lake GROUP BY topic
 """
+
+
+def deleted_post_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the posts that were seen deleted from a copy of the lake, and read it back with a mark on those rows."""
+    lake = _stored_lake(spark, data_dir)
+    lake.erase_deleted_posts()
+    return lake.read().select(*LAKE_COLUMNS, shows_deletion().alias("erased"))
+
+
+ERASED_LAKE_SQL = """
+SELECT * REPLACE (
+    if(erased, '[deleted]', user_name) AS user_name, if(erased, '[deleted]', title) AS title,
+    if(erased, '[deleted]', text) AS text
+)
+FROM (
+    SELECT *, EXISTS (
+        FROM post_lake notice WHERE notice.user_name = '[deleted]' AND notice.text = '[deleted]' AND notice.url <> ''
+            AND notice.url = seen.url AND notice.ts IS NOT DISTINCT FROM seen.ts
+    ) AS erased
+    FROM post_lake seen
+)
+"""
+
+
+def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, the messages that came again or out of order, and how long a consumer would wait for them."""
+    return deliveries.delivery_audit(read_table(spark, data_dir, "topic_messages"))
+
+
+DELIVERY_FAULTS_SQL = """
+SELECT topic, (published_at AT TIME ZONE 'UTC')::DATE AS date,
+    count(*) AS messages, count(*) FILTER (copy > 1) AS resent,
+    count(*) FILTER (delay > 0) AS out_of_order, count(*) FILTER (delay > 3600) AS overdue,
+    max(delay) AS max_delay_seconds
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, published_at, msg_value ORDER BY msg_offset) AS copy,
+        (max(epoch_us(published_at)) OVER (PARTITION BY topic ORDER BY msg_offset) - epoch_us(published_at)) / 1e6
+            AS delay
+    FROM topic_messages
+)
+GROUP BY ALL
+"""
+
+
+def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which nothing was landed, and the files that brought their posts late."""
+    return deliveries.load_outages(post_lake(spark, data_dir))
+
+
+OUTAGES_SQL = f"""
+WITH {LAKE_CTE}, timed AS (SELECT * FROM lake WHERE loaded_at IS NOT NULL AND length(trim(etl_date)) > 10), outages AS (
+    SELECT hour + INTERVAL 1 HOUR AS outage_start, lead(hour) OVER (ORDER BY hour) AS outage_end
+    FROM (SELECT DISTINCT date_trunc('hour', loaded_at) AS hour FROM timed) QUALIFY outage_end > outage_start
+), arrivals AS (
+    SELECT DISTINCT {POST}, filename, loaded_at, date_trunc('hour', make_timestamp((created + 3600) * 1000000)) AS due
+    FROM timed QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY {POST})
+)
+SELECT outage_start, outage_end, date_diff('hour', outage_start, outage_end) AS hours, filename,
+    count(due) AS late_posts, min(loaded_at) AS landed_at
+FROM outages LEFT JOIN arrivals ON due >= outage_start AND due < outage_end AND loaded_at >= outage_end
+GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from postlake.jobs.versioning import AUTHOR_DAYS, release_report, replay_stateme
 from postlake.operators.relational import union_all
 from postlake.plans.common import LAKE_CTE, new_warehouse
 from postlake.sources.datasets import post_lake, read_table
-from postlake.sources.versioned import MAIN, VersionedTable
+from postlake.sources.versioned import VersionedTable
 
 # The branch on which the report is worked on, and the tag under which it is released.
 REPORT_BRANCH = "development"
@@ -22,8 +22,9 @@ def report_versioning(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     release_report(VersionedTable(warehouse, DAY_COUNTS), post_lake(spark, data_dir), REPORT_BRANCH, REPORT_TAG)
     stored = VersionedTable(warehouse, DAY_COUNTS)
-    first_snapshot = stored.read(stored.snapshot_ids()[0]).withColumn("version_name", F.lit("first_snapshot"))
-    return union_all([stored.read_each([MAIN, REPORT_BRANCH, REPORT_TAG], "version_name"), first_snapshot])
+    first_snapshot = stored.read(stored.snapshots().agg(F.min("snapshot_id")).first()[0])
+    named = stored.read_names().withColumnRenamed("ref_name", "version_name")
+    return union_all([named, first_snapshot.withColumn("version_name", F.lit("first_snapshot"))])
 
 
 REPORT_VERSIONS_SQL = f"""
@@ -99,8 +100,7 @@ FROM states WHERE turn > 0
 
 def branch_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every live branch, newest day first."""
-    table = _replayed(spark, data_dir)
-    return table.read_each(table.names("branch"), "ref_name").orderBy(F.desc("date"), "user_name", "ref_name")
+    return _replayed(spark, data_dir).read_names("branch").orderBy(F.desc("date"), "user_name", "ref_name")
 
 
 BRANCH_ROWS_SQL = f"""
@@ -112,8 +112,7 @@ ORDER BY date DESC
 
 def tag_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that main held when each tag was made."""
-    table = _replayed(spark, data_dir)
-    return table.read_each(table.names("tag"), "ref_name")
+    return _replayed(spark, data_dir).read_names("tag")
 
 
 TAG_ROWS_SQL = f"""
@@ -124,8 +123,7 @@ SELECT ref_name, date, user_name, count FROM refs JOIN visible ON snapshot_id =
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time travel: the rows as of every snapshot, those of dropped branches included."""
-    table = _replayed(spark, data_dir)
-    return table.read_each(table.snapshot_ids(), "snapshot_id", "bigint")
+    return _replayed(spark, data_dir).read_snapshots()
 
 
 SNAPSHOT_ROWS_SQL = f"WITH {_VERSIONS_CTE} SELECT snapshot_id, date, user_name, count FROM visible"
@@ -160,8 +158,7 @@ FROM snapshots LEFT JOIN visible USING (snapshot_id) GROUP BY ALL
 
 def branch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which each branch and tag differs from main."""
-    table = _replayed(spark, data_dir)
-    return table.diff(table.names())
+    return _replayed(spark, data_dir).diff()
 
 
 DIFFERENCES_FROM_MAIN_SQL = f"""

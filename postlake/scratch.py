@@ -30,8 +30,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/postlake-{label}-{uuid.uuid4().hex}"
+def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    return f"{(parent or _shared_folder(spark)).rstrip('/')}/postlake-{label}-{uuid.uuid4().hex}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,6 +41,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder in the shared one, or in ``parent``. It goes if the block succeeds, and else stays for a restart."""
+    path = files.qualified(spark, _unused_path(spark, label, parent))
+    yield path
+    file_system, own_folder = files.resolve(spark, path)
+    file_system.delete(own_folder, True)
+
+
 class _Intermediate:
     """Rows written to a folder made for them alone, which is deleted when the application ends at the latest."""
 

@@ -1,7 +1,7 @@
 """Tables that take their rows in numbered batches, each of which counts once and only when it is complete.
 
-They are plain folders of Parquet with one writer. Nothing in them is ever overwritten or deleted, so a job that is
-restarted sees exactly what its interrupted batch saw.
+They are plain folders of Parquet with one writer. Nothing in them is ever overwritten, so a job that is restarted sees
+exactly what its interrupted batch saw.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from postlake.operators.relational import join_on, local_rows
 from postlake.schemas import Columns, ddl
 from postlake.scratch import materialized
 from postlake.sources import files
+from postlake.sources.journal import Journal
 
-# A lookup that touches more days than this reads them all.
-_MOST_DAYS_LISTED = 1000
+# Days this far apart, about eleven years, share a folder. That bounds every list of days, whatever the data holds.
+_DAY_FOLDERS = 4096
 
 
 class BatchFolder:
@@ -29,22 +31,24 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str, columns: Columns, file_format: str = "parquet"):
         self._spark, self._path, self._columns, self._format = spark, path, columns, file_format
 
-    def paths(self, after: int = -1, before: float = math.inf) -> dict[int, str]:
-        """The folder of each complete batch between two numbers, in batch order."""
-        attempts = sorted((int(name.split("-")[1]), name) for name in files.names_in(self._spark, self._path, "batch-"))
-        wanted = ((batch, f"{self._path}/{name}") for batch, name in attempts if after < batch < before)
-        return {batch: path for batch, path in wanted if files.exists(self._spark, f"{path}/_SUCCESS")}
+    def paths(self, prefix: str = "batch-") -> dict[int, str]:
+        """The folder of each complete batch, in batch order."""
+        attempts = sorted((int(name.split("-")[1]), name) for name in files.names_in(self._spark, self._path, prefix))
+        folders = ((batch, f"{self._path}/{name}") for batch, name in attempts)
+        return {batch: path for batch, path in folders if files.exists(self._spark, f"{path}/_SUCCESS")}
 
     def path_of(self, batch: int) -> str | None:
         """The folder of a batch, or None if it isn't complete."""
-        return self.paths(batch - 1, batch + 1).get(batch)
+        return self.paths(f"batch-{batch:010d}-").get(batch)
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, unless it is stored already."""
-        if not self.path_of(batch):
-            writer = rows.select(*self._columns).write.format(self._format)
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(f"{self._path}/batch-{batch:010d}-{uuid.uuid4().hex}")
+    def write(self, rows: DataFrame, batch: int) -> str | None:
+        """Store a batch and return its new folder, unless it is stored already."""
+        if self.path_of(batch):
+            return None
+        path = f"{self._path}/batch-{batch:010d}-{uuid.uuid4().hex}"
+        writer = rows.select(*self._columns).write.format(self._format)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return path
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
         """The rows of some batch folders, or of all."""
@@ -54,63 +58,86 @@ class BatchFolder:
         return self._spark.read.format(self._format).schema(ddl(self._columns)).load(chosen)
 
 
+class _Period(NamedTuple):
+    """A keyed table from one fold to the next: each day's folder as the fold left it, and the batches since."""
+
+    first_batch: int
+    days: dict[int, str]
+    changes: BatchFolder
+
+    def changes_before(self, batch: float) -> list[str]:
+        return [path for number, path in self.changes.paths().items() if number < batch]
+
+
 class KeyedTable:
     """One current row per key, nulls equal. A batch writes only the rows that it changes, and the latest write wins.
 
-    Every ``fold_every`` batches the current rows are written out together, which bounds the work of a read. ``day`` is
-    an optional date computed from the keys. Files are sorted by it, so that a lookup skips the days it doesn't touch.
+    Older rows lie in one folder per ``day``, a date computed from the keys, so a lookup opens only its own days and the
+    latest batches. Every ``fold_every`` batches those are folded into the days that they changed; other days are
+    neither read nor written. What a fold supersedes stays for its readers until the next one.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        keys: Sequence[str],
-        day: Column | None = None,
-        fold_every: int = 24,
+        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], day: Column, fold_every: int = 24
     ):
-        stored = {**columns, "_day": "int", "_batch": "bigint", "_removed": "boolean"}
-        self._changes = BatchFolder(spark, f"{path}/changes", stored)
-        self._folds = BatchFolder(spark, f"{path}/folded", stored)
+        self._spark, self._path = spark, path
+        self._stored = {**columns, "_day": "int", "_batch": "bigint", "_removed": "boolean"}
         self._columns, self._keys, self._fold_every = list(columns), list(keys), fold_every
-        self._day = None if day is None else F.coalesce(F.unix_date(day), F.lit(0))
+        self._day = F.pmod(F.coalesce(F.unix_date(day), F.lit(0)), F.lit(_DAY_FOLDERS))
+        self._folds = Journal(spark, f"{path}/folds")
+        self._own_folders: set[str] = set()
+
+    def next_batch(self) -> int:
+        """One more than the latest batch written."""
+        period = self._period()
+        return max(period.changes.paths(), default=period.first_batch - 1) + 1
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been written. Batches come in order, so a later one shows that too."""
-        return bool(self._changes.paths(after=batch - 1))
+        return batch < self.next_batch()
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that were current before a batch."""
-        return self._visible(self._surviving_writes(self._live_paths(before)))
+    def read(self) -> DataFrame:
+        period = self._period()
+        return self._current_rows(period, list(period.days.values()), period.changes_before(math.inf))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
-        return self._visible(self._changes.read([self._changes.path_of(batch)]))
-
-    def lookup(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
-        """The rows of :meth:`read` that agree with some ``wanted`` row in the key columns that it has."""
-        paths = self._live_paths(before)
-        stored = self._changes.read(paths)
-        if paths:
-            keys = [key for key in self._keys if key in wanted.columns]
-            stored = join_on(self._on_days_of(wanted, stored), wanted.select(*keys).distinct(), keys, "left_semi")
-        return self._visible(self._latest_writes(stored) if len(paths) > 1 else stored)
+        changes = self._period(batch).changes
+        return self._visible(changes.read([changes.path_of(batch)]))
+
+    def lookup(self, wanted: DataFrame, before: float = math.inf, keys: Sequence[str] | None = None) -> DataFrame:
+        """The rows, current or current before a batch, that agree with a ``wanted`` row in all keys or in some.
+
+        The keys compared must decide the day.
+        """
+        period, keys = self._period(before), keys or self._keys
+        paths = period.changes_before(before)
+        if not paths and not period.days:
+            return self._visible(period.changes.read([]))
+        days = [day for (day,) in wanted.select(self._day).distinct().collect()]
+        stored = period.changes.read(paths + [period.days[day] for day in days if day in period.days])
+        found = join_on(stored.where(F.col("_day").isin(days)), wanted.select(*keys).distinct(), keys, "left_semi")
+        return self._visible(self._latest_writes(found) if len(paths) + bool(period.days) > 1 else found)
+
+    def load(self, rows: DataFrame) -> None:
+        """Store a large first batch, number 0, straight in the days' folders, unless the table has begun."""
+        if not self.has(0):
+            self._write_days(rows, 1, kept={})
 
     def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or update ``rows``. A batch given again changes nothing."""
         if self.has(batch):
             return
-        self._changes.write(self._stored_form(rows, batch, removed), batch)
-        if len(self._live_paths(batch + 1)) > self._fold_every:
-            self._folds.write(self._stored_form(self.read(batch + 1), batch), batch)
+        if len((period := self._period()).changes.paths()) >= self._fold_every:
+            self._fold(period, batch)
+        self._own_folders.add(self._period().changes.write(self._stored_form(rows, batch, removed), batch))
 
     def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Upsert ``combine(rows, stored rows with their keys)``. A batch given again changes nothing."""
         if self.has(batch):
             return
         # A lookup reads the rows again, so they are stored first unless there is nothing to look up.
-        with materialized(rows, "batch") if self._live_paths(batch) else nullcontext(rows) as new:
+        with materialized(rows, "batch") if self.has(0) else nullcontext(rows) as new:
             self.upsert(combine(new, self.lookup(new, batch)), batch)
 
     def add(self, rows: DataFrame, batch: int) -> None:
@@ -119,44 +146,68 @@ class KeyedTable:
         self.merge(rows, batch, lambda new, stored: new.unionByName(stored).groupBy(*self._keys).agg(*sums))
 
     def expired_paths(self) -> list[str]:
-        """The folders that neither a reader nor a restart of the latest batch needs, for a retention job to delete."""
-        changes = self._changes.paths()
-        latest = max(changes, default=0)
-        needed = {changes.get(latest), *self._live_paths(latest), *self._live_paths(math.inf)}
-        return [path for path in (*self._folds.paths().values(), *changes.values()) if path not in needed]
+        """The superseded folders that earlier runs wrote, for a retention job to delete. A run deletes only its own."""
+        periods = [self._period_after(fold) for fold in range(self._folds.count() + 1)]
+        older = set().union(*map(self._folders, periods[:-2]))
+        needed = set().union(*map(self._folders, periods[-2:]))
+        return sorted(path for path in older - needed if files.exists(self._spark, path))
+
+    def _period_after(self, fold: int) -> _Period:
+        entry = self._folds.entry(fold) if fold else {"first_batch": 0, "days": {}}
+        days = {int(day): f"{self._path}/{folder}" for day, folder in entry["days"].items()}
+        changes = BatchFolder(self._spark, f"{self._path}/changes/{fold}", self._stored)
+        return _Period(entry["first_batch"], days, changes)
+
+    def _period(self, batch: float = math.inf) -> _Period:
+        """The period that a batch falls in, or the latest."""
+        periods = map(self._period_after, range(self._folds.count(), -1, -1))
+        return next(period for period in periods if period.first_batch <= batch)
+
+    @staticmethod
+    def _folders(period: _Period) -> set[str]:
+        return {*period.days.values(), *period.changes.paths().values()}
+
+    def _fold(self, period: _Period, next_batch: int) -> None:
+        changes = period.changes_before(next_batch)
+        changed = {day for (day,) in period.changes.read(changes).select("_day").distinct().collect()}
+        rows = self._current_rows(period, [path for day, path in period.days.items() if day in changed], changes)
+        expired = self._own_folders - self._folders(period)
+        self._write_days(rows, next_batch, kept={day: path for day, path in period.days.items() if day not in changed})
+        for path in expired:
+            file_system, own_folder = files.resolve(self._spark, path)
+            file_system.delete(own_folder, True)
+        self._own_folders -= expired
+
+    def _write_days(self, rows: DataFrame, next_batch: int, kept: dict[int, str]) -> None:
+        """Begin a period whose days are those of these rows and the ``kept`` ones."""
+        path = f"{self._path}/days/before-{next_batch:010d}-{uuid.uuid4().hex}"
+        stored = self._stored_form(rows, next_batch - 1).withColumn("day_number", F.col("_day"))
+        stored.hint("rebalance", "day_number").write.partitionBy("day_number").parquet(path)
+        names = files.names_in(self._spark, path, "day_number=")
+        written = {int(name.split("=")[1]): f"{path}/{name}" for name in names}
+        days = {day: folder.removeprefix(f"{self._path}/") for day, folder in (kept | written).items()}
+        self._folds.add(first_batch=next_batch, days=days)
+        self._own_folders.update(written.values())
 
     def _stored_form(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> DataFrame:
         rows = rows.select(*self._columns, F.lit(False).alias("_removed"))
         if removed is not None:
             rows = rows.unionByName(removed.select(*self._keys, F.lit(True).alias("_removed")), True)
         rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        if self._day is None:
-            return rows.withColumn("_day", F.lit(0))
         return rows.withColumn("_day", self._day).sortWithinPartitions("_day")
 
     def _visible(self, writes: DataFrame) -> DataFrame:
         return writes.where("NOT _removed").select(*self._columns)
 
-    def _live_paths(self, before: float) -> list[str]:
-        """The latest fold and the changes since."""
-        folds = self._folds.paths(before=before)
-        latest = max(folds, default=-1)
-        later = list(self._changes.paths(latest, before).values())
-        return [folds[latest], *later] if folds else later
-
-    def _on_days_of(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
-        if self._day is None:
-            return stored
-        days = [day for (day,) in wanted.select(self._day).distinct().take(_MOST_DAYS_LISTED + 1)]
-        return stored if len(days) > _MOST_DAYS_LISTED else stored.where(F.col("_day").isin(days))
-
-    def _surviving_writes(self, paths: list[str]) -> DataFrame:
-        """The oldest folder is by far the largest. While the later ones are small enough, it isn't shuffled."""
-        if len(paths) <= 1:
-            return self._changes.read(paths)
-        oldest, later = self._changes.read(paths[:1]), self._changes.read(paths[1:])
-        untouched = join_on(oldest, later.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(self._latest_writes(later))
+    def _current_rows(self, period: _Period, day_paths: list[str], changes: list[str]) -> DataFrame:
+        """The days' folders are by far the largest. While the changes are small enough, they aren't shuffled."""
+        first, later = (day_paths, changes) if day_paths else (changes[:1], changes[1:])
+        writes = period.changes.read(first)
+        if later:
+            newer = period.changes.read(later)
+            untouched = join_on(writes, newer.select(*self._keys), self._keys, "left_anti")
+            writes = untouched.unionByName(self._latest_writes(newer))
+        return self._visible(writes)
 
     def _latest_writes(self, stored: DataFrame) -> DataFrame:
         # A key has at most two rows in each live folder, so these windows stay small.
@@ -171,8 +222,8 @@ class UniqueLog(KeyedTable):
         """Append those of the rows, one per key, whose key no earlier batch had."""
         self.merge(rows, batch, lambda new, stored: join_on(new, stored.select(*self._keys), self._keys, "left_anti"))
 
-    def _surviving_writes(self, paths: list[str]) -> DataFrame:
-        return self._changes.read(paths)
+    def _current_rows(self, period: _Period, day_paths: list[str], changes: list[str]) -> DataFrame:
+        return self._visible(period.changes.read(day_paths + changes))
 
     def _latest_writes(self, stored: DataFrame) -> DataFrame:
         return stored

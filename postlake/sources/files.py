@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.mkdirs(hadoop_path):
+        raise OSError(f"could not create {path}")
+
+
+def path_of_uri(uri: str) -> str:
+    """The path of a file that ``DataFrame.inputFiles`` names."""
+    return unquote(uri)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, so that two spellings of it compare equal."""
     file_system, hadoop_path = resolve(spark, path)
@@ -53,3 +70,33 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str] = ()) -> No
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files in one folder's subfolders into the like-named subfolders of another, each in one step."""
+    file_system, pattern = resolve(spark, f"{escape_glob(source)}/*/part-*")
+    _, destination = resolve(spark, target)
+    parts = [status.getPath() for status in file_system.globStatus(pattern) or ()]
+    places = [destination.suffix("/" + "/".join(part.toString().split("/")[-2:])) for part in parts]
+    has_folders = all(file_system.mkdirs(place.getParent()) for place in places)
+    if not has_folders or not all(map(file_system.rename, parts, places)):
+        raise OSError(f"could not move the files of {source} to {target}")
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The schema in one Parquet file's footer, as text."""
+    parquet = spark._jvm.org.apache.parquet
+    only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    settings, (_, hadoop_path) = spark._jsc.hadoopConfiguration(), resolve(spark, path)
+    footer = parquet.hadoop.ParquetFileReader.readFooter(settings, hadoop_path, only_schema)
+    return footer.getFileMetaData().getSchema().toString()

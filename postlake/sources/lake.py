@@ -1,77 +1,159 @@
-"""Reading and writing the lake: compressed Parquet, divided by load day."""
+"""Reading any Parquet files as a lake, and keeping one of our own: compressed Parquet, divided by load day."""
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.functions.times import load_day
 from postlake.operators.conform import conform
+from postlake.operators.erasure import deletion_notices, erase, rows_to_erase
 from postlake.operators.relational import union_all
 from postlake.schemas import LAKE_COLUMNS, ddl
+from postlake.scratch import materialized
 from postlake.sources import files
+from postlake.sources.partitions import PartitionedFolder
 
 COMPRESSION = "zstd"
 ROWS_PER_FILE = 2_000_000
 
+_FOOTERS_READ_AT_ONCE = 32
 
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob of Parquet with the files' own types, and every column that any of them has."""
+
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.schema(ddl(LAKE_COLUMNS)).parquet(path).inputFiles()
+
+
+def _read_by_schema(spark: SparkSession, path: str, uris: Sequence[str]) -> list[DataFrame]:
+    """Some of the files at a path under the lake's schema, with one scan for each schema that they were written in."""
+    paths, alike = [files.path_of_uri(uri) for uri in uris], defaultdict(list)
+    with ThreadPoolExecutor(_FOOTERS_READ_AT_ONCE) as pool:
+        for file, schema in zip(paths, pool.map(partial(files.parquet_schema, spark), paths)):
+            alike[schema].append(files.escape_glob(file))
+    partitions = {"basePath": path} if files.is_folder(spark, path) else {}
+    return [conform(spark.read.options(**partitions).parquet(*group)) for group in alike.values()]
+
+
+def _read_path(spark: SparkSession, path: str) -> DataFrame:
+    if (own := Lake(spark, path)).exists():
+        return own.read().drop("load_day")
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
-        # A lake in which nothing has landed yet has no file to take a schema from.
-        empty = spark.read.schema(ddl(LAKE_COLUMNS)).parquet(path)
-        if empty.inputFiles():
+        return conform(spark.read.option("mergeSchema", "true").parquet(path))
+    except (AnalysisException, Py4JJavaError) as failure:
+        if "UNABLE_TO_INFER_SCHEMA" in str(failure):
+            # Nothing has landed here yet.
+            return spark.read.schema(ddl(LAKE_COLUMNS)).parquet(path)
+        if "CANNOT_MERGE" not in str(failure) and "COLUMN_ALREADY_EXISTS" not in str(failure):
             raise
-        return empty
+    return union_all(_read_by_schema(spark, path, _files_at(spark, path)))
 
 
 def read_lake(spark: SparkSession, *paths: str) -> DataFrame:
-    """One table under the lake's schema. Files that were written with different types go in different paths."""
-    return union_all(conform(scan_files(spark, path)) for path in paths)
-
+    """Files, folders or globs of Parquet as one table under the lake's schema, whatever types each file has.
 
-def read_by_day(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """A lake that this module wrote, with its ``load_day``. Only the folders from ``first`` to ``last`` are opened."""
-    lake = spark.read.schema(ddl({**LAKE_COLUMNS, "load_day": "date"})).parquet(path)
-    if first:
-        lake = lake.where(F.col("load_day") >= first)
-    if last:
-        lake = lake.where(F.col("load_day") <= last)
-    return lake
+    The footers of other writers' files are read first to learn those types. A :class:`Lake` needs no such pass.
+    """
+    return union_all(_read_path(spark, path) for path in paths)
 
 
-def _gathered_by_day(lake: DataFrame) -> DataFrame:
-    """Each day's rows in as few tasks as their size allows: a rebalance joins small days and splits large ones."""
-    return lake.withColumn("load_day", load_day()).hint("rebalance", "load_day")
+def _file_options(max_rows_per_file: int) -> dict[str, object]:
+    return {"compression": COMPRESSION, "maxRecordsPerFile": max_rows_per_file}
 
 
-def lake_sink(lake: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends a stream of lake rows to ``path``."""
-    writer = _gathered_by_day(lake).writeStream.format("parquet").partitionBy("load_day")
-    return writer.options(path=path, compression=COMPRESSION)
+class Lake:
+    """A lake that is streamed into, backfilled, compacted and erased from, by one job at a time.
 
+    After a stop in any of these, the next one first completes what was left half done.
+    """
 
-def write_days(lake: DataFrame, path: str, max_rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Store whole load days. Each replaces the same day from an earlier call; other days and files stay as they are."""
-    writer = _gathered_by_day(lake).write.mode("overwrite").partitionBy("load_day")
-    writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-    writer.parquet(path, compression=COMPRESSION)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
+        self._folder = PartitionedFolder(spark, path, {**LAKE_COLUMNS, "load_day": "date"})
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def prepare(self) -> None:
+        """Create the lake if it is missing, and complete an interrupted change."""
+        self._folder.prepare()
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows with their ``load_day``. Only the folders from ``first`` to ``last`` are opened."""
+        lake = self._folder.read()
+        if first:
+            lake = lake.where(F.col("load_day") >= first)
+        if last:
+            lake = lake.where(F.col("load_day") <= last)
+        return lake
+
+    def add(
+        self, rows: DataFrame, name: str, sources: Sequence[str] = (), max_rows_per_file: int = ROWS_PER_FILE
+    ) -> None:
+        """Append rows once per ``name``. A rebalance gives small days one file each and splits large ones."""
+        gathered = rows.withColumn("load_day", load_day()).hint("rebalance", "load_day")
+        self._folder.add(name, lambda _: gathered, sources, **_file_options(max_rows_per_file))
+
+    def add_files(self, paths: Sequence[str], max_rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Append the rows of those files at some paths that no earlier call took. Files are known by their path."""
+        own = f"{files.qualified(self._spark, self.path)}/"
+        for path in paths:
+            other = f"{files.qualified(self._spark, path)}/"
+            if own.startswith(other) or other.startswith(own):
+                raise ValueError(f"the lake {self.path} must lie apart from its source {path}")
+        self.prepare()
+        parts, taken = [], set()
+        for path in paths:
+            new = set(self._folder.unrecorded(_files_at(self._spark, path))) - taken
+            parts += _read_by_schema(self._spark, path, sorted(new))
+            taken |= new
+        if parts:
+            self.add(union_all(parts), f"files-{uuid.uuid4().hex}", sorted(taken), max_rows_per_file)
+
+    def replace_days(self, rows: DataFrame, max_rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Make these the only rows of their load days. Other days keep their files."""
+        self._folder.replace(rows.withColumn("load_day", load_day()), **_file_options(max_rows_per_file))
+
+    def compact(self, max_rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite each day that has files from several writes, or too large a file. No row changes.
+
+        A file holds at most ``max_rows_per_file`` rows, and about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+        """
+        self.prepare()
+        stored = self.read().groupBy("load_day", F.col("_metadata.file_name").alias("file")).count()
+        write_id = F.regexp_extract("file", r"part-\d+-([0-9a-f-]{36})", 1)
+        untidy = (F.min(write_id) != F.max(write_id)) | (F.max("count") > max_rows_per_file)
+        if rows := self._whole_days(stored.groupBy("load_day").agg(untidy.alias("untidy")).where("untidy")):
+            self.replace_days(rows, max_rows_per_file)
+
+    def erase_deleted_posts(self) -> None:
+        """Erase author and wording from all sightings of posts that were seen deleted, rewriting only their days."""
+        self.prepare()
+        with materialized(deletion_notices(self.read()), "deletions") as notices:
+            if rows := self._whole_days(rows_to_erase(self.read(), notices)):
+                self.replace_days(erase(rows, notices))
+
+    def _whole_days(self, some: DataFrame) -> DataFrame | None:
+        """All rows of the load days that occur in some rows, or None if there are none."""
+        day_name = F.coalesce(F.col("load_day").cast("string"), F.lit("unknown"))
+        days = [day for (day,) in some.select(day_name).distinct().collect()]
+        return self.read().where(day_name.isin(days)) if days else None
 
 
 def compact_lake(spark: SparkSession, sources: list[str], target: str, max_rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite many small files as few per load day in another folder. A rerun leaves no second copy.
+    """Gather many small files as few per load day in another lake, beside the rows that it already has.
 
-    A file holds at most ``max_rows_per_file`` rows, and about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    A rerun leaves no second copy, and a file that arrives late is merged into its days. Source files must stay as they
+    are once written; a :class:`Lake`, whose files don't, is compacted in place.
     """
-    written = f"{files.qualified(spark, target)}/"
-    for source in sources:
-        read = f"{files.qualified(spark, source)}/"
-        if written.startswith(read) or read.startswith(written):
-            raise ValueError(f"the compacted lake {target} must lie apart from its source {source}")
-    write_days(read_lake(spark, *sources), target, max_rows_per_file)
+    lake = Lake(spark, target)
+    lake.add_files(sources, max_rows_per_file)
+    lake.compact(max_rows_per_file)

@@ -1,8 +1,9 @@
 """Where messages are published and consumed: a folder of Parquet files, or Kafka.
 
-Both take *records*: ``channel``, ``topic``, ``published_at``, ``msg_key``, ``msg_value``, and the ``response_id`` and
-``position`` that the message came from. Both give consumers the message columns and ``source``, the file or partition
-that held the message. Rejected input goes to a channel of its own in the same write, so the two can't fall out of step.
+Both take *records*: ``channel``, ``topic``, ``published_at``, ``msg_key``, ``msg_value``, a ``post_hash``, and the
+``response_id`` and ``position`` that the message came from. Both give consumers the message columns and ``source``, the
+file or partition that held the message. Rejected input goes to a channel of its own in the same write, so the two can't
+fall out of step.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.schemas import MESSAGE_COLUMNS, Columns, ddl
 from postlake.sources import files
+from postlake.sources.partitions import PartitionedFolder
 
 # The channel of rejected input. Its keys are the reasons and its values the faulty bodies or hits.
 REJECTED = "listings.rejected"
@@ -24,6 +25,9 @@ REJECTED = "listings.rejected"
 # A long backlog is worked off in batches of this size, so that a failure costs one batch rather than all of it.
 _BATCH_BYTES = 256 * 2**30
 
+# An offset holds, from the top, the number of the publication, of the task and of the record within its task.
+_TASK_BITS, _RECORD_BITS = 15, 27
+
 _STORED_COLUMNS = {**MESSAGE_COLUMNS, "response_id": "bigint", "position": "int", "channel": "string"}
 
 
@@ -54,6 +58,15 @@ def message_stream(spark: SparkSession, path: str, **options: object) -> DataFra
     return parquet_stream(spark, path, MESSAGE_COLUMNS, **options).withColumn("source", F.col("_metadata.file_name"))
 
 
+def _with_offsets(records: DataFrame, publication: int) -> DataFrame:
+    """Number records in their present order, above those of all earlier publications. Each task numbers its own."""
+    task, record = F.shiftright("msg_offset", 33), F.col("msg_offset") % 2**33
+    offset = F.lit(publication << (_TASK_BITS + _RECORD_BITS)) + F.shiftleft(task, _RECORD_BITS) + record
+    fits = (task < 2**_TASK_BITS) & (record < 2**_RECORD_BITS)
+    checked = F.when(fits, offset).otherwise(F.raise_error("too many tasks, or records in a task, to number them"))
+    return records.withColumn("msg_offset", F.monotonically_increasing_id()).withColumn("msg_offset", checked)
+
+
 @dataclass(frozen=True)
 class TopicFolder:
     """Topics as folders of Parquet files, for one publisher. Readers see each message exactly once."""
@@ -61,49 +74,50 @@ class TopicFolder:
     spark: SparkSession
     path: str
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.path}/checkpoint"
-
     @property
     def _messages(self) -> str:
         return f"{self.path}/messages"
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends records to their channels, creating those that are new."""
-        # No broker numbers these messages, so their offsets follow from the order in which they were fetched.
-        numbered = records.withColumn("msg_offset", F.unix_micros("published_at") + F.coalesce("position", F.lit(0)))
-        gathered = numbered.select(*_STORED_COLUMNS).hint("rebalance", "channel")
-        return gathered.writeStream.format("parquet").partitionBy("channel").option("path", self._messages)
+    @property
+    def _folder(self) -> PartitionedFolder:
+        return PartitionedFolder(self.spark, self._messages, _STORED_COLUMNS)
+
+    def prepare(self) -> None:
+        """Create the folder if it is missing, and complete a publication that was cut short."""
+        self._folder.prepare()
+
+    def publish(self, records: DataFrame, name: str) -> None:
+        """Append records to their channels, once per ``name``. Their offsets are unique and rise in the order given."""
+        self._folder.add(name, lambda publication: _with_offsets(records, publication))
 
     def stream(self, **options: object) -> DataFrame:
         """All topics as a stream."""
-        stored = parquet_stream(self.spark, self._messages, _STORED_COLUMNS, **options)
-        published = stored.where(F.col("channel") != REJECTED)
+        stored = parquet_stream(self.spark, self._messages, MESSAGE_COLUMNS, recursiveFileLookup=True, **options)
+        published = stored.where(~F.col("_metadata.file_path").contains(f"/channel={REJECTED}/"))
         return published.select(*MESSAGE_COLUMNS, F.col("_metadata.file_name").alias("source"))
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(ddl(_STORED_COLUMNS)).parquet(self._messages)
-
     def read(self) -> DataFrame:
         """All messages published so far, with the response and position that each came from."""
-        return self._stored().where(F.col("channel") != REJECTED).drop("channel")
+        return self._folder.read().where(F.col("channel") != REJECTED).drop("channel")
 
     def rejects(self) -> DataFrame:
         """All rejected bodies and hits so far."""
-        rejected = self._stored().where(F.col("channel") == REJECTED)
+        rejected = self._folder.read().where(F.col("channel") == REJECTED)
         reason, payload = F.col("msg_key").alias("reason"), F.col("msg_value").alias("payload")
         return rejected.select("response_id", "position", "topic", reason, payload)
 
     def delivery_report(self) -> DataFrame:
         """Per topic, the number of messages ``delivered`` and of bodies and hits ``rejected`` so far."""
         rejected = F.col("channel") == REJECTED
-        per_topic = self._stored().groupBy("topic")
+        per_topic = self._folder.read().groupBy("topic")
         return per_topic.agg(F.count_if(~rejected).alias("delivered"), F.count_if(rejected).alias("rejected"))
 
 
-def to_kafka(records: DataFrame, prefix: str = "", keyed: bool = True) -> DataFrame:
-    """Records in the layout of Spark's Kafka sink. What has no place in that layout travels in headers."""
+def to_kafka(records: DataFrame, partitions: int, prefix: str = "") -> DataFrame:
+    """Records in the layout of Spark's Kafka sink. What has no place in that layout travels in headers.
+
+    All messages have the same key, so the post picks the partition: a busy topic spreads, and each post stays in one.
+    """
     headers = {
         "topic": F.col("topic"),
         "published_at": F.unix_micros("published_at"),
@@ -116,7 +130,8 @@ def to_kafka(records: DataFrame, prefix: str = "", keyed: bool = True) -> DataFr
     )
     return records.select(
         F.concat(F.lit(prefix), "channel").alias("topic"),
-        F.when(F.lit(keyed) | (F.col("channel") == REJECTED), F.col("msg_key")).alias("key"),
+        F.pmod("post_hash", F.lit(partitions)).cast("int").alias("partition"),
+        F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
         F.array(*entries).alias("headers"),
     )
@@ -142,16 +157,15 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 class KafkaTopics:
     """Topics on a Kafka cluster that creates missing ones. Needs Spark's Kafka connector on the class path.
 
-    Spark delivers to Kafka at least once: a retried batch may repeat messages, with equal headers. A constant key
-    keeps each topic in one partition and so in order; with ``keyed`` off a busy topic spreads over all of them, and
-    offsets no longer tell which of a post's messages is the latest.
+    Spark delivers to Kafka at least once: a retried batch may repeat messages, with equal headers. A publisher keeps
+    its progress under ``path``, and must be told the number of ``partitions`` that the cluster gives each topic.
     """
 
     spark: SparkSession
     servers: str
-    checkpoint: str
+    path: str
+    partitions: int | None = None
     prefix: str = ""
-    keyed: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
@@ -162,9 +176,15 @@ class KafkaTopics:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that sends records to their channels."""
-        return to_kafka(records, self.prefix, self.keyed).writeStream.format("kafka").options(**self._connection())
+    def prepare(self) -> None:
+        if not self.partitions:
+            raise ValueError("publishing to Kafka needs the number of partitions per topic")
+
+    def publish(self, records: DataFrame, name: str) -> None:
+        """Send records to their channels. One task sends all records of a post, oldest first."""
+        by_post = records.repartition("post_hash").sortWithinPartitions("published_at", "response_id", "position")
+        writer = to_kafka(by_post, self.partitions, self.prefix).write.format("kafka")
+        writer.options(**self._connection()).save()
 
     def stream(self, **options: object) -> DataFrame:
         """All topics under the prefix as a stream, from their earliest offsets."""

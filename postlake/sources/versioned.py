@@ -1,14 +1,16 @@
 """Branches, tags and time travel for an ordinary partitioned table.
 
-Each append goes into a partition of its own, a *segment*, and then into a log of statements. A version is the list of
-segments that the log gives for it, and reading it is a partition filter. So a branch or tag copies nothing, and rows of
-an append that never reached the log are invisible. There must be one writer at a time.
+Each append goes into a partition of its own, a *segment*, and then into a log of statements. Rows of an append that
+never reached the log are invisible, and a branch or tag copies nothing. There must be one writer at a time.
+
+Main and each branch append along a *line* of their own, and a branch starts from one snapshot of main, its *base*. So
+the log stores any version's lineage as two ranges: its own line up to its head, and main's line up to its base.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -17,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.relational import local_rows
-from postlake.sources.batches import BatchFolder
 from postlake.sources.warehouse import Table, Warehouse
 
 MAIN = "main"
@@ -25,15 +26,19 @@ MAIN = "main"
 # Gives the rows to add for some snapshot ids, each row with its ``snapshot_id``.
 RowsFor = Callable[[list[int]], DataFrame]
 
-_CREATES = {"create_branch": "branch", "create_tag": "tag"}
+_CREATES = ("create_branch", "create_tag")
+_PLACE_COLUMNS = {"line": "string", "snapshot_id": "bigint", "segment": "string"}
 _LOG_COLUMNS = {
     "statement_id": "bigint",
     "issued_at": "timestamp",
     "verb": "string",
     "ref_name": "string",
+    "run_id": "string",
     "refusal": "string",
     "kind": "string",
     "head_id": "bigint",
+    "line": "string",
+    "base_id": "bigint",
     "visible_rows": "bigint",
     "parent_id": "bigint",
     "segment": "string",
@@ -53,6 +58,7 @@ class Statement:
     issued_at: datetime
     verb: str
     ref_name: str | None
+    run_id: str | None = None
 
 
 @dataclass
@@ -62,6 +68,8 @@ class Outcome(Statement):
     refusal: str | None = None
     kind: str | None = None
     head_id: int | None = None
+    line: str | None = None
+    base_id: int | None = None
     visible_rows: int | None = None
     parent_id: int | None = None
     segment: str | None = None
@@ -71,12 +79,14 @@ class Outcome(Statement):
 class _Ref(NamedTuple):
     kind: str
     head_id: int | None
+    line: str = MAIN
+    base_id: int | None = None
 
 
-def numbered(steps: Iterable[tuple[str, str]], first_id: int) -> list[Statement]:
+def numbered(steps: Iterable[tuple[str, str]], first_id: int, run_id: str | None = None) -> list[Statement]:
     """Verbs and their names as consecutive statements, issued now."""
     now = datetime.now(timezone.utc)
-    return [Statement(number, now, verb, name) for number, (verb, name) in enumerate(steps, first_id)]
+    return [Statement(number, now, verb, name, run_id) for number, (verb, name) in enumerate(steps, first_id)]
 
 
 def _refusal(statement: Statement, ref: _Ref | None) -> str | None:
@@ -102,36 +112,54 @@ def _decide(statement: Statement, refs: dict[str, _Ref]) -> Outcome:
     if outcome.refusal is None:
         if statement.verb == "append":
             # A segment's name is never used again, not even by a second attempt at the same append.
-            outcome.parent_id, outcome.segment = refs[name].head_id, f"{statement.statement_id}-{uuid.uuid4().hex}"
-            refs[name] = _Ref("branch", statement.statement_id)
+            outcome.parent_id, outcome.segment = refs[name].head_id, uuid.uuid4().hex
+            refs[name] = refs[name]._replace(head_id=statement.statement_id)
         elif statement.verb == "drop_branch":
             del refs[name]
+        elif statement.verb == "create_tag":
+            refs[name] = refs[MAIN]._replace(kind="tag")
         else:
-            refs[name] = _Ref(_CREATES[statement.verb], refs[MAIN].head_id)
+            refs[name] = refs[MAIN]._replace(line=f"branch-{statement.statement_id}", base_id=refs[MAIN].head_id)
     if name in refs:
-        outcome.kind, outcome.head_id = refs[name]
+        outcome.kind, outcome.head_id, outcome.line, outcome.base_id = refs[name]
     return outcome
 
 
+class _State(NamedTuple):
+    """What deciding some statements takes: the names that they use, the rows at those heads, and the last id logged."""
+
+    refs: dict[str, _Ref]
+    visible_rows: dict[int | None, int]
+    last_id: int | None
+
+
 class VersionedTable:
-    """A table with versions, created if it is missing. It starts as the empty branch ``main``."""
+    """A table with versions, created if it is missing. It starts as the empty branch ``main``.
+
+    Its own name is a view of main, for plain SQL. The rows lie in ``<name>_segments`` and the log in ``<name>_log``.
+    """
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._spark, self._warehouse, self._columns = warehouse.spark, warehouse, list(table.columns)
-        columns, partition_by = {**table.columns, "segment": "string"}, ("segment", *table.partition_by)
+        columns, partition_by = {**table.columns, **_PLACE_COLUMNS}, (*_PLACE_COLUMNS, *table.partition_by)
         self._table = Table(f"{table.name}_segments", columns, table.keys, partition_by)
-        self._log = BatchFolder(self._spark, f"{warehouse.location}/{table.name}_log", _LOG_COLUMNS)
-        self._refs = {MAIN: _Ref("branch", None)}
-        self._snapshots: dict[int, Outcome] = {}
-        self._last_id: int | None = None
-        self._commits = 0
+        self._log = Table(f"{table.name}_log", _LOG_COLUMNS)
         warehouse.create(self._table)
-        self._read_log()
+        warehouse.create(self._log)
+        warehouse.create_view(
+            table,
+            f"SELECT {', '.join(f'`{name}`' for name in table.columns)} FROM {warehouse.name_of(self._table)} "
+            f"WHERE line = '{MAIN}' AND segment IN (SELECT segment FROM {warehouse.name_of(self._log)})",
+        )
+        self._commits_seen = len(warehouse.read(self._log).inputFiles())
 
-    def append(self, rows: DataFrame, branch: str = MAIN, tag: str | None = None) -> int:
-        """Add rows to a branch, and return the id of the new snapshot. Main can get a ``tag`` in the same commit."""
+    def append(self, rows: DataFrame, branch: str = MAIN, tag: str | None = None, run_id: str | None = None) -> int:
+        """Add rows to a branch, and return the id of the new snapshot.
+
+        Main can get a ``tag`` in the same commit. A job can note its ``run_id`` in the log, to find it after a restart.
+        """
         steps = [("append", branch)] if tag is None else [("append", branch), ("create_tag", tag)]
-        return self._issue(steps, lambda ids: rows.withColumn("snapshot_id", F.lit(ids[0])))[0].head_id
+        return self._issue(steps, lambda ids: rows.withColumn("snapshot_id", F.lit(ids[0])), run_id)[0].head_id
 
     def create_branch(self, name: str) -> None:
         """Start a branch at main's head."""
@@ -150,70 +178,66 @@ class VersionedTable:
 
         ``rows_for`` is asked once, for all accepted appends, so that one job writes them all.
         """
-        self._catch_up()
-        refs = dict(self._refs)
-        unlogged = (new for new in statements if self._last_id is None or new.statement_id > self._last_id)
-        outcomes = [_decide(statement, refs) for statement in unlogged]
-        if not outcomes:
-            return []
-        segments = {outcome.statement_id: outcome.segment for outcome in outcomes if outcome.segment}
-        added = self._write_segments(rows_for(list(segments)), segments) if segments else {}
-
-        totals = {None: 0, **{head_id: snapshot.visible_rows for head_id, snapshot in self._snapshots.items()}}
-        for outcome in outcomes:
-            if outcome.segment:
-                outcome.added_records = added.get(outcome.segment, 0)
-                totals[outcome.head_id] = totals[outcome.parent_id] + outcome.added_records
-            if outcome.kind:
-                outcome.visible_rows = totals[outcome.head_id]
-        self._log.write(local_rows(self._spark, _LOG_COLUMNS, map(asdict, outcomes)).coalesce(1), self._commits)
-        self._remember(outcomes, self._commits + 1)
-        return outcomes
-
-    def names(self, kind: str | None = None) -> list[str]:
-        """The live names of a kind, ``branch`` or ``tag``, or of both."""
-        self._catch_up()
-        return [name for name, ref in self._refs.items() if kind in (None, ref.kind)]
+        statements = list(statements)
+        return self._apply(statements, self._state(statement.ref_name for statement in statements), rows_for)
 
-    def snapshot_ids(self) -> list[int]:
-        self._catch_up()
-        return list(self._snapshots)
+    def kind_of(self, name: str) -> str | None:
+        """Whether a name is that of a ``branch``, a ``tag`` or neither."""
+        ref = self._state([name]).refs.get(name)
+        return ref and ref.kind
 
     def read(self, version: str | int = MAIN) -> DataFrame:
-        """The rows of a branch or tag, given by name, or of a snapshot, given by id."""
-        self._catch_up()
-        return self._rows_in(self._segments(version)).select(*self._columns)
-
-    def read_each(self, versions: Sequence[str] | Sequence[int], label: str, label_type: str = "string") -> DataFrame:
-        """The rows of several versions from one scan, with the version in a first column named ``label``."""
-        self._catch_up()
-        wanted = [{label: version, "segment": segment} for version in versions for segment in self._segments(version)]
-        return self._rows_joined_to(wanted, {label: label_type}).select(label, *self._columns)
-
-    def diff(self, names: Sequence[str]) -> DataFrame:
-        """For each name, the distinct rows that it and main hold a different number of copies of."""
-        self._catch_up()
-        on_main = self._segments(MAIN)
-        sides = [
-            {"ref_name": name, "segment": segment, "on_ref": segment in on_ref, "on_main": segment in on_main}
-            for name in names
-            if (on_ref := self._segments(name)) != on_main
-            for segment in on_ref | on_main
-        ]
-        rows = self._rows_joined_to(sides, {"ref_name": "string", "on_ref": "boolean", "on_main": "boolean"})
-        copies = rows.groupBy("ref_name", *self._columns).agg(
-            F.count_if("on_ref").alias("copies_on_ref"), F.count_if("on_main").alias("copies_on_main")
+        """The rows of a branch or tag, given by name, or of a snapshot, given by id. Only its partitions are opened."""
+        if isinstance(version, str):
+            found = self._state([version]).refs.get(version)
+        else:
+            found = self._appends().where(F.col("head_id") == version).select("head_id", "line", "base_id").first()
+        if found is None:
+            raise VersionError(f"there is no branch, tag or snapshot {version!r}")
+        own, inherited = (
+            (F.col("line") == line) & (F.col("snapshot_id") <= last_id)
+            for line, last_id in ((found.line, found.head_id), (MAIN, found.base_id))
+        )
+        rows = self._warehouse.read(self._table).where(own | inherited)
+        return rows.join(self._warehouse.read(self._log), "segment", "left_semi").select(*self._columns)
+
+    def read_names(self, kind: str | None = None) -> DataFrame:
+        """From one scan, the rows of every live ``branch`` or ``tag``, or of both, each under its ``ref_name``."""
+        names = self._latest_per_name().where(F.col("kind").isin([kind] if kind else ["branch", "tag"]))
+        return self._rows_of(names, "ref_name")
+
+    def read_snapshots(self) -> DataFrame:
+        """From one scan, the rows as of every snapshot, each under its ``snapshot_id``."""
+        return self._rows_of(self._appends().withColumn("snapshot_id", F.col("head_id")), "snapshot_id")
+
+    def diff(self, names: Sequence[str] | None = None) -> DataFrame:
+        """For some names or for all, the distinct rows that the name and main hold a different number of copies of."""
+        refs = self._state(names or ()).refs
+        if unknown := [name for name in names or () if name not in refs]:
+            raise VersionError(f"there is no branch or tag {unknown[0]!r}")
+        main = {field: F.lit(value).cast(_LOG_COLUMNS[field]) for field, value in refs[MAIN]._asdict().items()}
+        has_own_head = F.col("kind").isNotNull() & ~F.col("head_id").eqNullSafe(main["head_id"])
+        others = self._latest_per_name().where(has_own_head)
+        if names is not None:
+            others = others.where(F.col("ref_name").isin(list(names)))
+        sides = others.withColumn("is_own", F.lit(True)).union(others.withColumns({**main, "is_own": F.lit(False)}))
+        copies = self._rows_of(sides, "ref_name", "is_own").groupBy("ref_name", *self._columns).agg(
+            F.count_if("is_own").alias("copies_on_ref"), F.count_if(~F.col("is_own")).alias("copies_on_main")
         )
         return copies.where(F.col("copies_on_ref") != F.col("copies_on_main"))
 
     def log(self) -> DataFrame:
-        """Every statement so far, with the columns of :class:`Outcome`."""
-        return self._log.read()
+        """Every statement so far, whoever committed it, with the columns of :class:`Outcome`."""
+        self._warehouse.find_files(self._log)
+        log = self._spark.table(self._warehouse.name_of(self._log))
+        if (commits := len(log.inputFiles())) != self._commits_seen:
+            self._warehouse.find_files(self._table)
+            self._commits_seen = commits
+        return log
 
     def snapshots(self) -> DataFrame:
         """Every snapshot, those of dropped branches included, with its parent and size."""
-        appends = self.log().where(F.col("segment").isNotNull())
-        return appends.select(
+        return self._appends().select(
             F.col("head_id").alias("snapshot_id"),
             F.col("issued_at").alias("committed_at"),
             "parent_id",
@@ -229,60 +253,69 @@ class VersionedTable:
         made_current_at = F.col("committed_at").alias("made_current_at")
         return on_main.select("snapshot_id", made_current_at, "parent_id", F.lit(True).alias("is_current_ancestor"))
 
-    def _issue(self, steps: list[tuple[str, str]], rows_for: RowsFor | None = None) -> list[Outcome]:
+    def _appends(self) -> DataFrame:
+        return self.log().where(F.col("segment").isNotNull())
+
+    def _latest_per_name(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The state that the last statement on each name left. Given ``names``, all others count as the null name."""
+        name = F.col("ref_name") if names is None else F.when(F.col("ref_name").isin(*names), F.col("ref_name"))
+        latest = F.max(F.struct("statement_id", *_Ref._fields, "visible_rows")).alias("latest")
+        return self.log().groupBy(name.alias("ref_name")).agg(latest).select("ref_name", "latest.*")
+
+    def _state(self, names: Iterable[str]) -> _State:
+        rows = self._latest_per_name({MAIN, *names}).collect()
+        live = [row for row in rows if row.ref_name is not None and row.kind]
+        refs = {row.ref_name: _Ref(*(row[field] for field in _Ref._fields)) for row in live}
+        return _State(
+            {MAIN: _Ref("branch", None)} | refs,
+            {None: 0} | {row.head_id: row.visible_rows for row in live},
+            max((row.statement_id for row in rows), default=None),
+        )
+
+    def _rows_of(self, versions: DataFrame, *labels: str) -> DataFrame:
+        """The rows of versions given by ``line``, ``head_id`` and ``base_id``, beside their label columns."""
+        ranges = F.array(
+            F.struct("line", F.col("head_id").alias("last_id")),
+            F.struct(F.lit(MAIN).alias("line"), F.col("base_id").alias("last_id")),
+        )
+        segments = self._appends().select("line", "head_id", "segment")
+        ancestors = versions.select(*labels, F.inline(ranges)).join(segments, "line")
+        lineage = ancestors.where(F.col("head_id") <= F.col("last_id")).select(*labels, "segment")
+        rows = self._warehouse.read(self._table).select(*self._columns, "segment")
+        return rows.join(lineage, "segment").select(*labels, *self._columns)
+
+    def _issue(
+        self, steps: list[tuple[str, str]], rows_for: RowsFor | None = None, run_id: str | None = None
+    ) -> list[Outcome]:
         """Commit verbs and their names as the next statements, or raise without a trace if one would be refused."""
-        self._catch_up()
-        statements, refs = numbered(steps, (self._last_id or 0) + 1), dict(self._refs)
+        state = self._state(name for _, name in steps)
+        statements, refs = numbered(steps, (state.last_id or 0) + 1, run_id), dict(state.refs)
         for statement in statements:
             if refusal := _decide(statement, refs).refusal:
                 raise VersionError(refusal)
-        return self.apply(statements, rows_for)
-
-    def _write_segments(self, rows: DataFrame, segments: dict[int, str]) -> dict[str, int]:
-        """Write each snapshot's rows to its segment, and count what arrived there."""
-        segment_of = F.map_from_arrays(F.lit(list(segments)), F.lit(list(segments.values())))
-        self._warehouse.append(self._table, rows.withColumn("segment", segment_of[F.col("snapshot_id")]))
-        return dict(self._rows_in(segments.values()).groupBy("segment").count().collect())
-
-    def _catch_up(self) -> None:
-        """Take in what others have committed since this object last looked."""
-        if any(outcome.added_records for outcome in self._read_log()):
-            self._warehouse.find_files(self._table)
-
-    def _read_log(self) -> list[Outcome]:
-        unseen = self._log.paths(after=self._commits - 1)
-        if not unseen:
-            return []
-        logged = self._log.read(unseen.values()).toArrow().sort_by("statement_id")
-        outcomes = [Outcome(**row) for row in logged.to_pylist()]
-        self._remember(outcomes, max(unseen) + 1)
-        return outcomes
+        return self._apply(statements, state, rows_for)
 
-    def _remember(self, outcomes: Iterable[Outcome], commits: int) -> None:
+    def _apply(self, statements: list[Statement], state: _State, rows_for: RowsFor | None) -> list[Outcome]:
+        unlogged = (new for new in statements if state.last_id is None or new.statement_id > state.last_id)
+        outcomes = [_decide(statement, state.refs) for statement in unlogged]
+        appends = [outcome for outcome in outcomes if outcome.segment]
+        added = self._write_segments(appends, rows_for) if appends else {}
         for outcome in outcomes:
-            self._last_id = outcome.statement_id
             if outcome.segment:
-                self._snapshots[outcome.head_id] = outcome
+                outcome.added_records = added.get(outcome.segment, 0)
+                state.visible_rows[outcome.head_id] = state.visible_rows[outcome.parent_id] + outcome.added_records
             if outcome.kind:
-                self._refs[outcome.ref_name] = _Ref(outcome.kind, outcome.head_id)
-            else:
-                self._refs.pop(outcome.ref_name, None)
-        self._commits = commits
-
-    def _ancestry(self, snapshot_id: int | None) -> Iterator[Outcome]:
-        while snapshot_id is not None:
-            yield self._snapshots[snapshot_id]
-            snapshot_id = self._snapshots[snapshot_id].parent_id
-
-    def _segments(self, version: str | int) -> set[str]:
-        if version not in self._refs and version not in self._snapshots:
-            raise VersionError(f"there is no branch, tag or snapshot {version!r}")
-        head_id = self._refs[version].head_id if version in self._refs else version
-        return {snapshot.segment for snapshot in self._ancestry(head_id)}
-
-    def _rows_in(self, segments: Iterable[str]) -> DataFrame:
-        return self._warehouse.read(self._table).where(F.col("segment").isin(sorted(segments)))
+                outcome.visible_rows = state.visible_rows[outcome.head_id]
+        if outcomes:
+            self._warehouse.append_whole(self._log, local_rows(self._spark, _LOG_COLUMNS, map(asdict, outcomes)))
+            self._commits_seen += 1
+        return outcomes
 
-    def _rows_joined_to(self, per_segment: list[dict[str, object]], columns: dict[str, str]) -> DataFrame:
-        rows = self._rows_in({entry["segment"] for entry in per_segment})
-        return rows.join(local_rows(self._spark, {**columns, "segment": "string"}, per_segment), "segment")
+    def _write_segments(self, appends: list[Outcome], rows_for: RowsFor) -> dict[str, int]:
+        """Write each snapshot's rows to its segment, and count what arrived there."""
+        ids, lines, segments = ([getattr(new, field) for new in appends] for field in ("head_id", "line", "segment"))
+        line = F.map_from_arrays(F.lit(ids), F.lit(lines))[F.col("snapshot_id")]
+        segment = F.map_from_arrays(F.lit(ids), F.lit(segments))[F.col("snapshot_id")]
+        self._warehouse.append(self._table, rows_for(ids).withColumns({"line": line, "segment": segment}))
+        written = self._warehouse.read(self._table).where(F.col("segment").isin(segments))
+        return dict(written.groupBy("segment").count().collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from postlake.operators.relational import join_on
 from postlake.schemas import Columns, ddl
 from postlake.sources import files
+from postlake.sources.batches import BatchFolder
 
 # Providers whose tables are bare files. Any other is taken to be a table format, whose writes are atomic.
 _FILE_PROVIDERS = ("parquet", "orc")
@@ -64,6 +66,14 @@ class Warehouse:
         if had_files:
             self.find_files(table)
 
+    def create_view(self, view: Table, query: str) -> None:
+        """Give a query over this namespace's tables a name of its own. A table of that name is refused."""
+        name, catalog = self.name_of(view), self.spark.catalog
+        if not catalog.tableExists(name):
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+        elif catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} is a plain table, so this job needs another namespace")
+
     def find_files(self, table: Table) -> None:
         """Make the catalog see what another application wrote to the table's location."""
         if table.partition_by and not self.atomic_writes:
@@ -77,6 +87,13 @@ class Warehouse:
         """Append rows, matching columns by name."""
         self._arranged(table, rows).write.insertInto(self.name_of(table))
 
+    def append_whole(self, table: Table, rows: DataFrame) -> None:
+        """Append a few rows to a table without partitions, as one file, so that readers see all of them or none."""
+        # Under the default attempt number, this write would also commit the finished task of one that was killed.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{random.randrange(1, 2**31)}'"
+        one_task = rows.select(*table.columns).coalesce(1)
+        self.spark.sql(f"INSERT INTO {self.name_of(table)} WITH ({attempt}) BY NAME TABLE {{rows}}", rows=one_task)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these the table's only rows, leaving no stale partition whatever the session's overwrite mode."""
         if self.atomic_writes:
@@ -97,26 +114,30 @@ class Warehouse:
         The journal folder notes what the table held beforehand. A later call finds from that which rows already
         arrived, so the rows need no run marker. Nothing else may write to the table until a call has finished.
         """
-        before, done = f"{journal}/{table.name}.before", f"{journal}/{table.name}.done"
+        before = BatchFolder(self.spark, f"{journal}/{table.name}", {"value": "string"})
+        was_empty, done = f"{journal}/{table.name}.empty", f"{journal}/{table.name}.done"
         if files.exists(self.spark, done):
             return
-        if files.exists(self.spark, before):
-            rows = self._still_missing(table, rows, self.spark.read.text(before))
+        self.spark.catalog.refreshTable(self.name_of(table))
+        if files.exists(self.spark, was_empty) or before.path_of(0):
+            rows = self._still_missing(table, rows, before.read())
+        elif self.read(table).isEmpty():
+            files.write_lines(self.spark, was_empty)
         else:
-            files.write_lines(self.spark, before, self._contents(table))
+            before.write(self._contents(table), 0)
         self.append(table, rows)
         files.write_lines(self.spark, done)
 
-    def _contents(self, table: Table) -> set[str]:
+    def _contents(self, table: Table) -> DataFrame:
         """Enough to recognise a later append by: the row count if appends are atomic, and otherwise the file names."""
-        self.spark.catalog.refreshTable(self.name_of(table))
+        stored = self.spark.table(self.name_of(table))
         if self.atomic_writes:
-            return {str(self.read(table).count())}
-        return {path.rsplit("/", 1)[1] for path in self.read(table).inputFiles()}
+            return stored.agg(F.count("*").cast("string").alias("value")).where("value <> '0'")
+        return stored.select(F.col("_metadata.file_name").alias("value")).distinct()
 
     def _still_missing(self, table: Table, rows: DataFrame, earlier_contents: DataFrame) -> DataFrame:
         if self.atomic_writes:
-            return rows if self._contents(table) == {earlier_contents.first().value} else rows.limit(0)
+            return rows if self._contents(table).first() == earlier_contents.first() else rows.limit(0)
         # The finished tasks of a killed write are committed by the table's next write, so let an empty one do that.
         self.append(table, rows.limit(0))
         self.find_files(table)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postlake.functions.times import HOUR_SECONDS, fits_timestamp, utc_day
+from postlake.functions.times import HOUR_SECONDS, utc_day
 from postlake.jobs.refresh import StatisticsTables
-from postlake.operators.messages import decode_messages, message_sightings
-from postlake.operators.relational import join_on
+from postlake.operators.messages import decode_messages
+from postlake.operators.relational import join_on, local_rows
 from postlake.operators.totals import TOTAL_COLUMNS, TOTAL_KEYS, lake_totals, message_totals
 from postlake.schemas import POST_KEY
 from postlake.scratch import materialized
 from postlake.sources.batches import KeyedTable
+from postlake.sources.warehouse import Warehouse
 from postlake.streaming.runtime import Consumer, MergingConsumer
 
 _DAY_COLUMNS = {"topic": "string", "date": "date", "count": "bigint", "avg_score": "double"}
@@ -29,7 +30,7 @@ class DailyStatistics(Consumer):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._days = KeyedTable(spark, f"{root}/days", _DAY_COLUMNS, ["topic", "date"])
+        self._days = KeyedTable(spark, f"{root}/days", _DAY_COLUMNS, ["topic", "date"], F.col("date"))
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         days = decode_messages(messages, ["score"]).groupBy("topic", utc_day("published_at").alias("date"))
@@ -67,7 +68,7 @@ class SlidingActivity(MergingConsumer):
         self._windows = KeyedTable(spark, f"{root}/windows", columns, list(_WINDOW_KEYS), utc_day("window_start"))
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        dated = message_sightings(messages, "nsfw").where(fits_timestamp(F.col("ts")))
+        dated = self.dated_sightings(messages, batch, "nsfw")
         posts = dated.groupBy(*POST_KEY).agg((F.count_if("nsfw") > 0).alias("nsfw"))
         self._posts.merge(posts, batch, _newly_counted)
 
@@ -85,31 +86,37 @@ class SlidingActivity(MergingConsumer):
         return self._windows.read()
 
 
+def _without_author_totals(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("grain") != "user_name")
+
+
 class IncrementalStatistics(MergingConsumer):
     """Merges new messages into the five statistics tables, which then equal a full recount, without reading the lake.
 
-    Running totals are kept under the root. After each batch the tables are rewritten from them, the day tables only
-    for the days that the batch touched. Start with :meth:`load_lake`, before any message.
+    Running totals are kept under the root. A batch updates its own keys there, and then rewrites the days that it
+    touched and the small topic tables. The author table is a view that adds up each author's days, so no batch reads or
+    writes the authors of other days. Start with :meth:`load_lake`, before any message, in a namespace of the job's own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: StatisticsTables):
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
         super().__init__(spark, root)
-        self._tables = tables
+        self._tables = StatisticsTables(warehouse, authors_as_view=True)
         self._totals = KeyedTable(spark, f"{root}/totals", TOTAL_COLUMNS, TOTAL_KEYS, F.col("date"))
 
     def load_lake(self, lake: DataFrame) -> None:
         """Count the lake and write the five tables, unless that has been done."""
         if not self._totals.has(1):
-            self._totals.upsert(lake_totals(lake), 0)
+            self._totals.load(_without_author_totals(lake_totals(lake)))
             self._tables.replace(self._totals.read())
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         if not self._totals.has(batch):
             raise ValueError(f"batch {batch} needs the lake and all earlier batches to be loaded first")
-        self._totals.add(message_totals(messages), batch + 1)
-        # The totals by author and by topic have no date, so the null date always counts as touched.
-        touched = self._totals.changes(batch + 1).select(F.explode(F.array("date", F.lit(None))).alias("date"))
-        with materialized(self._totals.lookup(touched.distinct()), "totals") as totals:
+        self._totals.add(_without_author_totals(message_totals(messages)), batch + 1)
+        # The totals by topic have no date, and are always wanted because their tables are written whole.
+        all_topics = local_rows(self.spark, {"grain": "string", "date": "date"}, [{"grain": "topic"}])
+        touched = self._totals.changes(batch + 1).select(*all_topics.columns).union(all_topics)
+        with materialized(self._totals.lookup(touched, keys=touched.columns), "totals") as totals:
             self._tables.replace(totals, keep_other_days=True)
 
     def read(self) -> DataFrame:

@@ -1,17 +1,23 @@
-"""The hourly job: publish each hit of the saved search responses to its keyword's topic."""
+"""Publishing each hit of the saved search responses to its keyword's topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.numbers import whole_seconds
+from postlake.functions.times import utc_day
 from postlake.operators.listings import screen_listings
 from postlake.operators.messages import MESSAGE_KEY, encoded_post
-from postlake.operators.polls import requested_responses
+from postlake.operators.polls import with_requested
 from postlake.schemas import RESPONSE_COLUMNS
+from postlake.sources.batches import KeyedTable
 from postlake.sources.topics import REJECTED, KafkaTopics, TopicFolder, channel_name, parquet_stream
 from postlake.streaming.runtime import run_streams
 
+# The held responses change once with each batch of the stream, and may change this often between two batches.
+_CHANGES_PER_BATCH = 2**20
+
 
 def response_records(responses: DataFrame) -> DataFrame:
     """One record per publishable hit for its topic's channel, and one per reject for the rejected channel."""
@@ -24,20 +30,67 @@ def response_records(responses: DataFrame) -> DataFrame:
         F.when(accepted, encoded_post()).otherwise(F.col("payload")).alias("msg_value"),
         "response_id",
         "position",
+        F.xxhash64("topic", "url", "user_name", whole_seconds(F.col("ts"))).alias("post_hash"),
     )
 
 
+class _Publisher:
+    """Publishes the responses that are asked for and holds the others. It stores each decision before acting on it."""
+
+    def __init__(self, topics: TopicFolder | KafkaTopics, runs: DataFrame | None, keywords: str | None):
+        self._topics, self._runs, self._keywords = topics, runs, keywords
+        # ``release`` numbers the publication that a held response has been chosen for.
+        columns, keys = {**RESPONSE_COLUMNS, "release": "bigint"}, ["response_id", "fetched_at"]
+        self.held = KeyedTable(topics.spark, f"{topics.path}/held", columns, keys, utc_day("fetched_at"))
+
+    def take(self, responses: DataFrame, batch: int) -> None:
+        change = batch * _CHANGES_PER_BATCH
+        if self._runs is not None or self._keywords is not None:
+            left_out = self._judged(responses).where("NOT requested")
+            self.held.upsert(left_out.withColumn("release", F.lit(None).cast("bigint")), change)
+        if self.held.has(change):
+            responses = responses.join(self.held.changes(change), "response_id", "left_anti")
+        self._publish(responses, f"batch-{batch}")
+
+    def release(self) -> None:
+        """Publish the held responses that are asked for now."""
+        self._publish_chosen()
+        wanted = self._judged(self.held.read()).where("requested")
+        if not wanted.isEmpty():
+            change = self.held.next_batch()
+            self.held.upsert(wanted.withColumn("release", F.lit(change).cast("bigint")), change)
+            self._publish_chosen()
+
+    def _judged(self, responses: DataFrame) -> DataFrame:
+        return with_requested(responses, self._runs, self._keywords)
+
+    def _publish_chosen(self) -> None:
+        chosen = self.held.read().where(F.col("release").isNotNull())
+        if example := chosen.select("release").first():
+            self._publish(chosen, f"release-{example.release}")
+            self.held.upsert(chosen.limit(0), self.held.next_batch(), removed=chosen)
+
+    def _publish(self, responses: DataFrame, name: str) -> None:
+        order = ["topic", "fetched_at", "response_id"]
+        self._topics.publish(response_records(responses.repartitionByRange(*order).sortWithinPartitions(*order)), name)
+
+
 def publish_responses(
     responses_path: str,
     topics: TopicFolder | KafkaTopics,
     runs: DataFrame | None = None,
     keywords: str | None = None,
 ) -> None:
-    """Publish the responses that were saved since the last call. A failed write fails the call.
+    """Publish the saved responses that are asked for and not published yet. A failed write fails the call.
 
-    Given ``runs``, only responses to a keyword of their own run are taken, so a run must be recorded before its
-    responses are saved. ``keywords``, separated by commas, replaces the runs' lists. Each file of responses is read
-    once: a restart publishes none of it again, and a later call doesn't go back to responses that were left out.
+    Given ``runs``, a response is asked for if its topic is a keyword of its own run. ``keywords``, separated by commas,
+    replaces the runs' lists. The other responses are held and offered again at every call, so a run that is recorded
+    late, or a keyword that is added later, loses nothing. A restart publishes no response twice.
     """
+    publisher = _Publisher(topics, runs, keywords)
+    held_before = publisher.held.has(0)
+    topics.prepare()
     responses = parquet_stream(topics.spark, responses_path, RESPONSE_COLUMNS)
-    run_streams({topics.checkpoint: topics.sink(response_records(requested_responses(responses, runs, keywords)))})
+    run_streams({f"{topics.path}/checkpoint": responses.writeStream.foreachBatch(publisher.take)})
+    if held_before:
+        publisher.release()

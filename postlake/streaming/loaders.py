@@ -7,39 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.functions.identity import post_id
-from postlake.operators.messages import lake_rows, message_sightings, unreadable_messages
+from postlake.operators.messages import lake_rows, message_sightings, unreadable_messages, with_post
 from postlake.operators.posts import by_post
-from postlake.schemas import MESSAGE_COLUMNS, POST_KEY, ddl
+from postlake.schemas import POST_KEY
 from postlake.sources.batches import BatchFolder
 from postlake.sources.bulk import DEFAULT_INDEX, bulk_lines
-from postlake.sources.lake import lake_sink, read_by_day
+from postlake.sources.lake import Lake
 from postlake.streaming.runtime import Consumer, MergingConsumer
 
 _DOCUMENT_FIELDS = {"title": "string", "text": "string", "subreddit": "string", "score": "double", "nsfw": "boolean"}
 
 
-def _rejects_sink(messages: DataFrame, root: str) -> DataStreamWriter:
-    rejects = unreadable_messages(messages).select(*MESSAGE_COLUMNS).hint("rebalance")
-    return rejects.writeStream.format("parquet").option("path", f"{root}/rejects")
-
-
-def rejected_messages(loader: LakeLoader | SearchLoader) -> DataFrame:
-    """The messages that a loader set aside because their value is no JSON object, as they arrived."""
-    return loader.spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(f"{loader.root}/rejects")
-
-
 class LakeLoader(Consumer):
-    """Lands every readable message in the lake exactly once. Resent values and repeated posts all stay."""
+    """Lands every readable message in the lake exactly once. Resent values and repeated posts all stay.
 
-    @property
-    def lake_path(self) -> str:
-        return f"{self.root}/posts"
+    Messages whose value is no JSON object are kept as rejects.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.lake = Lake(spark, f"{root}/posts")
 
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"posts": lake_sink(lake_rows(messages), self.lake_path), "rejects": _rejects_sink(messages, self.root)}
+        self.lake.prepare()
+        return {"posts": messages.writeStream.foreachBatch(self.apply)}
+
+    def apply(self, messages: DataFrame, batch: int) -> None:
+        """Land one batch, which is parsed once for the lake and the rejects. Applying it again changes nothing."""
+        parsed = with_post(messages).withColumn("msg_value", F.when(F.col("post").isNull(), F.col("msg_value")))
+        try:
+            self.reject(unreadable_messages(parsed.persist()), batch)
+            self.lake.add(lake_rows(parsed), f"batch-{batch}")
+        finally:
+            parsed.unpersist()
 
     def read(self) -> DataFrame:
-        return read_by_day(self.spark, self.lake_path).drop("load_day")
+        return self.lake.read().drop("load_day")
 
 
 def _newer_than_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ class SearchLoader(MergingConsumer):
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         sinks = super().sinks(messages)
         if self._keep_rejects:
-            sinks["rejects"] = _rejects_sink(messages, self.root)
+            sinks["rejects"] = unreadable_messages(messages).writeStream.foreachBatch(self.reject)
         return sinks
 
     def apply(self, messages: DataFrame, batch: int) -> None:

@@ -82,7 +82,7 @@ class CurrentPosts(MergingConsumer):
     def load_lake(self, lake: DataFrame) -> None:
         """Store the lake's posts as the table's first batch, unless that has been done."""
         sightings = lake.withColumns({"seen_at": load_time(), "sightings": F.lit(1), "origin": F.lit("lake")})
-        self._posts.upsert(_current_state(sightings), 0)
+        self._posts.load(_current_state(sightings))
 
     def apply(self, messages: DataFrame, batch: int) -> None:
         if not self._posts.has(batch):

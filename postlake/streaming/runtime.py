@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postlake.functions.times import epoch_day
-from postlake.schemas import POST_KEY, Columns
-from postlake.sources.batches import KeyedTable, UniqueLog
+from postlake.functions.times import epoch_day, fits_timestamp
+from postlake.operators.messages import message_sightings, with_post
+from postlake.schemas import MESSAGE_COLUMNS, POST_KEY, Columns
+from postlake.sources.batches import BatchFolder, KeyedTable, UniqueLog
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +46,21 @@ class Consumer(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._rejects = BatchFolder(spark, f"{root}/rejects", MESSAGE_COLUMNS)
 
     def run(self, messages: DataFrame, every: str | None = None) -> DataFrame:
         """Consume a stream of messages from where the last run stopped, and return the stored result."""
         run_streams({f"{self.root}/checkpoints/{name}": sink for name, sink in self.sinks(messages).items()}, every)
         return self.read()
 
+    def reject(self, messages: DataFrame, batch: int) -> None:
+        """Set aside the messages of a batch that the job can't use."""
+        self._rejects.write(messages.select(*MESSAGE_COLUMNS).hint("rebalance"), batch)
+
+    def rejects(self) -> DataFrame:
+        """The messages set aside so far, as they arrived."""
+        return self._rejects.read()
+
     @abstractmethod
     def sinks(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streams by name."""
@@ -74,8 +84,13 @@ class MergingConsumer(Consumer):
     def apply(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch of messages. Applying a batch again changes nothing."""
 
+    def dated_sightings(self, messages: DataFrame, batch: int, *fields: str) -> DataFrame:
+        """A batch's sightings that have a creation time. One that no timestamp can hold makes its message a reject."""
+        self.reject(with_post(messages, ["ts"]).where(~fits_timestamp(F.floor("post.TS"))), batch)
+        return message_sightings(messages, *fields).where(fits_timestamp(F.col("ts")))
+
     def post_table(self, name: str, columns: Columns) -> KeyedTable:
-        """A table under the root with these columns for each post, kept in order of creation day."""
+        """A table under the root with these columns for each post, divided by creation day."""
         columns = {**MESSAGE_POST_COLUMNS, **columns}
         return KeyedTable(self.spark, f"{self.root}/{name}", columns, POST_KEY, epoch_day(F.col("ts")))
 

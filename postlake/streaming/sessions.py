@@ -1,46 +1,60 @@
-"""Bursts of activity per author, for spotting bots and mass posting."""
+"""Bursts of activity per author, for spotting bots and mass posting.
+
+Sessions are kept as *stretches*: the part of one session that lies in one day and one topic, from its ``first`` to its
+``last`` second. A new post changes only stretches of its own day, even if its session has been going on for years.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.times import fits_timestamp
-from postlake.operators.messages import message_sightings
+from postlake.functions.times import epoch_day
 from postlake.operators.relational import join_on
 from postlake.schemas import DELETED_AUTHOR, POST_KEY
 from postlake.sources.batches import KeyedTable
 from postlake.streaming.runtime import MergingConsumer
 
-_SESSION_COLUMNS = {
-    "user_name": "string",
-    "first_at": "timestamp",
-    "last_at": "timestamp",
-    "stories": "bigint",
-    "topics": "bigint",
-}
+_STRETCH_KEYS = {"user_name": "string", "day": "date", "topic": "string", "first": "bigint"}
+_STRETCH_COLUMNS = {**_STRETCH_KEYS, "last": "bigint", "stories": "bigint"}
 
 
-def author_sessions(posts: DataFrame, gap: int) -> DataFrame:
-    """Each author's runs of posts that lie at most ``gap`` seconds apart, with their distinct stories and topics.
+def _with_sessions(stretches: DataFrame, gap: int) -> DataFrame:
+    """Number each author's runs of stretches that lie at most ``gap`` seconds apart.
 
-    Time is cut into cells of one gap. All posts of a cell share a session, so only the cells of an author are put in
-    order, however much the author posts.
+    Time is cut into cells of one gap. All stretches that begin in a cell share a session, so only the cells of an
+    author are put in order, however much the author posts.
     """
-    posts = posts.withColumn("cell", F.floor(F.col("ts") / gap))
+    stretches = stretches.withColumn("cell", F.floor(F.col("first") / gap))
     in_order = Window.partitionBy("user_name").orderBy("cell")
-    after_pause = F.col("first") - F.lag("last").over(in_order) > gap
+    after_pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > gap
     cells = (
-        posts.groupBy("user_name", "cell")
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        stretches.groupBy("user_name", "cell")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("after_pause", after_pause)
         .select("user_name", "cell", F.count_if("after_pause").over(in_order).alias("session"))
     )
-    sessions = join_on(posts, cells, ["user_name", "cell"]).groupBy("user_name", "session")
+    return join_on(stretches, cells, ["user_name", "cell"])
+
+
+def day_stretches(posts: DataFrame, gap: int) -> DataFrame:
+    """The stretches of distinct posts. A story that was found under several topics counts under the first of them."""
+    counts_here = F.row_number().over(Window.partitionBy("user_name", "url", "ts").orderBy("topic")) == 1
+    moments = posts.withColumns({"first": F.col("ts"), "last": F.col("ts"), "counts_here": counts_here})
+    day = epoch_day(F.col("ts")).alias("day")
+    stretches = _with_sessions(moments, gap).groupBy("user_name", day, "topic", "session")
+    return stretches.agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count_if("counts_here").alias("stories")
+    ).drop("session")
+
+
+def author_sessions(stretches: DataFrame, gap: int) -> DataFrame:
+    """Whole sessions, with their distinct stories and topics."""
+    sessions = _with_sessions(stretches, gap).groupBy("user_name", "session")
     return sessions.agg(
-        F.timestamp_seconds(F.min("ts")).alias("first_at"),
-        F.timestamp_seconds(F.max("ts")).alias("last_at"),
-        F.count_distinct(F.struct("url", "ts")).alias("stories"),
+        F.timestamp_seconds(F.min("first")).alias("first_at"),
+        F.timestamp_seconds(F.max("last")).alias("last_at"),
+        F.sum("stories").alias("stories"),
         F.count_distinct("topic").alias("topics"),
     ).drop("session")
 
@@ -48,27 +62,22 @@ def author_sessions(posts: DataFrame, gap: int) -> DataFrame:
 class AuthorSessions(MergingConsumer):
     """Keeps every author's sessions, open ones included. A late post may join two sessions into one.
 
-    A batch rebuilds only the sessions of its own authors, from the first one that a new post could reach.
+    A batch reads only the creation days of its new posts, and rebuilds only what their authors did on those days.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 1800):
         super().__init__(spark, root)
         self._gap = gap_seconds
-        self._posts = self.post_log("posts", {})
-        self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_COLUMNS, ["user_name", "first_at"])
+        self._posts = self.post_log("posts", {"day": "date"}, more_keys=["day"])
+        self._stretches = KeyedTable(spark, f"{root}/sessions", _STRETCH_COLUMNS, list(_STRETCH_KEYS), F.col("day"))
 
     def apply(self, messages: DataFrame, batch: int) -> None:
-        usable = fits_timestamp(F.col("ts")) & (F.col("user_name") != DELETED_AUTHOR)
-        self._posts.append_new(message_sightings(messages).where(usable).select(*POST_KEY).distinct(), batch)
-
-        new_posts = self._posts.changes(batch)
-        authors = new_posts.groupBy("user_name").agg(F.min("ts").alias("earliest"))
-        reopened = join_on(self._sessions.lookup(authors, batch), authors, ["user_name"])
-        reopened = reopened.where(F.unix_seconds("last_at") + self._gap >= F.col("earliest"))
-        since = reopened.groupBy("user_name").agg(F.unix_seconds(F.min("first_at")).alias("since"))
-        old_posts = join_on(self._posts.read(batch), since, ["user_name"]).where(F.col("ts") >= F.col("since"))
-        rebuilt = author_sessions(new_posts.unionByName(old_posts.drop("since")), self._gap)
-        self._sessions.upsert(rebuilt, batch, removed=reopened)
+        usable = self.dated_sightings(messages, batch).where(F.col("user_name") != DELETED_AUTHOR)
+        self._posts.append_new(usable.select(*POST_KEY, epoch_day(F.col("ts")).alias("day")).distinct(), batch)
+
+        new, author_day = self._posts.changes(batch), ["user_name", "day"]
+        posts = new.unionByName(self._posts.lookup(new, batch, author_day))
+        self._stretches.upsert(day_stretches(posts, self._gap), batch, self._stretches.lookup(new, batch, author_day))
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
+        return author_sessions(self._stretches.read(), self._gap)

@@ -39,3 +39,12 @@ def stopping(owner: object, method: str, call: int = 1, after: bool = False) ->
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(owner, method, interrupted)
         yield
+
+
+@contextmanager
+def unreadable(file: Path) -> Iterator[None]:
+    """Fill a file with made-up junk for the block, so that opening it would fail."""
+    content = file.read_bytes()
+    file.write_bytes(b"junk")
+    yield
+    file.write_bytes(content)

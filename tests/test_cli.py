@@ -9,7 +9,11 @@ from postlake import cli
 from postlake.cli import PLANS, build_parser
 from postlake.session import catalog_settings, object_store_settings
 from postlake.sources.search_service import SearchService
+from postlake.sources.topics import TopicFolder
+from postlake.sources.versioned import VersionError
+from postlake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
+from tests.stops import stopping
 from tests.tables import hit, land, listing, message, response
 
 
@@ -41,6 +45,57 @@ def test_keywords_are_fetched_with_the_token_from_a_file(spark, tmp_path, monkey
     assert sorted(row.topic for row in saved if "'Bearer made-up'" in row.body) == ["boats", "knots"]
 
 
+def test_the_hourly_job_fetches_and_publishes_each_keyword_once(spark, tmp_path, monkeypatch):
+    # The address and the token are made up, and the transport sends nothing.
+    answer = (200, listing(hit()))
+    monkeypatch.setattr(cli, "SearchService", partial(SearchService, pause=0, transport=lambda *_: answer))
+    (tmp_path / "token").write_text("made-up")
+    runs = land(tmp_path / "runs", "poll_runs", [{"run_id": 1, "keywords": "boats,knots"}])
+    options = ["--url", "https://forum.example/search", "--token-file", tmp_path / "token", "--runs", runs]
+    options += ["--responses", tmp_path / "saved", "--topics", tmp_path / "topics"]
+    topics = TopicFolder(spark, str(tmp_path / "topics"))
+
+    run(spark, "hourly", *options, "--override", "sails,boats")
+    assert_same_rows(topics.read().select("topic"), [("boats",), ("sails",)])
+    run(spark, "hourly", *options)
+    assert_same_rows(topics.read().select("topic"), [("boats",), ("knots",), ("sails",)])
+
+
+def test_a_refresh_restarted_on_a_later_day_appends_nothing_twice(spark, tmp_path):
+    namespace, lake = f"cli_{uuid.uuid4().hex}", land(tmp_path / "lake", "post_lake", [{"topic": "boats"}])
+    refresh = ["refresh", "--lake", lake, "--namespace", namespace, "--location", tmp_path / "tables"]
+    with stopping(Warehouse, "append", after=True):
+        run(spark, *refresh, "--run-id", "2024-10-22")
+    run(spark, *refresh)
+    assert_same_rows(spark.table(f"{namespace}.topic_count"), [("boats", 1)])
+
+
+def test_a_refresh_into_a_branch_stays_out_of_the_tables_own_names(spark, tmp_path, capsys):
+    namespace, lake = f"cli_{uuid.uuid4().hex}", land(tmp_path / "lake", "post_lake", [{"topic": "boats"}])
+    warehouse = ["--namespace", namespace, "--location", tmp_path / "tables"]
+    refresh = ["refresh", "--lake", lake, "--versioned", "--run-id", "monday", *warehouse]
+    run(spark, *refresh)
+    stored = set(tmp_path.rglob("*"))
+    for no_branch in ("trial", "monday"):
+        with pytest.raises(VersionError, match="has no branch"):
+            run(spark, *refresh, "--branch", no_branch)
+    assert set(tmp_path.rglob("*")) == stored
+
+    run(spark, "branch", "trial", *warehouse)
+    run(spark, *refresh, "--branch", "trial")
+    assert_same_rows(spark.sql(f"SELECT * FROM {namespace}.topic_count"), [("boats", 1)])
+    run(spark, "versions", "topic_count", "read", "trial", *warehouse)
+    assert capsys.readouterr().out.count("|boats|    1|") == 2
+
+
+def test_a_lake_is_backfilled_erased_from_and_compacted_in_place(spark, tmp_path):
+    seen = [{"url": "a", "user_name": "ada"}, {"url": "a", "user_name": "[deleted]", "text": "[deleted]"}]
+    run(spark, "backfill", "--lake", tmp_path / "lake", "--files", land(tmp_path / "old", "post_lake", seen))
+    run(spark, "erase", "--lake", tmp_path / "lake")
+    run(spark, "compact", "--lake", tmp_path / "lake")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lake")).select("user_name"), [("[deleted]",)] * 2)
+
+
 def test_versioned_tables_are_branched_and_read(spark, tmp_path, capsys):
     warehouse = ["--namespace", f"cli_{uuid.uuid4().hex}", "--location", tmp_path / "tables"]
     lake = land(tmp_path / "lake", "post_lake", [{"topic": "boats"}])
@@ -62,7 +117,7 @@ def test_consumers_get_their_further_inputs(spark, tmp_path, consumer):
     }
     archive = land(tmp_path / "messages", "topic_messages", [message(1, title="oar")])
     run(spark, "consume", consumer, "--archive", archive, "--root", tmp_path / "job", *further[consumer])
-    assert spark.read.parquet(str(max(tmp_path.glob("job/*/changes/batch-*")))).count() > 0
+    assert spark.read.parquet(str(max(tmp_path.glob("job/*/changes/*/batch-*")))).count() > 0
 
 
 def test_a_query_runs_by_name(spark, data_dir, tmp_path):

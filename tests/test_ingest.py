@@ -6,21 +6,24 @@ import re
 import urllib.error
 import urllib.parse
 import urllib.request
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postlake.operators.messages import decode_messages
+from postlake.operators.listings import explode_hits, listing_rejects
+from postlake.operators.messages import decode_messages, schema_audit
 from postlake.operators.polls import poll_requests
 from postlake.plans import collection
-from postlake.schemas import POST_FIELDS
+from postlake.schemas import HIT_MEMBERS, POST_FIELDS
 from postlake.sources.search_service import SearchService, http_get, save_responses
 from postlake.sources.topics import REJECTED, KafkaTopics, TopicFolder, from_kafka, to_kafka
 from postlake.streaming.ingest import publish_responses, response_records
+from postlake.streaming.posts import SearchAlerts
 from tests.compare import assert_same_rows
-from tests.stops import forget_last_commit
+from tests.stops import forget_last_commit, stopping
 from tests.tables import START, frame, hit, land, listing, response
 
 
@@ -97,6 +100,55 @@ def test_a_restart_publishes_no_response_twice(tmp_path, topics):
     assert topics.rejects().count() == 1
 
 
+def test_responses_that_were_left_out_are_published_once_when_they_are_asked_for(tmp_path, topics):
+    saved = land(tmp_path / "saved", "search_responses", [response(i, listing(hit()), t) for i, t in enumerate("abcd")])
+    publish_responses(saved, topics, keywords="a")
+    with stopping(TopicFolder, "publish", after=True):
+        publish_responses(saved, topics, keywords="a,b")
+    forget_last_commit(topics.path)
+    publish_responses(saved, topics, keywords="a,b,c")
+    assert_same_rows(topics.read().select("topic"), [("a",), ("b",), ("c",)])
+
+
+def test_a_run_that_is_recorded_late_loses_nothing(spark, tmp_path, topics):
+    saved = land(tmp_path / "saved", "search_responses", [response(i, listing(hit()), run_id=i) for i in (1, 2)])
+    publish_responses(saved, topics, runs_with(spark, "boats"))
+    publish_responses(saved, topics, runs_with(spark, "boats", "boats"))
+    assert_same_rows(topics.read().select("response_id"), [(1,), (2,)])
+
+
+def test_offsets_are_unique_and_rise_with_arrival(spark, tmp_path, topics):
+    tied = [response(2, listing(hit(title="sail"), hit())), response(1, listing(hit(title="oar")))]
+    publish_responses(land(tmp_path / "saved", "search_responses", tied), topics)
+    late = response(0, listing(hit()), fetched_at=START - timedelta(days=1))
+    publish_responses(land(tmp_path / "saved", "search_responses", [late]), topics)
+
+    by_offset = {row.msg_offset: (row.response_id, row.position) for row in topics.read().collect()}
+    assert [by_offset[offset] for offset in sorted(by_offset)] == [(1, 0), (2, 0), (2, 1), (0, 0)]
+    both_words = frame(spark, "saved_searches", [{"search_id": 1, "terms": "oar sail", "match_mode": "all"}])
+    assert SearchAlerts(spark, str(tmp_path / "alerts"), both_words).run(topics.stream()).count() == 0
+
+
+def test_a_bad_child_spoils_no_other_and_a_body_cannot_fake_its_end(spark):
+    repeated_key = listing(hit(title="good", extra={"k": 1, "twice": 2}, wls="high"), 7).replace("twice", "k")
+    bodies = [repeated_key, listing(hit()) + '],"seal":0} junk', listing(json.dumps(hit()))]
+    responses = frame(spark, "search_responses", [response(i, body) for i, body in enumerate(bodies)])
+
+    rejects = listing_rejects(responses).select("response_id", "position", "reason")
+    assert_same_rows(rejects, [(0, 1, "title"), (1, None, "no_listing"), (2, 0, "title")])
+    hits = explode_hits(responses)
+    assert set(HIT_MEMBERS) <= set(hits.columns)
+    assert_same_rows(hits.select("response_id", "title", "score"), [(0, "good", "1"), (0, None, None), (2, None, None)])
+
+
+def test_the_audit_looks_at_top_level_members_only(spark):
+    value = r'{"TITLE":"t","X":{"k":1,"k":2},"a\"b":"1","n":-1e3,"q":"{","e":"","f":false,"l":[],"z":null}'
+    messages = frame(spark, "topic_messages", [{"topic": "boats", "msg_value": value}])
+    strings = dict.fromkeys(["TITLE", 'a"b', "q", "e"], "string")
+    expected = {**strings, "X": "object", "n": "number", "f": "boolean", "l": "array", "z": "null"}
+    assert_same_rows(schema_audit(messages).where("kind <> 'missing'").select("member", "kind"), list(expected.items()))
+
+
 def test_a_failed_write_fails_the_run_and_the_next_run_makes_up_for_it(tmp_path, topics):
     saved = land(tmp_path / "saved", "search_responses", [response(i, listing(hit()), t) for i, t in enumerate("ab")])
     obstacle = Path(topics.path, "messages", "channel=b")
@@ -114,18 +166,24 @@ def test_a_failed_write_fails_the_run_and_the_next_run_makes_up_for_it(tmp_path,
 def test_records_survive_the_layout_of_kafka(spark):
     saved = [response(1, listing(hit()), "boats"), response(2, listing(hit(title="é")), " Odd one")]
     records = response_records(frame(spark, "search_responses", saved))
-    sent = to_kafka(records, prefix="posts.")
+    sent = to_kafka(records, 3, prefix="posts.")
     received = sent.withColumns({"offset": F.lit(7), "partition": F.lit(0), "timestamp": F.current_timestamp()})
 
     assert all(row.topic.replace(".", "").replace("_", "").isalnum() for row in sent.collect())
     columns = ["topic", "published_at", "msg_key", "msg_value"]
     assert_same_rows(from_kafka(received).select(*columns), records.select(*columns))
-    assert {row.key for row in to_kafka(records, keyed=False).collect()} == {None}
+
+
+def test_a_busy_topic_spreads_over_kafkas_partitions_and_each_post_stays_in_one(spark):
+    saved = [response(score, listing(*(hit(url=str(i), score=score) for i in range(40)))) for score in (1, 2)]
+    sent = to_kafka(response_records(frame(spark, "search_responses", saved)), partitions=4).collect()
+    assert {(row.key, row.partition) for row in sent} == {("data", partition) for partition in range(4)}
+    assert len({(json.loads(row.value)["URL"], row.partition) for row in sent}) == 40
 
 
 def test_kafka_consumers_subscribe_to_every_keyword_but_not_to_the_rejects(spark):
     saved = [response(i, listing(hit(), None), topic) for i, topic in enumerate(["boats", "лодки", "", REJECTED])]
-    sent = to_kafka(response_records(frame(spark, "search_responses", saved))).collect()
+    sent = to_kafka(response_records(frame(spark, "search_responses", saved)), 1).collect()
     pattern = KafkaTopics(spark, "broker.example:9092", "unused").pattern
     assert sorted(row.key for row in sent if re.fullmatch(pattern, row.topic)) == ["data"] * 4
 

@@ -1,5 +1,6 @@
-"""Reading mixed files as one lake, and compacting it."""
+"""Reading mixed files as one lake, and keeping a lake right through all that writes to it."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -7,10 +8,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from postlake.jobs.refresh import TOPIC_COUNTS, refresh_statistics
 from postlake.schemas import LAKE_COLUMNS
-from postlake.sources.lake import compact_lake, read_by_day, read_lake
+from postlake.sources import files
+from postlake.sources.journal import Journal
+from postlake.sources.lake import Lake, compact_lake, read_lake
+from postlake.sources.topics import message_stream
+from postlake.streaming.loaders import LakeLoader
 from tests.compare import assert_same_rows
-from tests.tables import START, START_SECONDS, land
+from tests.stops import forget_last_commit, stopping
+from tests.tables import START, START_SECONDS, frame, land, message
 
 
 def test_columns_match_by_name_in_any_case_and_type(spark, tmp_path):
@@ -31,6 +38,24 @@ def test_a_column_that_only_some_files_have_is_not_lost(spark, tmp_path):
     assert_same_rows(read_lake(spark, str(tmp_path)).select("topic", "wls"), [("a", None), ("b", 6.0)])
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.parquet"])
+def test_files_of_different_types_are_read_from_one_path(spark, tmp_path, open_warehouse, pattern):
+    land(tmp_path / "mixed files", "post_lake", [{"topic": "boats", "ts": "5", "score": 1}])
+    path = land(tmp_path / "mixed files", "early_lake", [{"topic": "boats", "ts": 6.5, "score": 2}]) + pattern
+    assert_same_rows(read_lake(spark, path).select("ts", "score"), [("5", 1.0), ("6", 2.0)])
+
+    warehouse = open_warehouse()
+    refresh_statistics(warehouse, [path])
+    assert_same_rows(warehouse.read(TOPIC_COUNTS), [("boats", 2)])
+
+
+def test_a_lake_of_our_own_is_opened_without_reading_footers(spark, tmp_path):
+    Lake(spark, str(tmp_path)).add(frame(spark, "post_lake", [{"etl_date": "2024-10-22"}]), "first")
+    # The file is made unreadable, so that opening it would fail.
+    next(tmp_path.glob("load_day=*/*.parquet")).write_text("not Parquet")
+    assert read_lake(spark, str(tmp_path)).dtypes == list(LAKE_COLUMNS.items())
+
+
 @pytest.fixture
 def hourly_batches(tmp_path) -> str:
     for hour in range(12):
@@ -67,10 +92,82 @@ def test_the_caller_bounds_the_file_size_and_a_day_is_read_alone(spark, tmp_path
     # Other days are made unreadable, so that opening them would fail.
     for file in target.glob("load_day=2024-10-22/*.parquet"):
         file.write_text("not Parquet")
-    assert len(read_by_day(spark, str(target), date(2024, 10, 21), date(2024, 10, 21)).collect()) == 12
+    assert len(Lake(spark, str(target)).read(date(2024, 10, 21), date(2024, 10, 21)).collect()) == 12
 
 
 @pytest.mark.parametrize("target", ["lake", "lake/inside", "."])
 def test_compaction_never_writes_over_its_source(spark, tmp_path, hourly_batches, target):
     with pytest.raises(ValueError, match="must lie apart"):
         compact_lake(spark, [hourly_batches], str(tmp_path / target))
+
+
+def test_compacting_a_late_file_loses_and_repeats_no_row(spark, tmp_path, hourly_batches):
+    target = tmp_path / "compacted"
+    compact_lake(spark, [hourly_batches], str(target))
+    late = land(tmp_path / "late", "early_lake", [{"etl_date": "2024-10-22"}])
+    with stopping(files, "move_parts"):
+        compact_lake(spark, [late], str(target))
+    compact_lake(spark, [late, hourly_batches], str(target))
+
+    assert sorted(rows_per_file(target).values()) == [[12], [12], [25]]
+    assert_same_rows(read_lake(spark, str(target)), read_lake(spark, hourly_batches, late))
+
+
+def test_a_stream_and_a_backfill_share_one_lake(spark, tmp_path, open_warehouse):
+    loader = LakeLoader(spark, str(tmp_path / "job"))
+
+    def stream_in(*messages: dict) -> None:
+        loader.run(message_stream(spark, land(tmp_path / "messages", "topic_messages", list(messages))))
+
+    stream_in(message(1, "replaced"), message(2, "kept", minutes=180))
+    other_day = set(Path(loader.lake.path).glob("load_day=2024-11-03/*"))
+    loader.lake.replace_days(frame(spark, "post_lake", [{"topic": "backfilled", "etl_date": "2024-11-02"}] * 2))
+    forget_last_commit(loader.root)
+    stream_in(message(3, "later"))
+
+    warehouse = open_warehouse()
+    refresh_statistics(warehouse, [loader.lake.path])
+    assert_same_rows(warehouse.read(TOPIC_COUNTS), [("kept", 1), ("backfilled", 2), ("later", 1)])
+    assert other_day and all(file.exists() for file in other_day)
+
+
+def test_an_erasure_that_dies_while_swapping_a_day_is_finished_without_loss(spark, tmp_path):
+    gone = "[deleted]"
+    seen = [(1, "a", "ada", "secret"), (1, "b", "bo", "[removed]"), (1, "", "cy", "stays")]
+    seen += [(2, "a", gone, gone), (2, "", gone, gone)]
+    rows = [
+        {"etl_date": f"2024-10-0{day}", "url": url, "user_name": name, "title": text, "text": text}
+        for day, url, name, text in seen
+    ]
+    lake = Lake(spark, str(tmp_path))
+    lake.add(frame(spark, "post_lake", rows * 2), "first")
+    unchanged_day = set(tmp_path.glob("load_day=2024-10-02/*"))
+    with stopping(Journal, "add", after=True):
+        lake.erase_deleted_posts()
+    shutil.rmtree(tmp_path / "load_day=2024-10-01")
+    with pytest.raises(RuntimeError, match="being replaced"):
+        read_lake(spark, lake.path)
+    lake.erase_deleted_posts()
+    erased = set(tmp_path.rglob("*.parquet"))
+    lake.erase_deleted_posts()
+
+    expected = [(url, gone, gone, gone) if url == "a" else (url, name, text, text) for _, url, name, text in seen]
+    assert_same_rows(lake.read().select("url", "user_name", "title", "text"), expected * 2)
+    assert erased == set(tmp_path.rglob("*.parquet")) and all(file.exists() for file in unchanged_day)
+    assert not any("secret" in pq.ParquetFile(file).read()["text"].to_pylist() for file in erased)
+
+
+@pytest.mark.parametrize("foreign", ["_spark_metadata", "hour=1"])
+def test_a_folder_with_another_layout_is_never_written_to(spark, tmp_path, foreign):
+    (tmp_path / foreign).mkdir()
+    with pytest.raises(ValueError, match="another layout"):
+        Lake(spark, str(tmp_path)).replace_days(frame(spark, "post_lake", [{}]))
+
+
+def test_a_journal_counts_its_entries_and_knows_the_unfinished_one(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(10):
+        assert (journal.count(), journal.unfinished()) == (number, None)
+        journal.add(name=f"a/{number}")
+        assert journal.unfinished() == {"name": f"a/{number}"}
+        journal.mark_finished(f"a/{number}")

@@ -20,12 +20,15 @@ SQL_OF_PLAN = {
     collection.poll_health: collection.POLL_HEALTH_SQL,
     collection.poll_coverage_gaps: collection.COVERAGE_GAPS_SQL,
     landing.stream_to_lake: landing.LANDED_ROWS_SQL,
-    landing.lake_write: landing.LANDED_ROWS_SQL,
+    landing.lake_write: landing.BACKFILLED_LAKE_SQL,
     landing.message_decode: landing.DECODED_MESSAGES_SQL,
     landing.message_schema_audit: landing.MEMBER_KINDS_SQL,
     landing.lake_conform: landing.CONFORMED_LAKE_SQL,
     landing.lake_compaction: landing.LAKE_BY_DAY_SQL,
     landing.lake_quality_report: landing.QUALITY_REPORT_SQL,
+    landing.deleted_post_erasure: landing.ERASED_LAKE_SQL,
+    landing.message_delivery_audit: landing.DELIVERY_FAULTS_SQL,
+    landing.load_outages: landing.OUTAGES_SQL,
     statistics.posts_per_user: statistics.POSTS_PER_USER_SQL,
     statistics.posts_per_day: statistics.POSTS_PER_DAY_SQL,
     statistics.posts_per_user_day: statistics.POSTS_PER_USER_DAY_SQL,

@@ -17,6 +17,10 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import frame, hit, land, listing, response
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT: "0"}
+TASK_SIZES = [
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+]
 
 
 def final_plan(result, capsys) -> str:
@@ -52,8 +56,13 @@ def test_a_search_shuffles_posts_once_and_words_never(spark, data_dir, set_conf,
     assert "Python" not in plan
 
 
-def test_a_body_is_parsed_once(spark, data_dir, capsys):
-    assert final_plan(collection.topic_match(spark, data_dir), capsys).count("from_json(") == 1
+def test_a_body_is_parsed_in_one_step(spark, data_dir, capsys):
+    steps = final_plan(collection.topic_match(spark, data_dir), capsys).splitlines()
+    assert sum("from_json(" in step for step in steps) == 1
+
+
+def test_quantiles_scan_the_lake_at_full_width(spark, data_dir, capsys):
+    assert not re.search(r"Coalesce \d", final_plan(statistics.approx_score_quantiles(spark, data_dir), capsys))
 
 
 @pytest.mark.parametrize(
@@ -92,14 +101,14 @@ def test_a_hot_key_is_split_when_totals_are_joined_back(skewed, set_conf, capsys
 
 
 def test_a_hot_topic_is_published_by_several_tasks(spark, tmp_path, set_conf):
-    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    set_conf(dict.fromkeys(TASK_SIZES, "4k"))
     for number in range(6):
         busy = response(number, listing(*(hit(url=f"{number}/{i}") for i in range(300))), "busy")
         saved = land(tmp_path / "saved", "search_responses", [busy])
     publish_responses(saved, TopicFolder(spark, str(tmp_path / "topics")))
     assert len(list(tmp_path.glob("topics/messages/channel=busy/*.parquet"))) > 1
 
-    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    set_conf(dict.fromkeys(TASK_SIZES, "64m"))
     publish_responses(saved, TopicFolder(spark, str(tmp_path / "gathered")))
     assert len(list(tmp_path.glob("gathered/messages/channel=busy/*.parquet"))) == 1
 

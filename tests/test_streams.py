@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postlake.jobs.refresh import DAY_COUNTS, StatisticsTables, rebuild_statistics
+from postlake.jobs.refresh import AUTHOR_COUNTS, DAY_COUNTS, rebuild_statistics
 from postlake.plans import live
 from postlake.schemas import POST_KEY
 from postlake.sources.batches import BatchFolder, KeyedTable
@@ -19,11 +19,11 @@ from postlake.sources.datasets import post_lake, read_table, table_path
 from postlake.sources.topics import message_stream
 from postlake.sources.warehouse import Warehouse
 from postlake.streaming.activity import DailyStatistics, IncrementalStatistics, SlidingActivity
-from postlake.streaming.loaders import LakeLoader, SearchLoader, rejected_messages
+from postlake.streaming.loaders import LakeLoader, SearchLoader
 from postlake.streaming.posts import CurrentPosts, RepeatRemoval, RisingPosts, SearchAlerts
 from postlake.streaming.sessions import AuthorSessions
 from tests.compare import assert_matches_sql, assert_same_rows, ordered_rows, sql_rows
-from tests.stops import forget_last_commit, stopping
+from tests.stops import forget_last_commit, stopping, unreadable
 from tests.tables import START_SECONDS, frame, land, message
 
 
@@ -93,16 +93,16 @@ def test_the_lake_gets_each_message_once_and_rejects_are_kept(spark, tmp_path):
         lake = loader.run(message_stream(spark, str(messages)))
 
     assert_same_rows(lake.select("score"), [(1.0,), (1.0,), (2.0,)])
-    days = {folder.name for folder in Path(loader.lake_path).glob("load_day=*")}
+    days = {folder.name for folder in Path(loader.lake.path).glob("load_day=*")}
     assert days == {"load_day=2024-10-31", "load_day=2024-11-02"}
-    assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 3, '{"TS')])
+    assert_same_rows(loader.rejects().select("topic", "msg_offset", "msg_value"), [("boats", 3, '{"TS')])
 
 
 def test_the_search_load_keeps_its_rejects(spark, tmp_path):
     loader = SearchLoader(spark, str(tmp_path / "job"))
     messages = land(tmp_path / "messages", "topic_messages", [message(1), {**message(2), "msg_value": "[]"}])
     assert loader.run(message_stream(spark, messages)).count() == 1
-    assert_same_rows(rejected_messages(loader).select("topic", "msg_offset", "msg_value"), [("boats", 2, "[]")])
+    assert_same_rows(loader.rejects().select("topic", "msg_offset", "msg_value"), [("boats", 2, "[]")])
 
 
 def test_a_running_consumer_takes_new_files_and_ends_whole_on_a_failure(spark, tmp_path):
@@ -176,7 +176,7 @@ def test_a_late_message_is_counted_but_does_not_overwrite(spark, tmp_path):
 
 def test_merged_statistics_equal_a_full_recount(spark, tmp_path, awkward_dir, open_warehouse):
     def new_consumer(session, root):
-        return IncrementalStatistics(session, root, StatisticsTables(open_warehouse()))
+        return IncrementalStatistics(session, root, open_warehouse())
 
     new_consumer(spark, str(tmp_path / "job")).load_lake(post_lake(spark, awkward_dir))
     untouched_day = set((tmp_path / "warehouse" / DAY_COUNTS.name / "date=2024-11-15").iterdir())
@@ -184,7 +184,7 @@ def test_merged_statistics_equal_a_full_recount(spark, tmp_path, awkward_dir, op
 
     landed = LakeLoader(spark, str(tmp_path / "landed"))
     landed.run(message_stream(spark, str(tmp_path / "messages")))
-    both = [table_path(awkward_dir, "post_lake"), landed.lake_path]
+    both = [table_path(awkward_dir, "post_lake"), landed.lake.path]
     assert_same_rows(merged, rebuild_statistics(Warehouse(spark, "recount", str(tmp_path / "recount")), both).read())
     assert all(file.exists() for file in untouched_day)
 
@@ -209,7 +209,59 @@ def test_a_keyed_table_agrees_with_a_dictionary_through_folds_and_expiry(spark,
         expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(written, batch)
         assert_same_rows(table.lookup(rows([(*key, 0) for key in wanted]), before=batch), stored)
         assert_same_rows(table.read(), [(*key, value) for key, value in expected.items()])
-    assert len(list(tmp_path.glob("*/batch-*"))) <= 4
+    assert len(list(tmp_path.glob("changes/*/batch-*"))) <= 4
+    assert len(list(tmp_path.glob("days/*/day_number=*"))) <= 6
+
+
+def test_a_fold_neither_reads_nor_rewrites_untouched_days(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), {"day": "date", "value": "int"}, ["day"], F.col("day"), fold_every=1)
+
+    def rows(value: int, *days: int):
+        return spark.createDataFrame([(date(1970, 1, day), value) for day in days], "day date, value int")
+
+    open_table().load(rows(0, 2, 3))
+    (untouched,) = tmp_path.glob("days/*/day_number=1/*.parquet")
+    with unreadable(untouched):
+        for batch in (1, 2, 3):
+            assert open_table().lookup(rows(0, 3)).first().value == batch - 1
+            open_table().upsert(rows(batch, 3), batch)
+
+    assert list(tmp_path.glob("days/*/day_number=1/*.parquet")) == [untouched]
+    assert len(open_table().expired_paths()) == 2
+    for path in open_table().expired_paths():
+        shutil.rmtree(path)
+    assert_same_rows(open_table().read(), [(date(1970, 1, 2), 0), (date(1970, 1, 3), 3)])
+
+
+def test_a_batch_of_sessions_reads_only_its_own_days_though_a_session_spans_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable.__init__, "__defaults__", (1,))
+    sessions, midnight = AuthorSessions(spark, str(tmp_path)), 10 * 86_400
+    batches = [[message(i, user_name="ada", ts=midnight + gap)] for i, gap in enumerate([-1, 0, 1800])]
+    apply_all(spark, sessions, *batches[:2])
+    posts, stretches = tmp_path.glob("*/days/*/day_number=9/*.parquet")
+    with unreadable(posts), unreadable(stretches):
+        sessions.apply(frame(spark, "topic_messages", batches[2]), 2)
+    assert_same_rows(sessions.read().select("stories"), [(3,)])
+
+
+def test_a_batch_of_statistics_leaves_the_authors_of_other_days_alone(spark, tmp_path, open_warehouse):
+    warehouse = open_warehouse()
+    statistics = IncrementalStatistics(spark, str(tmp_path / "job"), warehouse)
+    statistics.load_lake(frame(spark, "post_lake", [{"user_name": name, "etl_date": "1970-01-02"} for name in "ab"]))
+    (earlier_totals,) = tmp_path.glob("job/totals/days/*/day_number=1/*.parquet")
+    with unreadable(earlier_totals):
+        apply_all(spark, statistics, [message(1, user_name="a")])
+
+    assert not (tmp_path / "warehouse" / AUTHOR_COUNTS.name).exists()
+    assert_same_rows(warehouse.read(AUTHOR_COUNTS), [("a", 2), ("b", 1)])
+
+
+@pytest.mark.parametrize("consumer", [SlidingActivity, AuthorSessions])
+def test_a_creation_time_beyond_all_timestamps_makes_a_reject(spark, tmp_path, consumer):
+    job = consumer(spark, str(tmp_path))
+    apply_all(spark, job, [message(i, user_name="ada", ts=ts) for i, ts in enumerate([5, None, 1e15, -1e300])])
+    assert_same_rows(job.rejects().select("msg_offset"), [(2,), (3,)])
 
 
 def test_a_batch_without_its_success_marker_does_not_count(spark, tmp_path):

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from postlake.jobs.refresh import DAY_COUNTS
 from postlake.jobs.versioning import AUTHOR_DAYS, release_report, replay_statements
 from postlake.plans import versions
-from postlake.sources.batches import BatchFolder
 from postlake.sources.datasets import post_lake, read_table
 from postlake.sources.versioned import VersionedTable, VersionError
+from postlake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopping
 from tests.tables import frame
@@ -24,6 +24,10 @@ def counts(table: VersionedTable, version) -> list[int]:
     return sorted(row["count"] for row in table.read(version).collect())
 
 
+def snapshot_ids(table: VersionedTable) -> list[int]:
+    return sorted(row.snapshot_id for row in table.snapshots().collect())
+
+
 @pytest.fixture
 def table(spark, open_warehouse) -> VersionedTable:
     """Loads 1 and 3 on main, 1 and 2 on a branch, and a tag at load 1."""
@@ -38,7 +42,7 @@ def table(spark, open_warehouse) -> VersionedTable:
 
 def test_every_version_can_be_read_after_a_restart(table, open_warehouse):
     reopened = VersionedTable(open_warehouse(), DAY_COUNTS)
-    first, on_branch, last = reopened.snapshot_ids()
+    first, on_branch, last = snapshot_ids(reopened)
 
     expected = {"main": [1, 3], "development": [1, 2], "22_OCT": [1], first: [1], on_branch: [1, 2], last: [1, 3]}
     assert {version: counts(reopened, version) for version in expected} == expected
@@ -60,7 +64,7 @@ def test_names_come_and_go_without_touching_data(tmp_path, table):
     table.drop_branch("development")
     with pytest.raises(VersionError):
         table.read("development")
-    assert counts(table, table.snapshot_ids()[1]) == [1, 2]
+    assert counts(table, snapshot_ids(table)[1]) == [1, 2]
 
     table.create_branch("development")
     assert counts(table, "development") == [1, 3]
@@ -76,7 +80,8 @@ def test_invalid_requests_say_why_and_change_nothing(spark, table):
         "can't be dropped": lambda: table.drop_branch("main"),
         "no name": lambda: table.create_tag(None),
         "snapshot '23_OCT'": lambda: table.read("23_OCT"),
-        "snapshot 99": lambda: table.read_each([99], "snapshot_id", "bigint"),
+        "snapshot 99": lambda: table.read(99),
+        "or tag 'gone'": lambda: table.diff(["gone"]),
     }
     for reason, request in refused.items():
         with pytest.raises(VersionError, match=reason):
@@ -85,7 +90,7 @@ def test_invalid_requests_say_why_and_change_nothing(spark, table):
 
 
 def test_an_unfinished_append_stays_invisible(spark, table, open_warehouse):
-    with stopping(BatchFolder, "write"):
+    with stopping(Warehouse, "append_whole"):
         table.append(load(spark, 8))
     assert counts(table, "main") == [1, 3]
 
@@ -94,6 +99,22 @@ def test_an_unfinished_append_stays_invisible(spark, table, open_warehouse):
     assert counts(restarted, "main") == [1, 3, 9]
 
 
+def test_plain_sql_on_the_tables_name_follows_main_and_shows_no_unfinished_append(spark, table, open_warehouse):
+    warehouse = open_warehouse()
+    reopened, query = VersionedTable(warehouse, DAY_COUNTS), f"SELECT * FROM {warehouse.name_of(DAY_COUNTS)}"
+    with stopping(Warehouse, "append_whole"):
+        reopened.append(load(spark, 8))
+    assert_same_rows(spark.sql(query), [(date(2024, 10, count), count) for count in (1, 3)])
+    reopened.append(load(spark, 9))
+    assert_same_rows(spark.sql(query).select("count"), [(1,), (3,), (9,)])
+
+
+def test_lineage_is_joined_from_the_stored_log(table, capsys):
+    table.read_snapshots().explain()
+    table.diff().explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+
+
 def test_a_version_reads_only_its_own_segments(tmp_path, table):
     # The branch's file is made unreadable, so that opening it would fail.
     (branch_file,) = (tmp_path / "warehouse").rglob("date=2024-10-02/*.parquet")
@@ -111,13 +132,13 @@ def test_releasing_a_report_again_changes_nothing(spark, open_warehouse):
 
 def test_a_stopped_replay_applies_no_statement_twice(spark, awkward_dir, open_warehouse):
     statements, lake = read_table(spark, awkward_dir, "version_statements"), post_lake(spark, awkward_dir)
-    with stopping(BatchFolder, "write", call=2):
+    with stopping(Warehouse, "append_whole", call=2):
         replay_statements(VersionedTable(open_warehouse(), AUTHOR_DAYS), statements, lake, per_commit=15)
     table = VersionedTable(open_warehouse(), AUTHOR_DAYS)
     replay_statements(table, statements, lake, per_commit=20)
 
     assert table.log().count() == statements.count()
-    every_snapshot = table.read_each(table.snapshot_ids(), "snapshot_id", "bigint")
+    every_snapshot = table.read_snapshots()
     assert_matches_sql(every_snapshot, versions.SNAPSHOT_ROWS_SQL, awkward_dir)
 
 

@@ -3,9 +3,9 @@
 import math
 from datetime import date, datetime, timedelta
 
-from postlake.operators import audience, polls, posts, search, topics
+from postlake.operators import audience, deliveries, messages, polls, posts, rollups, search, topics, vocabulary
 from tests.compare import assert_same_rows
-from tests.tables import START, frame, hit, listing, response
+from tests.tables import START, frame, hit, listing, message, response
 
 
 def october(day: int, hour: int = 0) -> datetime:
@@ -93,3 +93,105 @@ def test_a_mention_matches_every_keyword_that_it_starts_with(spark):
     responses = frame(spark, "search_responses", [response(1, listing(hit(title="R/BOATSHEDS!", subreddit="Knots")))])
     matches = polls.match_topics(runs, responses).select("topic", "by_subreddit", "by_mention")
     assert_same_rows(matches, [("boats", False, True), ("Boatsheds", False, True), ("knots", True, False)])
+
+
+def test_a_words_lift_looks_back_exactly_seven_days(spark):
+    used = [(0, "oar", 2), (1, "oar", 1), (8, "Oar oar sail", 3), (8, "mast", 2)]
+    rows = [(str(day * 86_400), f"{text}{i}", text) for day, text, count in used for i in range(count)]
+    expected = [(date(1970, 1, 9), 1, "sail", 3, 0, 3.0), (date(1970, 1, 9), 2, "oar", 3, 1, 21 / 8)]
+    assert_same_rows(vocabulary.trending_words(lake_of(spark, "ts url text", rows * 2)), expected)
+
+
+def test_a_signature_word_is_commoner_in_its_topic_than_overall(spark):
+    used = [("boats", "oar the", 3), ("boats", "the", 1), ("knots", "the oar", 1), ("knots", "the", 3)]
+    used.append((None, "oar", 5))
+    lake = lake_of(spark, "topic url title", [(topic, f"{text}{i}", text) for topic, text, n in used for i in range(n)])
+    assert_same_rows(vocabulary.signature_words(lake), [("boats", 1, "oar", 3, (3 / 4 - 1 / 2) * (3 / 4) / (1 / 2))])
+
+
+def test_cohorts_begin_on_mondays(spark):
+    monday, week = 4 * 86_400, 7 * 86_400
+    seen = [("ada", monday), ("ada", monday + 2 * week), ("bo", monday + week - 1), ("cy", monday + week)]
+    lake = lake_of(spark, "user_name ts", [(name, str(ts)) for name, ts in [*seen, ("[deleted]", 0), (None, 0)]])
+    expected = [(date(1970, 1, 5), 0, 2, 1.0), (date(1970, 1, 5), 2, 1, 0.5), (date(1970, 1, 12), 0, 1, 1.0)]
+    assert_same_rows(audience.author_retention(lake), expected)
+
+
+def test_a_null_group_is_told_from_a_subtotal(spark):
+    seen = [("a", "ada", 1), ("a", "ada", None), (None, "bo", 4), (None, None, 7)]
+    lake = lake_of(spark, "topic user_name score", seen)
+    subtotals = rollups.activity_subtotals(lake)
+    by_topic = subtotals.where("NOT by_date AND NOT by_type").drop("by_date", "by_type", "date", "subreddit_type")
+    assert_same_rows(by_topic, [(True, "a", 2, 1, 1.0), (True, None, 2, 1, 5.5), (False, None, 4, 2, 4.0)])
+    assert subtotals.count() == 12
+
+
+def test_a_row_counts_under_each_of_its_faults(spark):
+    sound, faulty = ("2024-10-22", "5", "ada", 0, 1.0), ("2024-02-30", "12345678901", "[deleted]", None, 87.0)
+    lake = lake_of(spark, "etl_date ts user_name score vote_ratio", [sound, faulty, faulty, (None, "5", "", 1, None)])
+    assert_same_rows(rollups.quality_report(lake), [(None, 4, 3, 2, 3, 2, 2, 1)])
+
+
+def test_poll_health_counts_requests_once_and_ignores_unasked_responses(spark):
+    runs = [{"run_id": 1, "keywords": "a,a,b"}, {"run_id": 2, "keywords": "b", "keyword_override": "a"}]
+    runs = frame(spark, "poll_runs", [{**run, "started_at": START} for run in runs])
+    answers = [(1, "a", listing(*[hit()] * 100)), (1, "a", listing()), (2, "a", "<html>"), (2, "b", listing(hit()))]
+    saved = [response(number, body, topic, run) for number, (run, topic, body) in enumerate(answers)]
+    responses = frame(spark, "search_responses", saved)
+    expected = [("a", START.date(), 2, 0, 3, 1, 1, 1, 100), ("b", START.date(), 1, 1, 0, 0, 0, 0, 0)]
+    assert_same_rows(polls.poll_health(runs, responses), expected)
+
+
+def test_a_null_member_is_not_a_missing_one(spark):
+    sent = [message(1, score=1), message(2, "knots", 60, score=2.5), message(3, score=None), message(4)]
+    audit = messages.schema_audit(frame(spark, "topic_messages", [*sent, {**message(5), "msg_value": "[]"}]))
+    at = START.replace(tzinfo=None)
+    once = [(*kind, 1, 1, at, at) for kind in [("SCORE", "null"), ("SCORE", "missing"), (None, "unreadable")]]
+    expected = [("SCORE", "number", 2, 2, at, at + timedelta(hours=1)), *once]
+    assert_same_rows(audit.where("member IS NULL OR member = 'SCORE'"), expected)
+
+
+def test_of_equally_large_communities_the_least_name_wins(spark):
+    seen = [("b", 9), ("Z", 9), ("a", 3), (None, 99), ("c", None)]
+    lake = lake_of(spark, "etl_date subreddit subreddit_subscriber_count", [("2024-10-22", *row) for row in seen])
+    assert_same_rows(rollups.largest_subreddit_per_day(lake), [(date(2024, 10, 22), None, "Z", 9)])
+
+
+def test_a_timeline_counts_posts_by_their_latest_wording(spark):
+    seen = [("a", 1, "oar", 1), ("a", 2, "edited", 2), ("b", 1, "", 1), ("b", 2, "Oar", 6), ("c", 1, "oar", None)]
+    rows = [(url, str(october(day)), text, score, "5", "ada") for url, day, text, score in seen]
+    lake = lake_of(spark, "url etl_date text score ts user_name", rows)
+    timeline = search.hit_timeline(lake, one_search(spark, "oar"))
+    assert_same_rows(timeline, [(1, None, date(1970, 1, 1), 2, 1, 6.0)])
+
+
+def test_the_newest_posts_are_ordered_by_number_and_then_by_address(spark):
+    seen = [("z", "9"), (None, "10"), ("b", "10"), ("b", "10"), ("B", "010"), ("x", "soon")]
+    newest = posts.newest_per_topic(lake_of(spark, "topic url ts", [("boats", *row) for row in seen]), k=3)
+    assert_same_rows(newest.select("rank", "url"), [(1, "B"), (2, "b"), (3, None)])
+
+
+def test_a_delay_is_measured_against_the_newest_earlier_message_of_any_slice(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sent = [message(10**offset, minutes=minutes) for offset, minutes in enumerate([0, 130, 70, 69.5, 0, 130])]
+    audit = deliveries.delivery_audit(frame(spark, "topic_messages", [*sent, message(5, "knots")]))
+    saturday, sunday = date(2024, 11, 2), date(2024, 11, 3)
+    expected = [("boats", saturday, 4, 1, 3, 2, 7800.0), ("boats", sunday, 2, 1, 0, 0, 0.0)]
+    assert_same_rows(audit, [*expected, ("knots", saturday, 1, 0, 0, 0, 0.0)])
+
+
+def test_an_outage_lists_the_files_that_first_held_its_posts(spark):
+    seen = [("a", 0, 1, "f1"), ("b", 1, 4, "f2"), ("b", 1, 4, None), ("b", 1, 6, "f3")]
+    seen += [("c", 2, 4, "f2"), ("d", 3, 4, "f2")]
+    rows = [(url, str(made * 3600), f"1970-01-01 0{hour}:30:00", file) for url, made, hour, file in seen]
+    lake = lake_of(spark, "url ts etl_date filename", [*rows, ("e", "0", "1970-01-02", "f4")])
+
+    def at(hours: float) -> datetime:
+        return datetime(1970, 1, 1) + timedelta(hours=hours)
+
+    expected = [
+        (at(2), at(4), 2, "f2", 2, at(4.5)),
+        (at(2), at(4), 2, None, 1, at(4.5)),
+        (at(5), at(6), 1, None, 0, None),
+    ]
+    assert_same_rows(deliveries.load_outages(lake), expected)
