@@ -6,7 +6,7 @@
    *family*, and a family is dealt into trees of bounded size.
 3. The traversal starts in Spark. A family's root is too wide for a bitmap, so it is kept as rows: the union of its
    leaves' rarest tokens, of which similar sets must share one (prefix filtering), with its size range. Roots meet in
-   an equi-join on those tokens.
+   an equi-join on those tokens, and are pruned by their greatest possible overlap like any other pair of nodes.
 4. Each pair of trees whose roots met is traversed in a task, which returns a count and one edge for each leaf.
 
 A huge family of near copies would still cost its size squared. Its *core*, the leaves so close to one pivot that even
@@ -185,21 +185,22 @@ def _roots(leaves: DataFrame, tree_tokens: int) -> DataFrame:
 
 
 def _meeting_roots(leaves: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``family`` with each ``partner``, itself included, under whose roots a link may be yet to find."""
-    rarest = F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token")
+    """Each ``family`` with each ``partner``, itself included, under whose roots a link may be yet to find.
+
+    Two sets overlap in no more than either has from their rarest common token on, its ``reach``.
+    """
+    rarest = F.posexplode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("position", "token")
     root_tokens = (
-        leaves.select("family", "size", rarest)
+        leaves.select("family", "size", F.array_size("tokens").cast("long").alias("shared"), rarest)
         .groupBy("token", "family")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    )
-    others = root_tokens.toDF("token", "partner", "partner_smallest", "partner_largest")
-    sizes_fit = (
-        F.least("largest", "partner_largest") * threshold.denominator
-        >= F.greatest("smallest", "partner_smallest") * threshold.numerator
+        .agg(F.min("size").alias("smallest"), F.max(F.col("shared") - F.col("position")).alias("reach"))
     )
-    across = root_tokens.join(others, "token").where((F.col("family") != F.col("partner")) & sizes_fit)
-    within = roots.where((F.col("leaves") > 1) & ~F.col("family.is_core"))
-    return across.select("family", "partner").distinct().union(within.select("family", "family"))
+    others = root_tokens.toDF("token", "partner", "partner_smallest", "partner_reach")
+    overlap = F.least("reach", "partner_reach")
+    union = F.greatest("smallest", overlap) + F.greatest("partner_smallest", overlap) - overlap
+    met = root_tokens.join(others, "token").where(overlap * threshold.denominator >= union * threshold.numerator)
+    settled = roots.where((F.col("leaves") == 1) | F.col("family.is_core"))
+    return met.select("family", "partner").distinct().subtract(settled.select("family", "family"))
 
 
 def _tiles(leaves: DataFrame, roots: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ class Shards:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 0
         shard_bytes = shard_bytes or max(_LEAST_SHARD_BYTES, math.isqrt(_ROW_BYTES * size))
         self.count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        self._docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+        self._docs = docs.withColumn("shard", F.pmod(dealt_by, F.lit(self.count)).cast("int"))
 
     def apply(self, compute: Callable[..., pa.Table], schema: str, answers: DataFrame | None = None) -> DataFrame:
         """Call a function with each shard's documents and, if there are any, the answers addressed to that shard."""
