@@ -71,6 +71,9 @@ class Margin:
         if self.shares and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError("shares can't be negative or add up to more than 1")
 
+    def most_targets(self) -> float:
+        return 1 + (1 / self.least_share if self.shares is None else len(self.shares))
+
     def targets(self, available: np.ndarray) -> np.ndarray:
         """The shares of the pooled rest and then of each named value. Values without tokens give theirs up."""
         if self.shares is None:
