@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Operations on many files mostly wait for the store, so this many run side by side.
+REQUESTS_AT_ONCE = 16
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
@@ -86,11 +90,17 @@ def move_parts(spark: SparkSession, source: str, target: str) -> None:
     """Move the part files in one folder's subfolders into the like-named subfolders of another, each in one step."""
     file_system, pattern = resolve(spark, f"{escape_glob(source)}/*/part-*")
     _, destination = resolve(spark, target)
-    parts = [status.getPath() for status in file_system.globStatus(pattern) or ()]
-    places = [destination.suffix("/" + "/".join(part.toString().split("/")[-2:])) for part in parts]
-    has_folders = all(file_system.mkdirs(place.getParent()) for place in places)
-    if not has_folders or not all(map(file_system.rename, parts, places)):
-        raise OSError(f"could not move the files of {source} to {target}")
+
+    def new_place(status: JavaObject) -> tuple[JavaObject, JavaObject]:
+        part = status.getPath()
+        place = destination.suffix("/" + "/".join(part.toString().split("/")[-2:]))
+        file_system.mkdirs(place.getParent())
+        return part, place
+
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        moves = list(pool.map(new_place, file_system.globStatus(pattern) or ()))
+        if not all(pool.map(lambda move: file_system.rename(*move), moves)):
+            raise OSError(f"could not move the files of {source} to {target}")
 
 
 def parquet_schema(spark: SparkSession, path: str) -> str:

@@ -26,8 +26,6 @@ from postlake.sources.partitions import PartitionedFolder
 COMPRESSION = "zstd"
 ROWS_PER_FILE = 2_000_000
 
-_FOOTERS_READ_AT_ONCE = 32
-
 
 def _files_at(spark: SparkSession, path: str) -> list[str]:
     return spark.read.schema(ddl(LAKE_COLUMNS)).parquet(path).inputFiles()
@@ -36,7 +34,7 @@ def _files_at(spark: SparkSession, path: str) -> list[str]:
 def _read_by_schema(spark: SparkSession, path: str, uris: Sequence[str]) -> list[DataFrame]:
     """Some of the files at a path under the lake's schema, with one scan for each schema that they were written in."""
     paths, alike = [files.path_of_uri(uri) for uri in uris], defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_READ_AT_ONCE) as pool:
+    with ThreadPoolExecutor(files.REQUESTS_AT_ONCE) as pool:
         for file, schema in zip(paths, pool.map(partial(files.parquet_schema, spark), paths)):
             alike[schema].append(files.escape_glob(file))
     partitions = {"basePath": path} if files.is_folder(spark, path) else {}
