@@ -10,14 +10,15 @@ one costs another scan that keeps nothing but the hits.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlake.llm.arrays import KeyIndex, covered, records
 from postlake.llm.steps import unused_name
@@ -27,8 +28,7 @@ from postlake.llm.words import ALPHANUMERIC, SPANS_TYPE, Words
 from postlake.operators.relational import broadcast_if_small, computed_once, union_all
 from postlake.scratch import materialize
 
-_MATCHES = f"n_words long, longest_match long, items array<string>, spans {SPANS_TYPE}"
-_CUT = f"n_hit long, spans {SPANS_TYPE}, text string"
+_MATCHES = f"n_words long, n_hit long, spans {SPANS_TYPE}, longest_match long, items array<string>, cut_text string"
 
 
 class _Matcher:
@@ -40,7 +40,7 @@ class _Matcher:
         symbols = self._vocabulary.find(words.hashes())[1].tolist()
         sequences = [symbols[start:end] for start, end in pairwise(words.bounds)]
         self._automaton = automaton = SuffixAutomaton(sequences)
-        self._narrowest = int(words.counts[words.counts > 0].min(initial=window))
+        self._window, self._narrowest = window, int(words.counts[words.counts > 0].min(initial=window))
 
         self._windows: dict[int, dict[int, list[str | None]]] = {}
         for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
@@ -60,15 +60,17 @@ class _Matcher:
             state = self._automaton.link[state]
         return found
 
-    def match(self, texts: pa.Array) -> pa.Array:
-        """``_MATCHES`` for each text. A word that no item has resets the automaton, so only the runs between count."""
-        words = Words(texts, ALPHANUMERIC)
+    def _stream(self, words: Words) -> tuple[np.ndarray, list[int], list[list[str]]]:
+        """Which words are hit, and each text's longest match and items.
+
+        A word that no item has resets the automaton, so only the runs between such words go through it.
+        """
         symbols = np.full(len(words), -1)
         np.put(symbols, *self._vocabulary.find(words.hashes()))
         firsts, lasts = words.runs(symbols >= 0)
         runs = np.column_stack((words.owners()[firsts], firsts, lasts + 1))[lasts + 1 - firsts >= self._narrowest]
 
-        is_hit, longest, windows = np.zeros(len(words), bool), [0] * len(texts), defaultdict(set)
+        is_hit, longest, windows = np.zeros(len(words), bool), [0] * len(words.counts), [set() for _ in words.counts]
         for text, first, stop in runs.tolist():
             matches = self._automaton.longest_matches(symbols[first:stop].tolist())
             for end, (state, matched) in enumerate(matches, first + 1):
@@ -76,64 +78,60 @@ class _Matcher:
                     is_hit[end - max(ending)[0] : end] = True
                     longest[text] = max(longest[text], matched)
                     windows[text].update(ending)
-        items = [
-            list({item for width, state in windows.get(text, ()) for item in self._windows[state][width]} - {None})
-            for text in range(len(texts))
-        ]
+        items = [{item for width, state in found for item in self._windows[state][width]} for found in windows]
+        return is_hit, longest, [list(found - {None}) for found in items]
+
+    def match(self, texts: pa.Array, known_spans: pa.Array) -> pa.Array:
+        """``_MATCHES`` for each text, given the spans that other automata hit. ``cut_text`` is null without a hit."""
+        words = Words(texts, ALPHANUMERIC)
+        is_hit, longest, items = self._stream(words)
+        if len(known := known_spans.flatten()):
+            text_starts = np.repeat(words.bounds[:-1], known_spans.value_lengths().fill_null(0).to_numpy())
+            is_hit |= covered(*(text_starts + known.field(edge).to_numpy() for edge in ("start", "end")), len(words))
+        firsts, lasts = words.runs(is_hit)
+        is_long, n_hit = lasts + 1 - firsts >= self._window, words.sum_per_text(is_hit)
+        remaining = words.without(covered(firsts[is_long], lasts[is_long] + 1, len(words)))
         return records(
             n_words=words.counts,
+            n_hit=n_hit,
+            spans=words.spans(is_hit),
             longest_match=pa.array(longest, pa.int64()),
             items=pa.array(items, pa.list_(pa.string())),
-            spans=words.spans(is_hit),
+            cut_text=pc.if_else(n_hit > 0, remaining, None),
         )
 
 
-def _merge_and_cut(texts: pa.Array, spans: pa.Array, least_cut: int) -> pa.Array:
-    """Merge each text's overlapping spans, and cut out those of ``least_cut`` words or more."""
-    words, listed = Words(texts, ALPHANUMERIC), spans.flatten()
-    text_starts = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
-    is_hit = covered(*(text_starts + listed.field(edge).to_numpy() for edge in ("start", "end")), len(words))
-    firsts, lasts = words.runs(is_hit)
-    is_long = lasts + 1 - firsts >= least_cut
-    remaining = words.without(covered(firsts[is_long], lasts[is_long] + 1, len(words)))
-    return records(n_hit=words.sum_per_text(is_hit), spans=words.spans(is_hit), text=remaining)
-
-
-def _matches(items: DataFrame, window: int) -> Column:
+def _matches(items: DataFrame, window: int, known_spans: Column | None = None) -> Column:
     matcher = share(items.sparkSession, _Matcher(items.toArrow(), window))
-    return text_function(lambda texts: matcher.value.match(texts), _MATCHES)(F.col("text"))
+    match = text_function(lambda texts, spans: matcher.value.match(texts, spans), _MATCHES)
+    return match(F.col("text"), F.lit(known_spans).cast(SPANS_TYPE))
 
 
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
-    """Add a column of ``_MATCHES`` against the whole benchmark. Its spans may overlap and its items repeat."""
+def _parts(benchmark: DataFrame, automaton_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and dealt into parts that fit one automaton each."""
     items = benchmark.select(*(F.col(column).cast("string").alias(column) for column in ("item_id", "text")))
     items = items.where(F.col("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     count = math.ceil(size / automaton_bytes)
-    first, *others = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count))
-    if not others:
-        return computed_once(docs, name, _matches(first, window))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
 
+
+def _with_hits_of(parts: list[DataFrame], docs: DataFrame, name: str, window: int) -> DataFrame:
+    """Add a column with the ``spans``, ``longest_match`` and ``items`` that some parts give a document, or null."""
+    if not parts:
+        return docs.withColumn(name, F.lit(None).cast(StructType.fromDDL(_MATCHES)))
     row_key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
     def hits(part: DataFrame) -> DataFrame:
-        found = computed_once(docs.select("doc_id", "text"), "found", _matches(part, window))
-        return materialize(found.select(row_key.alias("key"), "found.*").where("longest_match > 0"), "benchmark-hits")
+        found = computed_once(docs.select("doc_id", "text"), "found", _matches(part, window)).where("found.n_hit > 0")
+        return materialize(found.select(row_key.alias("key"), "found.*").drop("cut_text"), "benchmark-hits")
 
-    gathered = union_all(map(hits, others)).groupBy("key").agg(
+    gathered = union_all(map(hits, parts)).groupBy("key").agg(
         F.max("longest_match").alias("longest_match"),
         *(F.flatten(F.collect_set(field)).alias(field) for field in ("items", "spans")),
     )
-    more_name = unused_name(docs, "further_matches")
-    further = broadcast_if_small(materialize(gathered.select(F.struct("*").alias(more_name)), "benchmark-hits"))
-    own, more = F.col(name), F.col(more_name)
-    joined = computed_once(docs.join(further, row_key == more["key"], "left"), name, _matches(first, window))
-    both = F.struct(
-        own["n_words"].alias("n_words"),
-        F.greatest(own["longest_match"], more["longest_match"]).alias("longest_match"),
-        *(F.concat(own[field], F.coalesce(more[field], F.array())).alias(field) for field in ("items", "spans")),
-    )
-    return joined.withColumn(name, both).drop(more_name)
+    stored = materialize(gathered.select(F.struct("*").alias(name)), "benchmark-hits")
+    return docs.join(broadcast_if_small(stored), row_key == F.col(name)["key"], "left")
 
 
 def with_benchmark_overlap(
@@ -157,22 +155,20 @@ def with_benchmark_overlap(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    found, limit = F.col(name), Fraction(max_coverage).limit_denominator(10**6)
-    has_hits, cut_name = found["longest_match"] > 0, unused_name(docs, f"{name}_cut")
-    merge_and_cut = text_function(lambda texts, spans: _merge_and_cut(texts, spans, window), _CUT)
-    matched = _with_matches(docs, name, benchmark, window, automaton_bytes)
-    matched = computed_once(matched, cut_name, merge_and_cut(F.when(has_hits, F.col("text")), found["spans"]))
-    cut = F.col(cut_name)
+    *earlier_parts, last_part = _parts(benchmark, automaton_bytes)
+    earlier_name = unused_name(docs, f"earlier_{name}")
+    found, earlier, limit = F.col(name), F.col(earlier_name), Fraction(max_coverage).limit_denominator(10**6)
+    matched = _with_hits_of(earlier_parts, docs, earlier_name, window)
+    matched = computed_once(matched, name, _matches(last_part, window, earlier["spans"]))
+    reaches_limit = found["n_hit"] * limit.denominator >= found["n_words"] * limit.numerator
     overlap = F.struct(
-        found["n_words"].alias("n_words"),
-        cut["n_hit"].alias("n_hit"),
-        cut["spans"].alias("spans"),
-        found["longest_match"].alias("longest_match"),
-        F.sort_array(F.array_distinct(found["items"])).alias("items"),
-        (has_hits & (cut["n_hit"] * limit.denominator >= found["n_words"] * limit.numerator)).alias("contaminated"),
-        F.when(has_hits, cut["text"]).otherwise(F.col("text")).alias("clean_text"),
+        *(found[field].alias(field) for field in ("n_words", "n_hit", "spans")),
+        F.greatest(found["longest_match"], earlier["longest_match"]).alias("longest_match"),
+        F.sort_array(F.array_union(found["items"], F.coalesce(earlier["items"], F.array()))).alias("items"),
+        ((found["n_hit"] > 0) & reaches_limit).alias("contaminated"),
+        F.coalesce(found["cut_text"], "text").alias("clean_text"),
     )
-    return matched.withColumn(name, overlap).drop(cut_name)
+    return matched.withColumn(name, overlap).drop(earlier_name)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_coverage: float = 0.05) -> DataFrame:

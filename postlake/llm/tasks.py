@@ -44,7 +44,11 @@ def map_chunks(
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in _chunks(batch["text"], chunk_bytes))
+    for batch in batches:
+        for rows in _chunks(batch["text"], chunk_bytes):
+            yield batch[rows]
+            # Arrow would keep what the chunk needed for as long as the worker lives, beside the executor's heap.
+            pa.default_memory_pool().release_unused()
 
 
 class _WithItsClass:

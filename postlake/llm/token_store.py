@@ -9,7 +9,7 @@ last, so a store that has one is complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlake.llm.arrays import bounds_of, flat_bytes, nested
+from postlake.llm.arrays import bounds_of, flat_bytes, nested, packed
 from postlake.llm.steps import ids_and_texts, shuffles_released
 from postlake.llm.tasks import in_chunks, share
 from postlake.operators.relational import broadcast_if_small
@@ -30,9 +30,9 @@ from postlake.operators.relational import broadcast_if_small
 _IDS = "doc_id long, file int, offset long, n_tokens long, ids array<int>"
 _MANIFEST = "file int, file_start long, file_tokens long, documents long, first_doc_id long, last_doc_id long"
 
-_CHUNK_BYTES = 4 * 2**20
-# A worker remembers the ids of this many words, in about 100 MB. Further words are encoded once per chunk.
-_REMEMBERED_WORDS = 690_000
+_CHUNK_BYTES = 2 * 2**20
+# A worker remembers this much of words and their ids, some 700,000 of them. Further words are encoded once per chunk.
+_REMEMBERED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 # A tokenizer that gives white space any meaning encodes this differently as a whole and word by word.
 _SPACING_PROBE = " It's  two words,\tthen\n\nmore: 12 34 (and the)\r\nend . "
@@ -48,7 +48,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         whole, by_word = self._encode_whole([_SPACING_PROBE])[0], self._encode_whole(_SPACING_PROBE.split())[0]
         added = self._tokenizer.get_added_tokens_decoder().values()
         spans_words = any(token.content.split() != [token.content] for token in added)
@@ -63,27 +63,28 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(some) for some in ids])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, distinct)), pa.binary())
-        is_new = known.is_null()
-        new_words = distinct[is_new.to_numpy(zero_copy_only=False)].tolist()
-        new_ids = list(self._encode_words(new_words))
-        self._remembered.update(islice(zip(new_words, new_ids), _REMEMBERED_WORDS - len(self._remembered)))
-        per_word = pc.replace_with_mask(known, is_new, pa.array(new_ids, pa.binary())).take(coded.indices)
-        id_bytes, word_bounds = flat_bytes(per_word)
+        id_bytes, word_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return np.frombuffer(id_bytes, np.int32), word_bounds[words.offsets.to_numpy()] // 4
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Each word's ids. Many words share a call, and the tokens' offsets tell them apart again."""
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            spaces = bounds_of(np.fromiter(map(len, some), np.int64) + 1) - 1
-            id_bytes = np.array(encoding.ids, np.int32).tobytes()
-            yield from [id_bytes[a:b] for a, b in pairwise((4 * np.searchsorted(token_starts, spaces)).tolist())]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, from memory where possible."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        new = [self._encode_words(unknown[i : i + _WORDS_PER_CALL]) for i in range(0, len(unknown), _WORDS_PER_CALL)]
+        if self._remembered.nbytes < _REMEMBERED_BYTES:
+            self._remembered = pa.concat_batches([self._remembered, *new])
+        needed = pa.concat_batches([known, *new])
+        return needed["ids"].take(pc.index_in(distinct, needed["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Some words with their ids. They share one call, and the tokens' offsets tell them apart again."""
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        spaces = bounds_of(pc.utf8_length(words).to_numpy() + 1) - 1
+        ids = packed(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, spaces))
+        return pa.record_batch({"word": words, "ids": ids})
 
 
 def _encode_file(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
