@@ -9,8 +9,9 @@ from postlake.llm import signature_trees
 from postlake.llm.arrays import bounds_of
 from postlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from postlake.llm.queries import near_duplicate_groups
-from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, spaced_words, table_rows
+from postlake.llm.queries_sql import NEAR_DUPLICATE_GROUPS_SQL
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, spaced_words
 
 
 def brute_force(rows, width=5, percent=75):
@@ -84,6 +85,5 @@ def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, data_dir):
-    expected = brute_force(table_rows(data_dir, "documents", "doc_id", "text"))
-    assert_same_rows(near_duplicate_groups(spark, data_dir), expected)
+def test_the_query_matches_its_sql(spark, data_dir):
+    assert_matches_sql(near_duplicate_groups(spark, data_dir), NEAR_DUPLICATE_GROUPS_SQL, data_dir)

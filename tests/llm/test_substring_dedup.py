@@ -1,12 +1,12 @@
-import hashlib
 import random
 
 import pytest
 
 from postlake.llm.queries import repeated_passages
+from postlake.llm.queries_sql import REPEATED_PASSAGES_SQL
 from postlake.llm.substring_dedup import difference_cover, remove_repeated_passages
-from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, spaced_words, table_rows
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, spaced_words
 
 
 def brute_force(rows, window):
@@ -68,12 +68,8 @@ def test_a_corpus_without_words_loses_nothing(spark, rows):
     assert [tuple(row) for row in result] == [(doc_id, 0, 0, [], "") for doc_id, _ in rows]
 
 
-def test_the_query_matches_brute_force_and_shuffles_the_text_once(spark, data_dir):
-    expected = brute_force(table_rows(data_dir, "documents", "doc_id", "text"), 13)
+def test_the_query_matches_its_sql_and_shuffles_the_text_once(spark, data_dir):
     result = repeated_passages(spark, data_dir)
-    assert_same_rows(
-        [tuple(row) for row in result.collect()],
-        [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in expected],
-    )
+    assert_matches_sql(result, REPEATED_PASSAGES_SQL, data_dir)
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1

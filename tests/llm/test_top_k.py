@@ -4,7 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
+from postlake.llm.queries import nearest_vectors
+from postlake.llm.queries_sql import NEAREST_VECTORS_SQL
 from postlake.llm.top_k import top_k_search
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import frame
