@@ -1,7 +1,7 @@
 """From the event logs of a chat service to training text with a loss mask, in Spark expressions only.
 
-An event has ``conv_id``, ``turn`` and ``message_id``, which together name a message and order it in its conversation,
-a sequence number ``seq``, a ``kind``, and perhaps a ``role`` and a ``text``:
+An event has ``conv_id``, ``turn`` and ``message_id``, which together name a message, a sequence number ``seq``, a
+``kind``, and perhaps a ``role`` and a ``text``:
 
 ==============  ==========================================================
 ``start``       opens the message with its role and first text
@@ -40,13 +40,9 @@ def unescape(text: Column) -> Column:
 
 
 def events_of_turns(turns: DataFrame) -> DataFrame:
-    """Finished ``turns(conv_id, turn, role, text)`` as a log with one event each.
-
-    Every row is a message, a repeated row too. Rows of the same turn follow each other by role and text.
-    """
-    plain = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    within_turn = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return plain.withColumns({"message_id": within_turn, "seq": F.lit(0), "kind": F.lit("start")})
+    """Finished ``turns(conv_id, turn, role, text)`` as one event each. Every row is a message, a repeated row too."""
+    event = {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("start")}
+    return turns.select("conv_id", "turn", "role", "text").withColumns(event)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -80,25 +76,25 @@ def render(messages: DataFrame, trained_roles: Collection[str] = ("assistant",))
 
     Returns ``conv_id``; ``part``, by which the rows of a longer conversation sort; ``text``; and ``loss_spans``, the
     half-open ranges of code points that hold the escaped texts of the trained roles. Messages without a turn come
-    last. Roles are percent-encoded, so that neither a role nor a text can forge a turn.
+    last, and those of one turn follow each other by role and text. Roles are percent-encoded, so that neither a role
+    nor a text can forge a turn.
     """
-    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "message_id")
+    number = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text"))
+    # Turn numbers alone don't bound a part, since any number of messages may share one.
+    piece = F.floor((F.col("number") - 1) / TURNS_PER_PART)
+    turns = messages.withColumn("number", number).withColumns({"piece": piece, "text": escape(F.col("text"))})
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turns = messages.withColumns({"place": place, "text": escape(F.col("text"))})
     turns = turns.withColumn("rendered", F.concat(header, "text", F.lit(TURN_END)))
-    # Turn numbers alone don't bound a part, since any number of messages may share one.
-    number = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("place"))
-    turns = turns.withColumn("piece", F.floor((number - 1) / TURNS_PER_PART))
-    so_far = Window.partitionBy("conv_id", "stretch", "piece").orderBy("place")
+    so_far = Window.partitionBy("conv_id", "stretch", "piece").orderBy("number")
     turns = turns.withColumn("end", F.sum(F.length("rendered")).over(so_far) - len(TURN_END))
 
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     parts = turns.groupBy("conv_id", "stretch", "piece").agg(
-        F.min("place").alias("part"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"], "").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("number", "rendered")))["rendered"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
     )
-    return parts.drop("stretch", "piece")
+    part = F.struct(F.col("stretch").isNull().alias("unnumbered"), "stretch", "piece")
+    return parts.select("conv_id", part.alias("part"), "text", "loss_spans")
 
 
 def read_turns(text: Column) -> Column:

@@ -23,11 +23,13 @@ from postlake.llm.jaccard_join import jaccard_join
 from postlake.llm.licenses import fit_license_model, scan_licenses
 from postlake.llm.mixing import Margin, Mixture, fit_mixture, tokens_and_topic
 from postlake.llm.quality import RuleEnsemble, fit_quality_rules
+from postlake.llm.steps import shuffles_released
 from postlake.llm.substring_dedup import remove_repeated_passages
 from postlake.llm.token_store import read_token_store, write_token_store
 from postlake.llm.top_k import is_usable, top_k_search
 from postlake.llm.toxicity import fit_toxicity_model
-from postlake.scratch import new_folder
+from postlake.operators.relational import broadcast_if_small, join_on
+from postlake.scratch import materialize, new_folder
 from postlake.sources.datasets import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -46,18 +48,6 @@ _CONVERSATION_DIGESTS = pa.schema(
     }
 )
 
-NEAREST_VECTORS_SQL = """
-WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
-), scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
-    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
-)
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
-FROM scores QUALIFY rank <= 5
-"""
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -147,15 +137,27 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _read_back(rendered: DataFrame) -> DataFrame:
+    """Each rendered part's turns, as role and text on lines of their own, and its text under the loss mask."""
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return rendered.withColumn("turns", chat.read_turns(F.col("text"))).select(
+        F.col("conv_id").cast("long"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("spoken"),
+        chat.text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
 def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> tuple:
-    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    spoken, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        spoken.update(part["spoken"].encode())
         loss.update(part["loss"].encode())
-        n_turns += len(part["turns"])
+        n_turns += part["n_turns"]
         loss_chars += len(part["loss"])
-        formatted_chars += part["chars"]
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        formatted_chars += part["formatted_chars"]
+    return conv_id, n_turns, spoken.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def _digest_sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +170,24 @@ def _digest_sorted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def conversation_digests(rendered: DataFrame) -> DataFrame:
     """Read rendered conversations back, and report each one's turns and loss mask as counts and SHA-256 digests.
 
-    Such a digest can only be taken in order, so a conversation's parts stream through one task, one at a time.
+    A conversation of one part is digested where it was rendered. Such digests can't be combined, so the parts of a
+    longer one are picked out again and stream through one task in order, one at a time.
     """
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    parts = ordered.select(
+    per_part = _read_back(rendered).select(
         "conv_id",
-        chat.read_turns(F.col("text")).alias("turns"),
-        chat.text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
-        F.length("text").alias("chars"),
+        "n_turns",
+        F.sha2("spoken", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
-    return parts.mapInArrow(_digest_sorted_parts, from_arrow_schema(_CONVERSATION_DIGESTS))
+    with shuffles_released(rendered.sparkSession):
+        per_part = materialize(per_part, "part-digests")
+    longer = broadcast_if_small(per_part.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id"))
+    ordered = join_on(rendered, longer, ["conv_id"], "left_semi").repartition("conv_id")
+    parts = _read_back(ordered.sortWithinPartitions("conv_id", "part"))
+    streamed = parts.mapInArrow(_digest_sorted_parts, from_arrow_schema(_CONVERSATION_DIGESTS))
+    return join_on(per_part, longer, ["conv_id"], "left_anti").union(streamed)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
