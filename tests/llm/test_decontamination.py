@@ -20,7 +20,7 @@ def benchmark(spark, items):
 
 
 def brute_force(rows, items, window=13):
-    """Each row's id, words, hit words, items and verdict, from every window at every position."""
+    """Each row's id, words, hit words, items and whether it is contaminated, from every window."""
 
     def words_of(text):
         return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text)))
