@@ -10,6 +10,10 @@ The last level counts both classes together, so a word that only one class has s
 other. Most words and pairs are used alike by both classes, or too seldom to tell, and their chance differences would
 drown a few insults in a long text. Both models therefore take those from the shared counts, and they cancel. Only
 *telling* expressions keep their class's own probability, so a table of those scores a corpus without any shuffle.
+
+An insult may come in dozens of inflections and compounds, each too rare to tell. Words that don't stand out on their
+own are therefore pooled by *stem*. A stem's probability in a class is the sum of those words', and the choice among
+them is shared. So a word backs off from its pair to itself, and then to its stem, even in a form never seen before.
 """
 
 from __future__ import annotations
@@ -32,15 +36,17 @@ from postlake.operators.relational import broadcast_if_small
 
 _CLASSES = ("toxic", "ordinary")
 # A word is a 31-bit hash from 2 up. An expression is a word in the upper half of 64 bits, and in the lower half the
-# word before it, 1 at the start of a text, or 0 for the word on its own.
+# word before it, 1 at the start of a text, or 0 for the word on its own. A stem is like a word with the sign bit set,
+# and is counted with each of its words in the lower half.
 _START = 1
+_STEM_BYTES = 6
 _COUNTING_CHUNK_BYTES = 8 * 2**20
 _PAIR_COUNTS = "expression long, toxic long, ordinary long"
 _SIGHTINGS = "expression long, label int, setting long"
 
 
 class Expressions:
-    """Each word of some texts on its own (``singles``) and with the word before it (``pairs``)."""
+    """Each word of some texts in ``singles``, with the word before it in ``pairs``, and its stem or 0 in ``stems``."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words(texts, ALPHANUMERIC)
@@ -48,33 +54,49 @@ class Expressions:
         self.previous = self.words.neighbours(self.symbols, -1, _START)
         self.singles = self.symbols << 32
         self.pairs = self.singles | self.previous
+        stems = (self.words.hashes(first_bytes=_STEM_BYTES) >> 32 | 2**31) << 32
+        self.stems = np.where(self.words.ends - self.words.starts > _STEM_BYTES, stems.view(np.int64), 0)
+
+
+def _count_by_class(keys: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of some keys from 0 up, with their toxic and their ordinary occurrences."""
+    tagged = np.sort((keys.view(np.uint64) << 1) | is_toxic)
+    keys = (tagged >> 1).view(np.int64)
+    runs = run_bounds(keys)
+    toxic = reduce_lists(np.add, (tagged & 1).view(np.int64), runs)
+    return keys[runs[:-1]], toxic, np.diff(runs) - toxic
 
 
 def _count_pairs(examples: pa.RecordBatch) -> pa.RecordBatch:
     found = Expressions(examples["text"])
     is_toxic = np.repeat(examples["label"].to_numpy() == 1, found.words.counts)
-    tagged = np.sort((found.pairs.view(np.uint64) << 1) | is_toxic)
-    pairs = (tagged >> 1).view(np.int64)
-    runs = run_bounds(pairs)
-    toxic = reduce_lists(np.add, (tagged & 1).view(np.int64), runs)
-    return pa.record_batch({"expression": pairs[runs[:-1]], "toxic": toxic, "ordinary": np.diff(runs) - toxic})
+    has_stem = found.stems < 0
+    inverted_forms, *form_counts = _count_by_class(~(found.stems | found.symbols)[has_stem], is_toxic[has_stem])
+    columns = zip(_count_by_class(found.pairs, is_toxic), (~inverted_forms, *form_counts))
+    return pa.record_batch(list(map(np.concatenate, columns)), ["expression", *_CLASSES])
 
 
 def _first_sightings(examples: pa.RecordBatch, wanted: KeyIndex) -> pa.RecordBatch:
-    """Each wanted expression where it first stands in each text, with the words on either side as its ``setting``."""
+    """Each wanted expression where it first stands in each text, with the words on either side as its ``setting``.
+
+    A stem is sighted once for each of its words that isn't wanted itself.
+    """
     found = Expressions(examples["text"])
     owners, following = found.words.owners(), found.words.neighbours(found.symbols, 1, _START)
-    parts = []
-    for keys, before in ((found.singles, found.previous), (found.pairs, found.words.neighbours(found.previous, -1, 0))):
+    pooled, parts = found.stems.copy(), []
+    pooled[wanted.find(found.singles)[0]] = 0
+    before_pair = found.words.neighbours(found.previous, -1, 0)
+    for keys, before in ((pooled, found.previous), (found.singles, found.previous), (found.pairs, before_pair)):
         places, numbers = wanted.find(keys)
-        places = places[np.unique((owners[places] << 32) | numbers, return_index=True)[1]]
+        wordings = numbers if keys is found.pairs else found.symbols[places]
+        places = places[np.unique((owners[places] << 32) | wordings, return_index=True)[1]]
         setting = (before[places] << 32) | following[places]
         parts.append(records(expression=keys[places], label=examples["label"].take(owners[places]), setting=setting))
     return pa.RecordBatch.from_struct_array(pa.concat_arrays(parts))
 
 
 class LogRatios:
-    """``log P_toxic - log P_ordinary`` of each telling expression. A telling pair takes the place of its last word."""
+    """``log P_toxic - log P_ordinary`` of each telling expression. A pair outranks its word, and that its stem."""
 
     def __init__(self, expressions: np.ndarray, ratios: np.ndarray):
         self.index, self.ratios = KeyIndex(expressions), ratios[np.argsort(expressions)]
@@ -82,7 +104,7 @@ class LogRatios:
     def compare(self, texts: pa.Array) -> pa.Array:
         found = Expressions(texts)
         per_word = np.zeros(len(found.words))
-        for keys in (found.singles, found.pairs):
+        for keys in (found.stems, found.singles, found.pairs):
             places, numbers = self.index.find(keys)
             per_word[places] = self.ratios[numbers]
         total = found.words.sum_per_text(per_word)
@@ -91,12 +113,16 @@ class LogRatios:
 
 
 class _Counts:
-    """The stored counts of all labelled texts: per pair, per word and in all."""
+    """The stored counts of all labelled texts: per pair, per word and in all, and the ``forms`` of each stem."""
 
     def __init__(self, examples: DataFrame, steps: Steps):
         partial = map_chunks(examples, _count_pairs, _PAIR_COUNTS, _COUNTING_CHUNK_BYTES)
         sums = [F.sum(name).alias(name) for name in _CLASSES]
-        self.pairs = steps.store(partial.groupBy("expression").agg(*sums), "word-pairs")
+        counted = steps.store(partial.groupBy("expression").agg(*sums), "word-pairs")
+        self.pairs = counted.where(F.col("expression") > 0)
+        self.forms = counted.where(F.col("expression") < 0).select(
+            _last_word().alias("expression"), F.shiftleft(_history(), 32).alias("word"), *_CLASSES
+        )
         kinds = [F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES]
         per_word = self.pairs.groupBy(_last_word().alias("expression")).agg(*sums, *kinds, F.count("*").alias("kinds"))
         self.words = steps.store(per_word, "words")
@@ -140,6 +166,11 @@ class _Counts:
         known = known.join(histories, "history", "left")
         return known.select("expression", F.log(interpolated("toxic") / interpolated("ordinary")).alias("ratio"))
 
+    def stem_ratios(self, forms: DataFrame, discount: float) -> DataFrame:
+        """The ``ratio`` of each stem over some of its ``forms``."""
+        ratio = F.log(F.sum("toxic_alone") / F.sum("ordinary_alone"))
+        return self.word_probabilities(discount).join(forms, "word").groupBy("expression").agg(ratio.alias("ratio"))
+
 
 def _last_word() -> Column:
     return F.shiftleft(F.shiftright("expression", 32), 32)
@@ -160,21 +191,39 @@ def _differ(toxic: Column, ordinary: Column, totals: Row, least_odds: float) ->
     return (2 * sum(gains) >= math.log(totals.kinds)) & (F.greatest(*scaled) >= least_odds * F.least(*scaled))
 
 
-def _telling_expressions(examples: DataFrame, counts: _Counts, resolution: float, least_odds: float) -> DataFrame:
-    """The expressions whose counts differ, and still do when each document and each setting counts only once.
+def _standing_out(counted: DataFrame, totals: Row, resolution: float, least_odds: float) -> DataFrame:
+    """The counted expressions that are frequent enough in a class, and whose counts differ."""
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    frequent = (toxic >= resolution * totals.toxic) | (ordinary >= resolution * totals.ordinary)
+    return counted.where(frequent & _differ(toxic, ordinary, totals, least_odds))
+
+
+def _confirmed(examples: DataFrame, candidates: DataFrame, totals: Row, least_odds: float) -> DataFrame:
+    """The candidates whose counts still differ when each document and each setting counts only once.
 
-    The second test keeps the rare words of one much-copied or very repetitive document from passing for insults.
+    This keeps the rare words of one much-copied or very repetitive document from passing for insults.
     """
-    totals, toxic, ordinary = counts.totals, F.col("toxic"), F.col("ordinary")
-    frequent = (toxic >= resolution * totals.toxic) | (ordinary >= resolution * totals.ordinary)
-    candidates = counts.pairs.union(counts.words.select(*counts.pairs.columns))
-    candidates = candidates.where(frequent & _differ(toxic, ordinary, totals, least_odds))
     wanted = share(examples.sparkSession, KeyIndex(candidates.select("expression").toArrow()[0].to_numpy()))
     sightings = map_chunks(examples, lambda rows: _first_sightings(rows, wanted.value), _SIGHTINGS)
     independent = sightings.distinct().groupBy("expression").agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
     )
-    return candidates.join(independent.where(_differ(toxic, ordinary, totals, least_odds)), "expression", "left_semi")
+    differing = independent.where(_differ(F.col("toxic"), F.col("ordinary"), totals, least_odds))
+    return candidates.join(differing, "expression", "left_semi")
+
+
+def _telling_ratios(
+    examples: DataFrame, counts: _Counts, steps: Steps, discount: float, resolution: float, least_odds: float
+) -> DataFrame:
+    """Each telling pair, word and stem with its ``ratio``. ``resolution`` bounds the broadcasts."""
+    counted = counts.pairs.union(counts.words.select(*counts.pairs.columns))
+    candidates = steps.store(_standing_out(counted, counts.totals, resolution, least_odds), "candidate-expressions")
+    pooled = counts.forms.join(F.broadcast(candidates.select("expression").toDF("word")), "word", "left_anti")
+    stems = pooled.groupBy("expression").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    candidates = candidates.union(_standing_out(stems, counts.totals, resolution, least_odds))
+    telling = steps.store(_confirmed(examples, candidates, counts.totals, least_odds), "telling-expressions")
+    of_stems = counts.stem_ratios(pooled.join(F.broadcast(telling), "expression", "left_semi"), discount)
+    return counts.log_ratios(telling.where(F.col("expression") > 0), discount).union(of_stems)
 
 
 def _log_likelihood_ratio(ratios: Broadcast, text: Column) -> Column:
@@ -213,7 +262,7 @@ def fit_toxicity_model(
     """Count all documents that ``labels(doc_id, label)`` marks toxic (1) or ordinary (0), and fit both models.
 
     An expression can be telling only if it makes up ``resolution`` of a class's words. That proves the broadcast table
-    to have at most ``4 / resolution`` entries of 16 bytes at any size of corpus. The three numbers that turn a ratio
+    to have at most ``6 / resolution`` entries of 16 bytes at any size of corpus. The three numbers that turn a ratio
     into a probability are fitted on at most ``calibration_rows`` of the documents.
 
     Words are runs of letters and digits, with A to Z in lower case, and only texts enter the model. Rows without an id
@@ -225,8 +274,8 @@ def fit_toxicity_model(
     with Steps() as steps:
         counts = _Counts(examples, steps)
         if counts.totals.toxic and counts.totals.ordinary:
-            telling = steps.store(_telling_expressions(examples, counts, resolution, least_odds), "telling-expressions")
-            table = LogRatios(*(column.to_numpy() for column in counts.log_ratios(telling, discount).toArrow().columns))
+            telling = _telling_ratios(examples, counts, steps, discount, resolution, least_odds)
+            table = LogRatios(*(column.to_numpy() for column in telling.toArrow().columns))
     ratios = share(spark, table)
     evidence = F.struct(*_evidence(_log_likelihood_ratio(ratios, F.col("text"))))
     features, targets = sampled_features(docs, labels, evidence, calibration_rows)

@@ -56,11 +56,13 @@ class Words:
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         return reduce_lists(np.add, values, self.bounds)
 
-    def hashes(self, fold_case: bool = True) -> np.ndarray:
-        """A 64-bit hash of all bytes of each word. Folding the case changes A to Z only."""
+    def hashes(self, fold_case: bool = True, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its ``first_bytes``. Folding the case changes A to Z only."""
         padded = (self.data.lower() if fold_case else self.data) + bytes(8)
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
+        if first_bytes is not None:
+            lengths = np.minimum(lengths, first_bytes)
         heads = eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(heads + lengths.view(np.uint64) * FIRST_BASE)
 

@@ -94,6 +94,17 @@ def test_the_words_of_one_much_copied_toxic_text_do_not_become_insults(spark):
     assert insulting > 0.9 and max(harmless, *odd) < 0.05
 
 
+def test_rare_forms_of_an_insult_are_pooled_by_their_stem(spark):
+    rng = random.Random(7)
+    examples = [(" ".join([*prose(rng, 20), "nitwitness", *prose(rng, 20)]), 0) for _ in range(300)]
+    examples += [(" ".join([*prose(rng, 20), f"nitwit{form}", *prose(rng, 20)]), 1) for form in range(30)]
+    model = trained(spark, fit_toxicity_model, examples)
+
+    texts = ["w1 " * 30 + word for word in ("Nitwittery", "nitwitness", "nitwhat")]
+    unseen_form, *harmless = values(spark, model.score, texts)
+    assert unseen_form > 0.9 and max(harmless) < 0.3
+
+
 def test_statistics_are_taken_over_the_whole_text(spark):
     measured, empty = values(spark, text_statistics, ["Go go GO go!\nA1 #b, longword.", None])
     expected = [7, 23 / 7, 9, 3.5, 6 / 7, 4 / 18, 1 / 29, 1 / 29, 2 / 7, 1 / 7, 2 / 7, 0, 2 / 7, 2 / 7]
