@@ -8,7 +8,9 @@ last, so a store that has one is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 from operator import itemgetter
 from pathlib import Path
@@ -24,6 +26,7 @@ from tokenizers import Tokenizer
 from postlake.llm.arrays import bounds_of, flat_bytes, nested, packed
 from postlake.llm.steps import ids_and_texts, shuffles_released
 from postlake.llm.tasks import in_chunks, share
+from postlake.llm.words import NON_SPACE, Words
 from postlake.operators.relational import broadcast_if_small
 
 # ``offset`` counts the ids before a document within its file.
@@ -33,10 +36,93 @@ _MANIFEST = "file int, file_start long, file_tokens long, documents long, first_
 _CHUNK_BYTES = 2 * 2**20
 # A worker remembers this much of words and their ids, some 700,000 of them. Further words are encoded once per chunk.
 _REMEMBERED_BYTES = 24 * 2**20
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
 # A tokenizer that gives white space any meaning encodes this differently as a whole and word by word.
 _SPACING_PROBE = " It's  two words,\tthen\n\nmore: 12 34 (and the)\r\nend . "
 
+# Letters that no Unicode composition joins to one another, and the marks that most often follow a word.
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_MARKS = ".,;:!?"
+
+
+class _WordMemory:
+    """Words with their ids, each found through the slot of its hash. Of words that share a slot, the first stays."""
+
+    def __init__(self):
+        # Every free slot points to the empty word.
+        self._entries = pa.record_batch({"word": [""], "ids": [b""]})
+
+    @cached_property
+    def _entry_numbers(self) -> np.ndarray:
+        return np.zeros(2**_SLOT_BITS, np.int32)
+
+    @staticmethod
+    def _slots(words: pa.Array) -> np.ndarray:
+        parts = Words(words, NON_SPACE)
+        return (parts.sum_per_text(parts.hashes(fold_case=False)) >> (64 - _SLOT_BITS)).view(np.int64)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+        """Which of some words are remembered, and those with their ids."""
+        offered = self._entries.take(self._entry_numbers[self._slots(words)])
+        is_known = pc.equal(offered["word"], words)
+        return np.asarray(is_known), offered.filter(is_known)
+
+    def add(self, encoded: list[pa.RecordBatch]) -> None:
+        if encoded and self._entries.nbytes < _REMEMBERED_BYTES:
+            new = pa.concat_batches(encoded)
+            slots = self._slots(new["word"])
+            free = np.flatnonzero(self._entry_numbers[slots] == 0)
+            self._entry_numbers[slots[free]] = len(self._entries) + np.arange(len(free))
+            self._entries = pa.concat_batches([self._entries, new.take(free)])
+
+
+class _PlainWords:
+    """A short cut for words of small Latin letters, perhaps with capitals from A to Z and one mark at the end.
+
+    It ``applies`` if the tokenizer folds such a word to lower case and hands it to its model as one piece, and the mark
+    as another. Such words then go straight to the model, and ``Word,`` and ``word`` are encoded once between them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._spelling = {ord(character): "".join(self._pieces(character)) for character in _SMALL_LETTERS + _MARKS}
+        letters = _SMALL_LETTERS + string.ascii_uppercase
+        words = [*letters, "".join(first + second for first in letters for second in letters)]
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.applies = not any(set(token.content.lower()) <= set(letters + _MARKS) for token in added) and all(
+            self._pieces(word + mark) == f"{word.lower()} {mark}".translate(self._spelling).split()
+            for word in words
+            for mark in ("", *_MARKS)
+        )
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    @staticmethod
+    def split(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each plain word in lower case, and its mark. Any other word stays as it is, and its mark is empty."""
+        is_plain = pc.match_substring_regex(words, f"^[A-Z{_SMALL_LETTERS}]+[{_MARKS}]?$")
+        bare = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        has_mark = pc.less(pc.binary_length(bare), pc.binary_length(words))
+        return bare, pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
+
+    def are_bare(self, words: pa.Array) -> np.ndarray:
+        return np.asarray(pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$")) & self.applies
+
+    def encode(self, bare: pa.Array) -> pa.RecordBatch:
+        """Some words of small letters with their ids."""
+        pieces = " ".join(bare.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, pieces))
+        ids = np.array([token.id for some in tokens for token in some], np.int32)
+        return pa.record_batch({"word": bare, "ids": packed(ids, bounds_of(list(map(len, tokens))))})
+
+
+def _in_calls(encode: Callable[[pa.Array], pa.RecordBatch], words: pa.Array) -> list[pa.RecordBatch]:
+    return [encode(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL)]
+
 
 class TextEncoder:
     """Encodes texts exactly as a tokenizer does, without special tokens around them, truncation or padding.
@@ -48,11 +134,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._memory = _WordMemory()
         whole, by_word = self._encode_whole([_SPACING_PROBE])[0], self._encode_whole(_SPACING_PROBE.split())[0]
         added = self._tokenizer.get_added_tokens_decoder().values()
         spans_words = any(token.content.split() != [token.content] for token in added)
         self._by_word = np.array_equal(whole, by_word) and not spans_words
+        self._plain = _PlainWords(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, none of them null, end to end, and their bounds."""
@@ -68,15 +155,24 @@ class TextEncoder:
         id_bytes, word_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return np.frombuffer(id_bytes, np.int32), word_bounds[words.offsets.to_numpy()] // 4
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        if not self._plain.applies:
+            return self._recall(words)
+        coded = pa.concat_arrays(self._plain.split(words)).dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of distinct words, from memory where possible."""
-        known = self._remembered.filter(pc.is_in(self._remembered["word"], distinct))
-        unknown = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
-        new = [self._encode_words(unknown[i : i + _WORDS_PER_CALL]) for i in range(0, len(unknown), _WORDS_PER_CALL)]
-        if self._remembered.nbytes < _REMEMBERED_BYTES:
-            self._remembered = pa.concat_batches([self._remembered, *new])
-        needed = pa.concat_batches([known, *new])
-        return needed["ids"].take(pc.index_in(distinct, needed["word"]))
+        is_known, known = self._memory.find(distinct)
+        unknown = np.flatnonzero(~is_known)
+        is_bare = self._plain.are_bare(distinct.take(unknown))
+        new = _in_calls(self._plain.encode, distinct.take(unknown[is_bare]))
+        new += _in_calls(self._encode_words, distinct.take(unknown[~is_bare]))
+        self._memory.add(new)
+        places = np.concatenate((np.flatnonzero(is_known), unknown[is_bare], unknown[~is_bare]))
+        return pa.concat_batches([known, *new])["ids"].take(np.argsort(places, kind="stable"))
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
         """Some words with their ids. They share one call, and the tokens' offsets tell them apart again."""

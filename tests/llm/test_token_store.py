@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from postlake.llm.queries import TOKENIZER_FILE, stored_token_ids
 from postlake.llm.token_store import TextEncoder, read_token_store, write_token_store
@@ -41,6 +41,27 @@ def test_any_text_is_encoded_as_the_tokenizer_encodes_it_whole(name):
     check()
 
 
+@pytest.mark.parametrize("change", ["nothing", "two slots", "keep case", "add a word", "split at spaces only"])
+def test_capitals_and_marks_are_encoded_as_the_tokenizer_encodes_them(change, monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if change == "two slots":
+        monkeypatch.setattr("postlake.llm.token_store._SLOT_BITS", 1)
+    elif change == "keep case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "add a word":
+        tokenizer.add_tokens([AddedToken("Ja.", normalized=False)])
+    elif change == "split at spaces only":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder, rng = TextEncoder(tokenizer.to_str()), random.Random(3)
+    pieces = [*"aaezJZéßÿÉ÷\u030c.,!?'1    \n", "Ja.", "<|ENDOFTEXT|>"]
+
+    for _ in range(3):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(300)]
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 def test_odd_rows_survive_the_round_trip_in_order_of_their_ids(spark, tmp_path, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = list(zip(random.Random(1).sample(range(-50, 50), 30), ODD_TEXTS * 3))
