@@ -2,7 +2,8 @@
 
 1. Shingles are counted over the corpus. One that only one document has adds to a set's size but is in no overlap, so
    a set keeps only its shared shingles as *tokens*, and a set with too few of them can have no link.
-2. Equal sets become one leaf that knows its number of copies. Leaves with the same characteristic token are a
+2. Sets with the same tokens and size, such as equal texts or one template filled in many times, are linked to the
+   same others. They become one leaf that knows its number of copies. Leaves with the same characteristic token are a
    *family*, and a family is dealt into trees of bounded size.
 3. The traversal starts in Spark. A family's root is too wide for a bitmap, so it is kept as rows: the union of its
    leaves' rarest tokens, of which similar sets must share one (prefix filtering), with its size range. Roots meet in
@@ -105,11 +106,14 @@ class _Tasks:
         shared = reduce_lists(np.add, holders > 1, shingles.bounds)
         prefixes = np.maximum(shared - least_overlap + 1, 0)
 
-        kept = np.flatnonzero((holders > 1) & (prefixes > 0)[shingles.owners])
+        is_token = (holders > 1) & (prefixes > 0)[shingles.owners]
+        kept = np.flatnonzero(is_token)
         kept = kept[np.argsort((shingles.owners[kept] << 16) | holders[kept], kind="stable")]
         tokens, holders = keys[kept].view(np.int64), holders[kept].astype(np.int64)
         bounds = bounds_of(shared * (prefixes > 0))
-        high, low = (reduce_lists(np.add, part, shingles.bounds).view(np.int64) for part in (keys, mix(keys)))
+        # Unshared shingles enter a fingerprint by their number alone, except in sets that are never leaves.
+        marks = np.where(is_token | (prefixes == 0)[shingles.owners], keys, 1)
+        high, low = (reduce_lists(np.add, part, shingles.bounds).view(np.int64) for part in (marks, mix(marks)))
         return pa.table(
             {
                 "doc_id": shingles.doc_ids,
@@ -150,7 +154,7 @@ def _load() -> Column:
 
 
 def _leaves(linkable: DataFrame, threshold: Fraction, tree_tokens: int, steps: Steps) -> DataFrame:
-    """One row per distinct set, named ``leaf`` after its least document, with its ``copies`` and its ``family``.
+    """One row per fingerprint, named ``leaf`` after its least document, with its ``copies`` and its ``family``.
 
     If a set lacks m of a pivot's p tokens and has e others, two sets overlap in at least p - m - m' of at most
     p + e + e'. That reaches the threshold t whenever m + t e is at most (1 - t) p / 2 for both.
@@ -225,6 +229,13 @@ def _core_links(leaves: DataFrame, roots: DataFrame) -> DataFrame:
     return members.select("leaf", F.col("documents") - F.col("copies"), "first_leaf")
 
 
+def _links_within_leaf(threshold: Fraction) -> Column:
+    """How many copies of its own leaf a document is linked to: all others or none, as they overlap in its tokens."""
+    overlap = F.array_size("tokens").cast("long")
+    union = 2 * F.col("size") - overlap
+    return F.when(overlap * threshold.denominator >= union * threshold.numerator, F.col("copies") - 1).otherwise(0)
+
+
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -258,15 +269,16 @@ def jaccard_join(
 
         components = connected_components(links.select("leaf", "joined_to").toDF("source", "target"))
         per_leaf = (
-            leaves.select("fingerprint", "leaf", "copies")
+            leaves.select("fingerprint", "leaf", _links_within_leaf(exact).alias("own_copies"))
             .join(links.groupBy("leaf").agg(F.sum("linked_copies").alias("linked_copies")), "leaf", "left")
             .join(components.withColumnRenamed("node", "leaf"), "leaf", "left")
         )
+        n_links = F.coalesce("own_copies", F.lit(0)) + F.coalesce("linked_copies", F.lit(0))
         result = join_on(sets, per_leaf, ["fingerprint"], "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            F.coalesce("component", "leaf", "doc_id").alias("component_id"),
-            (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked_copies", F.lit(0))).alias("n_links"),
+            F.when(n_links > 0, F.coalesce("component", "leaf")).otherwise(F.col("doc_id")).alias("component_id"),
+            n_links.alias("n_links"),
         )
         with shuffles_released(docs.sparkSession):
             return materialize(result, "jaccard-join")

@@ -10,6 +10,7 @@ from postlake.llm.arrays import bounds_of
 from postlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from postlake.llm.queries import near_duplicate_groups
 from postlake.llm.queries_sql import NEAR_DUPLICATE_GROUPS_SQL
+from postlake.llm.steps import Steps
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, spaced_words
 
@@ -58,6 +59,24 @@ def test_the_threshold_itself_links_and_blank_texts_never_do(spark):
     assert_same_rows(jaccard_join(documents(spark, rows)), expected)
 
 
+def test_a_template_filled_in_many_times_is_one_leaf_per_size(spark, monkeypatch):
+    def filled_in(form, number, own_words):
+        return " ".join([*(f"{form}{i}" for i in range(34)), *(f"{form}-{number}-{i}" for i in range(own_words))])
+
+    # Two documents of a template link if they have ten words of their own at most between them.
+    texts = [filled_in("a", number, number % 12) for number in range(600)] + [filled_in("b", i, 6) for i in range(50)]
+    rows, stored, store = list(enumerate(reversed(texts))), {}, Steps.store
+
+    def counting(steps, step, label):
+        result = store(steps, step, label)
+        stored[label] = result.count()
+        return result
+
+    monkeypatch.setattr(Steps, "store", counting)
+    assert_same_rows(jaccard_join(documents(spark, rows)), brute_force(rows))
+    assert stored["leaves"] == 12
+
+
 def test_the_traversal_skips_nodes_that_cannot_overlap_enough(monkeypatch):
     sets = [np.arange(20) + 100 * (number // 2) for number in range(512)]
     bitmaps = signature_trees.leaf_bitmaps(np.concatenate(sets), bounds_of([20] * 512))
