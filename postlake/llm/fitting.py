@@ -35,11 +35,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int | None = No
     return texts.join(F.broadcast(bounded_sample(known.join(texts, "doc_id", "left_semi"), max_rows)), "doc_id")
 
 
-def sampled_features(
-    docs: DataFrame, labels: DataFrame, features: Column, max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A struct of numbers computed from ``text``, as a matrix over at most ``max_rows`` documents, and their labels."""
-    examples = labelled_texts(docs, labels, max_rows).select("doc_id", "label", features.alias("features"))
+def sampled_features(sample: DataFrame, features: Column, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """A struct of numbers, as a matrix over at most ``max_rows`` rows of a labelled sample, and their labels."""
+    examples = sample.select("doc_id", "label", features.alias("features"))
     table = examples.select("doc_id", "label", "features.*").distinct().orderBy("doc_id").limit(max_rows).toArrow()
     return np.column_stack([column.to_numpy() for column in table.columns[2:]]), table["label"].to_numpy()
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import mix, records, reduce_lists, run_bounds
-from postlake.llm.fitting import fit_logistic, probability, sampled_features, sigmoid
+from postlake.llm.fitting import fit_logistic, labelled_texts, probability, sampled_features, sigmoid
 from postlake.llm.tasks import text_function
 from postlake.llm.words import NON_SPACE, Words
 
@@ -200,7 +200,8 @@ def fit_quality_rules(
     an id or label teach nothing, a repeated row counts once, and other columns are ignored. With one class only, every
     text gets that class; with no examples, every text scores 0.5.
     """
-    matrix, targets = sampled_features(docs, labels, text_statistics(F.col("text")), max_rows)
+    sample = labelled_texts(docs, labels, max_rows)
+    matrix, targets = sampled_features(sample, text_statistics(F.col("text")), max_rows)
     statistics = dict(zip(STATISTICS, np.ascontiguousarray(matrix.T)))
     rules = _candidate_rules(statistics, targets, trees, depth)
     satisfied = np.array([holds(rule, statistics) for rule in rules], bool).reshape(len(rules), len(targets))

@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, the label that this predicts, and whether its own was held out."""
     docs = read(spark, data_dir, "documents")
     model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
-    return _predictions(docs, "toxic", model.score(F.col("text")))
+    return _predictions(model.score(docs), "toxic", F.col("score"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> RuleEnsemble:

@@ -34,9 +34,10 @@ class Steps(ExitStack):
             return self.enter_context(materialized(rows, label))
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash with a job's own."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def ids_and_texts(docs: DataFrame, *carried: str) -> DataFrame:
+    """Only ``doc_id``, ``text`` and the ``carried`` columns, so that no other can clash with a job's own."""
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return docs.select(doc_id.alias("doc_id"), text.alias("text"), *carried)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -10,7 +10,7 @@ However many documents hold a key, its bucket sees it at most once per shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,8 +35,8 @@ class Shards:
     to 57 MB at 100 TB, so that a key which every shard asks about never weighs more than one shard.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int | None = None):
-        docs = ids_and_texts(docs)
+    def __init__(self, docs: DataFrame, shard_bytes: int | None = None, carried: Sequence[str] = ()):
+        docs = ids_and_texts(docs, *carried)
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 0
         shard_bytes = shard_bytes or max(_LEAST_SHARD_BYTES, math.isqrt(_ROW_BYTES * size))
         self.count = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ For a class c, with discount D, counts n and numbers of distinct neighbours N::
 The last level counts both classes together, so a word that only one class has seen is rare, not impossible, in the
 other. Most words and pairs are used alike by both classes, or too seldom to tell, and their chance differences would
 drown a few insults in a long text. Both models therefore take those from the shared counts, and they cancel. Only
-*telling* expressions keep their class's own probability, so a table of those scores a corpus without any shuffle.
+*telling* expressions keep their class's own probability, so a table of those is all it takes to score a corpus.
 
 An insult may come in dozens of inflections and compounds, each too rare to tell. Words that don't stand out on their
 own are therefore pooled by *stem*. A stem's probability in a class is the sum of those words', and the choice among
@@ -19,20 +19,22 @@ them is shared. So a word backs off from its pair to itself, and then to its ste
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import KeyIndex, records, reduce_lists, run_bounds
 from postlake.llm.fitting import fit_logistic, labelled_texts, probability, sampled_features
-from postlake.llm.steps import Steps
-from postlake.llm.tasks import map_chunks, share, text_function
+from postlake.llm.steps import Steps, ids_and_texts
+from postlake.llm.tallies import Shards
+from postlake.llm.tasks import map_chunks, share
 from postlake.llm.words import ALPHANUMERIC, Words
-from postlake.operators.relational import broadcast_if_small
+from postlake.operators.relational import broadcast_if_small, local_rows
+from postlake.scratch import materialize
 
 _CLASSES = ("toxic", "ordinary")
 # A word is a 31-bit hash from 2 up. An expression is a word in the upper half of 64 bits, and in the lower half the
@@ -43,6 +45,7 @@ _STEM_BYTES = 6
 _COUNTING_CHUNK_BYTES = 8 * 2**20
 _PAIR_COUNTS = "expression long, toxic long, ordinary long"
 _SIGHTINGS = "expression long, label int, setting long"
+_RATIO = "struct<per_word: double, corroboration: double>"
 
 
 class Expressions:
@@ -58,6 +61,40 @@ class Expressions:
         self.stems = np.where(self.words.ends - self.words.starts > _STEM_BYTES, stems.view(np.int64), 0)
 
 
+def _distinct_expressions(shard: pa.Table) -> pa.Table:
+    found = Expressions(shard["text"])
+    distinct = np.unique(np.concatenate((found.stems, found.singles, found.pairs)))
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(distinct)), "expression": distinct})
+
+
+class ExpressionTable:
+    """Stored ``rows``, one per ``expression``, for tasks to look their texts up in, in the form that ``build`` gives.
+
+    The rows are counted, and broadcast if they are few. Otherwise each shard of documents fetches those that it needs
+    through a join, in which even the commonest expression stands only once per shard.
+    """
+
+    def __init__(self, rows: DataFrame, build: Callable[[pa.Table], object], broadcast_entries: int):
+        self.rows, self._build = rows, build
+        self._shared = share(rows.sparkSession, build(rows.toArrow())) if rows.count() <= broadcast_entries else None
+
+    def apply(
+        self, docs: DataFrame, compute: Callable[..., pa.RecordBatch], schema: str, carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace each batch of documents by whatever rows a function makes of it and of the table."""
+        shared, build = self._shared, self._build
+        if shared is not None:
+            return map_chunks(ids_and_texts(docs, *carried), lambda batch: compute(batch, shared.value), schema)
+
+        def compute_shard(shard: pa.Table, fetched: pa.Table) -> pa.Table:
+            table = build(fetched)
+            return pa.Table.from_batches([compute(batch, table) for batch in shard.drop_columns("shard").to_batches()])
+
+        shards = Shards(docs, carried=carried)
+        needed = shards.apply(_distinct_expressions, "shard int, expression long").join(self.rows, "expression")
+        return shards.apply(compute_shard, schema, needed)
+
+
 def _count_by_class(keys: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ones of some keys from 0 up, with their toxic and their ordinary occurrences."""
     tagged = np.sort((keys.view(np.uint64) << 1) | is_toxic)
@@ -98,8 +135,9 @@ def _first_sightings(examples: pa.RecordBatch, wanted: KeyIndex) -> pa.RecordBat
 class LogRatios:
     """``log P_toxic - log P_ordinary`` of each telling expression. A pair outranks its word, and that its stem."""
 
-    def __init__(self, expressions: np.ndarray, ratios: np.ndarray):
-        self.index, self.ratios = KeyIndex(expressions), ratios[np.argsort(expressions)]
+    def __init__(self, rows: pa.Table):
+        expressions = rows["expression"].to_numpy()
+        self.index, self.ratios = KeyIndex(expressions), rows["ratio"].to_numpy()[np.argsort(expressions)]
 
     def compare(self, texts: pa.Array) -> pa.Array:
         found = Expressions(texts)
@@ -191,64 +229,69 @@ def _differ(toxic: Column, ordinary: Column, totals: Row, least_odds: float) ->
     return (2 * sum(gains) >= math.log(totals.kinds)) & (F.greatest(*scaled) >= least_odds * F.least(*scaled))
 
 
-def _standing_out(counted: DataFrame, totals: Row, resolution: float, least_odds: float) -> DataFrame:
-    """The counted expressions that are frequent enough in a class, and whose counts differ."""
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    frequent = (toxic >= resolution * totals.toxic) | (ordinary >= resolution * totals.ordinary)
-    return counted.where(frequent & _differ(toxic, ordinary, totals, least_odds))
+def _standing_out(counted: DataFrame, totals: Row, least_odds: float) -> DataFrame:
+    return counted.where(_differ(F.col("toxic"), F.col("ordinary"), totals, least_odds))
 
 
-def _confirmed(examples: DataFrame, candidates: DataFrame, totals: Row, least_odds: float) -> DataFrame:
+def _confirmed(examples: DataFrame, candidates: ExpressionTable, totals: Row, least_odds: float) -> DataFrame:
     """The candidates whose counts still differ when each document and each setting counts only once.
 
     This keeps the rare words of one much-copied or very repetitive document from passing for insults.
     """
-    wanted = share(examples.sparkSession, KeyIndex(candidates.select("expression").toArrow()[0].to_numpy()))
-    sightings = map_chunks(examples, lambda rows: _first_sightings(rows, wanted.value), _SIGHTINGS)
+    sightings = candidates.apply(examples, _first_sightings, _SIGHTINGS, carried=["label"])
     independent = sightings.distinct().groupBy("expression").agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")
     )
-    differing = independent.where(_differ(F.col("toxic"), F.col("ordinary"), totals, least_odds))
-    return candidates.join(differing, "expression", "left_semi")
+    return candidates.rows.join(_standing_out(independent, totals, least_odds), "expression", "left_semi")
 
 
 def _telling_ratios(
-    examples: DataFrame, counts: _Counts, steps: Steps, discount: float, resolution: float, least_odds: float
+    examples: DataFrame, counts: _Counts, steps: Steps, discount: float, least_odds: float, broadcast_entries: int
 ) -> DataFrame:
-    """Each telling pair, word and stem with its ``ratio``. ``resolution`` bounds the broadcasts."""
+    """Each telling pair, word and stem with its ``ratio``."""
     counted = counts.pairs.union(counts.words.select(*counts.pairs.columns))
-    candidates = steps.store(_standing_out(counted, counts.totals, resolution, least_odds), "candidate-expressions")
-    pooled = counts.forms.join(F.broadcast(candidates.select("expression").toDF("word")), "word", "left_anti")
+    candidates = steps.store(_standing_out(counted, counts.totals, least_odds), "candidate-words")
+    pooled = counts.forms.join(broadcast_if_small(candidates.select("expression").toDF("word")), "word", "left_anti")
     stems = pooled.groupBy("expression").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-    candidates = candidates.union(_standing_out(stems, counts.totals, resolution, least_odds))
-    telling = steps.store(_confirmed(examples, candidates, counts.totals, least_odds), "telling-expressions")
-    of_stems = counts.stem_ratios(pooled.join(F.broadcast(telling), "expression", "left_semi"), discount)
+    candidates = steps.store(candidates.union(_standing_out(stems, counts.totals, least_odds)), "candidate-expressions")
+    wanted = ExpressionTable(candidates, lambda rows: KeyIndex(rows["expression"].to_numpy()), broadcast_entries)
+    telling = steps.store(_confirmed(examples, wanted, counts.totals, least_odds), "telling-expressions")
+    of_stems = counts.stem_ratios(pooled.join(broadcast_if_small(telling), "expression", "left_semi"), discount)
     return counts.log_ratios(telling.where(F.col("expression") > 0), discount).union(of_stems)
 
 
-def _log_likelihood_ratio(ratios: Broadcast, text: Column) -> Column:
-    return text_function(lambda texts: ratios.value.compare(texts), "per_word double, corroboration double")(text)
+def _compared(docs: DataFrame, ratios: ExpressionTable, carried: Sequence[str] = ()) -> DataFrame:
+    """Each row's ``doc_id`` and ``carried`` columns, with the ``ratio`` of its two likelihoods in place of its text."""
 
+    def compare(rows: pa.RecordBatch, table: LogRatios) -> pa.RecordBatch:
+        return rows.drop_columns("text").append_column("ratio", table.compare(rows["text"]))
 
-def _evidence(ratio: Column) -> list[Column]:
+    kept = ids_and_texts(docs, *carried).drop("text").dtypes
+    return ratios.apply(docs, compare, ", ".join(map(" ".join, [*kept, ("ratio", _RATIO)])), carried)
+
+
+def _evidence() -> list[Column]:
     """What the calibration sees: the ratio per hundred words, and its total without the one strongest word."""
-    return [F.asinh(100 * ratio["per_word"]), F.asinh(ratio["corroboration"])]
+    return [F.asinh(100 * F.col("ratio.per_word")), F.asinh("ratio.corroboration")]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    ratios: Broadcast
+    ratios: ExpressionTable
     intercept: float
     weights: list[float]
 
-    def log_likelihood_ratio(self, text: Column) -> Column:
-        """The toxic less the ordinary log-likelihood of a whole text, per word. It is 0 for a text without words."""
-        return _log_likelihood_ratio(self.ratios, text)["per_word"]
+    def score(self, docs: DataFrame) -> DataFrame:
+        """For every row its ``doc_id``, its ``log_likelihood_ratio``, and as ``score`` the probability that it's toxic.
 
-    def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. A null or empty one scores like any text with no telling expression."""
-        evidence = _evidence(_log_likelihood_ratio(self.ratios, text))
-        return probability(self.intercept + sum(weight * value for weight, value in zip(self.weights, evidence)))
+        The ratio is the toxic less the ordinary log-likelihood of the whole text, per word. A null or empty text has a
+        ratio of 0, and scores like any text with no telling expression. Repeated rows and rows without an id are
+        scored like the rest, and other columns are ignored.
+        """
+        logit = self.intercept + sum(weight * value for weight, value in zip(self.weights, _evidence()))
+        return _compared(docs, self.ratios).select(
+            "doc_id", F.col("ratio.per_word").alias("log_likelihood_ratio"), probability(logit).alias("score")
+        )
 
 
 def fit_toxicity_model(
@@ -256,29 +299,30 @@ def fit_toxicity_model(
     labels: DataFrame,
     discount: float = 0.75,
     least_odds: float = 4.0,
-    resolution: float = 1e-6,
     calibration_rows: int = 20_000,
+    broadcast_entries: int = 2**21,
 ) -> ToxicityModel:
     """Count all documents that ``labels(doc_id, label)`` marks toxic (1) or ordinary (0), and fit both models.
 
-    An expression can be telling only if it makes up ``resolution`` of a class's words. That proves the broadcast table
-    to have at most ``6 / resolution`` entries of 16 bytes at any size of corpus. The three numbers that turn a ratio
-    into a probability are fitted on at most ``calibration_rows`` of the documents.
+    Every telling expression is kept, however many there are. Up to ``broadcast_entries`` of them, of 16 bytes each, are
+    broadcast and more are joined, with the same result. The three numbers that turn a ratio into a probability are
+    fitted on at most ``calibration_rows`` of the documents.
 
     Words are runs of letters and digits, with A to Z in lower case, and only texts enter the model. Rows without an id
     or label teach nothing, repeated rows add to the counts, and other columns are ignored. Without words in both
     classes every text gets the same score, which is near 0 if there are no examples at all.
     """
-    spark, examples = docs.sparkSession, labelled_texts(docs, labels)
-    table = LogRatios(np.empty(0, np.int64), np.empty(0))
+    examples = labelled_texts(docs, labels)
     with Steps() as steps:
         counts = _Counts(examples, steps)
         if counts.totals.toxic and counts.totals.ordinary:
-            telling = _telling_ratios(examples, counts, steps, discount, resolution, least_odds)
-            table = LogRatios(*(column.to_numpy() for column in telling.toArrow().columns))
-    ratios = share(spark, table)
-    evidence = F.struct(*_evidence(_log_likelihood_ratio(ratios, F.col("text"))))
-    features, targets = sampled_features(docs, labels, evidence, calibration_rows)
+            telling = _telling_ratios(examples, counts, steps, discount, least_odds, broadcast_entries)
+            telling = materialize(telling, "toxicity-ratios")
+        else:
+            telling = local_rows(docs.sparkSession, {"expression": "bigint", "ratio": "double"})
+    ratios = ExpressionTable(telling, LogRatios, broadcast_entries)
+    sample = _compared(labelled_texts(docs, labels, calibration_rows), ratios, carried=["label"])
+    features, targets = sampled_features(sample, F.struct(*_evidence()), calibration_rows)
     # The empty text is always one of the ordinary examples.
     intercept, weights = fit_logistic(np.vstack((features, [0.0, 0.0])), np.append(targets, 0), ridge=0.3)
     return ToxicityModel(ratios, intercept, weights.tolist())

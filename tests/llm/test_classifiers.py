@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.llm.fitting import bounded_sample, fit_logistic, sigmoid
-from postlake.llm.quality import STATISTICS, fit_quality_rules, holds, text_statistics
+from postlake.llm.quality import STATISTICS, RuleEnsemble, fit_quality_rules, holds, text_statistics
 from postlake.llm.queries import quality_scores, toxicity_scores
 from postlake.llm.toxicity import fit_toxicity_model
+from postlake.operators.relational import BROADCAST_LIMIT
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows
 
@@ -34,6 +35,13 @@ def values(spark, function, texts):
     return [value for _, value in sorted(result.collect())]
 
 
+def judged(spark, model, texts, column="score"):
+    """What either kind of model makes of each text."""
+    if isinstance(model, RuleEnsemble):
+        return values(spark, model.score, texts)
+    return [row[column] for row in sorted(model.score(documents(spark, list(enumerate(texts)))).collect())]
+
+
 @pytest.mark.parametrize(("query", "label", "folds", "fold"), QUERIES, ids=["toxicity", "quality"])
 def test_held_out_documents_are_classified_well(spark, data_dir, query, label, folds, fold):
     larger_dir = data_dir.replace("sf0.01", "sf0.1")
@@ -81,7 +89,7 @@ def test_log_ratios_are_those_of_two_kneser_ney_models_with_a_shared_last_level(
     assert sum(chance(1, "w1", word) for word in vocabulary) == pytest.approx(1)
     expected = [ratio("unseen", "nitwit") / 2, (ratio("unseen", "utter") + ratio("utter", "nitwit")) / 4, 0]
     texts = ["unseen NITWIT", "unseen, utter nitwit! unseen", "w1 w2 unseen"]
-    assert values(spark, model.log_likelihood_ratio, texts) == pytest.approx(expected)
+    assert judged(spark, model, texts, "log_likelihood_ratio") == pytest.approx(expected)
 
 
 def test_the_words_of_one_much_copied_toxic_text_do_not_become_insults(spark):
@@ -90,7 +98,7 @@ def test_the_words_of_one_much_copied_toxic_text_do_not_become_insults(spark):
     examples += [(" ".join([*prose(rng, 20), "nitwit", *prose(rng, 20)]), 1) for _ in range(30)]
     model = trained(spark, fit_toxicity_model, examples + [("lovely tulip garden nitwit", 1)] * 100)
 
-    harmless, insulting, *odd = values(spark, model.score, ["lovely tulip garden", "w1 " * 30 + "nitwit", *ODD_TEXTS])
+    harmless, insulting, *odd = judged(spark, model, ["lovely tulip garden", "w1 " * 30 + "nitwit", *ODD_TEXTS])
     assert insulting > 0.9 and max(harmless, *odd) < 0.05
 
 
@@ -101,10 +109,26 @@ def test_rare_forms_of_an_insult_are_pooled_by_their_stem(spark):
     model = trained(spark, fit_toxicity_model, examples)
 
     texts = ["w1 " * 30 + word for word in ("Nitwittery", "nitwitness", "nitwhat")]
-    unseen_form, *harmless = values(spark, model.score, texts)
+    unseen_form, *harmless = judged(spark, model, texts)
     assert unseen_form > 0.9 and max(harmless) < 0.3
 
 
+def test_a_table_too_large_to_broadcast_gives_the_same_scores(spark, set_conf, capsys):
+    rng = random.Random(8)
+    insults = [*["utter nitwit"] * 30, *(f"blockhead{form}" for form in range(30))]
+    examples = [(" ".join(prose(rng, 40)), 0) for _ in range(300)] + [(text, 0) for text in ODD_TEXTS]
+    examples += [(" ".join([*prose(rng, 20), insult, *prose(rng, 20)]), 1) for insult in insults]
+    docs = documents(spark, [*enumerate(text for text, _ in examples), *[(None, "Blockheads!"), (-1, "nitwit")] * 2])
+    expected = trained(spark, fit_toxicity_model, examples).score(docs).collect()
+
+    set_conf({BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = trained(spark, fit_toxicity_model, examples, broadcast_entries=1).score(docs)
+    assert len(expected) == docs.count() and sum(row.score > 0.5 for row in expected) == len(insults) + 4
+    assert_same_rows(joined, expected)
+    joined.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_statistics_are_taken_over_the_whole_text(spark):
     measured, empty = values(spark, text_statistics, ["Go go GO go!\nA1 #b, longword.", None])
     expected = [7, 23 / 7, 9, 3.5, 6 / 7, 4 / 18, 1 / 29, 1 / 29, 2 / 7, 1 / 7, 2 / 7, 0, 2 / 7, 2 / 7]
@@ -139,8 +163,8 @@ def test_a_few_rules_tell_junk_from_prose_and_spark_applies_them_as_fitted(spark
 )
 def test_without_two_classes_every_text_scores_the_same(spark, fit, label, expected):
     model = trained(spark, fit, [(f"text {number}", label) for number in range(30)])
-    assert values(spark, model.score, ["text 1", None]) == pytest.approx([expected] * 2, abs=0.05)
-    assert values(spark, model.score, []) == []
+    assert judged(spark, model, ["text 1", None]) == pytest.approx([expected] * 2, abs=0.05)
+    assert judged(spark, model, []) == []
 
 
 def test_the_lasso_fit_meets_the_conditions_for_a_minimum():
