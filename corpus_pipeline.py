@@ -33,7 +33,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample, without repeats, towards flatter shares of sources, languages and topics. Nulls count as rare values."""
+    """Sample, without repeats, towards flatter shares of sources, languages and topics. Null is a value of its own."""
     return queries.balanced_mixture(docs, tokens_and_topic(F.col("text"))).sample(docs)
 
 

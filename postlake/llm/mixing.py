@@ -2,36 +2,43 @@
 
 Spark sums the tokens of all documents into cells. Iterative proportional fitting then finds one factor for each value
 of each margin, and a document's *rate*, the expected number of its copies, is the product of its values' factors. The
-limit on repeats is applied inside the fitting, so other cells make up for those that are used up. Sampling is a
-column expression, and no text is shuffled.
+limit on repeats is applied inside the fitting, so other cells make up for those that are used up.
+
+Every value has a target and a factor, however small it is and however many there are. A few cells are fitted in the
+calling process and more in Spark, by the same steps. The factors are joined to the documents, whose text is shuffled
+only for a margin with too many values to broadcast.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from math import prod
+from functools import partial
+from math import inf, prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import records
-from postlake.llm.steps import unused_name
+from postlake.llm.steps import Steps, unused_name
 from postlake.llm.tasks import text_function
 from postlake.llm.words import ALPHANUMERIC, Words
-from postlake.scratch import materialized
+from postlake.operators.relational import broadcast_if_small, join_on, union_all
+from postlake.scratch import LoopState, materialize
 
 logger = logging.getLogger(__name__)
 
 _SHORTEST_TOPIC_WORD = 6
-_MAX_CELLS = 10**7
 _SWEEPS = 300
 _TOLERANCE = 1e-4
+# A tiny target would vanish within a tolerance of the total, so each must also be met to this share of itself.
+_OWN_TOLERANCE = 0.01
+# This bound keeps the factor of a target that is out of reach finite.
+_GREATEST_FACTOR = 1e9
 # Without a given budget, these shares of the most that any margin allows are tried until the targets are met.
 _BUDGET_SHARES = [0.95**step for step in range(45)]
 
@@ -59,54 +66,73 @@ class Margin:
 
     ``shares`` names values, as strings; whatever they leave of 1 goes to all other values together. Without ``shares``,
     each value's present share is raised to the power ``flattening``, where 1 changes nothing and 0 makes all equal.
-    Values with less than ``least_share`` of the tokens then keep their joint share, which bounds the number of targets.
+    Null is then a value like any other.
     """
 
     value: Column
     shares: Mapping[str, float] | None = None
     flattening: float = 0.7
-    least_share: float = 0.005
 
     def __post_init__(self):
         if self.shares and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError("shares can't be negative or add up to more than 1")
 
-    def most_targets(self) -> float:
-        return 1 + (1 / self.least_share if self.shares is None else len(self.shares))
+    def group(self) -> Column:
+        """Whose target a document counts towards: its value's, or null's if ``shares`` leaves that value out."""
+        value = self.value.cast("string")
+        return value if self.shares is None else F.when(value.isin(list(self.shares)), value)
 
-    def targets(self, available: np.ndarray) -> np.ndarray:
-        """The shares of the pooled rest and then of each named value. Values without tokens give theirs up."""
+    def weight(self, group: Column, available: Column) -> Column:
+        """A group's target share, but for a common divisor. Groups without tokens give theirs up."""
         if self.shares is None:
-            raised = available[1:] ** self.flattening
-            wanted = np.array([available[0], *(available[1:].sum() * part / raised.sum() for part in raised)])
+            wanted = available**self.flattening
         else:
-            wanted = np.array([round(1 - sum(self.shares.values()), 9), *self.shares.values()])
-        wanted = np.where(available > 0, wanted, 0.0)
-        return wanted / wanted.sum() if wanted.any() else wanted
+            names = F.lit(list(self.shares)).cast("array<string>")
+            named = F.map_from_arrays(names, F.lit([float(share) for share in self.shares.values()]))
+            wanted = F.coalesce(named[group], F.lit(round(1.0 - sum(self.shares.values()), 9)))
+        return F.when(available > 0, F.greatest(wanted, F.lit(0.0))).otherwise(0.0)
 
 
-def _group(value: Column, named: Sequence[str]) -> Column:
-    """The place of a value among the named ones, from 1, or 0 for the rest and for null."""
-    return F.coalesce(F.array_position(F.lit(list(named)).cast("array<string>"), value.cast("string")), F.lit(0))
+def copies(rate: Column, seed: int = 0) -> Column:
+    """A rate rounded up or down by a hash of id and text, so that a retried task draws the same."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(2**53)
+    return F.greatest(F.ceil(rate - draw), F.lit(0)).cast("int")
 
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """Each document's ``rate``, the ``tokens`` expected in all, and the greatest ``gap`` left to a target share."""
+    """Each margin's groups with their ``factors``, the ``tokens`` expected, and the greatest ``gap`` to a share."""
 
-    rate: Column
+    factors: Sequence[tuple[Margin, DataFrame]]
+    max_rate: float
     tokens: float
     gap: float
 
-    def copies(self, seed: int = 0) -> Column:
-        """The rate rounded up or down by a hash of id and text, so that a retried task draws the same."""
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / float(2**53)
-        return F.greatest(F.ceil(self.rate - draw), F.lit(0)).cast("int")
+    def with_rates(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add each document's rate as a column. A group that the fitting never saw has the factor 1."""
+        groups, keys, factors = (
+            [unused_name(docs, column) for column in _numbered(kind, len(self.factors))]
+            for kind in ("group", "key", "factor")
+        )
+        rated = docs.select("*", *(margin.group().alias(group) for (margin, _), group in zip(self.factors, groups)))
+        for (_, table), group, key, factor in zip(self.factors, groups, keys, factors):
+            rated = rated.join(table.toDF(key, factor), F.col(group).eqNullSafe(F.col(key)), "left")
+        rate = _rate([F.coalesce(factor, F.lit(1.0)) for factor in factors], self.max_rate)
+        return rated.withColumn(name, rate).drop(*groups, *keys, *factors)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each document, with its columns unchanged, as often as it is drawn. Equal rows are drawn alike."""
-        copy = unused_name(docs, "copy")
-        return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), self.copies(seed)))).drop(copy)
+        rate, copy = unused_name(docs, "rate"), unused_name(docs, "copy")
+        drawn = F.explode(F.array_repeat(F.lit(0), copies(F.col(rate), seed)))
+        return self.with_rates(docs, rate).withColumn(copy, drawn).drop(rate, copy)
+
+
+def _numbered(kind: str, margins: int) -> list[str]:
+    return [f"{kind}_{number}" for number in range(margins)]
+
+
+def _rate(factors: Sequence[Column], max_rate: float) -> Column:
+    return F.least(prod(factors, start=F.lit(1.0)), F.lit(float(max_rate)))
 
 
 class Raking(NamedTuple):
@@ -117,6 +143,12 @@ class Raking(NamedTuple):
     gap: float
 
 
+def _all_met(groups: Sequence[np.ndarray], taken: np.ndarray, targets: Sequence[np.ndarray]) -> bool:
+    reached = np.concatenate([np.bincount(group, taken, len(target)) for group, target in zip(groups, targets)])
+    wanted = np.concatenate(targets)
+    return bool((np.abs(reached - wanted) <= np.minimum(_TOLERANCE * targets[0].sum(), _OWN_TOLERANCE * wanted)).all())
+
+
 def rake(groups: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], max_rate: float) -> Raking:
     """Fit cells, given by their group on each margin and their tokens, to each group's target number of tokens."""
     factors = [np.ones(len(target)) for target in targets]
@@ -128,59 +160,110 @@ def rake(groups: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.
         for factor, group, target in zip(factors, groups, targets):
             reached = np.bincount(group, taken(), len(target))
             correction = np.divide(target, reached, out=np.ones_like(factor), where=reached > 0)
-            # The bound keeps the factor of a target that is out of reach finite.
-            factor[:] = np.minimum(factor * correction, 1e9)
-        misses = [np.bincount(group, taken(), len(target)) - target for group, target in zip(groups, targets)]
-        if (gap := np.abs(np.concatenate(misses)).max() / targets[0].sum()) <= _TOLERANCE:
+            factor[:] = np.minimum(factor * correction, _GREATEST_FACTOR)
+        if _all_met(groups, taken(), targets):
             break
-    return Raking(factors, taken(), float(gap))
+    misses = [np.bincount(group, taken(), len(target)) - target for group, target in zip(groups, targets)]
+    return Raking(factors, taken(), float(np.abs(np.concatenate(misses)).max() / targets[0].sum()))
 
 
-def _named_values(cells: DataFrame, column: str, margin: Margin, total: float) -> list[str]:
-    if margin.shares is not None:
-        return list(margin.shares)
-    sums = cells.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    return sorted(row[0] for row in sums.where(F.col("tokens") >= margin.least_share * total).collect())
+class _Fit(NamedTuple):
+    """The outcome for one budget. Its tables of groups and factors are built only if it is the one chosen."""
+
+    factors: Callable[[], list[DataFrame]]
+    tokens: float
+    gap: float
+    met: bool
+
+
+def _fit_locally(spark: SparkSession, cells: pa.Table, margins: int, budget: float, max_rate: float) -> _Fit:
+    """Rake collected cells, which have their ``tokens`` and for each margin their group and its target share."""
+    coded = [cells[name].combine_chunks().dictionary_encode("encode") for name in _numbered("group", margins)]
+    groups, targets = [some.indices.to_numpy() for some in coded], [np.zeros(len(some.dictionary)) for some in coded]
+    for group, target, share in zip(groups, targets, _numbered("share", margins)):
+        target[group] = budget * cells[share].to_numpy()
+    factors, taken, gap = rake(groups, cells["tokens"].to_numpy(), targets, max_rate)
+    tables = [pa.table({"group": some.dictionary, "factor": factor}) for some, factor in zip(coded, factors)]
+    met = _all_met(groups, taken, targets)
+    return _Fit(lambda: [spark.createDataFrame(table) for table in tables], float(taken.sum()), gap, met)
+
+
+def _fit_in_spark(cells: DataFrame, state: LoopState, margins: int, budget: float, max_rate: float) -> _Fit:
+    """The steps of :func:`rake` as one aggregate and one join per margin. The factors last until ``state`` moves on."""
+    groups, shares, factors = (_numbered(kind, margins) for kind in ("group", "share", "factor"))
+    reached = F.sum(F.col("tokens") * _rate([F.col(factor) for factor in factors], max_rate)).alias("reached")
+    miss = F.abs(F.col("reached") - F.col("target"))
+    is_met = miss <= F.least(F.lit(_TOLERANCE * budget), _OWN_TOLERANCE * F.col("target"))
+    cells = cells.withColumns(dict.fromkeys(factors, F.lit(1.0)))
+    for _ in range(_SWEEPS):
+        for group, share, factor in zip(groups, shares, factors):
+            correction = F.coalesce(F.try_divide(budget * F.col(share), "reached"), F.lit(1.0))
+            corrected = F.least(F.col(factor) * correction, F.lit(_GREATEST_FACTOR))
+            summed = join_on(cells, cells.groupBy(group).agg(reached), [group])
+            cells = state.advance(summed.withColumn(factor, corrected).drop("reached"))
+        sums = union_all(
+            cells.groupBy(group).agg(reached, (budget * F.max(share)).alias("target")).drop(group)
+            for group, share in zip(groups, shares)
+        )
+        tokens, gap, met = sums.agg(F.sum("reached") / margins, F.max(miss) / budget, F.bool_and(is_met)).first()
+        if met:
+            break
+    return _Fit(lambda: [cells.select(*pair).distinct() for pair in zip(groups, factors)], tokens, gap, met)
+
+
+def _largest_fit(fit: Callable[[float, float], _Fit], most: float, max_rate: float) -> _Fit:
+    """The fit of the largest budget that meets the targets, or that of ``most`` if none does."""
+    # Targets that contradict each other even with unlimited repeats do so at every budget.
+    if fit(most, inf).met:
+        for part in _BUDGET_SHARES:
+            if (found := fit(most * part, max_rate)).met:
+                return found
+    return fit(most, max_rate)
 
 
 def fit_mixture(
-    docs: DataFrame, margins: Sequence[Margin], tokens: Column, token_budget: float | None = None, max_rate: float = 1.0
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    tokens: Column,
+    token_budget: float | None = None,
+    max_rate: float = 1.0,
+    local_cells: int = 2**19,
 ) -> Mixture:
     """Find the rates at which a sample of ``token_budget`` tokens meets all margins' shares in expectation.
 
     No document is expected more than ``max_rate`` times. Without a budget, the sample is as large as the targets allow,
-    to within 5%. If the targets can't be met together, the last margin prevails, and the gap is logged and returned.
-    Only token sums reach the calling process: one per combination of targets, and ten million at most.
+    to within 5%, so the value that is lifted most limits it. If the targets can't be met together, the last margin
+    prevails, and the gap is logged and returned. Up to ``local_cells`` combinations of values are collected for the
+    fitting and more stay in Spark, with the same result.
 
-    A null value belongs to the pooled rest of its margin. A null or negative number of tokens is 0, and such a
-    document is drawn at the rate of its cell. Repeated rows all count. A corpus without any tokens is kept whole, and
-    one without any for some margin's targets gives an empty sample.
+    A null or negative number of tokens is 0, and such a document is drawn at the rate of its cell. Repeated rows all
+    count. A corpus without any tokens is kept whole, and one without any for some margin's targets gives an empty
+    sample.
     """
-    if prod(margin.most_targets() for margin in margins) > _MAX_CELLS:
-        raise ValueError("these margins have too many combinations of targets; raise least_share")
-    columns = [f"margin_{number}" for number in range(len(margins))]
-    values = docs.select(*(margin.value.cast("string") for margin in margins), tokens.cast("double"))
-    values = values.toDF(*columns, "tokens")
+    groups, shares = _numbered("group", len(margins)), _numbered("share", len(margins))
+    values = docs.select(*(margin.group() for margin in margins), tokens.cast("double")).toDF(*groups, "tokens")
     summed = F.sum(F.greatest("tokens", F.lit(0.0))).alias("tokens")
-    with materialized(values.groupBy(*columns).agg(summed), "token-cells") as cells:
-        if not (total := cells.agg(summed).first()[0]):
-            return Mixture(F.lit(1.0), 0.0, 0.0)
-        named = [_named_values(cells, column, margin, total) for column, margin in zip(columns, margins)]
-        pooled = cells.groupBy(*(_group(F.col(column), names).alias(column) for column, names in zip(columns, named)))
-        table = pooled.agg(summed).toArrow().sort_by([(name, "ascending") for name in columns])
-        *groups, sums = (column.to_numpy() for column in table.columns)
-
-    available = [np.bincount(group, sums, len(names) + 1) for group, names in zip(groups, named)]
-    shares = [margin.targets(some) for margin, some in zip(margins, available)]
-    if token_budget == 0 or not all(share.any() for share in shares):
-        return Mixture(F.lit(0.0), 0.0, 0.0)
-    most = max_rate * min((some[share > 0] / share[share > 0]).min() for some, share in zip(available, shares))
-    budgets = [token_budget] if token_budget else [most * part for part in _BUDGET_SHARES]
-    fits = (rake(groups, sums, [budget * share for share in shares], max_rate) for budget in budgets)
-    largest = next(fits)
-    factors, taken, gap = next((fit for fit in chain([largest], fits) if fit.gap <= _TOLERANCE), largest)
-    if gap > _TOLERANCE:
-        logger.warning("the target shares can't all be met; the greatest gap is %.4f", gap)
-    places = (_group(margin.value, names) for margin, names in zip(margins, named))
-    rate = prod(F.lit(factor.tolist())[place] for factor, place in zip(factors, places))
-    return Mixture(F.least(rate, F.lit(float(max_rate))), float(taken.sum()), gap)
+    with Steps() as steps:
+        cells = steps.store(values.groupBy(*groups).agg(summed), "token-cells")
+        total, count = cells.agg(summed, F.count("*")).first()
+        if not total:
+            return Mixture([], 1.0, 0.0, 0.0)
+        targeted, most = cells, inf
+        for margin, group, share in zip(margins, groups, shares):
+            weighed = cells.groupBy(group).agg(summed).withColumn(share, margin.weight(F.col(group), F.col("tokens")))
+            divisor, scarcest = weighed.agg(F.sum(share), F.min(F.try_divide("tokens", share))).first()
+            if token_budget == 0 or not divisor:
+                return Mixture([], 0.0, 0.0, 0.0)
+            targeted = join_on(targeted, weighed.select(group, (F.col(share) / divisor).alias(share)), [group])
+            most = min(most, max_rate * scarcest * divisor)
+
+        if count <= local_cells:
+            table = targeted.toArrow().sort_by([(group, "ascending") for group in groups])
+            fit = partial(_fit_locally, docs.sparkSession, table, len(margins))
+        else:
+            fit = partial(_fit_in_spark, steps.store(targeted, "cell-targets"), LoopState("raked-cells"), len(margins))
+        chosen = fit(token_budget, max_rate) if token_budget else _largest_fit(fit, most, max_rate)
+        factors = [broadcast_if_small(materialize(rows, "mixing-factors")) for rows in chosen.factors()]
+    if not chosen.met:
+        logger.warning("the target shares can't all be met; the greatest gap is %.4g", chosen.gap)
+    return Mixture(list(zip(margins, factors)), max_rate, chosen.tokens, chosen.gap)

@@ -21,7 +21,7 @@ from postlake.llm import chat
 from postlake.llm.decontamination import with_benchmark_overlap
 from postlake.llm.jaccard_join import jaccard_join
 from postlake.llm.licenses import fit_license_model, scan_licenses
-from postlake.llm.mixing import Margin, Mixture, fit_mixture, tokens_and_topic
+from postlake.llm.mixing import Margin, Mixture, copies, fit_mixture, tokens_and_topic
 from postlake.llm.quality import RuleEnsemble, fit_quality_rules
 from postlake.llm.steps import shuffles_released
 from postlake.llm.substring_dedup import remove_repeated_passages
@@ -127,13 +127,11 @@ def balanced_mixture(docs: DataFrame, profile: Column) -> Mixture:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell, its tokens, its probability in the balanced mixture, and whether it was ``selected``."""
-    docs, profile = read(spark, data_dir, "documents"), tokens_and_topic(F.col("text"))
-    mixture = balanced_mixture(docs, profile)
-    return docs.select(
-        *("doc_id", "source", "lang"),
-        *(profile[name].alias(name) for name in ("topic", "n_tokens")),
-        mixture.rate.alias("probability"),
-        (mixture.copies() > 0).alias("selected"),
+    docs = read(spark, data_dir, "documents").withColumn("profile", tokens_and_topic(F.col("text")))
+    rated = balanced_mixture(docs, F.col("profile")).with_rates(docs, "probability")
+    return rated.select(
+        *("doc_id", "source", "lang", "profile.topic", "profile.n_tokens", "probability"),
+        (copies(F.col("probability")) > 0).alias("selected"),
     )
 
 

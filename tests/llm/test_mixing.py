@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.llm.mixing import Margin, fit_mixture, rake, tokens_and_topic
-from postlake.llm.queries import source_mixture
+from postlake.llm.queries import balanced_mixture, source_mixture
+from postlake.operators.relational import BROADCAST_LIMIT
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents
 
@@ -78,3 +79,35 @@ def test_the_querys_probabilities_flatten_all_three_margins(spark, data_dir):
         flattened = shares(rows, name, "n_tokens") ** 0.7
         targets = (flattened / flattened.sum()).to_dict()
         assert shares(rows, name, "expected").to_dict() == pytest.approx(targets, abs=1e-3)
+
+
+def test_hundreds_of_small_sources_and_a_rare_language_are_all_lifted(spark, tmp_path):
+    spark.range(3750).selectExpr(
+        "id AS doc_id",
+        "'a b c' AS text",
+        "if(id < 1250, 'hot', string(id % 250)) AS source",
+        "if(id < 5 OR id >= 3740, 'rare', 'usual') AS lang",
+    ).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = source_mixture(spark, str(tmp_path)).toPandas()
+    rows["expected"] = rows.n_tokens * rows.probability
+    for name in ("source", "lang"):
+        flattened = shares(rows, name, "n_tokens") ** 0.7
+        targets = (flattened / flattened.sum()).to_dict()
+        assert shares(rows, name, "expected").to_dict() == pytest.approx(targets, rel=0.01)
+
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    drawn = balanced_mixture(docs, tokens_and_topic(F.col("text"))).sample(docs).toPandas()
+    assert sorted(drawn.doc_id) == sorted(rows.doc_id[rows.selected])
+    assert (drawn.source == "hot").mean() == pytest.approx(0.105, abs=0.02)
+
+
+def test_cells_too_many_to_collect_get_the_same_rates(corpus, set_conf):
+    margins, tokens = [Margin(F.col("topic"), {"0": 0.4}), Margin(F.col("source"))], F.col("tokens")
+    local = fit_mixture(corpus, margins, tokens)
+    expected = dict(local.with_rates(corpus, "rate").select("doc_id", "rate").collect())
+
+    set_conf({BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = fit_mixture(corpus, margins, tokens, local_cells=0)
+    rates = joined.with_rates(corpus, "rate").select("doc_id", "rate").collect()
+    assert len(rates) == 30_000 and dict(rates) == pytest.approx(expected)
+    assert joined.gap <= 1e-4 and (joined.tokens, joined.gap) == pytest.approx((local.tokens, local.gap))
