@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
-from postlake.operators.posts import POST_GROUP, latest_sightings
-from postlake.operators.relational import broadcast_if_small
+from postlake.operators.posts import latest_sightings
+from postlake.operators.relational import broadcast_if_small, computed_once
 from postlake.operators.search import satisfied_searches, search_words
 from postlake.schemas import POST_KEY, ddl
+from postlake.scratch import materialized
 from postlake.sources import files
 
 DEFAULT_BUCKETS = 16
 
+# The session setting for about how many bytes of postings one task holds, and its default.
+TASK_BYTES = "spark.postlake.indexTaskBytes"
+_DEFAULT_TASK_BYTES = 128 * 2**20
+
+# What a posting takes in memory besides the values of its post: a usual word, its counts and the row's offsets.
+_POSTING_BYTES = 120
+
+# What a posting takes for each search that wants it, in the four hash tables that count a match's distinct words.
+_HIT_BYTES = 1024
+
 # Searches for more words than this need most pages anyway. They scan the index, and the join alone picks the postings.
 _MOST_WORDS_PUSHED = 10_000
 
@@ -27,15 +39,46 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
 
-def postings(lake: DataFrame) -> DataFrame:
-    """One row per post and word of its latest wording, with the occurrences in the title and in the text."""
-    posts = latest_sightings(lake).select(*POST_GROUP, F.posexplode(F.array("title", "text")).alias("field", "content"))
-    used = posts.select(*POST_GROUP, (F.col("field") == 0).alias("is_title"), F.explode(words("content")).alias("word"))
-    counts = used.groupBy(*POST_GROUP, "word").agg(
-        F.count_if("is_title").cast("int").alias("in_title"),
-        F.count_if(~F.col("is_title")).cast("int").alias("in_text"),
-    )
-    return counts.select(*_POSTING_COLUMNS)
+def _tasks_for(rows: DataFrame, row_bytes: Column) -> int:
+    """How many tasks it takes to hold what the rows expand to. Spark itself sees only their compressed size."""
+    spark = rows.sparkSession
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    needed = math.ceil(size / int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES))))
+    return max(needed, spark.sparkContext.defaultParallelism, 2)
+
+
+def counted_words(lake: DataFrame) -> DataFrame:
+    """Each post with the distinct ``words`` of its latest wording, and arrays of their counts in title and text.
+
+    They are sorted and counted within the post's row. An aggregate would hold the words of all of a task's posts.
+    Joined by spaces, they take little more room in a shuffle than the wording itself.
+    """
+    uses, bounds = F.col("uses"), F.col("bounds")
+
+    def uses_in(field: str) -> Column:
+        is_title = F.lit(field == "title").alias("is_title")
+        return F.transform(words(field), lambda word: F.struct(word.alias("word"), is_title))
+
+    def word_changes(place: Column) -> Column:
+        return ~F.get(uses, place)["word"].eqNullSafe(F.get(uses, place - 1)["word"])
+
+    def counted(end: Column, nth: Column) -> Column:
+        start = bounds[nth]
+        in_title = F.size(F.filter(F.slice(uses, start + 1, end - start), lambda use: use["is_title"]))
+        return F.struct(uses[start]["word"].alias("word"), in_title.alias("in_title"), (end - start).alias("in_both"))
+
+    posts = computed_once(latest_sightings(lake), "uses", F.sort_array(F.concat(uses_in("title"), uses_in("text"))))
+    posts = computed_once(posts, "bounds", F.filter(F.sequence(F.lit(0), F.size(uses)), word_changes))
+    posts = computed_once(posts, "tally", F.transform(F.array_remove(bounds, 0), counted))
+    in_text = F.zip_with("tally.in_both", "tally.in_title", lambda in_both, in_title: in_both - in_title)
+    joined = F.array_join("tally.word", " ")
+    return posts.select(*POST_KEY, joined.alias("words"), "tally.in_title", in_text.alias("in_text"))
+
+
+def postings(posts: DataFrame) -> DataFrame:
+    """One row per post and word of :func:`counted_words`, with the occurrences in the title and in the text."""
+    counts = F.arrays_zip(F.split("words", " ").alias("word"), "in_title", "in_text")
+    return posts.where(F.col("words") != "").select(*POST_KEY, F.inline(counts)).select(*_POSTING_COLUMNS)
 
 
 class WordIndex:
@@ -50,11 +93,18 @@ class WordIndex:
 
     @classmethod
     def build(cls, lake: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> WordIndex:
-        """Index the latest wording of every post, in a new folder."""
+        """Index the latest wording of every post, in a new folder.
+
+        Postings take many times the room of their posts, so their measured size decides how many tasks make and sort
+        them. A larger lake gets more tasks, not larger ones.
+        """
         index = cls(lake.sparkSession, path)
-        placed = postings(lake).withColumn("bucket", _bucket(F.col("word"), buckets))
-        ranged = placed.repartitionByRange("bucket", "word", F.xxhash64(*POST_KEY))
-        ranged.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
+        with materialized(counted_words(lake), "counted-words") as posts:
+            key_bytes = F.octet_length(F.concat_ws("", *POST_KEY)).cast("bigint")
+            tasks = _tasks_for(posts, F.size("in_text") * (key_bytes + _POSTING_BYTES))
+            placed = postings(posts.repartition(tasks, *POST_KEY)).withColumn("bucket", _bucket(F.col("word"), buckets))
+            ranged = placed.repartitionByRange(tasks, "bucket", "word", F.xxhash64(*POST_KEY))
+            ranged.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
         counts = index._postings().groupBy("word").agg(F.count("*").alias("posts_with_word"))
         counts.sortWithinPartitions("word").write.parquet(f"{path}/words")
         files.write_lines(lake.sparkSession, f"{path}/buckets", [str(buckets)])
@@ -72,12 +122,16 @@ class WordIndex:
 
     def search(self, searches: DataFrame) -> DataFrame:
         """The matches of a keyword search over the indexed lake, found from the postings of its words alone."""
-        wanted, found = search_words(searches), self._postings()
+        wanted, found, counts = search_words(searches), self._postings(), self._counts()
         listed = wanted.select("word", _bucket(F.col("word"), self._buckets)).distinct().take(_MOST_WORDS_PUSHED + 1)
         if len(listed) <= _MOST_WORDS_PUSHED:
-            found = found.where(F.col("bucket").isin({row[1] for row in listed}))
-            found = found.where(F.col("word").isin([row.word for row in listed]))
-        return satisfied_searches(found.join(broadcast_if_small(wanted), "word"), POST_KEY)
+            is_listed = F.col("word").isin([row.word for row in listed])
+            found = found.where(F.col("bucket").isin({row[1] for row in listed})).where(is_listed)
+            counts = counts.where(is_listed)
+        wanted = broadcast_if_small(wanted)
+        # A common word's postings lie together, so the hits are spread by post before any task gathers them.
+        tasks = _tasks_for(counts.join(wanted, "word"), F.col("posts_with_word") * _HIT_BYTES)
+        return satisfied_searches(found.join(wanted, "word").repartition(tasks, *POST_KEY), POST_KEY)
 
     @cached_property
     def _buckets(self) -> int:
@@ -86,6 +140,8 @@ class WordIndex:
     def _postings(self) -> DataFrame:
         return self._spark.read.schema(ddl({**_POSTING_COLUMNS, "bucket": "int"})).parquet(f"{self._path}/postings")
 
+    def _counts(self) -> DataFrame:
+        return self._spark.read.schema(ddl(_WORD_COLUMNS)).parquet(f"{self._path}/words")
+
     def _with_counts(self, rows: DataFrame) -> DataFrame:
-        counts = self._spark.read.schema(ddl(_WORD_COLUMNS)).parquet(f"{self._path}/words")
-        return rows.drop("bucket").join(counts, "word")
+        return rows.drop("bucket").join(self._counts(), "word")

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +70,65 @@ def test_the_files_of_a_bucket_hold_separate_ranges_of_words(spark, tmp_path, aw
     parts = sorted(tmp_path.glob("postings/*/*.parquet"))
     words = [word for part in parts for word in pq.ParquetFile(part).read()["word"].to_pylist()]
     assert len(parts) > 1 and words == sorted(words)
+
+
+def test_words_are_counted_apart_in_title_and_text(spark, tmp_path):
+    posts = [
+        {"url": "both", "title": "Oar, oars; OAR", "text": "sail oar " * 5000},
+        {"url": "title", "title": "sail"},
+        {"url": "text", "title": "?", "text": "7"},
+        {"url": "wordless", "title": "", "text": "..."},
+        {"url": "null"},
+    ]
+    stored = WordIndex.build(frame(spark, "post_lake", posts), str(tmp_path)).read()
+    assert_same_rows(
+        stored.select("url", "word", "in_title", "in_text", "posts_with_word"),
+        [
+            ("both", "oar", 2, 5000, 1),
+            ("both", "oars", 1, 0, 1),
+            ("both", "sail", 0, 5000, 2),
+            ("title", "sail", 1, 0, 2),
+            ("text", "7", 0, 1, 1),
+        ],
+    )
+
+
+COMMON_WORDS = " ".join(f"w{number}" for number in range(100))
+
+
+def wordy_lake(spark, posts: int):
+    """Posts with the same hundred words, whose long addresses make each posting take about a kilobyte."""
+    rows = [{"url": str(number).zfill(1000), "text": COMMON_WORDS} for number in range(posts)]
+    return frame(spark, "post_lake", rows)
+
+
+def peak_task_memory(spark, action) -> int:
+    """The most bytes that any one task of an action held for its sorts, aggregates and joins."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala_context, tracker = context._jsc.sc(), context.statusTracker()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = scala_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    lists = [scala_context.statusStore().taskList(stage, 0, 1000) for stage in stages]
+    return max(tasks.apply(i).taskMetrics().get().peakExecutionMemory() for tasks in lists for i in range(tasks.size()))
+
+
+def test_a_larger_lake_is_indexed_and_searched_without_larger_tasks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "1", "spark.postlake.indexTaskBytes": str(8 * 2**20)})
+    searches = frame(spark, "saved_searches", [{"search_id": 1, "terms": COMMON_WORDS, "match_mode": "all"}])
+
+    def peaks(posts: int) -> tuple[int, int]:
+        path, matches = str(tmp_path / str(posts)), []
+        building = peak_task_memory(spark, lambda: WordIndex.build(wordy_lake(spark, posts), path, buckets=1))
+        searching = peak_task_memory(spark, lambda: matches.extend(WordIndex(spark, path).search(searches).collect()))
+        assert [match.matched_words for match in matches] == [100] * posts
+        return building, searching
+
+    set_conf({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
+    for small, large in zip(peaks(200), peaks(2000)):
+        assert large < 1.25 * small
