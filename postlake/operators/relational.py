@@ -20,14 +20,19 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _RANKING_SALTS = 1024
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure rows that are cheap to compute, and tell whether they are within the limit for a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0] or 0
+    return size <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure rows that are cheap to compute, and mark them for broadcast if they are small. Otherwise they shuffle.
 
     Left to itself, Spark often learns that a side is small only after it has begun to shuffle the large one.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

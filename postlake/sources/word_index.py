@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.operators.posts import latest_sightings
-from postlake.operators.relational import broadcast_if_small, computed_once
+from postlake.operators.relational import broadcast_if_small, computed_once, is_small
 from postlake.operators.search import satisfied_searches, search_words
 from postlake.schemas import POST_KEY, ddl
 from postlake.scratch import materialized
@@ -81,6 +81,11 @@ def postings(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("words") != "").select(*POST_KEY, F.inline(counts)).select(*_POSTING_COLUMNS)
 
 
+def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Postings stream past a hash table of the counts, or of a task's share of them. A merge join would sort them."""
+    return rows.drop("bucket").join(F.broadcast(counts) if is_small(counts) else counts.hint("shuffle_hash"), "word")
+
+
 class WordIndex:
     """Postings in folders by a hash of the word, beside a table of each word's number of posts.
 
@@ -112,13 +117,13 @@ class WordIndex:
 
     def read(self) -> DataFrame:
         """Every posting, with the number of posts that have its word."""
-        return self._with_counts(self._postings())
+        return _with_counts(self._postings(), self._counts())
 
     def lookup(self, word: str) -> DataFrame:
         """The postings of one word, in any case."""
         wanted = F.lower(F.lit(word))
         in_bucket = self._postings().where(F.col("bucket") == _bucket(wanted, self._buckets))
-        return self._with_counts(in_bucket.where(F.col("word") == wanted))
+        return _with_counts(in_bucket.where(F.col("word") == wanted), self._counts().where(F.col("word") == wanted))
 
     def search(self, searches: DataFrame) -> DataFrame:
         """The matches of a keyword search over the indexed lake, found from the postings of its words alone."""
@@ -142,6 +147,3 @@ class WordIndex:
 
     def _counts(self) -> DataFrame:
         return self._spark.read.schema(ddl(_WORD_COLUMNS)).parquet(f"{self._path}/words")
-
-    def _with_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("bucket").join(self._counts(), "word")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postlake.operators.relational import BROADCAST_LIMIT
 from postlake.plans import search
 from postlake.schemas import LAKE_COLUMNS
 from postlake.sources.bulk import export_posts, read_bulk
@@ -132,3 +133,16 @@ def test_a_larger_lake_is_indexed_and_searched_without_larger_tasks(spark, tmp_p
     set_conf({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
     for small, large in zip(peaks(200), peaks(2000)):
         assert large < 1.25 * small
+
+
+def test_an_index_with_too_many_words_to_broadcast_is_read_without_holding_its_postings(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT: "0"})
+
+    def peak(posts: int) -> int:
+        stored = WordIndex.build(wordy_lake(spark, posts), str(tmp_path / str(posts)), buckets=1)
+        copy = str(tmp_path / f"copy-{posts}")
+        reading = peak_task_memory(spark, lambda: stored.read().write.parquet(copy))
+        assert_same_rows(spark.read.parquet(copy).groupBy("posts_with_word").count(), [(posts, 100 * posts)])
+        return reading
+
+    assert peak(2000) <= peak(200)
