@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
@@ -39,11 +39,9 @@ def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
 
-def _tasks_for(rows: DataFrame, row_bytes: Column) -> int:
-    """How many tasks it takes to hold what the rows expand to. Spark itself sees only their compressed size."""
-    spark = rows.sparkSession
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    needed = math.ceil(size / int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES))))
+def _tasks_for(spark: SparkSession, size: int | None) -> int:
+    """How many tasks it takes to hold the bytes that rows expand to. Spark itself sees only their compressed size."""
+    needed = math.ceil((size or 0) / int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES))))
     return max(needed, spark.sparkContext.defaultParallelism, 2)
 
 
@@ -81,6 +79,12 @@ def postings(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("words") != "").select(*POST_KEY, F.inline(counts)).select(*_POSTING_COLUMNS)
 
 
+def _posts_per_word(posts: DataFrame) -> DataFrame:
+    """How many posts of :func:`counted_words` have each word. Only their ``words`` are read."""
+    listed = posts.where(F.col("words") != "").select(F.explode(F.split("words", " ")).alias("word"))
+    return listed.groupBy("word").agg(F.count("*").alias("posts_with_word"))
+
+
 def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """Postings stream past a hash table of the counts, or of a task's share of them. A merge join would sort them."""
     return rows.drop("bucket").join(F.broadcast(counts) if is_small(counts) else counts.hint("shuffle_hash"), "word")
@@ -101,17 +105,18 @@ class WordIndex:
         """Index the latest wording of every post, in a new folder.
 
         Postings take many times the room of their posts, so their measured size decides how many tasks make and sort
-        them. A larger lake gets more tasks, not larger ones.
+        them. A larger lake gets more tasks, not larger ones. That size is added up while the posts are stored, and the
+        words are counted from the posts too, so a build reads no posting back.
         """
-        index = cls(lake.sparkSession, path)
-        with materialized(counted_words(lake), "counted-words") as posts:
-            key_bytes = F.octet_length(F.concat_ws("", *POST_KEY)).cast("bigint")
-            tasks = _tasks_for(posts, F.size("in_text") * (key_bytes + _POSTING_BYTES))
+        index, measured = cls(lake.sparkSession, path), Observation()
+        key_bytes = F.octet_length(F.concat_ws("", *POST_KEY)).cast("bigint")
+        size = F.sum(F.size("in_text") * (key_bytes + _POSTING_BYTES)).alias("size")
+        with materialized(counted_words(lake).observe(measured, size), "counted-words") as posts:
+            tasks = _tasks_for(lake.sparkSession, measured.get["size"])
             placed = postings(posts.repartition(tasks, *POST_KEY)).withColumn("bucket", _bucket(F.col("word"), buckets))
             ranged = placed.repartitionByRange(tasks, "bucket", "word", F.xxhash64(*POST_KEY))
             ranged.sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{path}/postings")
-        counts = index._postings().groupBy("word").agg(F.count("*").alias("posts_with_word"))
-        counts.sortWithinPartitions("word").write.parquet(f"{path}/words")
+            _posts_per_word(posts).sortWithinPartitions("word").write.parquet(f"{path}/words")
         files.write_lines(lake.sparkSession, f"{path}/buckets", [str(buckets)])
         return index
 
@@ -134,8 +139,9 @@ class WordIndex:
             found = found.where(F.col("bucket").isin({row[1] for row in listed})).where(is_listed)
             counts = counts.where(is_listed)
         wanted = broadcast_if_small(wanted)
+        size = counts.join(wanted, "word").agg(F.sum(F.col("posts_with_word") * _HIT_BYTES)).first()[0]
         # A common word's postings lie together, so the hits are spread by post before any task gathers them.
-        tasks = _tasks_for(counts.join(wanted, "word"), F.col("posts_with_word") * _HIT_BYTES)
+        tasks = _tasks_for(self._spark, size)
         return satisfied_searches(found.join(wanted, "word").repartition(tasks, *POST_KEY), POST_KEY)
 
     @cached_property

@@ -15,7 +15,8 @@ from postlake.sources.bulk import export_posts, read_bulk
 from postlake.sources.datasets import post_lake, read_table
 from postlake.sources.word_index import WordIndex
 from tests.compare import assert_matches_sql, assert_same_rows, ordered_rows
-from tests.tables import frame
+from tests.scans import rows_read
+from tests.tables import frame, land
 
 
 def test_every_action_is_followed_by_its_document_and_ids_are_stable(spark, tmp_path, awkward_dir):
@@ -103,6 +104,26 @@ def wordy_lake(spark, posts: int):
     return frame(spark, "post_lake", rows)
 
 
+def test_a_build_reads_the_lake_once_and_no_posting(spark, tmp_path):
+    posts = [{"url": str(number), "text": COMMON_WORDS} for number in range(50)]
+    sightings = posts * 3
+    lake = spark.read.parquet(land(tmp_path / "lake", "post_lake", sightings))
+    assert rows_read(spark, lambda: WordIndex.build(lake, str(tmp_path / "index"))) == len(sightings) + 2 * len(posts)
+
+
+def test_a_post_counts_once_per_word_despite_repeats_and_null_keys(spark, tmp_path):
+    posts = [{"title": "oar", "text": "Oar oar"}, {"url": "", "text": "oar ΟΔΟΣ"}, {"url": "wordless"}]
+    WordIndex.build(frame(spark, "post_lake", posts * 2), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "words")), [("oar", 2), ("οδος", 1)])
+
+
+@pytest.mark.parametrize("posts", [[], [{}, {"url": "a", "title": "", "text": "..."}]])
+def test_a_lake_without_words_has_an_empty_index(spark, tmp_path, posts):
+    stored = WordIndex.build(frame(spark, "post_lake", posts), str(tmp_path))
+    assert stored.read().collect() == []
+    assert stored.search(frame(spark, "saved_searches", [{"search_id": 1, "terms": "oar"}])).collect() == []
+
+
 def peak_task_memory(spark, action) -> int:
     """The most bytes that any one task of an action held for its sorts, aggregates and joins."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
