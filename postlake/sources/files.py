lake_upkeep: move replaced days into place instead of writing them twice

Symptom: In lake_upkeep the backfill wrote every row, read it back and wrote it again, and its projected disk use was 4.80 times the input.
Evidence: With 1,014,478 backfilled rows the job read 5,110,453 rows; writing the throwaway copy was its costliest stage.
Fix: Stage a replacement as finished files under the lake's journal. Spark overwrites each existing day with its smallest new file, and all other files are moved. Compaction and erasure replace days the same way, and the next writer still completes an interrupted swap.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 677 -> 567 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.63 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 2600 -> 2160 s, shuffle 18.22 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 31.05 -> 21.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 584 -> 585 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -86,10 +86,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def move_parts(spark: SparkSession, source: str, target: str) -> None:
-    """Move the part files in one folder's subfolders into the like-named subfolders of another, each in one step."""
+def smallest_part(spark: SparkSession, folder: str) -> str:
+    """The path of the smallest part file in a folder that has some."""
+    file_system, pattern = resolve(spark, f"{escape_glob(folder)}/part-*")
+    return min(file_system.globStatus(pattern), key=lambda status: status.getLen()).getPath().toString()
+
+
+def move_parts(spark: SparkSession, source: str, target: str, leave: Container[str] = ()) -> None:
+    """Move the part files in one folder's subfolders into the like-named subfolders of another, each in one step.
+
+    The paths in ``leave`` stay where they are.
+    """
     file_system, pattern = resolve(spark, f"{escape_glob(source)}/*/part-*")
     _, destination = resolve(spark, target)
+    found = file_system.globStatus(pattern) or ()
+    if leave:
+        found = [status for status in found if status.getPath().toString() not in leave]
 
     def new_place(status: JavaObject) -> tuple[JavaObject, JavaObject]:
         part = status.getPath()
@@ -98,7 +110,7 @@ def move_parts(spark: SparkSession, source: str, target: str) -> None:
         return part, place
 
     with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
-        moves = list(pool.map(new_place, file_system.globStatus(pattern) or ()))
+        moves = list(pool.map(new_place, found))
         if not all(pool.map(lambda move: file_system.rename(*move), moves)):
             raise OSError(f"could not move the files of {source} to {target}")
 

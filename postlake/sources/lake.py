@@ -26,6 +26,9 @@ from postlake.sources.partitions import PartitionedFolder
 COMPRESSION = "zstd"
 ROWS_PER_FILE = 2_000_000
 
+# The first id in a file's name is that of its write. Spark's own names have a task's number before it.
+_WRITE_ID = r"part-(?:\d+-)?([0-9a-f]{8}-[0-9a-f-]{27})"
+
 
 def _files_at(spark: SparkSession, path: str) -> list[str]:
     return spark.read.schema(ddl(LAKE_COLUMNS)).parquet(path).inputFiles()
@@ -64,7 +67,9 @@ def read_lake(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def _file_options(max_rows_per_file: int) -> dict[str, object]:
-    return {"compression": COMPRESSION, "maxRecordsPerFile": max_rows_per_file}
+    """The options of one write. Its files share an id, even if they come from several Spark jobs."""
+    prefix = f"part-{uuid.uuid4()}"
+    return {"compression": COMPRESSION, "maxRecordsPerFile": max_rows_per_file, "mapreduce.output.basename": prefix}
 
 
 class Lake:
@@ -127,7 +132,7 @@ class Lake:
         """
         self.prepare()
         stored = self.read().groupBy("load_day", F.col("_metadata.file_name").alias("file")).count()
-        write_id = F.regexp_extract("file", r"part-\d+-([0-9a-f-]{36})", 1)
+        write_id = F.regexp_extract("file", _WRITE_ID, 1)
         untidy = (F.min(write_id) != F.max(write_id)) | (F.max("count") > max_rows_per_file)
         if rows := self._whole_days(stored.groupBy("load_day").agg(untidy.alias("untidy")).where("untidy")):
             self.replace_days(rows, max_rows_per_file)

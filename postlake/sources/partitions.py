@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,22 @@ from postlake.sources.journal import Journal
 
 logger = logging.getLogger(__name__)
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
+
+@contextmanager
+def _one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark doesn't pack several files into one task of a scan."""
+    earlier = spark.conf.get(_OPEN_COST, None)
+    spark.conf.set(_OPEN_COST, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_OPEN_COST)
+        else:
+            spark.conf.set(_OPEN_COST, earlier)
+
 
 class PartitionedFolder:
     """Rows with these ``columns``, in one subfolder per value of the last of them."""
@@ -68,11 +85,19 @@ class PartitionedFolder:
             self._commit(name=name, staged=staged, replaces=False, options=options)
 
     def replace(self, rows: DataFrame, **options: object) -> None:
-        """Replace the partitions that the rows fall in, and leave the others' files alone. They may come from here."""
+        """Replace the partitions that the rows fall in, and leave the others' files alone. They may come from here.
+
+        The rows are staged as finished files. Spark overwrites each partition that exists with a copy of its smallest
+        new file. All other files are only moved, so a large partition is not written twice.
+        """
         self.prepare()
-        with staging_folder(self._spark, "replacement") as staged:
-            rows.select(*self._columns).write.parquet(staged)
-            self._commit(name=f"replacement-{uuid.uuid4().hex}", staged=staged, replaces=True, options=options)
+        name = f"replacement-{uuid.uuid4().hex}"
+        with staging_folder(self._spark, "replacement", self._journal.path) as staged:
+            gathered = rows.select(*self._columns).hint("rebalance", self._partition)
+            gathered.write.options(**options).partitionBy(self._partition).parquet(staged)
+            existing = sorted(self._partitions_at(staged) & self._partitions_at(self._path))
+            copied = [files.smallest_part(self._spark, f"{staged}/{partition}") for partition in existing]
+            self._commit(name=name, staged=staged, replaces=True, options=options, copied=copied)
 
     def unrecorded(self, sources: Sequence[str]) -> list[str]:
         """Those of some sources that no :meth:`add` has recorded."""
@@ -85,15 +110,29 @@ class PartitionedFolder:
     def _rows_at(self, path: str) -> DataFrame:
         return self._spark.read.schema(ddl(self._columns)).parquet(path)
 
+    def _partitions_at(self, path: str) -> set[str]:
+        return set(files.names_in(self._spark, path, f"{self._partition}="))
+
     def _commit(self, **change: object) -> None:
         self._journal.add(**change)
         self._put_in_place(**change)
 
-    def _put_in_place(self, name: str, staged: str, replaces: bool, options: dict) -> None:
-        """The second half of a change, which may be repeated."""
-        if replaces:
-            writer = self._rows_at(staged).hint("rebalance", self._partition).write.partitionBy(self._partition)
-            writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).parquet(self._path)
-        else:
-            files.move_parts(self._spark, staged, self._path)
+    def _put_in_place(
+        self, name: str, staged: str, replaces: bool, options: dict, copied: list[str] | None = None
+    ) -> None:
+        """The second half of a change, which may be repeated. A replacement that lists no files is copied whole."""
+        if copied is None:
+            copied = [staged] if replaces else []
+        # Overwriting is a step of its own in the journal, since doing it again would drop the files moved in after it.
+        if copied and not self._journal.is_finished(step := f"{name}-overwrite"):
+            self._overwrite(staged, copied, options)
+            self._journal.mark_finished(step)
+        files.move_parts(self._spark, staged, self._path, leave=set(copied))
         self._journal.mark_finished(name)
+
+    def _overwrite(self, staged: str, paths: Sequence[str], options: dict) -> None:
+        """Copy staged files over their partitions. Each has its final size, so a task takes one and none shuffles."""
+        reader = self._spark.read.schema(ddl(self._columns)).option("basePath", staged)
+        with _one_file_per_task(self._spark):
+            writer = reader.parquet(*map(files.escape_glob, paths)).write.partitionBy(self._partition)
+            writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **options).parquet(self._path)

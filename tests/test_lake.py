@@ -13,9 +13,11 @@ from postlake.schemas import LAKE_COLUMNS
 from postlake.sources import files
 from postlake.sources.journal import Journal
 from postlake.sources.lake import Lake, compact_lake, read_lake
+from postlake.sources.partitions import PartitionedFolder
 from postlake.sources.topics import message_stream
 from postlake.streaming.loaders import LakeLoader
 from tests.compare import assert_same_rows
+from tests.scans import rows_read
 from tests.stops import forget_last_commit, stopping
 from tests.tables import START, START_SECONDS, frame, land, message
 
@@ -131,6 +133,66 @@ def test_a_stream_and_a_backfill_share_one_lake(spark, tmp_path, open_warehouse)
     assert other_day and all(file.exists() for file in other_day)
 
 
+def sightings(topic: str, *load_times: str | None) -> list[dict]:
+    return [{"topic": topic, "etl_date": load_time} for load_time in load_times]
+
+
+def test_a_backfill_reads_back_only_the_smallest_file_of_a_day_that_it_overwrites(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.add(frame(spark, "post_lake", sightings("old", "2024-10-01", "2024-10-02")), "first")
+    rows = sightings("new", "2024-10-02", "2024-10-03", "n/a", None) * 7
+    corrected = spark.read.parquet(land(tmp_path / "corrected", "post_lake", rows))
+    assert rows_read(spark, lambda: lake.replace_days(corrected, max_rows_per_file=3)) == len(rows) + 1
+
+    backfilled = set(Path(lake.path).rglob("*.parquet"))
+    lake.replace_days(frame(spark, "post_lake", []))
+    lake.compact()
+    assert set(Path(lake.path).rglob("*.parquet")) == backfilled
+    assert_same_rows(read_lake(spark, lake.path), frame(spark, "post_lake", sightings("old", "2024-10-01") + rows))
+
+
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("owner, method", [(PartitionedFolder, "_overwrite"), (files, "move_parts")])
+def test_a_backfill_that_dies_is_completed_by_the_next_writer(spark, tmp_path, owner, method, after):
+    lake = Lake(spark, str(tmp_path))
+    lake.add(frame(spark, "post_lake", sightings("old", "2024-10-01", "2024-10-02", None)), "first")
+    rows = sightings("new", "2024-10-02", "2024-10-03", "n/a") * 5
+    with stopping(owner, method, after=after):
+        lake.replace_days(frame(spark, "post_lake", rows), max_rows_per_file=2)
+    if (method, after) == ("move_parts", False):
+        # Every day is left half moved.
+        for day in tmp_path.glob("_journal/*/load_day=*"):
+            file = max(day.glob("*.parquet"), key=lambda part: (pq.read_metadata(part).num_rows, part.name))
+            (tmp_path / day.name).mkdir(exist_ok=True)
+            file.rename(tmp_path / day.name / file.name)
+    with pytest.raises(RuntimeError, match="being replaced"):
+        lake.read()
+    lake.prepare()
+
+    assert_same_rows(read_lake(spark, lake.path), frame(spark, "post_lake", sightings("old", "2024-10-01") + rows))
+
+
+def test_a_replacement_that_was_staged_undivided_is_completed(spark, tmp_path):
+    lake, staged = Lake(spark, str(tmp_path / "lake")), str(tmp_path / "staged")
+    lake.add(frame(spark, "post_lake", sightings("old", "2024-10-01", None)), "first")
+    lake.read().replace("old", "new").write.parquet(staged)
+    Journal(spark, f"{lake.path}/_journal").add(name="replacement", staged=staged, replaces=True, options={})
+    lake.prepare()
+    assert_same_rows(lake.read().select("topic", "load_day"), [("new", date(2024, 10, 1)), ("new", None)])
+
+
+def test_an_overwritten_day_gets_files_of_the_same_size_as_a_new_one(spark, tmp_path, hourly_batches, set_conf):
+    set_conf({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1", "spark.sql.files.minPartitionNum": "2"})
+    lake, settings = Lake(spark, str(tmp_path / "days [1]")), spark.conf.getAll
+    rows = read_lake(spark, *map(str, Path(hourly_batches).iterdir()))
+    lake.replace_days(rows)
+    when_new = rows_per_file(Path(lake.path))
+    lake.replace_days(rows)
+
+    assert len(when_new["load_day=2024-10-22"]) > 2 and rows_per_file(Path(lake.path)) == when_new
+    assert spark.conf.getAll == settings
+
+
 def test_an_erasure_that_dies_while_swapping_a_day_is_finished_without_loss(spark, tmp_path):
     gone = "[deleted]"
     seen = [(1, "a", "ada", "secret"), (1, "b", "bo", "[removed]"), (1, "", "cy", "stays")]
