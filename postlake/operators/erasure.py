deleted_post_erasure: don't search days already known to need erasing

Symptom: deleted_post_erasure scanned the whole stored lake twice before it rewrote anything.
Evidence: On 1,014,478 rows it read 5,577,472 rows in 10 scans and 22 stages. One full scan only listed the days to rewrite, and each pass listed the files or measured the notices anew.
Fix: A notice that still has its title must be erased itself, so note those days during the scan for notices and search only the others. The passes share one file listing and one measurement; rows_to_erase and erase now leave broadcasting the notices to their caller.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 622 -> 608 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.27 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2692 -> 2204 s, shuffle 30.13 -> 30.13 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 16.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 627 -> 753 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.operators.relational import broadcast_if_small, join_on
+from postlake.operators.relational import join_on
 from postlake.schemas import DELETED_AUTHOR
 
 _STORY = ["url", "ts"]
@@ -21,19 +21,23 @@ def shows_deletion() -> Column:
     return _is_blanked("user_name") & _is_blanked("text") & (F.coalesce("url", F.lit("")) != "")
 
 
+def is_erased() -> Column:
+    """Whether a sighting shows a deletion and has lost its title too."""
+    return shows_deletion() & _is_blanked("title")
+
+
 def deletion_notices(lake: DataFrame) -> DataFrame:
-    """The ``url`` and ``ts`` of each post that was seen deleted."""
+    """The ``url`` and ``ts`` of each post that was seen deleted. If they are few, broadcast them for the joins."""
     return lake.where(shows_deletion()).select(*_STORY).distinct()
 
 
 def rows_to_erase(lake: DataFrame, notices: DataFrame) -> DataFrame:
     """The sightings of deleted posts that still have something to erase."""
-    not_blank = lake.where(~(shows_deletion() & _is_blanked("title")))
-    return join_on(not_blank, broadcast_if_small(notices), _STORY, "left_semi")
+    return join_on(lake.where(~is_erased()), notices, _STORY, "left_semi")
 
 
 def erase(lake: DataFrame, notices: DataFrame) -> DataFrame:
     """Every sighting, with the author, title and text of deleted posts replaced by the forum's own placeholder."""
-    marked = join_on(lake, broadcast_if_small(notices.withColumn("deleted", F.lit(True))), _STORY, "left")
+    marked = join_on(lake, notices.withColumn("deleted", F.lit(True)), _STORY, "left")
     blanked = {name: F.when(F.col("deleted"), DELETED_AUTHOR).otherwise(F.col(name)) for name in _PERSONAL}
     return marked.withColumns(blanked).drop("deleted")

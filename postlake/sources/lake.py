@@ -11,13 +11,13 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.times import load_day
 from postlake.operators.conform import conform
-from postlake.operators.erasure import deletion_notices, erase, rows_to_erase
-from postlake.operators.relational import union_all
+from postlake.operators.erasure import deletion_notices, erase, is_erased, rows_to_erase, shows_deletion
+from postlake.operators.relational import broadcast_if_small, union_all
 from postlake.schemas import LAKE_COLUMNS, ddl
 from postlake.scratch import materialized
 from postlake.sources import files
@@ -72,6 +72,14 @@ def _file_options(max_rows_per_file: int) -> dict[str, object]:
     return {"compression": COMPRESSION, "maxRecordsPerFile": max_rows_per_file, "mapreduce.output.basename": prefix}
 
 
+def _day_name() -> Column:
+    return F.coalesce(F.col("load_day").cast("string"), F.lit("unknown"))
+
+
+def _days_in(rows: DataFrame) -> set[str]:
+    return {day for (day,) in rows.select(_day_name()).distinct().collect()}
+
+
 class Lake:
     """A lake that is streamed into, backfilled, compacted and erased from, by one job at a time.
 
@@ -131,24 +139,37 @@ class Lake:
         A file holds at most ``max_rows_per_file`` rows, and about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
         """
         self.prepare()
-        stored = self.read().groupBy("load_day", F.col("_metadata.file_name").alias("file")).count()
+        stored = self.read()
+        sizes = stored.groupBy("load_day", F.col("_metadata.file_name").alias("file")).count()
         write_id = F.regexp_extract("file", _WRITE_ID, 1)
         untidy = (F.min(write_id) != F.max(write_id)) | (F.max("count") > max_rows_per_file)
-        if rows := self._whole_days(stored.groupBy("load_day").agg(untidy.alias("untidy")).where("untidy")):
+        days = _days_in(sizes.groupBy("load_day").agg(untidy.alias("untidy")).where("untidy"))
+        if rows := self._whole_days(stored, days):
             self.replace_days(rows, max_rows_per_file)
 
     def erase_deleted_posts(self) -> None:
-        """Erase author and wording from all sightings of posts that were seen deleted, rewriting only their days."""
+        """Erase author and wording from all sightings of posts that were seen deleted, rewriting only their days.
+
+        A notice that still has its title must be erased itself. The scan for notices therefore already finds days to
+        rewrite, and only the others are searched for further sightings.
+        """
         self.prepare()
-        with materialized(deletion_notices(self.read()), "deletions") as notices:
-            if rows := self._whole_days(rows_to_erase(self.read(), notices)):
+        stored, found = self.read(), Observation()
+        titled_days = F.collect_set(F.when(~is_erased(), _day_name())).alias("days")
+        seen_deleted = stored.where(shows_deletion()).observe(found, titled_days)
+        with materialized(deletion_notices(seen_deleted), "deletions") as deletions:
+            # Spark drops an empty stage from the plan, and what was observed in it can then not be asked for.
+            if deletions.isEmpty():
+                return
+            notices, days = broadcast_if_small(deletions), set(found.get["days"])
+            others = stored.where(~_day_name().isin(days) & ~shows_deletion())
+            if rows := self._whole_days(stored, days | _days_in(rows_to_erase(others, notices))):
                 self.replace_days(erase(rows, notices))
 
-    def _whole_days(self, some: DataFrame) -> DataFrame | None:
-        """All rows of the load days that occur in some rows, or None if there are none."""
-        day_name = F.coalesce(F.col("load_day").cast("string"), F.lit("unknown"))
-        days = [day for (day,) in some.select(day_name).distinct().collect()]
-        return self.read().where(day_name.isin(days)) if days else None
+    @staticmethod
+    def _whole_days(stored: DataFrame, days: set[str]) -> DataFrame | None:
+        """All stored rows of some load days, or None if there are no days."""
+        return stored.where(_day_name().isin(days)) if days else None
 
 
 def compact_lake(spark: SparkSession, sources: list[str], target: str, max_rows_per_file: int = ROWS_PER_FILE) -> None:

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from postlake.jobs.refresh import TOPIC_COUNTS, refresh_statistics
-from postlake.schemas import LAKE_COLUMNS
+from postlake.operators.relational import BROADCAST_LIMIT
+from postlake.schemas import DELETED_AUTHOR, LAKE_COLUMNS
 from postlake.sources import files
 from postlake.sources.journal import Journal
 from postlake.sources.lake import Lake, compact_lake, read_lake
@@ -219,6 +220,52 @@ def test_an_erasure_that_dies_while_swapping_a_day_is_finished_without_loss(spar
     assert not any("secret" in pq.ParquetFile(file).read()["text"].to_pylist() for file in erased)
 
 
+NOTICE = dict.fromkeys(("user_name", "text"), DELETED_AUTHOR)
+ERASED = {**NOTICE, "title": DELETED_AUTHOR}
+
+
+def test_a_day_with_a_fresh_notice_is_not_searched_before_it_is_erased(spark, tmp_path):
+    rows = sightings("boats", "2024-10-01", None) * 50
+    rows += [{"etl_date": day, "url": "a", "title": "oars", **NOTICE} for day in ("2024-10-01", None)]
+    lake = Lake(spark, str(tmp_path))
+    lake.add(frame(spark, "post_lake", rows), "first")
+    # One pass finds the notices, one stages the days and one overwrites them.
+    assert rows_read(spark, lake.erase_deleted_posts) // len(rows) == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_an_erasure_rewrites_exactly_the_days_with_a_row_to_change(spark, tmp_path, set_conf, broadcast_limit):
+    set_conf({BROADCAST_LIMIT: broadcast_limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    changing = [
+        {"etl_date": "2024-10-01", "url": "a", **NOTICE},
+        {"etl_date": "2024-10-02", "url": "a", "user_name": "ada", "title": DELETED_AUTHOR},
+        {"etl_date": "n/a", "url": "b", "ts": "1"},
+    ]
+    staying = [
+        {"etl_date": "2024-10-03", "url": "b", "ts": "1", **ERASED},
+        {"etl_date": "2024-10-03", "url": "a", "ts": "", "text": "another post"},
+        {"etl_date": "2024-10-03", "url": "", "title": "oars", **NOTICE},
+        {"etl_date": "2024-10-03", "title": "oars", **NOTICE},
+    ]
+    lake = Lake(spark, str(tmp_path))
+    lake.add(frame(spark, "post_lake", (changing + staying) * 2), "first")
+    unchanged_day = set(tmp_path.glob("load_day=2024-10-03/*"))
+    lake.erase_deleted_posts()
+
+    expected = [{**row, **ERASED} for row in changing] + staying
+    assert_same_rows(read_lake(spark, lake.path), frame(spark, "post_lake", expected * 2))
+    assert set(tmp_path.glob("load_day=2024-10-03/*")) == unchanged_day
+
+
+@pytest.mark.parametrize("rows", [[], [{}, {"etl_date": "2024-10-01", "url": "a"}]])
+def test_an_erasure_without_notices_changes_nothing(spark, tmp_path, rows):
+    lake = Lake(spark, str(tmp_path))
+    lake.add(frame(spark, "post_lake", rows), "first")
+    before = set(tmp_path.rglob("*"))
+    lake.erase_deleted_posts()
+    assert set(tmp_path.rglob("*")) == before
+
+
 @pytest.mark.parametrize("foreign", ["_spark_metadata", "hour=1"])
 def test_a_folder_with_another_layout_is_never_written_to(spark, tmp_path, foreign):
     (tmp_path / foreign).mkdir()
