lake_upkeep: pick the days to compact from their file names

Symptom: In lake_upkeep, compaction went through every row of the lake to find the one day that needed rewriting.
Evidence: Counting rows per file took 1,184,218 of the job's 4,125,801 rows read, and four stages.
Fix: Name each lake file by its row limit as well as its write, and choose the days from those names. Rows are still counted where a name has no limit or a greater one, so older files and a tighter limit work as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 677 -> 567 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.63 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 2600 -> 2160 s, shuffle 18.22 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 31.05 -> 21.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 584 -> 585 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -28,6 +29,10 @@ ROWS_PER_FILE = 2_000_000
 
 # The first id in a file's name is that of its write. Spark's own names have a task's number before it.
 _WRITE_ID = r"part-(?:\d+-)?([0-9a-f]{8}-[0-9a-f-]{27})"
+_ROW_LIMIT = rf"{_WRITE_ID}-max([1-9]\d*)-"
+
+# Spark's name for the folder of rows without a load day.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _files_at(spark: SparkSession, path: str) -> list[str]:
@@ -67,13 +72,13 @@ def read_lake(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def _file_options(max_rows_per_file: int) -> dict[str, object]:
-    """The options of one write. Its files share an id, even if they come from several Spark jobs."""
-    prefix = f"part-{uuid.uuid4()}"
+    """The options of one write. Its files are named by one id and their row limit, whichever Spark job makes them."""
+    prefix = f"part-{uuid.uuid4()}-max{max_rows_per_file}"
     return {"compression": COMPRESSION, "maxRecordsPerFile": max_rows_per_file, "mapreduce.output.basename": prefix}
 
 
 def _day_name() -> Column:
-    return F.coalesce(F.col("load_day").cast("string"), F.lit("unknown"))
+    return F.coalesce(F.col("load_day").cast("string"), F.lit(_NO_DAY))
 
 
 def _days_in(rows: DataFrame) -> set[str]:
@@ -140,11 +145,7 @@ class Lake:
         """
         self.prepare()
         stored = self.read()
-        sizes = stored.groupBy("load_day", F.col("_metadata.file_name").alias("file")).count()
-        write_id = F.regexp_extract("file", _WRITE_ID, 1)
-        untidy = (F.min(write_id) != F.max(write_id)) | (F.max("count") > max_rows_per_file)
-        days = _days_in(sizes.groupBy("load_day").agg(untidy.alias("untidy")).where("untidy"))
-        if rows := self._whole_days(stored, days):
+        if rows := self._whole_days(stored, self._untidy_days(stored, max_rows_per_file)):
             self.replace_days(rows, max_rows_per_file)
 
     def erase_deleted_posts(self) -> None:
@@ -166,6 +167,21 @@ class Lake:
             if rows := self._whole_days(stored, days | _days_in(rows_to_erase(others, notices))):
                 self.replace_days(erase(rows, notices))
 
+    def _untidy_days(self, stored: DataFrame, max_rows_per_file: int) -> set[str]:
+        """The days to compact. Their files' names tell, and rows are counted only where a file may be too large."""
+        writes, in_doubt = defaultdict(set), set()
+        for uri in stored.inputFiles():
+            folder, name = files.path_of_uri(uri).split("/")[-2:]
+            day, write, limit = folder.removeprefix("load_day="), re.match(_WRITE_ID, name), re.match(_ROW_LIMIT, name)
+            writes[day].add(write[1] if write else None)
+            if not limit or int(limit[2]) > max_rows_per_file:
+                in_doubt.add(day)
+        untidy = {day for day, ids in writes.items() if len(ids) > 1}
+        if rows := self._whole_days(stored, in_doubt - untidy):
+            sizes = rows.groupBy("load_day", "_metadata.file_name").count()
+            untidy |= _days_in(sizes.where(F.col("count") > max_rows_per_file))
+        return untidy
+
     @staticmethod
     def _whole_days(stored: DataFrame, days: set[str]) -> DataFrame | None:
         """All stored rows of some load days, or None if there are no days."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from postlake.functions.times import load_day
 from postlake.jobs.refresh import TOPIC_COUNTS, refresh_statistics
 from postlake.operators.relational import BROADCAST_LIMIT
 from postlake.schemas import DELETED_AUTHOR, LAKE_COLUMNS
@@ -138,6 +139,33 @@ def sightings(topic: str, *load_times: str | None) -> list[dict]:
     return [{"topic": topic, "etl_date": load_time} for load_time in load_times]
 
 
+def test_compaction_reads_only_the_days_that_it_rewrites(spark, tmp_path):
+    lake, twice = Lake(spark, str(tmp_path)), sightings("boats", "2024-10-02", None)
+    lake.compact()
+    lake.add(frame(spark, "post_lake", sightings("boats", "2024-10-01") * 50 + twice), "first")
+    lake.add(frame(spark, "post_lake", twice), "second")
+
+    # The four rows of the days with two files are read for staging and for overwriting.
+    assert rows_read(spark, lake.compact) == 8
+    assert sorted(rows_per_file(tmp_path).values()) == [[2], [2], [50]]
+    assert rows_read(spark, lake.compact) == 0
+
+
+@pytest.mark.parametrize("earlier_limit", [None, 0, 4])
+def test_compaction_counts_the_rows_of_files_that_may_be_too_large(spark, tmp_path, earlier_limit):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    rows = frame(spark, "post_lake", sightings("boats", "2024-10-01", None) * 4 + sightings("boats", "2024-10-02") * 3)
+    if earlier_limit is None:
+        rows.withColumn("load_day", load_day()).coalesce(1).write.partitionBy("load_day").parquet(lake.path)
+    else:
+        lake.add(rows, "first", max_rows_per_file=earlier_limit)
+    small_day = set(Path(lake.path).glob("load_day=2024-10-02/*"))
+    lake.compact(max_rows_per_file=3)
+
+    assert sorted(rows_per_file(Path(lake.path)).values()) == [[1, 3], [1, 3], [3]]
+    assert set(Path(lake.path).glob("load_day=2024-10-02/*")) == small_day
+
+
 def test_a_backfill_reads_back_only_the_smallest_file_of_a_day_that_it_overwrites(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.add(frame(spark, "post_lake", sightings("old", "2024-10-01", "2024-10-02")), "first")
