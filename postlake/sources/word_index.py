@@ -45,32 +45,35 @@ def _tasks_for(spark: SparkSession, size: int | None) -> int:
     return max(needed, spark.sparkContext.defaultParallelism, 2)
 
 
+def _tallied(posts: DataFrame, field: str) -> DataFrame:
+    """Replace a text by a map from its words to their counts, which are the lengths of their runs once sorted."""
+    uses, bounds = F.col("uses"), F.col("bounds")
+
+    def word_changes(place: Column) -> Column:
+        return ~F.get(uses, place).eqNullSafe(F.get(uses, place - 1))
+
+    def counted(end: Column, nth: Column) -> Column:
+        return F.struct(uses[end - 1], end - bounds[nth])
+
+    posts = posts.withColumn("uses", F.sort_array(words(field)))
+    posts = posts.withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(uses)), word_changes))
+    return posts.withColumn(field, F.map_from_entries(F.transform(F.array_remove(bounds, 0), counted)))
+
+
 def counted_words(lake: DataFrame) -> DataFrame:
     """Each post with the distinct ``words`` of its latest wording, and arrays of their counts in title and text.
 
     They are sorted and counted within the post's row. An aggregate would hold the words of all of a task's posts.
     Joined by spaces, they take little more room in a shuffle than the wording itself.
     """
-    uses, bounds = F.col("uses"), F.col("bounds")
 
-    def uses_in(field: str) -> Column:
-        is_title = F.lit(field == "title").alias("is_title")
-        return F.transform(words(field), lambda word: F.struct(word.alias("word"), is_title))
+    def counts(word: Column, in_title: Column, in_text: Column) -> Column:
+        return F.struct(F.zeroifnull(in_title).alias("in_title"), F.zeroifnull(in_text).alias("in_text"))
 
-    def word_changes(place: Column) -> Column:
-        return ~F.get(uses, place)["word"].eqNullSafe(F.get(uses, place - 1)["word"])
-
-    def counted(end: Column, nth: Column) -> Column:
-        start = bounds[nth]
-        in_title = F.size(F.filter(F.slice(uses, start + 1, end - start), lambda use: use["is_title"]))
-        return F.struct(uses[start]["word"].alias("word"), in_title.alias("in_title"), (end - start).alias("in_both"))
-
-    posts = computed_once(latest_sightings(lake), "uses", F.sort_array(F.concat(uses_in("title"), uses_in("text"))))
-    posts = computed_once(posts, "bounds", F.filter(F.sequence(F.lit(0), F.size(uses)), word_changes))
-    posts = computed_once(posts, "tally", F.transform(F.array_remove(bounds, 0), counted))
-    in_text = F.zip_with("tally.in_both", "tally.in_title", lambda in_both, in_title: in_both - in_title)
-    joined = F.array_join("tally.word", " ")
-    return posts.select(*POST_KEY, joined.alias("words"), "tally.in_title", in_text.alias("in_text"))
+    posts = _tallied(_tallied(latest_sightings(lake), "title"), "text")
+    posts = computed_once(posts, "tally", F.map_entries(F.map_zip_with("title", "text", counts)))
+    joined = F.array_join("tally.key", " ")
+    return posts.select(*POST_KEY, joined.alias("words"), "tally.value.in_title", "tally.value.in_text")
 
 
 def postings(posts: DataFrame) -> DataFrame:

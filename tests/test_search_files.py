@@ -13,7 +13,7 @@ from postlake.plans import search
 from postlake.schemas import LAKE_COLUMNS
 from postlake.sources.bulk import export_posts, read_bulk
 from postlake.sources.datasets import post_lake, read_table
-from postlake.sources.word_index import WordIndex
+from postlake.sources.word_index import WordIndex, counted_words
 from tests.compare import assert_matches_sql, assert_same_rows, ordered_rows
 from tests.scans import rows_read
 from tests.tables import frame, land
@@ -111,6 +111,12 @@ def test_a_build_reads_the_lake_once_and_no_posting(spark, tmp_path):
     assert rows_read(spark, lambda: WordIndex.build(lake, str(tmp_path / "index"))) == len(sightings) + 2 * len(posts)
 
 
+def test_title_and_text_are_each_sorted_once_and_their_words_are_not_gone_through_again(spark, awkward_dir, capsys):
+    counted_words(post_lake(spark, awkward_dir)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("sort_array("), plan.count("slice("), plan.count("Generate ")) == (2, 0, 1)
+
+
 def test_a_post_counts_once_per_word_despite_repeats_and_null_keys(spark, tmp_path):
     posts = [{"title": "oar", "text": "Oar oar"}, {"url": "", "text": "oar ΟΔΟΣ"}, {"url": "wordless"}]
     WordIndex.build(frame(spark, "post_lake", posts * 2), str(tmp_path))
